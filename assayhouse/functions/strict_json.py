@@ -6,10 +6,10 @@ without a trace. A variant keeps each value's own type.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# How the SQL type of a variant starts, and the JSON type it stands for. The rest are numbers.
+# The SQL types of variants, and the JSON types they stand for. The rest are numbers.
 _JSON_TYPES = {
     "STRING": "string",
     "VOID": "null",
@@ -19,21 +19,23 @@ _JSON_TYPES = {
 }
 
 
-def parse_object(text: Column, as_type: str) -> Column:
-    """``text`` as a struct or map of variants; null unless it is exactly one strict JSON object.
+def with_parsed_object(rows: DataFrame, name: str, text: str, as_type: str) -> DataFrame:
+    """Add ``text`` as a struct or map of variants; null unless it is exactly one JSON object.
 
     Spark's parser refuses repeated keys but ignores whatever follows the first value. So the
     text is parsed as the first item of an array whose second item is the text's own hash, and
     that hash is found in its place only if the text ended where its value did.
     """
     seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    is_whole = F.try_variant_get(sealed, "$[1]", "bigint") == seal
-    return F.when(is_whole, F.try_variant_get(sealed, "$[0]", as_type))
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    is_whole = F.try_variant_get(name, "$[1]", "bigint") == seal
+    # Two steps, because within one expression Spark would parse once for each use.
+    parsed = rows.withColumn(name, F.try_parse_json(sealed))
+    return parsed.withColumn(name, F.when(is_whole, F.try_variant_get(name, "$[0]", as_type)))
 
 
 def json_type(value: Column) -> Column:
     """The JSON type of a variant. An absent value counts as ``null``."""
-    sql_type = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
-    named = [F.when(sql_type.startswith(start), name) for start, name in _JSON_TYPES.items()]
-    return F.coalesce(*named, F.lit("number"))
+    sql_type = F.substring_index(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), "<", 1)
+    json_types = F.create_map(*(F.lit(name) for pair in _JSON_TYPES.items() for name in pair))
+    return F.coalesce(F.try_element_at(json_types, sql_type), F.lit("number"))

@@ -81,18 +81,15 @@ def parse_iso_timestamp(text: Column | str) -> Column:
     return F.when(trimmed.rlike(_ISO_DATE_TIME), zoned.try_cast("timestamp"))
 
 
-def wall_clock_as_utc(wall_clock: Column | str) -> Column:
-    """Read a timestamp without a zone as UTC."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _zoneless_epoch(), wall_clock))
+def wall_clock_as_utc(wall_clock: str) -> Column:
+    """Read a column of timestamps without a zone as UTC."""
+    return F.concat(F.col(wall_clock).cast("string"), F.lit("Z")).cast("timestamp")
 
 
 def format_iso_timestamp(time: Column | str) -> Column:
     """UTC text such as ``2024-03-01T09:30:00.250000``; a zero fraction is left out."""
-    wall_clock = F.timestamp_add("SECOND", period_number(time, SECOND), _zoneless_epoch())
+    zoneless_epoch = F.lit(EPOCH.isoformat()).cast("timestamp_ntz")
+    wall_clock = F.timestamp_add("SECOND", period_number(time, SECOND), zoneless_epoch)
     micros = F.pmod(F.unix_micros(time), F.lit(SECOND))
     fraction = F.when(micros != 0, F.lpad(micros.cast("string"), 6, "0"))
     return F.concat_ws(".", F.replace(wall_clock.cast("string"), F.lit(" "), F.lit("T")), fraction)
-
-
-def _zoneless_epoch() -> Column:
-    return F.lit(EPOCH.isoformat()).cast("timestamp_ntz")

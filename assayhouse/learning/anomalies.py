@@ -47,13 +47,13 @@ def hourly_signals(bronze: DataFrame) -> DataFrame:
     )
 
 
-def rank_hours(signals: DataFrame, alert_score: float = 5.0) -> DataFrame:
+def unusual_hours(bronze: DataFrame, alert_score: float = 5.0) -> DataFrame:
     """Every hour, empty ones too, ranked by the signal that departs most from normal.
 
     ``observed`` and ``expected`` are that signal's values: rows for volume, else a share of rows.
     All windows here run over hours, of which a year has fewer than 9,000.
     """
-    hours = fill_hours(signals).withColumn(VOLUME, F.col("landed_rows"))
+    hours = fill_hours(materialize(hourly_signals(bronze))).withColumn(VOLUME, F.col("landed_rows"))
     long = hours.unpivot(["hour", "landed_rows"], None, "signal", "hits")
     worst = F.max(F.struct("anomaly_score", "signal", "observed", "expected")).alias("worst")
     ranking = Window.orderBy(F.desc("worst.anomaly_score"), "hour")
@@ -73,7 +73,7 @@ def rank_hours(signals: DataFrame, alert_score: float = 5.0) -> DataFrame:
 
 def learned_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank Bronze's landing hours by how far their volume, lag, duplicates or types are off."""
-    return rank_hours(materialize(hourly_signals(read_bronze(spark, data_dir))))
+    return unusual_hours(read_bronze(spark, data_dir))
 
 
 def _with_expectations(long: DataFrame) -> DataFrame:

@@ -64,9 +64,10 @@ def train(features: DataFrame, reviews: DataFrame, before: date, model_path: str
     learner.fit(_as_vectors(examples)).save(model_path)
 
 
-def score(features: DataFrame, model_path: str) -> DataFrame:
-    """Each transaction's ``risk_score`` between 0 and 1, by a saved model."""
-    scored = LogisticRegressionModel.load(model_path).transform(_as_vectors(features))
+def score(features: DataFrame, since: date, model_path: str) -> DataFrame:
+    """A saved model's ``risk_score``, between 0 and 1, for each transaction from a UTC day on."""
+    newer = features.where(F.col("timestamp") >= midnight(since))
+    scored = LogisticRegressionModel.load(model_path).transform(_as_vectors(newer))
     risk = vector_to_array(F.col("probability"))[1]
     return scored.select("transaction_id", "account_id", risk.alias("risk_score"))
 
@@ -84,7 +85,7 @@ def fraud_risk_scores(
     model_path = model_path or scratch_path(spark, "fraud-model")
     features = materialize(transaction_features(materialize(read_clean(spark, data_dir))))
     train(features, read_input(spark, data_dir, FRAUD_REVIEWS), score_from, model_path)
-    return score(features.where(F.col("timestamp") >= midnight(score_from)), model_path)
+    return score(features, score_from, model_path)
 
 
 def _as_vectors(rows: DataFrame) -> DataFrame:

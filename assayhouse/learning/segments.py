@@ -27,9 +27,10 @@ def segment_accounts(silver: DataFrame, segments: int = 5, seed: int = 0) -> Dat
     The features are not scaled: a tenfold amount weighs about as much as a wholly different mix.
     """
     profiles = materialize(account_profiles(silver))
-    if profiles.isEmpty():
-        return profiles.withColumn("segment", F.lit(0))
     features = profiles.drop("account_id").columns
+    # KMeans needs at least two different points.
+    if not any(profiles.agg(*(F.min(name) < F.max(name) for name in features)).first()):
+        return profiles.withColumn("segment", F.lit(0))
     points = VectorAssembler(inputCols=features, outputCol="features").transform(profiles)
     model = KMeans(k=segments, seed=seed, maxIter=30, tol=1e-3, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

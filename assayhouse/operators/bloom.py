@@ -49,7 +49,16 @@ def narrow_to_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     Every wanted row stays, and so do a few others: an exact join or aggregation has to follow.
     That step then moves about as many rows as ``wanted`` has, instead of a whole history.
     """
+    return _probe(rows, wanted, key, "left_semi")
+
+
+def split_by_keys(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``narrow_to_keys`` keeps, and the rest. The rows of a key stay together."""
+    return _probe(rows, wanted, key, "left_semi"), _probe(rows, wanted, key, "left_anti")
+
+
+def _probe(rows: DataFrame, wanted: DataFrame, key: str, how: str) -> DataFrame:
     layout = _BROADCAST_LAYOUT
     words = F.broadcast(layout.build(wanted, key).toDF("_word", "_bits"))
     is_hit = (layout.word(key) == F.col("_word")) & layout.may_hold(F.col("_bits"), key)
-    return rows.join(words, is_hit, "left_semi")
+    return rows.join(words, is_hit, how)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayhouse.functions.amounts import is_finite, parse_plain_decimal
-from assayhouse.functions.strict_json import json_type, parse_object
+from assayhouse.functions.strict_json import json_type, with_parsed_object
 from assayhouse.functions.times import format_iso_timestamp, parse_iso_timestamp, utc_date
 from assayhouse.operators.silver import read_clean
 from assayhouse.schemas import TRANSACTION_FIELDS
@@ -114,8 +114,8 @@ def _read_fields(deliveries: DataFrame) -> DataFrame:
         field = F.col("fields")[name]
         columns[name] = F.try_variant_get(field, "$", "double" if wanted == "number" else "string")
         columns[f"{name}_type"] = json_type(field)
-    fields = parse_object(F.col("payload"), f"struct<{variants}>")
-    return deliveries.withColumn("fields", fields).withColumns(columns)
+    parsed = with_parsed_object(deliveries, "fields", "payload", f"struct<{variants}>")
+    return parsed.withColumns(columns)
 
 
 def _judge(messages: DataFrame, keep: list[str]) -> DataFrame:

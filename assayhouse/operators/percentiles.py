@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayhouse.operators.skew import skew_join
@@ -17,7 +17,9 @@ from assayhouse.sources.scratch import materialize
 
 # The sketch misplaces a value by at most 1 / _ACCURACY of its group. Brackets allow twice that.
 _ACCURACY = 10_000
-_MARGIN = 2 / _ACCURACY
+_RANK_MARGIN = 2 / _ACCURACY
+# The sketch works in doubles, which are off by less than this from any bigint.
+_VALUE_MARGIN = 1024
 
 
 def exact_percentiles(rows: DataFrame, key: str, value: str, percents: Sequence[int]) -> DataFrame:
@@ -28,35 +30,40 @@ def exact_percentiles(rows: DataFrame, key: str, value: str, percents: Sequence[
     percents = sorted(percents)
     rows = rows.select(key, value)
     shares = [
-        min(1.0, max(0.0, percent / 100 + side * _MARGIN))
+        min(1.0, max(0.0, percent / 100 + side * _RANK_MARGIN))
         for percent in percents
         for side in (-1, 1)
     ]
-    brackets = materialize(
-        rows.groupBy(key).agg(F.percentile_approx(value, shares, _ACCURACY).alias("bounds"))
-    )
+    sketched = rows.groupBy(key).agg(F.percentile_approx(value, shares, _ACCURACY).alias("bounds"))
+    number, bounds = F.col(value), F.col("bounds")
+    brackets = [
+        (bounds[index] - _VALUE_MARGIN, bounds[index + 1] + _VALUE_MARGIN)
+        for index in range(0, len(shares), 2)
+    ]
 
     # A value outside the brackets moves to just below the next one, or to just above the last.
     # No value passes one that is inside a bracket, so those keep their positions.
-    number, bounds = F.col(value), F.col("bounds")
     coarse = F.coalesce(
-        *(
-            F.when(number <= bounds[low + 1], F.greatest(number, bounds[low] - 1))
-            for low in range(0, len(shares), 2)
-        ),
-        bounds[len(shares) - 1] + 1,
+        *(F.when(number <= high, F.greatest(number, low - 1)) for low, high in brackets),
+        brackets[-1][1] + 1,
+    )
+    counted = (
+        skew_join(rows, materialize(sketched), [key])
+        .groupBy(key, coarse.alias("coarse"))
+        .agg(F.count("*").alias("count"), F.bool_and(number == coarse).alias("is_exact"))
     )
-    counted = skew_join(rows, brackets, [key]).groupBy(key, coarse.alias("value")).count()
-
     group = Window.partitionBy(key)
     ranked = counted.withColumns(
-        {"reached": F.sum("count").over(group.orderBy("value")), "size": F.sum("count").over(group)}
-    )
-    return ranked.groupBy(key).agg(
-        *(
-            F.min(F.when(F.col("reached") * 100 >= F.col("size") * percent, F.col("value"))).alias(
-                f"p{percent}"
-            )
-            for percent in percents
-        )
+        {
+            "reached": F.sum("count").over(group.orderBy("coarse")),
+            "size": F.sum("count").over(group),
+        }
     )
+    return ranked.groupBy(key).agg(*map(_percentile, percents))
+
+
+def _percentile(percent: int) -> Column:
+    has_reached = F.col("reached") * 100 >= F.col("size") * percent
+    first = F.min(F.when(has_reached, F.struct("coarse", "is_exact")))
+    missed = F.raise_error(f"percentile {percent} lies outside the sketch's error bound")
+    return F.when(first["is_exact"], first["coarse"]).otherwise(missed).alias(f"p{percent}")

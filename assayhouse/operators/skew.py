@@ -41,8 +41,8 @@ def skew_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str =
     """Join ``rows``, which may have hot keys, to a ``lookup`` that has few rows per key.
 
     The rows of a hot key are dealt out over many salts, and only that key's lookup rows are
-    repeated for each. ``how`` is inner, left, left_semi or left_anti. ``rows`` is read twice, so
-    it should be stored or cheap to compute.
+    repeated for each. ``how`` is inner, left, left_semi or left_anti. The key columns must have
+    the same types on both sides. ``rows`` is read twice, so it should be stored or cheap.
     """
     is_hot = find_hot_keys(rows, on)
     if is_hot is None:

@@ -1,25 +1,24 @@
-"""Counts and sums over trailing time windows, in linear time.
-
-Spark adds up a sliding frame afresh for every row, which is quadratic for a busy account, and the
-difference of two running sums loses a small amount that follows a huge one. Here time is cut into
-periods as long as the window. A window then covers the end of one period and the start of the
-next, so it is one backward running sum plus one forward running sum (van Herk, 1992).
-"""
+"""Counts and sums over trailing time windows, in linear time however busy a key is."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assayhouse.functions.times import floor_div
+from assayhouse.functions.times import floor_div, period_number
+from assayhouse.operators.bloom import split_by_keys
 from assayhouse.operators.ordered import ordered_groups
 from assayhouse.operators.skew import skew_join
 from assayhouse.sources.scratch import materialize
 
 _MEASURES = ("transactions", "amount")
 
+# A key is busy if a sample suggests that one of its windows holds about this many rows.
+_BUSY_ROWS = 160
+_SAMPLE = 1 / 16
+
 
 def with_trailing_totals(rows: DataFrame, key: str, windows: Mapping[str, int]) -> DataFrame:
     """Add ``transactions_<label>`` and ``amount_<label>`` for each labelled window length.
@@ -27,6 +26,33 @@ def with_trailing_totals(rows: DataFrame, key: str, windows: Mapping[str, int])
     A row's window holds the rows of its ``key`` after ``timestamp`` minus the length, up to and
     with ``timestamp``. ``rows`` is read several times, so it should be stored.
     """
+    period = period_number("timestamp", max(windows.values()))
+    sampled = rows.sample(_SAMPLE, seed=0).groupBy(key, period).count()
+    busy_keys = materialize(sampled.where(F.col("count") >= _BUSY_ROWS * _SAMPLE).select(key))
+    if busy_keys.isEmpty():
+        return _by_sliding_frames(rows, key, windows)
+    busy, quiet = split_by_keys(rows, busy_keys, key)
+    return _by_sliding_frames(quiet, key, windows).unionByName(_by_running_sums(busy, key, windows))
+
+
+def _by_sliding_frames(rows: DataFrame, key: str, windows: Mapping[str, int]) -> DataFrame:
+    """One shuffle, but Spark adds up each row's frame afresh: quadratic for a busy key."""
+    in_time_order = Window.partitionBy(key).orderBy("micros")
+    figures = {}
+    for label, length in windows.items():
+        frame = in_time_order.rangeBetween(1 - length, 0)
+        figures[f"transactions_{label}"] = F.count("*").over(frame)
+        figures[f"amount_{label}"] = F.sum("amount").over(frame)
+    return rows.withColumn("micros", F.unix_micros("timestamp")).withColumns(figures).drop("micros")
+
+
+def _by_running_sums(rows: DataFrame, key: str, windows: Mapping[str, int]) -> DataFrame:
+    """Linear, and spread over tasks even for a single key (van Herk, 1992).
+
+    Time is cut into periods as long as the window. A window then covers the end of one period and
+    the start of the next, so it is a backward running sum plus a forward one. Nothing is
+    subtracted, which would lose a small amount that follows a huge one.
+    """
     instant = [key, "timestamp"]
     instants = materialize(
         rows.groupBy(*instant).agg(

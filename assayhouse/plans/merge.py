@@ -44,7 +44,10 @@ def merge(
     ``stored``. Merging the same rows again changes nothing.
     """
     with DayRewrite(table, follow_up) as rewrite:
-        _apply(rewrite, table, _compare(table, candidates, replaces))
+        if table.days():
+            _apply(rewrite, table, _compare(table, candidates, replaces))
+        else:
+            rewrite.fill(candidates)
 
 
 def outranks_stored() -> Column:
@@ -85,7 +88,7 @@ def upsert_silver(
 
 def _compare(table: Table, candidates: DataFrame, replaces: Column) -> DataFrame:
     """Add each candidate's ``stored`` row, if there is one, and its ``merge_action``."""
-    matches = narrow_to_keys(table.read(), candidates, KEY) if table.days() else table.read(())
+    matches = narrow_to_keys(table.read(), candidates, KEY)
     action = F.when(F.col("stored").isNull(), "insert").when(replaces, "replace").otherwise("keep")
     values = F.struct(*(name for name in matches.columns if name != KEY))
     paired = candidates.join(matches.select(KEY, values.alias("stored")), KEY, "left")

@@ -41,7 +41,7 @@ def build_models(warehouse: Warehouse, folder: Path = BUILT_IN_MODELS) -> None:
     A repeated key or a null in a required field fails the build. An unknown type is a fault of
     the data and not of the model, so it gives a warning and its rows stay.
     """
-    silver = warehouse.table(SILVER).name
+    silver = warehouse.existing(SILVER).name
     built = []
     for spec, key in MODEL_KEYS:
         text = (folder / f"{spec.name}.sql").read_text(encoding="utf-8")

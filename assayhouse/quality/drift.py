@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from assayhouse.functions.strict_json import json_type, parse_object
+from assayhouse.functions.strict_json import json_type, with_parsed_object
 from assayhouse.functions.times import utc_date
 from assayhouse.operators.messages import MESSAGE_FIELDS
 from assayhouse.operators.silver import read_clean
@@ -50,16 +50,16 @@ def fields_in_use(deliveries: DataFrame) -> DataFrame:
 
     ``status`` compares them with the message schema, and ``first_seen`` dates their arrival.
     """
-    fields = F.map_entries(parse_object(F.col("payload"), "map<string, variant>"))
+    parsed = with_parsed_object(deliveries, "fields", "payload", "map<string, variant>")
     shape = F.transform(
-        fields,
+        F.map_entries("fields"),
         lambda field: F.struct(
             field.key.alias("field_name"), json_type(field.value).alias("json_type")
         ),
     )
     # Messages share a handful of shapes, so shapes are counted before they are taken apart.
     shapes = (
-        deliveries.select(
+        parsed.select(
             "message_id", utc_date("publish_time").alias("publish_date"), shape.alias("shape")
         )
         .distinct()

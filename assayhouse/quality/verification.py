@@ -20,14 +20,14 @@ RELATIVE_TOLERANCE = 1e-9
 
 
 class VerificationFailure(RuntimeError):
-    """A published table is missing or disagrees with Silver."""
+    """A published table disagrees with Silver."""
 
 
 def compare_published(warehouse: Warehouse) -> DataFrame:
     """One row per published table: its own figures, and whether it ``agrees`` with Silver."""
 
     def figures(spec: TableSpec, measures: list[Column], time: Column) -> DataFrame:
-        row = warehouse.table(spec).read().agg(
+        row = warehouse.existing(spec).read().agg(
             F.count("*").alias("row_count"),
             *measures,
             period_start(F.max(time), HOUR).alias("latest_hour"),
@@ -51,9 +51,6 @@ def compare_published(warehouse: Warehouse) -> DataFrame:
 
 def verify(warehouse: Warehouse) -> DataFrame:
     """Return ``compare_published``, or raise if a table is missing or disagrees."""
-    missing = [spec.name for spec in (SILVER, GOLD_BY_TYPE, GOLD_HOURLY) if not warehouse.has(spec)]
-    if missing:
-        raise VerificationFailure(f"{warehouse.namespace} is missing {', '.join(missing)}")
     report = compare_published(warehouse)
     if wrong := [row.asDict() for row in report.drop("latest_hour").where("NOT agrees").collect()]:
         raise VerificationFailure(f"tables disagree with Silver: {wrong}")

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from assayhouse.sources import files
 from assayhouse.sources.scratch import scratch_root
 
+# An increment may sit in a few files. Small row groups let all tasks share them nevertheless.
+_REPLAY_ROW_GROUP = 20_000
+
 
 def append_to_feed(messages: DataFrame, feed: str) -> None:
     """Add one line per ``payload`` to a feed folder, keeping what is there."""
@@ -47,8 +50,12 @@ def replay(rows: DataFrame, arrival: str, increments: int = 3) -> Iterator[DataF
     increment = sum(((time > end).cast("int") for end in ends[:-1]), F.lit(0))
 
     folder = files.OwnFolder(spark, scratch_root(spark), "replay")
-    cut = rows.withColumn("increment", increment)
-    cut.write.partitionBy("increment").parquet(f"{folder.path}/waiting")
+    (
+        rows.withColumn("increment", increment)
+        .write.partitionBy("increment")
+        .option("parquet.block.row.count.limit", _REPLAY_ROW_GROUP)
+        .parquet(f"{folder.path}/waiting")
+    )
     files.make_folder(spark, f"{folder.path}/arrived")
     stream = (
         spark.readStream.schema(rows.schema)

@@ -22,6 +22,8 @@ log = logging.getLogger(__name__)
 # Brings derived tables in line with the days that were rewritten. It may be called again.
 FollowUp = Callable[[Days], None]
 
+_FILLING = "filling"
+
 
 class DayRewrite:
     """A rewrite of some days. Entering it finishes any rewrite that an earlier run left open."""
@@ -34,7 +36,9 @@ class DayRewrite:
 
     def __enter__(self) -> DayRewrite:
         unfinished = self._table.unfinished_rewrite.read()
-        if unfinished:
+        if unfinished == _FILLING:
+            self._finish(self._table.days())
+        elif unfinished:
             self._table.replace_days(self._read(unfinished["folder"]), unfinished["days"])
             self._finish(unfinished["days"])
             log.warning("finished a stopped rewrite; %s is no longer needed", unfinished["folder"])
@@ -45,6 +49,12 @@ class DayRewrite:
         if not self._needed_by_next_run:
             self._folder.remove()
 
+    def fill(self, rows: DataFrame) -> None:
+        """Write the first rows of an empty table. It has nothing to lose, so they are not staged."""
+        self._table.unfinished_rewrite.write(_FILLING)
+        self._table.replace_days(rows, ())
+        self._finish(self._table.days())
+
     def stage(self, rows: DataFrame) -> DataFrame:
         """Add rows to the new content, and return the staged copy."""
         return materialize(rows, f"{self._folder.path}/part-{next(self._parts)}")
@@ -65,6 +75,6 @@ class DayRewrite:
         return self._table.spark.read.schema(self._table.spec.schema).parquet(f"{folder}/part-*")
 
     def _finish(self, days: Days) -> None:
-        if self._follow_up:
+        if self._follow_up and days:
             self._follow_up(days)
         self._table.unfinished_rewrite.clear()

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Collection
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -30,6 +31,10 @@ REQUIRED_PROPERTY = "required_columns"
 Days = Collection[str]
 
 
+class MissingTable(LookupError):
+    """A job was asked to read a table that the namespace does not have."""
+
+
 class Warehouse:
     """A namespace, created if it is missing, and the tables in it."""
 
@@ -45,7 +50,7 @@ class Warehouse:
             spark.sql(create)
         self.spark = spark
         self.namespace = namespace
-        self.location = dict(spark.sql(f"DESCRIBE NAMESPACE `{namespace}`").collect())["Location"]
+        self.location = unquote(spark.catalog.getDatabase(f"`{namespace}`").locationUri)
         self._tables: dict[str, Table] = {}
 
     @classmethod
@@ -71,6 +76,12 @@ class Warehouse:
             self._tables[spec.name] = table
         return self._tables[spec.name]
 
+    def existing(self, spec: TableSpec) -> Table:
+        """Like ``table``, for readers: a mistyped namespace must not pass for an empty one."""
+        if not self.has(spec):
+            raise MissingTable(f"{self.namespace} has no table {spec.name}")
+        return self.table(spec)
+
     def store(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Overwrite a table with ``rows``, and return it as stored."""
         table = self.table(spec)
@@ -144,6 +155,11 @@ class Table:
         """The stored rows with their declared and load columns."""
         return self.scan(days).select(*self.spec.schema.names)
 
+    def stream(self) -> DataFrame:
+        """The table's files as a stream. Rows that a compaction moves to a new file come again."""
+        reader = self.spark.readStream.schema(self.spec.schema)
+        return reader.options(recursiveFileLookup=True, ignoreMissingFiles=True).parquet(self.path)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows. A partitioned table keeps the old ones until the new are written."""
         if self.spec.day_column:

@@ -44,16 +44,24 @@ def assert_rows(actual: DataFrame | pa.Table, expected: list[tuple]) -> None:
 
 def _plain(result: DataFrame | pa.Table) -> pa.Table:
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    types = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
-    return table.cast(pa.schema(zip(table.column_names, types)))
+    columns = [
+        column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
+        for column in table.columns
+    ]
+    return pa.table(columns, table.column_names)
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
+    """Doubles come last, so that their last digits cannot change which rows are paired."""
+    exact = [(value is not None, _comparable(value)) for value in row if not isinstance(value, float)]
     numbers = [value for value in row if isinstance(value, float)]
     return exact, [(math.isnan(value), 0.0 if math.isnan(value) else value) for value in numbers]
 
 
+def _comparable(value: object) -> tuple:
+    return (value, "") if isinstance(value, int) else (0, str(value))
+
+
 def _equal(one: object, other: object) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-9) or (math.isnan(one) and math.isnan(other))
