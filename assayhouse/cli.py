@@ -18,7 +18,7 @@ from assayhouse.operators.uploads import inspect_uploads
 from assayhouse.plans import backfill, provision, publish, refresh, sql_models
 from assayhouse.plans.compaction import compact
 from assayhouse.plans.file_loads import load_lines
-from assayhouse.plans.quarantine import replay_quarantine
+from assayhouse.plans.quarantine import MESSAGE_QUARANTINE, replay_quarantine
 from assayhouse.plans.workflow import run_workflow
 from assayhouse.quality.expectations import check_sources
 from assayhouse.quality.verification import VerificationFailure, verify
@@ -31,14 +31,16 @@ from assayhouse.sources.synthetic import generate_transactions
 from assayhouse.sources.warehouse import DEFAULT_NAMESPACE, MissingTable, Warehouse
 from assayhouse.streaming import incremental, ledger, live_tables
 from assayhouse.streaming.closed_hours import publish_closed_hours
-from assayhouse.streaming.dedup_horizon import forward_without_repeats
+from assayhouse.streaming.dedup_horizon import FORWARDED, forward_without_repeats
 from assayhouse.streaming.ingest import ingest
 from assayhouse.streaming.reject_rate import watch_reject_rate
 from assayhouse.streaming.unpublished import watch_publishes
-from assayhouse.streaming.watermark import total_under_watermark
+from assayhouse.streaming.watermark import report_batches, total_under_watermark
 
 log = logging.getLogger(__name__)
 
+APPENDED_TO = {spec.name: spec for spec in (BRONZE, SILVER, MESSAGE_QUARANTINE, FORWARDED)}
+
 OPTIONS = {
     "data-dir": {"help": "folder of the raw inputs"},
     "feed": {"help": "folder of JSON lines (default: the namespace's own feed)"},
@@ -51,6 +53,7 @@ OPTIONS = {
     "model-path": {"help": "folder of the fraud model"},
     "secret-file": {"type": Path, "help": "local file that holds the secret"},
     "name": {"choices": sorted(REPORTS), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "table": {"choices": sorted(APPENDED_TO), "default": BRONZE.name},
     "statement": {"help": "SQL text, in which tables need no namespace"},
     "output": {"help": "new folder for the whole result as Parquet (default: show the first rows)"},
 }
@@ -181,10 +184,10 @@ def _replay_rejects(run: Run) -> None:
     run.emit(replay_quarantine(run.warehouse))
 
 
-@command("compact", takes="end")
+@command("compact", takes="table end")
 def _compact(run: Run) -> None:
-    """Merge the small files of Bronze's past days."""
-    compact(run.warehouse.existing(BRONZE), run.options.end)
+    """Merge the small files of a table's past days."""
+    compact(run.warehouse.existing(APPENDED_TO[run.options.table]), run.options.end)
 
 
 @command("verify", takes="output")
@@ -285,10 +288,11 @@ def _close_hours(run: Run) -> None:
     publish_closed_hours(run.warehouse, run.deliveries(), run.options.every)
 
 
-@command("watermark-hours", takes="data-dir feed every")
+@command("watermark-hours", takes="data-dir feed every output")
 def _watermark_hours(run: Run) -> None:
-    """Stream: publish hourly totals under an event-time watermark."""
-    total_under_watermark(run.warehouse, run.deliveries(), run.options.every)
+    """Stream: publish hourly totals under an event-time watermark, and report its drops."""
+    batches = total_under_watermark(run.warehouse, run.deliveries(), run.options.every)
+    run.emit(report_batches(run.spark, batches))
 
 
 @command("forward", takes="data-dir feed every")

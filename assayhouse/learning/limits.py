@@ -15,24 +15,25 @@ _SLACK = 1e-9
 
 
 def clip_amounts(silver: DataFrame, sigmas: float = 3.0) -> DataFrame:
-    """Drop log amounts over ``sigmas`` deviations from their type's mean, until none is left to drop.
+    """Drop log amounts over ``sigmas`` deviations from their type's mean, until there are none.
 
     The transactions are reduced once to distinct amounts with counts. What has been dropped is
     always all that lies outside an interval, so a pass needs only one row of state per type.
+    ``rounds`` counts the passes that dropped something.
     """
     amounts = materialize(silver.groupBy("transaction_type", "amount").count())
-    start = amounts.groupBy("transaction_type").agg(
-        F.sum("count").alias("total_transactions"),
-        F.lit(None).cast("bigint").alias("kept"),
-        F.lit(0).alias("rounds"),
-        (F.sum(F.col("count") * F.log("amount")) / F.sum("count")).alias("mean"),
-        F.lit(-math.inf).alias("low"),
-        F.lit(math.inf).alias("high"),
+    state = materialize(
+        amounts.groupBy("transaction_type").agg(
+            F.sum("count").alias("total_transactions"),
+            F.lit(0).alias("rounds"),
+            _weighted_mean(F.log("amount")).alias("mean"),
+            F.lit(-math.inf).alias("low"),
+            F.lit(math.inf).alias("high"),
+        )
     )
-    state = materialize(start.withColumn("settled", F.lit(False)))
     while True:
         state = materialize(_clip_once(amounts, state, sigmas))
-        if state.where(~F.col("settled")).isEmpty():
+        if state.where("drops_more").isEmpty():
             break
 
     def limit(deviations: float) -> Column:
@@ -54,35 +55,37 @@ def amount_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     return clip_amounts(read_clean(spark, data_dir))
 
 
+def _weighted_mean(value: Column) -> Column:
+    return F.sum(F.col("count") * value) / F.sum("count")
+
+
 def _clip_once(amounts: DataFrame, state: DataFrame, sigmas: float) -> DataFrame:
     """Measure the amounts inside each type's interval, and narrow the interval accordingly."""
-    log_amount, weight = F.log("amount"), F.col("count")
     # Moments about the last mean, so that the variance is not a difference of large numbers.
-    offset = log_amount - F.col("mean")
+    offset = F.log("amount") - F.col("mean")
+    shift = _weighted_mean(offset)
+    variance = F.greatest(_weighted_mean(offset * offset) - shift * shift, F.lit(0.0))
     measured = (
         amounts.join(state, "transaction_type")
-        .where(log_amount.between(F.col("low"), F.col("high")))
-        .groupBy("transaction_type", "total_transactions", "kept", "rounds", "mean", "low", "high")
+        .where(F.log("amount").between(F.col("low"), F.col("high")))
+        .groupBy("transaction_type", "total_transactions", "rounds", "low", "high")
         .agg(
-            F.sum(weight).alias("inside"),
-            (F.sum(weight * offset) / F.sum(weight)).alias("shift"),
-            (F.sum(weight * offset * offset) / F.sum(weight)).alias("square"),
-            F.when(F.min("amount") == F.max("amount"), F.min("amount")).alias("only_amount"),
+            F.sum("count").alias("kept"),
+            (F.max("mean") + shift).alias("mean"),
+            F.sqrt(variance).alias("deviation"),
+            F.min("amount").alias("least"),
+            F.max("amount").alias("greatest"),
         )
     )
-    mean = F.col("mean") + F.col("shift")
-    deviation = F.sqrt(F.greatest(F.col("square") - F.col("shift") ** 2, F.lit(0.0)))
-    reach = sigmas * deviation + _SLACK
-    has_dropped = (F.col("inside") < F.col("kept")).eqNullSafe(True)
-    return measured.select(
-        "transaction_type",
-        "total_transactions",
-        "only_amount",
-        F.col("inside").alias("kept"),
-        F.col("inside").eqNullSafe(F.col("kept")).alias("settled"),
-        (F.col("rounds") + has_dropped.cast("int")).alias("rounds"),
-        mean.alias("mean"),
-        deviation.alias("deviation"),
-        F.greatest("low", mean - reach).alias("low"),
-        F.least("high", mean + reach).alias("high"),
+    reach = sigmas * F.col("deviation") + _SLACK
+    low, high = F.col("mean") - reach, F.col("mean") + reach
+    drops_more = (F.log("least") < low) | (F.log("greatest") > high)
+    return measured.withColumns(
+        {
+            "drops_more": drops_more,
+            "rounds": F.col("rounds") + drops_more.cast("int"),
+            "low": F.greatest("low", low),
+            "high": F.least("high", high),
+            "only_amount": F.when(F.col("least") == F.col("greatest"), F.col("least")),
+        }
     )

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assayhouse.session import shuffle_partitions
+
 # A session setting: keys with fewer rows than this are never worth splitting.
 MIN_HOT_ROWS_SETTING = "spark.assayhouse.skew.minRows"
 _MIN_HOT_ROWS = 20_000
@@ -24,7 +26,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """
     min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
     fraction = min(1.0, _SAMPLED_PER_HOT_KEY / min_rows)
-    most = 2 * _shuffle_partitions(rows)
+    most = 2 * shuffle_partitions(rows.sparkSession)
     key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     # The rollup adds a row for the whole sample, which sorts first.
     sizes = rows.sample(fraction, seed=0).selectExpr(f"{key_hash} AS hash").rollup("hash").count()
@@ -47,7 +49,7 @@ def skew_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str =
     is_hot = find_hot_keys(rows, on)
     if is_hot is None:
         return rows.join(lookup, list(on), how)
-    salts = _SALTS_PER_PARTITION * _shuffle_partitions(rows)
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     # Unlike a random salt, this is the same when a task is retried. The partition number keeps
     # wholly equal rows as spread out as they were read.
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
@@ -55,7 +57,3 @@ def skew_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str =
     salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     repeated = lookup.withColumn("_salt", F.explode(every_salt))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -14,8 +14,8 @@ from assayhouse.functions.times import DAY, day_number, period_number, utc_date
 from assayhouse.operators.bloom import narrow_to_keys
 from assayhouse.operators.schema_checks import check_rows
 from assayhouse.operators.silver import keep_valid_amounts, survivors
+from assayhouse.plans.derived import create_gold, refresh_derived
 from assayhouse.plans.merge import KEY, merge
-from assayhouse.plans.refresh import refresh_gold
 from assayhouse.schemas import GOLD_HOURLY, SILVER, STRING, landing_table, required
 from assayhouse.sources.inputs import BACKFILL_REQUESTS
 from assayhouse.sources.scratch import materialize
@@ -89,7 +89,8 @@ def _reprocess(warehouse: Warehouse, bronze: DataFrame, ranges: Sequence[DayRang
     affected = materialize(chosen.where("affected").drop("affected"))
     check_rows(affected, SILVER)
     differs = F.struct(*affected.drop(KEY).columns) != F.col("stored")
-    merge(warehouse.table(SILVER), affected, differs, partial(refresh_gold, warehouse))
+    create_gold(warehouse)
+    merge(warehouse.table(SILVER), affected, differs, partial(refresh_derived, warehouse))
 
 
 def _is_within(ranges: Sequence[DayRange]) -> Column:

@@ -46,9 +46,8 @@ def compact(
             rows = table.scan(needed).withColumn("source", source)
             dealt = rows.join(F.broadcast(plan), table.spec.day_column)
             staged = rewrite.stage(dealt.withColumn("new_file", F.pmod("source", "needed")))
-            rewrite.publish(
-                needed, staged.repartition(sum(needed.values()), table.spec.day_column, "new_file")
-            )
+            files = staged.repartition(sum(needed.values()), table.spec.day_column, "new_file")
+            rewrite.publish(needed, arranged=files)
     return layout
 
 

@@ -1,7 +1,8 @@
-"""Merging rows into a keyed table that is partitioned by day.
+"""Merging rows into a table that has one row per transaction and is partitioned by day.
 
-A stored copy of a key may be on any day, so the whole table is scanned for matches, through a
-Bloom filter and without a shuffle. Only the days that gain or lose a row are then rewritten.
+A stored copy of an id may be on any day, so the whole table is scanned for matches, through a
+Bloom filter and without a shuffle. A day is rewritten only if it loses a row; a day that only
+gains rows gets new files beside its old ones.
 """
 
 from __future__ import annotations
@@ -14,18 +15,10 @@ from pyspark.sql import functions as F
 from assayhouse.operators.bloom import narrow_to_keys
 from assayhouse.operators.schema_checks import check_rows
 from assayhouse.operators.silver import SURVIVOR_ORDER, clean
-from assayhouse.plans.refresh import refresh_gold
-from assayhouse.schemas import (
-    SILVER,
-    STRING,
-    TIMESTAMP,
-    TRANSACTION,
-    TableSpec,
-    optional,
-    required,
-)
+from assayhouse.plans.derived import refresh_derived
+from assayhouse.schemas import SILVER, STRING, TIMESTAMP, TRANSACTION, TableSpec, optional, required
 from assayhouse.sources.rewrite import DayRewrite, FollowUp
-from assayhouse.sources.warehouse import Table, Warehouse, distinct_days
+from assayhouse.sources.warehouse import Table, Warehouse
 
 KEY = "transaction_id"
 
@@ -35,9 +28,7 @@ MERGE_REPORT = TableSpec(
 )
 
 
-def merge(
-    table: Table, candidates: DataFrame, replaces: Column, follow_up: FollowUp | None = None
-) -> None:
+def merge(table: Table, candidates: DataFrame, replaces: Column, follow_up: FollowUp) -> None:
     """Insert the candidates with a new id, and let the others replace the stored row or not.
 
     ``candidates`` has one row per id. ``replaces`` compares a candidate's columns with the struct
@@ -50,21 +41,14 @@ def merge(
             rewrite.fill(candidates)
 
 
-def outranks_stored() -> Column:
-    """Silver's rule for ``merge``: the lesser copy survives, however late it comes."""
-    stored = F.struct(*(F.col("stored")[name].alias(name) for name in SURVIVOR_ORDER))
-    return F.struct(*SURVIVOR_ORDER) < stored
-
-
-def refresh_with_batch(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Bring Silver and Gold to what a full refresh would give, from new Bronze rows alone."""
-    merge(warehouse.table(SILVER), clean(batch), outranks_stored(), partial(refresh_gold, warehouse))
+def merge_into_silver(warehouse: Warehouse, batch: DataFrame) -> None:
+    """Bring Silver and its derived tables to what a full refresh gives, from new rows alone."""
+    follow_up = partial(refresh_derived, warehouse)
+    merge(warehouse.table(SILVER), clean(batch), _outranks_stored(), follow_up)
 
 
-def upsert_silver(
-    warehouse: Warehouse, batch: DataFrame, follow_up: FollowUp | None = None
-) -> DataFrame:
-    """Merge new Bronze rows into Silver, and store and return what happened to each id.
+def upsert_silver(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+    """Check and merge new Bronze rows, and store and return what happened to each id.
 
     The report has the values that Silver holds afterwards, the ``merge_action`` (insert, replace
     or keep) and the ``previous_timestamp`` that was stored before.
@@ -76,8 +60,8 @@ def upsert_silver(
         name: F.when(is_kept, F.col("stored")[name]).otherwise(F.col(name))
         for name in SURVIVOR_ORDER
     }
-    with DayRewrite(silver, follow_up) as rewrite:
-        compared = _compare(silver, clean(batch), outranks_stored()).withColumns(outcome)
+    with DayRewrite(silver, partial(refresh_derived, warehouse)) as rewrite:
+        compared = _compare(silver, clean(batch), _outranks_stored()).withColumns(outcome)
         report = warehouse.store(
             MERGE_REPORT, compared.withColumn("previous_timestamp", F.col("stored.timestamp"))
         )
@@ -86,6 +70,12 @@ def upsert_silver(
     return report
 
 
+def _outranks_stored() -> Column:
+    """Silver's rule: the lesser copy survives, however late it comes."""
+    stored = F.struct(*(F.col("stored")[name].alias(name) for name in SURVIVOR_ORDER))
+    return F.struct(*SURVIVOR_ORDER) < stored
+
+
 def _compare(table: Table, candidates: DataFrame, replaces: Column) -> DataFrame:
     """Add each candidate's ``stored`` row, if there is one, and its ``merge_action``."""
     matches = narrow_to_keys(table.read(), candidates, KEY)
@@ -97,8 +87,10 @@ def _compare(table: Table, candidates: DataFrame, replaces: Column) -> DataFrame
 
 def _apply(rewrite: DayRewrite, table: Table, compared: DataFrame) -> None:
     changes = rewrite.stage(compared.where(F.col("merge_action") != "keep"))
-    days = distinct_days(changes, table.day_of_row(), table.day_of_row("stored."))
-    if held := days & table.days():
-        rewrite.stage(table.read(held).join(changes, KEY, "left_anti"))
-    if days:
-        rewrite.publish(days)
+    days = (F.collect_set(table.day_of_row(row)).cast("array<string>") for row in ("", "stored."))
+    gaining, losing = map(set, changes.agg(*days).first())
+    if losing:
+        replaced = changes.where(F.col("merge_action") == "replace")
+        rewrite.stage(table.read(losing).join(replaced, KEY, "left_anti"))
+    if gaining:
+        rewrite.publish(replace=losing, extend=gaining - losing)

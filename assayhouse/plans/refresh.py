@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from assayhouse.operators.gold import hourly_totals, latest_rows, roll_up_to_types, totals_by_type
 from assayhouse.operators.schema_checks import check_rows
 from assayhouse.operators.silver import clean, normalize_timestamp, read_clean
+from assayhouse.plans.derived import create_gold, refresh_derived
 from assayhouse.schemas import GOLD_BY_TYPE, GOLD_HOURLY, SILVER
 from assayhouse.sources.inputs import scan_bronze
-from assayhouse.sources.warehouse import Days, Warehouse
+from assayhouse.sources.warehouse import Warehouse
 
 PREVIEW_ROWS = 20
 
@@ -36,18 +37,10 @@ def refresh_silver(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
     return warehouse.store(SILVER, clean(bronze))
 
 
-def refresh_gold(warehouse: Warehouse, days: Days | None = None) -> None:
-    """Recompute both Gold tables from stored Silver: all of it, or only the days that changed.
-
-    Recomputing a day, unlike adding and taking back amounts, can be repeated and never drifts.
-    """
-    silver, hourly = warehouse.table(SILVER), warehouse.table(GOLD_HOURLY)
-    if days is None:
-        hourly.overwrite(hourly_totals(silver.read()))
-    else:
-        days = set(days) | (silver.days() ^ hourly.days())
-        hourly.replace_days(hourly_totals(silver.read(days)), days)
-    warehouse.table(GOLD_BY_TYPE).overwrite(roll_up_to_types(hourly.read()))
+def refresh_gold(warehouse: Warehouse) -> None:
+    """Overwrite both Gold tables, and any other derived table, from all of stored Silver."""
+    create_gold(warehouse)
+    refresh_derived(warehouse)
 
 
 def show_gold(warehouse: Warehouse) -> None:

@@ -40,7 +40,7 @@ def compare_published(warehouse: Warehouse) -> DataFrame:
         figures(GOLD_HOURLY, combined_totals(), F.col("hour_window")),
     ]
     tables = materialize(reduce(DataFrame.unionByName, parts))
-    silver = tables.where(F.col("table_name") == SILVER.name).first()
+    silver = tables.where(F.col("table_name") == SILVER.name).drop("latest_hour").first()
     margin = RELATIVE_TOLERANCE * silver.total_amount
     agrees = (F.col("total_transactions") == silver.total_transactions) & (
         (F.col("total_amount") == silver.total_amount)

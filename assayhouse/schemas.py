@@ -39,6 +39,7 @@ class TableSpec:
         day_column: The date that the files are partitioned by, if any.
         day_of: Time columns; the UTC day of the first that is not null fills ``day_column``.
             Empty if ``day_column`` is one of ``columns``.
+        is_summary: Whether a day has only a few rows, however many transactions there are.
     """
 
     name: str
@@ -46,6 +47,7 @@ class TableSpec:
     load_columns: tuple[T.StructField, ...] = ()
     day_column: str | None = None
     day_of: tuple[str, ...] = ()
+    is_summary: bool = False
 
     @property
     def names(self) -> list[str]:
@@ -68,6 +70,13 @@ def landing_table(
     return TableSpec(name, columns, load_columns, "landed_date", ("landed_at",))
 
 
+def summary_table(
+    name: str, columns: tuple[T.StructField, ...], time: str, day_column: str = "event_date"
+) -> TableSpec:
+    """Declare a table of totals over time, partitioned so that single days can be recomputed."""
+    return TableSpec(name, columns, day_column=day_column, day_of=(time,), is_summary=True)
+
+
 TRANSACTION = (
     required("transaction_id", STRING),
     required("account_id", STRING),
@@ -100,10 +109,7 @@ BRONZE = landing_table(
 )
 SILVER = TableSpec("silver", TRANSACTION, day_column="event_date", day_of=("timestamp",))
 GOLD_BY_TYPE = TableSpec("gold_by_type", TYPE_TOTALS)
-GOLD_HOURLY = TableSpec(
-    "gold_hourly",
-    (*TYPE_TOTALS, optional("hour_window", TIMESTAMP)),
-    day_column="event_date",
-    day_of=("hour_window",),
+GOLD_HOURLY = summary_table(
+    "gold_hourly", (*TYPE_TOTALS, optional("hour_window", TIMESTAMP)), "hour_window"
 )
 LAYERS = (BRONZE, SILVER, GOLD_BY_TYPE, GOLD_HOURLY)

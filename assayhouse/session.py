@@ -1,4 +1,4 @@
-"""The Spark session that the command line starts."""
+"""The Spark session that the command line starts, and what jobs read from any session."""
 
 from __future__ import annotations
 
@@ -18,6 +18,11 @@ SETTINGS = {
 }
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The user's measure of how much the cluster handles at once. Jobs size their work by it."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def build_session(
     app_name: str = "assayhouse", overrides: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -2,18 +2,30 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from assayhouse.session import shuffle_partitions
 from assayhouse.sources import files
 from assayhouse.sources.scratch import scratch_root
 
+# The most that one micro-batch takes from a backlog, per shuffle partition.
+_BATCH_BYTES = 256 * 2**20
+_BATCH_ROWS = 4_000_000
+
 # An increment may sit in a few files. Small row groups let all tasks share them nevertheless.
 _REPLAY_ROW_GROUP = 20_000
 
 
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader of files that works off a backlog in batches of a size the cluster can hold."""
+    return spark.readStream.option("maxBytesPerTrigger", _BATCH_BYTES * shuffle_partitions(spark))
+
+
 def append_to_feed(messages: DataFrame, feed: str) -> None:
     """Add one line per ``payload`` to a feed folder, keeping what is there."""
     messages.select("payload").write.mode("append").text(feed)
@@ -24,7 +36,7 @@ def read_feed(spark: SparkSession, feed: str) -> DataFrame:
 
 
 def stream_feed(spark: SparkSession, feed: str) -> DataFrame:
-    return _as_deliveries(spark.readStream.text(feed))
+    return _as_deliveries(stream_reader(spark).text(feed))
 
 
 def _as_deliveries(lines: DataFrame) -> DataFrame:
@@ -40,16 +52,18 @@ def replay(rows: DataFrame, arrival: str, increments: int = 3) -> Iterator[DataF
     """Play stored rows back as a stream, in the order of the time column ``arrival``.
 
     The files of a table are in no particular order, so the rows are first cut into increments of
-    about equal size. Each step of the iterator lets one more increment arrive and yields the
-    stream; the caller drains it before taking the next step.
+    about equal size, and into more than asked for if these would be too large for a batch. Each
+    step of the iterator lets one more arrive and yields the stream, which the caller drains.
     """
     spark = rows.sparkSession
+    batch_rows = _BATCH_ROWS * shuffle_partitions(spark)
+    increments = max(increments, math.ceil(rows.count() / batch_rows))
     time = F.unix_micros(arrival)
     shares = [(number + 1) / increments for number in range(increments)]
-    ends = rows.agg(F.percentile_approx(time, shares, 100)).first()[0] or []
+    ends = rows.agg(F.percentile_approx(time, shares, 30 * increments)).first()[0] or []
     increment = sum(((time > end).cast("int") for end in ends[:-1]), F.lit(0))
 
-    folder = files.OwnFolder(spark, scratch_root(spark), "replay")
+    folder = files.OwnFolder(spark, scratch_root(spark), "replay-")
     (
         rows.withColumn("increment", increment)
         .write.partitionBy("increment")

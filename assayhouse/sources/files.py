@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import json
+import secrets
 from dataclasses import dataclass
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -32,10 +32,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 class OwnFolder:
-    """A new, uniquely named folder: the only kind of path that this library ever removes."""
-
-    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
-        self.path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
+    """A new folder with a random number: the only kind of path that this library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "") -> None:
+        while True:
+            self.number = secrets.randbits(31)
+            self.path = f"{parent.rstrip('/')}/{prefix}{self.number}"
+            if not exists(spark, self.path):
+                break
         make_folder(spark, self.path)
         self._file_system, self._hadoop_path = _locate(spark, self.path)
 

@@ -19,6 +19,7 @@ from assayhouse.schemas import (
     optional,
     required,
 )
+from assayhouse.sources.feeds import stream_reader
 
 BRONZE_TRANSACTIONS = TableSpec(
     "bronze_transactions", BRONZE.columns, load_columns=(required("landed_at", TIMESTAMP),)
@@ -99,15 +100,11 @@ def read_input(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
     return spark.read.schema(spec.schema).parquet(f"{data_dir}/{spec.name}.parquet")
 
 
-def stream_input(spark: SparkSession, data_dir: str, spec: TableSpec, **options: str) -> DataFrame:
-    """An input as a stream of the files that it has now and gains later.
-
-    A batch takes all files that have arrived, unless an option such as ``maxBytesPerTrigger``
-    says otherwise.
-    """
+def stream_input(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """An input as a stream of the files that it has now and gains later, oldest first."""
     # The file source takes a folder or a pattern, and a pattern also matches a single file.
     pattern = f"{data_dir}/{{{spec.name}.parquet}}"
-    return spark.readStream.schema(spec.schema).options(**options).parquet(pattern)
+    return stream_reader(spark).schema(spec.schema).parquet(pattern)
 
 
 def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

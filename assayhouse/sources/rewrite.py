@@ -1,4 +1,4 @@
-"""Replacing days of a table with rows that are computed from those same days.
+"""Changing days of a table with rows that are computed from those same days.
 
 An overwrite removes a day's files before it moves the new ones in. If the job stopped there, a
 rerun would have nothing left to compute from. So the new rows are staged beside the table first,
@@ -9,24 +9,33 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from dataclasses import asdict, dataclass
 from itertools import count
 
 from pyspark.sql import DataFrame
 
 from assayhouse.sources.files import OwnFolder
 from assayhouse.sources.scratch import materialize
-from assayhouse.sources.warehouse import Days, Table
+from assayhouse.sources.warehouse import Days, Table, is_among
 
 log = logging.getLogger(__name__)
 
-# Brings derived tables in line with the days that were rewritten. It may be called again.
+# Brings derived tables in line with the days that changed. It may be called again for them.
 FollowUp = Callable[[Days], None]
 
-_FILLING = "filling"
+
+@dataclass(frozen=True)
+class _Intent:
+    """What the note says. Without a ``folder``, an empty table was being filled directly."""
+
+    folder: str | None
+    replace: list[str]
+    extend: list[str]
+    has_follow_up: bool
 
 
 class DayRewrite:
-    """A rewrite of some days. Entering it finishes any rewrite that an earlier run left open."""
+    """A change to some days. Entering it finishes any change that an earlier run left open."""
 
     def __init__(self, table: Table, follow_up: FollowUp | None = None) -> None:
         self._table = table
@@ -35,14 +44,10 @@ class DayRewrite:
         self._needed_by_next_run = False
 
     def __enter__(self) -> DayRewrite:
-        unfinished = self._table.unfinished_rewrite.read()
-        if unfinished == _FILLING:
-            self._finish(self._table.days())
-        elif unfinished:
-            self._table.replace_days(self._read(unfinished["folder"]), unfinished["days"])
-            self._finish(unfinished["days"])
-            log.warning("finished a stopped rewrite; %s is no longer needed", unfinished["folder"])
-        self._folder = OwnFolder(self._table.spark, self._table.staging_path, "rewrite")
+        self._table.refresh()
+        if unfinished := self._table.unfinished_rewrite.read():
+            self._resume(_Intent(**unfinished))
+        self._folder = OwnFolder(self._table.spark, self._table.staging_path, "rewrite-")
         return self
 
     def __exit__(self, *error: object) -> None:
@@ -50,31 +55,55 @@ class DayRewrite:
             self._folder.remove()
 
     def fill(self, rows: DataFrame) -> None:
-        """Write the first rows of an empty table. It has nothing to lose, so they are not staged."""
-        self._table.unfinished_rewrite.write(_FILLING)
+        """Write the first rows of an empty table. It has nothing to lose, so nothing is staged."""
+        intent = self._announce(None, (), ())
         self._table.replace_days(rows, ())
-        self._finish(self._table.days())
+        self._finish(intent)
 
     def stage(self, rows: DataFrame) -> DataFrame:
-        """Add rows to the new content, and return the staged copy."""
+        """Add rows to those that will be published, and return the staged copy."""
         return materialize(rows, f"{self._folder.path}/part-{next(self._parts)}")
 
-    def publish(self, days: Days, arranged: DataFrame | None = None) -> None:
-        """Make the staged rows the whole content of ``days``.
+    def publish(self, replace: Days, extend: Days = (), arranged: DataFrame | None = None) -> None:
+        """Make the staged rows the whole of the days to ``replace``, and add them to the others.
 
-        ``arranged`` may give the staged rows already partitioned into the files they should form.
+        ``arranged`` may give the replacing rows already partitioned into the files they will form.
         """
         self._needed_by_next_run = True
-        self._table.unfinished_rewrite.write({"folder": self._folder.path, "days": sorted(days)})
-        rows = self._read(self._folder.path) if arranged is None else arranged
-        self._table.replace_days(rows, days, rebalance=arranged is None)
-        self._finish(days)
+        intent = self._announce(self._folder.path, replace, extend)
+        if arranged is not None:
+            self._table.replace_days(arranged, replace, arrange=False)
+        elif replace:
+            self._table.replace_days(self._staged(intent, replace), replace)
+        if extend:
+            self._table.append(self._staged(intent, extend))
+        self._finish(intent)
         self._needed_by_next_run = False
 
-    def _read(self, folder: str) -> DataFrame:
-        return self._table.spark.read.schema(self._table.spec.schema).parquet(f"{folder}/part-*")
-
-    def _finish(self, days: Days) -> None:
+    def _resume(self, intent: _Intent) -> None:
+        table = self._table
+        if intent.has_follow_up and not self._follow_up:
+            raise RuntimeError(f"a merge into {table.name} was stopped; run that job again first")
+        if intent.replace:
+            table.replace_days(self._staged(intent, intent.replace), intent.replace)
+        if intent.extend:
+            table.append(self._staged(intent, intent.extend).exceptAll(table.read(intent.extend)))
+        self._finish(intent)
+        if intent.folder:
+            log.warning("finished a stopped rewrite; %s is no longer needed", intent.folder)
+
+    def _announce(self, folder: str | None, replace: Days, extend: Days) -> _Intent:
+        intent = _Intent(folder, sorted(replace), sorted(extend), self._follow_up is not None)
+        self._table.unfinished_rewrite.write(asdict(intent))
+        return intent
+
+    def _staged(self, intent: _Intent, days: Days) -> DataFrame:
+        table = self._table
+        rows = table.spark.read.schema(table.spec.schema).parquet(f"{intent.folder}/part-*")
+        return rows.where(is_among(table.day_of_row(), days))
+
+    def _finish(self, intent: _Intent) -> None:
+        days = intent.replace + intent.extend if intent.folder else self._table.days()
         if self._follow_up and days:
             self._follow_up(days)
         self._table.unfinished_rewrite.clear()

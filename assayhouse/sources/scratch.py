@@ -26,7 +26,7 @@ def scratch_root(spark: SparkSession) -> str:
 
 @cache
 def _application_folder(application_id: str, shared: str) -> str:
-    folder = OwnFolder(SparkSession.active(), shared, f"assayhouse-{application_id}")
+    folder = OwnFolder(SparkSession.active(), shared, f"assayhouse-{application_id}-")
     folder.remove_at_exit()
     return folder.path
 
@@ -51,7 +51,7 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
 @contextmanager
 def temporary_copy(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but the files go when the block ends, as an always-on job needs."""
-    folder = OwnFolder(rows.sparkSession, scratch_root(rows.sparkSession), "copy")
+    folder = OwnFolder(rows.sparkSession, scratch_root(rows.sparkSession), "copy-")
     try:
         yield materialize(rows, f"{folder.path}/rows")
     finally:

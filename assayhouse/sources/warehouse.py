@@ -1,7 +1,8 @@
 """A namespace of Parquet tables in the Spark catalog.
 
 Tables are external and sit in one folder each, so a session without a lasting metastore finds
-them again just by opening the namespace. One job at a time may write to a table.
+them again just by opening the namespace. Several jobs may append to a table side by side; any
+other write needs the days it touches to itself.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from assayhouse.operators.bloom import narrow_to_keys
 from assayhouse.operators.schema_checks import check_columns
 from assayhouse.schemas import TableSpec
 from assayhouse.sources import files
+from assayhouse.sources.feeds import stream_reader
 from assayhouse.sources.scratch import scratch_root
 
 DEFAULT_NAMESPACE = "banking"
@@ -45,12 +47,15 @@ class Warehouse:
             raise ValueError(f"a namespace has only letters, digits and underscores: {namespace!r}")
         create = f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`"
         if location:
-            spark.sql(f"{create} LOCATION :path", {"path": files.absolute(spark, location)})
+            location = files.absolute(spark, location)
+            spark.sql(f"{create} LOCATION :path", {"path": location})
         else:
             spark.sql(create)
         self.spark = spark
         self.namespace = namespace
         self.location = unquote(spark.catalog.getDatabase(f"`{namespace}`").locationUri)
+        if location and location != files.absolute(spark, self.location):
+            raise ValueError(f"{namespace} exists already, at {self.location}")
         self._tables: dict[str, Table] = {}
 
     @classmethod
@@ -65,8 +70,8 @@ class Warehouse:
         return f"`{self.namespace}`.`{name}`"
 
     def has(self, spec: TableSpec) -> bool:
-        in_catalog = self.spark.catalog.tableExists(self.qualified(spec.name))
-        return in_catalog or files.exists(self.spark, f"{self.location}/{spec.name}")
+        has_folder = files.exists(self.spark, f"{self.location}/{spec.name}")
+        return has_folder or self.spark.catalog.tableExists(self.qualified(spec.name))
 
     def table(self, spec: TableSpec) -> Table:
         """The table of a declaration. A missing one is created; an existing one keeps its rows."""
@@ -142,14 +147,14 @@ class Table:
         """The day under which a row is stored. ``prefix`` leads to a row nested in a struct."""
         return utc_date(F.coalesce(*(prefix + name for name in self.spec.day_of)))
 
-    def scan(self, days: Days | None = None) -> DataFrame:
-        """The table as SQL sees it now, partition column included; all of it or only some days."""
+    def refresh(self) -> None:
+        """Forget the session's cached list of files, which another session may have outdated."""
         self.spark.catalog.refreshTable(self.name)
+
+    def scan(self, days: Days | None = None) -> DataFrame:
+        """The table as SQL sees it, partition column included; all of it or only some days."""
         rows = self.spark.table(self.name)
-        if days is None:
-            return rows
-        dates = ", ".join(f"DATE'{day}'" for day in sorted(days))
-        return rows.where(f"{self.spec.day_column} IN ({dates})" if days else "false")
+        return rows if days is None else rows.where(is_among(F.col(self.spec.day_column), days))
 
     def read(self, days: Days | None = None) -> DataFrame:
         """The stored rows with their declared and load columns."""
@@ -157,7 +162,7 @@ class Table:
 
     def stream(self) -> DataFrame:
         """The table's files as a stream. Rows that a compaction moves to a new file come again."""
-        reader = self.spark.readStream.schema(self.spec.schema)
+        reader = stream_reader(self.spark).schema(self.spec.schema)
         return reader.options(recursiveFileLookup=True, ignoreMissingFiles=True).parquet(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -168,13 +173,14 @@ class Table:
         else:
             self._insert(f"OVERWRITE {self.name}", self._as_stored(rows))
 
-    def replace_days(self, rows: DataFrame, days: Days, rebalance: bool = True) -> None:
-        """Make ``rows`` the whole content of ``days``, and leave other days alone.
+    def replace_days(self, rows: DataFrame, days: Days, arrange: bool = True) -> None:
+        """Make ``rows``, which all belong to ``days`` or to new days, the whole of those days.
 
         Spark's dynamic overwrite skips a day that receives no rows, so those are cleared after it.
-        ``rows`` must not read this table; see ``DayRewrite`` for that.
+        ``rows`` must not read this table; see ``DayRewrite`` for that. Without ``arrange`` they
+        are written as they are partitioned.
         """
-        stored = self._as_stored(rows, rebalance)
+        stored = self._as_stored(rows, arrange)
         target = f"OVERWRITE {self.name} WITH (partitionOverwriteMode = 'dynamic')"
         held = self.days() & set(days) if days else set()
         if not held:
@@ -194,14 +200,19 @@ class Table:
         lands_now = "landed_at" in self.spec.day_of and "landed_at" not in rows.columns
         if lands_now:
             rows = rows.withColumn("landed_at", F.current_timestamp())
-        # Hadoop's committer publishes whatever it finds under its attempt number. With a fresh
-        # number it cannot pick up the files of an append that was killed half-way.
-        attempt = f"'mapreduce.job.application.attempt.id' = '{uuid4().int % 2**31}'"
         written = Observation()
-        stored = self._as_stored(rows, rebalance=not lands_now)
-        self._insert(
-            f"INTO {self.name} WITH ({attempt})", stored.observe(written, F.count("*").alias("rows"))
+        stored = self._as_stored(rows, arrange=not lands_now)
+        # By default all appends share one work folder: each would publish the leftovers of a
+        # killed one, and delete the work of one that is still running.
+        work = files.OwnFolder(self.spark, f"{self.path}/_temporary")
+        target = (
+            f"INTO {self.name} WITH ('mapreduce.job.application.attempt.id' = '{work.number}', "
+            "'mapreduce.fileoutputcommitter.cleanup.skipped' = 'true')"
         )
+        try:
+            self._insert(target, stored.observe(written, F.count("*").alias("rows")))
+        finally:
+            work.remove()
         return written.get["rows"]
 
     def append_new(self, rows: DataFrame, key: str, days: Days | None = None) -> int:
@@ -210,23 +221,27 @@ class Table:
         ``days`` limits the search if the caller knows where a stored copy would be.
         """
         if self.days():
+            self.refresh()
             stored = self.read(days).select(key).where(F.col(key).isNotNull())
             rows = rows.join(narrow_to_keys(stored, rows, key), key, "left_anti")
         return self.append(rows)
 
-    def _as_stored(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
+    def _as_stored(self, rows: DataFrame, arrange: bool = True) -> DataFrame:
         """The table's columns of ``rows``. Optional ones that are left out become null."""
-        given = set(rows.columns)
-        left_out = [field for field in self.spec.schema if field.nullable and field.name not in given]
+        spec, given = self.spec, set(rows.columns)
+        left_out = [field for field in spec.schema if field.nullable and field.name not in given]
         whole = rows.select("*", *map(_null, left_out))
-        check_columns(whole.schema, self.spec)
-        stored = whole.select(*self.spec.schema.names)
-        if self.spec.day_of:
-            stored = stored.withColumn(self.spec.day_column, self.day_of_row())
-        if self.spec.day_column and rebalance:
-            # A quiet day becomes one file, and a busy day is split over as many tasks as it needs.
-            stored = stored.hint("rebalance", self.spec.day_column)
-        return stored
+        check_columns(whole.schema, spec)
+        stored = whole.select(*spec.schema.names)
+        if spec.day_of:
+            stored = stored.withColumn(spec.day_column, self.day_of_row())
+        if not (spec.day_column and arrange):
+            return stored
+        if spec.is_summary:
+            # Creating the files is all the work here, and a rebalance would leave it to one task.
+            return stored.repartition(self.spark.sparkContext.defaultParallelism, spec.day_column)
+        # A quiet day becomes one file, and a busy day is split over as many tasks as it needs.
+        return stored.hint("rebalance", spec.day_column)
 
     def _no_rows(self) -> DataFrame:
         return self.spark.range(0).select(*map(_null, self.spec.schema))
@@ -234,8 +249,12 @@ class Table:
     def _insert(self, target: str, rows: DataFrame) -> None:
         # SQL, because DataFrameWriter.insertInto does not pass options on to the table.
         rows.sparkSession.sql(f"INSERT {target} BY NAME SELECT * FROM {{rows}}", rows=rows)
-        # A stream writes through a session of its own, and ours would keep its old list of files.
-        self.spark.catalog.refreshTable(self.name)
+        # A stream writes through a session of its own.
+        self.refresh()
+
+
+def is_among(day: Column, days: Days) -> Column:
+    return day.isin([F.expr(f"DATE'{text}'") for text in sorted(days)])
 
 
 def distinct_days(rows: DataFrame, *dates: Column) -> set[str]:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from assayhouse.operators.schema_checks import check_rows
 from assayhouse.operators.skew import skew_join
 from assayhouse.operators.uploads import conforming, inspect_uploads
+from assayhouse.plans.derived import create_gold
 from assayhouse.plans.file_loads import load_lines
-from assayhouse.plans.merge import refresh_with_batch
+from assayhouse.plans.merge import merge_into_silver
 from assayhouse.plans.provision import create_tables
 from assayhouse.plans.refresh import read_gold
 from assayhouse.schemas import (
@@ -41,10 +42,11 @@ def follow_bronze(warehouse: Warehouse, landings: DataFrame, every: str | None =
 
     The stream's checkpoint remembers which files are done. Without new ones nothing is written.
     """
+    create_gold(warehouse)
 
     def refresh(batch: MicroBatch) -> None:
         check_rows(batch.rows, SILVER)
-        refresh_with_batch(warehouse, batch.rows)
+        merge_into_silver(warehouse, batch.rows)
 
     run_stream(warehouse, "follow_bronze", landings.select(*TRANSACTION_FIELDS), refresh, every)
 
@@ -68,7 +70,7 @@ def follow_loads(
         lines = skew_join(uploads, loads, ["load_id"], "left_semi")
         with temporary_copy(inspect_uploads(lines)) as inspected:
             load_lines(warehouse, inspected)
-            refresh_with_batch(warehouse, conforming(inspected))
+            merge_into_silver(warehouse, conforming(inspected))
         released.append(loads)
 
     is_release = (F.col("target_table") == BRONZE.name) & (F.col("load_state") == "DONE")

@@ -9,11 +9,19 @@ from pyspark.sql import functions as F
 
 from assayhouse.operators.gold import hourly_totals
 from assayhouse.operators.ledger import DELETE, LEDGER_VALUES, is_booked, latest_changes
+from assayhouse.plans.derived import days_behind
 from assayhouse.plans.merge import merge
-from assayhouse.schemas import BIGINT, MONEY_TOTAL, STRING, TIMESTAMP, TableSpec, required
+from assayhouse.schemas import (
+    BIGINT,
+    MONEY_TOTAL,
+    STRING,
+    TIMESTAMP,
+    TableSpec,
+    required,
+    summary_table,
+)
 from assayhouse.sources.feeds import replay
 from assayhouse.sources.inputs import LEDGER_CHANGES, read_input, stream_input
-from assayhouse.sources.rewrite import FollowUp
 from assayhouse.sources.warehouse import Days, Warehouse
 from assayhouse.streaming.runner import MicroBatch, run_stream
 
@@ -25,7 +33,7 @@ LEDGER_STATE = TableSpec(
     day_column="event_date",
     day_of=("timestamp", "committed_at"),
 )
-LEDGER_HOURLY = TableSpec(
+LEDGER_HOURLY = summary_table(
     "ledger_hourly",
     (
         required("transaction_type", STRING),
@@ -33,8 +41,7 @@ LEDGER_HOURLY = TableSpec(
         required("total_amount", MONEY_TOTAL),
         required("hour_window", TIMESTAMP),
     ),
-    day_column="event_date",
-    day_of=("hour_window",),
+    "hour_window",
 )
 
 
@@ -50,19 +57,14 @@ def live_transactions(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def apply_changes(
-    warehouse: Warehouse,
-    changes: DataFrame,
-    every: str | None = None,
-    follow_up: FollowUp | None = None,
-) -> None:
+def apply_changes(warehouse: Warehouse, changes: DataFrame, every: str | None = None) -> None:
     """Merge a stream of changes. The greatest ``change_id`` decides, whenever it arrives."""
     state = warehouse.table(LEDGER_STATE)
     live_transactions(warehouse)
 
     def apply(batch: MicroBatch) -> None:
         is_newer = F.col("change_id") > F.col("stored.change_id")
-        merge(state, latest_changes(batch.rows), is_newer, follow_up)
+        merge(state, latest_changes(batch.rows), is_newer, partial(_refresh_totals, warehouse))
 
     run_stream(warehouse, "ledger", changes, apply, every)
 
@@ -71,7 +73,8 @@ def keep_ledger_totals_current(
     warehouse: Warehouse, changes: DataFrame, every: str | None = None
 ) -> None:
     """Apply changes, and recompute the hourly totals of each day that a row joined or left."""
-    apply_changes(warehouse, changes, every, partial(_refresh_totals, warehouse))
+    warehouse.table(LEDGER_HOURLY)
+    apply_changes(warehouse, changes, every)
 
 
 def ledger_cdc_merge(spark: SparkSession, data_dir: str, increments: int = 3) -> DataFrame:
@@ -90,6 +93,10 @@ def stream_ledger_gold(spark: SparkSession, data_dir: str, namespace: str | None
 
 
 def _refresh_totals(warehouse: Warehouse, days: Days) -> None:
-    counting = warehouse.table(LEDGER_STATE).read(days).where(is_booked()).dropna()
+    if not warehouse.has(LEDGER_HOURLY):
+        return
+    state, hourly = warehouse.table(LEDGER_STATE), warehouse.table(LEDGER_HOURLY)
+    days = days_behind(hourly, state, days)
+    counting = state.read(days).where(is_booked()).dropna()
     widened = counting.withColumn("amount", F.col("amount").cast(MONEY_TOTAL))
-    warehouse.table(LEDGER_HOURLY).replace_days(hourly_totals(widened), days)
+    hourly.replace_days(hourly_totals(widened), days)

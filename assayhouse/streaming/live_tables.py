@@ -1,89 +1,54 @@
 """Keeping Silver and its totals current straight from the message stream, without Bronze.
 
 These jobs give exactly the batch result, so they use no watermark: a watermark forgets old ids
-and drops late rows. Stored Silver is their only state, and each batch is merged into it.
+and drops late rows. Stored Silver is their only state, and each batch is merged into it. They are
+one stream with one checkpoint, which updates whichever totals the namespace has.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayhouse.functions.amounts import combined_totals
-from assayhouse.operators.gold import hourly_totals
 from assayhouse.operators.messages import ACCEPTED, accepted, inspect_messages, rejected
-from assayhouse.operators.silver import clean
-from assayhouse.plans.merge import merge, outranks_stored
+from assayhouse.plans.derived import SLIDING_TOTALS, create_gold
+from assayhouse.plans.merge import merge_into_silver
 from assayhouse.plans.quarantine import MESSAGE_QUARANTINE
-from assayhouse.plans.refresh import refresh_gold
-from assayhouse.schemas import GOLD_HOURLY, SILVER, TIMESTAMP, TYPE_TOTALS, TableSpec, required
+from assayhouse.schemas import GOLD_HOURLY, SILVER
 from assayhouse.sources.inputs import TOPIC_MESSAGES, stream_input
-from assayhouse.sources.rewrite import FollowUp
-from assayhouse.sources.warehouse import Days, Warehouse, distinct_days
+from assayhouse.sources.warehouse import Warehouse
 from assayhouse.streaming.runner import MicroBatch, run_stream
 
-WINDOW = "1 hour"
-SLIDE = "15 minutes"
-
-_WINDOW_TOTALS = (TYPE_TOTALS[0], required("window_start", TIMESTAMP), *TYPE_TOTALS[1:])
-QUARTER_TOTALS, SLIDING_TOTALS = (
-    TableSpec(name, _WINDOW_TOTALS, day_column="event_date", day_of=("window_start",))
-    for name in ("gold_quarter_hours", "gold_sliding_hours")
-)
-
 
 def keep_silver_current(
-    warehouse: Warehouse,
-    deliveries: DataFrame,
-    every: str | None = None,
-    follow_up: FollowUp | None = None,
+    warehouse: Warehouse, deliveries: DataFrame, every: str | None = None
 ) -> None:
     """Merge each batch of accepted messages into Silver, and quarantine the rest."""
-    silver, quarantine = warehouse.table(SILVER), warehouse.table(MESSAGE_QUARANTINE)
+    quarantine = warehouse.table(MESSAGE_QUARANTINE)
 
     def upsert(batch: MicroBatch) -> None:
         batch.append_once(quarantine, rejected(batch.rows))
-        merge(silver, clean(accepted(batch.rows)), outranks_stored(), follow_up)
+        merge_into_silver(warehouse, accepted(batch.rows))
 
     rejected_payload = F.when(F.col("verdict") != ACCEPTED, F.col("payload"))
     inspected = inspect_messages(deliveries).withColumn("payload", rejected_payload)
     run_stream(warehouse, "live_silver", inspected, upsert, every)
 
 
-def keep_gold_current(warehouse: Warehouse, deliveries: DataFrame, every: str | None = None) -> None:
+def keep_gold_current(
+    warehouse: Warehouse, deliveries: DataFrame, every: str | None = None
+) -> None:
     """The always-on job: Silver, and both Gold tables for the days that each batch changed."""
-    keep_silver_current(warehouse, deliveries, every, partial(refresh_gold, warehouse))
+    create_gold(warehouse)
+    keep_silver_current(warehouse, deliveries, every)
 
 
 def keep_sliding_totals_current(
     warehouse: Warehouse, deliveries: DataFrame, every: str | None = None
 ) -> None:
     """Silver, and each type's totals over the hour from every quarter of an hour."""
-    keep_silver_current(warehouse, deliveries, every, partial(refresh_sliding_totals, warehouse))
-
-
-def refresh_sliding_totals(warehouse: Warehouse, days: Days) -> None:
-    """Recompute the windows that touch ``days``, some of which start the evening before.
-
-    Windows are summed from stored quarter hours. That way a Silver row is counted once and not
-    four times, and Silver's neighbouring days are not read at all.
-    """
-    quarters, windows = warehouse.table(QUARTER_TOTALS), warehouse.table(SLIDING_TOTALS)
-    changed = hourly_totals(warehouse.table(SILVER).read(days), SLIDE)
-    quarters.replace_days(changed.withColumnRenamed("hour_window", "window_start"), days)
-
-    listed = warehouse.spark.range(1).select(F.explode(F.lit(list(days))).alias("day"))
-    day = F.col("day").cast("date")
-    start_days = distinct_days(listed, day - 1, day)
-    sums = (
-        quarters.read(distinct_days(listed, day - 1, day, day + 1))
-        .groupBy("transaction_type", F.window("window_start", WINDOW, SLIDE))
-        .agg(*combined_totals())
-        .withColumn("window_start", F.col("window.start"))
-    )
-    windows.replace_days(sums.where(windows.day_of_row().cast("string").isin(start_days)), start_days)
+    warehouse.table(SLIDING_TOTALS)
+    keep_silver_current(warehouse, deliveries, every)
 
 
 def stream_silver(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
@@ -93,7 +58,9 @@ def stream_silver(spark: SparkSession, data_dir: str, namespace: str | None = No
     return warehouse.table(SILVER).read()
 
 
-def stream_gold_hourly(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+def stream_gold_hourly(
+    spark: SparkSession, data_dir: str, namespace: str | None = None
+) -> DataFrame:
     """Drain the topic into Silver and Gold, and return Gold hourly."""
     warehouse = Warehouse.open(spark, namespace)
     keep_gold_current(warehouse, stream_input(spark, data_dir, TOPIC_MESSAGES))

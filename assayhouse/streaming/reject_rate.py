@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from assayhouse.functions.times import HOUR, period_start
 from assayhouse.operators.messages import ACCEPTED, FAULTS, inspect_messages
-from assayhouse.schemas import BIGINT, BOOLEAN, STRING, TIMESTAMP, TableSpec, required
+from assayhouse.schemas import (
+    BIGINT,
+    BOOLEAN,
+    STRING,
+    TIMESTAMP,
+    TableSpec,
+    required,
+    summary_table,
+)
 from assayhouse.sources.inputs import TOPIC_MESSAGES, stream_input
 from assayhouse.sources.warehouse import Warehouse, distinct_days
 from assayhouse.streaming.runner import MicroBatch, run_stream
@@ -22,15 +30,15 @@ MESSAGE_VERDICTS = TableSpec(
     day_column="publish_date",
     day_of=("publish_time",),
 )
-REJECT_RATES = TableSpec(
+REJECT_RATES = summary_table(
     "reject_rates",
     (
         required("publish_hour", TIMESTAMP),
         *(required(name, BIGINT) for name in ("messages", ACCEPTED, *FAULTS)),
         required("alert", BOOLEAN),
     ),
+    "publish_hour",
     day_column="publish_date",
-    day_of=("publish_hour",),
 )
 
 

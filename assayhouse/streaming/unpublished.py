@@ -16,7 +16,8 @@ from assayhouse.operators.ledger import inserts
 from assayhouse.operators.messages import accepted, inspect_messages
 from assayhouse.operators.skew import skew_join
 from assayhouse.schemas import BIGINT, STRING, TIMESTAMP, TableSpec, required
-from assayhouse.sources.inputs import LEDGER_CHANGES, TOPIC_MESSAGES, stream_input
+from assayhouse.sources.feeds import replay
+from assayhouse.sources.inputs import LEDGER_CHANGES, TOPIC_MESSAGES, read_input, stream_input
 from assayhouse.sources.warehouse import Warehouse, distinct_days
 from assayhouse.streaming.runner import MicroBatch, run_stream
 
@@ -81,12 +82,14 @@ def watch_publishes(
 
 
 def stream_unpublished_commits(
-    spark: SparkSession, data_dir: str, namespace: str | None = None
+    spark: SparkSession, data_dir: str, increments: int = 2
 ) -> DataFrame:
-    """Drain the change log and the topic, and return the inserts that were not published in time."""
-    warehouse = Warehouse.open(spark, namespace)
+    """Replay the topic in order beside the change log, and return the inserts that alerted."""
+    warehouse = Warehouse.open(spark)
     changes = stream_input(spark, data_dir, LEDGER_CHANGES)
-    watch_publishes(warehouse, changes, stream_input(spark, data_dir, TOPIC_MESSAGES))
+    topic = read_input(spark, data_dir, TOPIC_MESSAGES)
+    for deliveries in replay(topic, "publish_time", increments):
+        watch_publishes(warehouse, changes, deliveries)
     return warehouse.table(UNPUBLISHED).read()
 
 

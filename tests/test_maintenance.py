@@ -11,13 +11,14 @@ from assayhouse.operators.uploads import inspect_uploads
 from assayhouse.plans import backfill as backfills
 from assayhouse.plans.backfill import BACKFILL_LOG, backfill, work_off_requests
 from assayhouse.plans.compaction import compact, compact_and_profile_bronze, files_per_day
+from assayhouse.plans.derived import SLIDING_TOTALS
 from assayhouse.plans.file_loads import (
     CONFORMING_LOADS,
     UPLOAD_QUARANTINE,
     admit_whole_loads,
     load_lines,
 )
-from assayhouse.plans.merge import refresh_with_batch, upsert_silver
+from assayhouse.plans.merge import merge_into_silver, upsert_silver
 from assayhouse.plans.refresh import refresh
 from assayhouse.quality.verification import verify
 from assayhouse.schemas import BRONZE, GOLD_HOURLY, SILVER
@@ -30,16 +31,19 @@ from tests.stops import files_by_day, folder_of, run_with_stops, stopped_in_mid_
 STORED = [
     landed("untouched", 1.0, "2024-01-01 10:00"),
     landed("neighbour", 2.0, "2024-01-02 10:00"),
+    landed("corrected", 8.0, "2024-01-02 11:00"),
     landed("moves", 3.0, "2024-01-03 10:00", "TRANSFER"),
     landed("stays", 4.0, "2024-01-04 10:00"),
 ]
 LATER = [
     landed("moves", 30.0, "2024-01-02 09:00", "DEPOSIT"),
+    landed("corrected", 5.0, "2024-01-02 11:00"),
     landed("stays", 40.0, "2024-01-05 10:00"),
     landed("untouched", -1.0, "2023-12-31 10:00"),
     landed("new", 6.0, "2024-01-06 10:00"),
 ]
-MERGED = {"untouched": 1.0, "neighbour": 2.0, "moves": 30.0, "stays": 4.0, "new": 6.0}
+UNMERGED = {row[0]: row[2] for row in STORED}
+MERGED = {**UNMERGED, "corrected": 5.0, "moves": 30.0, "new": 6.0}
 
 
 @pytest.fixture
@@ -70,7 +74,7 @@ def test_an_upsert_reports_each_action_and_a_second_one_only_keeps(spark, stale)
 @pytest.mark.parametrize("spec", [SILVER, GOLD_HOURLY], ids=lambda spec: spec.name)
 def test_a_merge_rewrites_only_changed_days_and_clears_emptied_ones(spark, stale, spec):
     before = files_by_day(stale.table(spec))
-    refresh_with_batch(stale, bronze_frame(spark, *LATER))
+    merge_into_silver(stale, bronze_frame(spark, *LATER))
     after = files_by_day(stale.table(spec))
 
     assert {day for day in after if after[day] == before.get(day)} == {"2024-01-01", "2024-01-04"}
@@ -83,19 +87,47 @@ def test_a_merge_rewrites_only_changed_days_and_clears_emptied_ones(spark, stale
 def test_a_day_lost_in_mid_commit_comes_back_on_the_rerun(spark, stale):
     batch = bronze_frame(spark, *LATER)
     with stopped_in_mid_commit(stale.table(SILVER), "2024-01-02"):
-        refresh_with_batch(stale, batch)
+        merge_into_silver(stale, batch)
 
     restarted = Warehouse(spark, stale.namespace)
-    run_with_stops(lambda: refresh_with_batch(restarted, batch))
+    run_with_stops(lambda: merge_into_silver(restarted, batch))
     assert_silver(restarted, MERGED)
     verify(restarted)
 
 
+def test_a_day_that_only_gains_rows_keeps_its_files_and_gains_them_once(spark, stale):
+    before = files_by_day(stale.table(SILVER))["2024-01-01"]
+    batch = bronze_frame(spark, landed("late", 7.0, "2024-01-01 10:30"))
+    run_with_stops(lambda: merge_into_silver(stale, batch))
+
+    assert before < files_by_day(stale.table(SILVER))["2024-01-01"]
+    assert rows_of(stale.table(GOLD_HOURLY).read(["2024-01-01"])) == [("PAYMENT", 2, 8.0, at("10:00"))]
+
+
+def test_every_job_keeps_every_derived_table_in_step(spark, stale):
+    def counted_in_windows() -> int:
+        return sum(row[2] for row in rows_of(windows.read()))
+
+    windows = stale.table(SLIDING_TOTALS)
+    upsert_silver(stale, bronze_frame(spark, *LATER))
+    assert counted_in_windows() == 4 * len(MERGED)
+    verify(stale)
+    refresh(stale, bronze_frame(spark, STORED[0]))
+    assert counted_in_windows() == 4
+
+
+def test_compaction_waits_for_a_stopped_merge(spark, stale):
+    with stopped_in_mid_commit(stale.table(SILVER), "2024-01-02"):
+        merge_into_silver(stale, bronze_frame(spark, *LATER))
+    with pytest.raises(RuntimeError, match="run that job again"):
+        compact(stale.table(SILVER))
+
+
 def test_a_full_refresh_supersedes_a_stopped_merge(spark, stale):
     with stopped_in_mid_commit(stale.table(SILVER), "2024-01-02"):
-        refresh_with_batch(stale, bronze_frame(spark, *LATER))
+        merge_into_silver(stale, bronze_frame(spark, *LATER))
     refresh(stale, bronze_frame(spark, STORED[0]))
-    refresh_with_batch(stale, bronze_frame(spark))
+    merge_into_silver(stale, bronze_frame(spark))
     assert_silver(stale, {"untouched": 1.0})
 
 
@@ -108,14 +140,14 @@ def test_a_backfill_does_not_bring_back_a_displaced_copy(spark, stale):
 def test_a_backfill_follows_an_id_out_of_its_range_and_survives_stops(spark, stale):
     bronze = bronze_frame(spark, *STORED, *LATER)
     assert run_with_stops(lambda: backfill(stale, bronze, date(2024, 1, 3), date(2024, 1, 4))) == 3
-    assert_silver(stale, {"untouched": 1.0, "neighbour": 2.0, "moves": 30.0, "stays": 4.0})
+    assert_silver(stale, {**UNMERGED, "moves": 30.0})
     verify(stale)
 
 
 def test_a_backfill_replaces_a_stored_row_that_bronze_no_longer_has(spark, stale):
     corrected = bronze_frame(spark, landed("stays", 9.0, "2024-01-04 23:00"))
     backfill(stale, corrected, date(2024, 1, 4), date(2024, 1, 5))
-    assert_silver(stale, {"untouched": 1.0, "neighbour": 2.0, "moves": 3.0, "stays": 9.0})
+    assert_silver(stale, {**UNMERGED, "stays": 9.0})
 
 
 def test_a_backfill_refuses_an_empty_range(spark, warehouse):

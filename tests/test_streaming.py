@@ -17,12 +17,14 @@ from assayhouse.plans.refresh import read_gold
 from assayhouse.plans.workflow import run_workflow
 from assayhouse.quality.verification import verify
 from assayhouse.schemas import BRONZE, GOLD_HOURLY, SILVER
+from assayhouse.sources import feeds
 from assayhouse.sources.inputs import (
     BRONZE_TRANSACTIONS,
     LEDGER_CHANGES,
     LOAD_EVENTS,
     TOPIC_MESSAGES,
     UPLOAD_ROWS,
+    read_input,
     stream_input,
 )
 from assayhouse.sources.warehouse import Warehouse
@@ -31,7 +33,7 @@ from assayhouse.streaming.closed_hours import CLOSED_HOURS, LATE_MESSAGES, publi
 from assayhouse.streaming.dedup_horizon import FORWARDED, forward_without_repeats
 from assayhouse.streaming.ingest import ingest
 from assayhouse.streaming.reject_rate import REJECT_RATES, watch_reject_rate
-from assayhouse.streaming.runner import MicroBatch
+from assayhouse.streaming.runner import MicroBatch, run_stream
 from assayhouse.streaming.unpublished import UNPUBLISHED, watch_publishes
 from assayhouse.streaming.watermark import (
     WATERMARKED_HOURS,
@@ -99,6 +101,23 @@ def test_ingest_lands_or_rejects_every_delivery_once(warehouse, feed, expected):
     assert bronze.count() + rejects.count() == len(awkward_rows(TOPIC_MESSAGES))
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, warehouse, awkward_dir, monkeypatch):
+    monkeypatch.setattr(feeds, "_BATCH_BYTES", 1)
+    ingest(warehouse, stream_input(spark, awkward_dir, TOPIC_MESSAGES))
+    batches = warehouse.table(BRONZE).read().select("batch_key").distinct()
+    assert rows_of(batches) == [("ingest-0",), ("ingest-1",)]
+
+
+def test_a_replay_lets_all_rows_arrive_in_order(spark, warehouse, small_dir, monkeypatch):
+    monkeypatch.setattr(feeds, "_BATCH_ROWS", 15)
+    topic = read_input(spark, small_dir, TOPIC_MESSAGES).select("publish_time", "message_id")
+    batches = []
+    for stream in feeds.replay(topic.repartition(3), "publish_time", increments=2):
+        run_stream(warehouse, "replay", stream, lambda batch: batches.append(rows_of(batch.rows)))
+    assert len(batches) > 2
+    assert [row for batch in batches for row in batch] == rows_of(topic)
+
+
 def test_a_retry_completes_an_append_that_stopped_in_mid_commit(spark, warehouse):
     bronze, row = warehouse.table(BRONZE), landed("t1", 1.0, "10:00")
     for copies, is_retry in ((1, False), (3, True)):
