@@ -63,6 +63,7 @@ def test_an_upsert_reports_each_action_and_a_second_one_only_keeps(spark, stale)
         return rows_of(rows.select("transaction_id", "amount", "merge_action", "previous_timestamp"))
 
     assert report() == [
+        ("corrected", 5.0, "replace", at("2024-01-02 11:00")),
         ("moves", 30.0, "replace", at("2024-01-03 10:00")),
         ("new", 6.0, "insert", None),
         ("stays", 4.0, "keep", at("2024-01-04 10:00")),
