@@ -42,10 +42,11 @@ ACCOUNT_DAILY = TableSpec(
 def daily_totals(silver: DataFrame) -> DataFrame:
     """Totals per account and day, with one amount per known type and one for all others."""
     kind = F.col("transaction_type")
+    parts = {name.lower(): kind == name for name in KNOWN_TYPES}
+    parts["other"] = ~kind.isin(*KNOWN_TYPES)
     return silver.groupBy("account_id", utc_date("timestamp").alias("event_date")).agg(
         *totals(),
-        *(F.sum(amount_where(kind == name)).alias(f"{name.lower()}_amount") for name in KNOWN_TYPES),
-        F.sum(amount_where(~kind.isin(*KNOWN_TYPES))).alias("other_amount"),
+        *(F.sum(amount_where(test)).alias(f"{part}_amount") for part, test in parts.items()),
     )
 
 
@@ -87,7 +88,7 @@ def top_accounts(silver: DataFrame, count: int = 10) -> DataFrame:
 
 
 def velocity(silver: DataFrame) -> DataFrame:
-    """For each transaction, the count and sum of its account's last hour and day, itself included."""
+    """The count and sum of each transaction's account over the hour and the day up to it."""
     trailing = with_trailing_totals(silver.drop("transaction_type"), "account_id", VELOCITY_WINDOWS)
     figures = [name for name in trailing.columns if name not in silver.columns]
     return trailing.select("transaction_id", "account_id", "timestamp", *figures)

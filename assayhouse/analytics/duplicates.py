@@ -43,9 +43,8 @@ def id_clusters(bronze: DataFrame) -> DataFrame:
         .where(F.col("anchor") != F.col("greatest"))
         .drop("greatest")
     )
-    ties = materialize(skew_join(rows, shared, content).select("transaction_id", "anchor").distinct())
-    least_anchors = ties.groupBy("transaction_id").agg(F.min("anchor").alias("node"))
-    members = materialize(least_anchors)
+    ties = materialize(skew_join(rows, shared, content).drop(*content).distinct())
+    members = materialize(ties.groupBy("transaction_id").agg(F.min("anchor").alias("node")))
     roots = component_roots(skew_join(ties, members, ["transaction_id"]).select("anchor", "node"))
 
     labelled = materialize(

@@ -14,7 +14,7 @@ _RANGE_BITS = 16
 
 
 def sample_by_type(silver: DataFrame, one_in: int = 100, seed: int = 0) -> DataFrame:
-    """From each type with n rows, the ceil(n / ``one_in``) with the lowest lots; n is ``type_rows``.
+    """From each type with n rows, the ceil(n / ``one_in``) with the lowest lots, and n.
 
     A row's lot is a hash of its id and the seed. No type is sorted whole: a histogram of the lots
     tells which ranges the sample reaches into, and only their rows are ranked, range by range.

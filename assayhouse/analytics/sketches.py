@@ -24,7 +24,8 @@ ACCOUNT_SKETCHES = TableSpec(
     ),
 )
 SEEN_IDS = TableSpec(
-    "seen_id_filter", (required("words", BIGINT), required("word", BIGINT), required("bits", BIGINT))
+    "seen_id_filter",
+    (required("words", BIGINT), required("word", BIGINT), required("bits", BIGINT)),
 )
 
 AMOUNT_PERCENTILES = (1, 25, 50, 75, 95, 99)
@@ -82,7 +83,8 @@ def hot_keys(bronze: DataFrame, one_in: int = 500) -> DataFrame:
     threshold and none below half of it.
     """
     tracked = 16 * one_in
-    values = bronze.select(*HOT_KEY_COLUMNS, (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
+    group = (F.spark_partition_id() % _MERGE_GROUPS).alias("group")
+    values = bronze.select(*HOT_KEY_COLUMNS, group)
     columns = (
         values.unpivot("group", HOT_KEY_COLUMNS, "column_name", "value")
         .groupBy("column_name", "group")

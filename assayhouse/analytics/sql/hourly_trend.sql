@@ -2,7 +2,8 @@ WITH hourly AS ${hourly_totals},
 grid AS (
     SELECT
         transaction_type,
-        unnest(range(TIMESTAMP '2024-02-12', TIMESTAMP '2024-04-01', INTERVAL 1 HOUR)) AS hour_window
+        unnest(range(TIMESTAMP '2024-02-12', TIMESTAMP '2024-04-01', INTERVAL 1 HOUR))
+            AS hour_window
     FROM (SELECT DISTINCT transaction_type FROM hourly)
 ),
 filled AS (

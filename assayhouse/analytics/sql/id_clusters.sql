@@ -1,7 +1,8 @@
 WITH RECURSIVE ties AS (
     SELECT DISTINCT
         transaction_id AS one,
-        min(transaction_id) OVER (PARTITION BY account_id, amount, transaction_type, timestamp) AS other
+        min(transaction_id) OVER (PARTITION BY account_id, amount, transaction_type, timestamp)
+            AS other
     FROM ${valid_transactions}
     QUALIFY one != other
 ),
@@ -13,6 +14,7 @@ reached (transaction_id, label) AS (
     UNION
     SELECT other, label FROM reached JOIN links ON one = transaction_id WHERE label < other
 )
-SELECT transaction_id, min(label) AS cluster_id, count(*) OVER (PARTITION BY min(label)) AS cluster_size
+SELECT transaction_id, min(label) AS cluster_id,
+    count(*) OVER (PARTITION BY min(label)) AS cluster_size
 FROM reached
 GROUP BY transaction_id

@@ -8,7 +8,8 @@ WITH accounts AS (
 SELECT
     event_date,
     transaction_type,
-    (row_number() OVER (peers ORDER BY total_transactions DESC, account_id))::INTEGER AS account_rank,
+    (row_number() OVER (peers ORDER BY total_transactions DESC, account_id))::INTEGER
+        AS account_rank,
     account_id,
     total_transactions,
     total_amount,

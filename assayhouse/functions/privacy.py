@@ -33,7 +33,7 @@ def keyed_token(spark: SparkSession, text: Column, secret: str) -> Column:
     event logs.
     """
     if not secret:
-        raise ValueError("tokens need a secret: an unkeyed hash of an account id is easily reversed")
+        raise ValueError("tokens need a secret: a plain hash of an account id is easily reversed")
     key = secret.encode()
     if len(key) > _BLOCK_BYTES:
         key = hashlib.sha256(key).digest()

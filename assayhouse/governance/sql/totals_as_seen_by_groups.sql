@@ -11,6 +11,7 @@ seen AS (
     UNION ALL
     SELECT *, false FROM ${masked_silver}
 )
-SELECT reader_group, account_id, may_unmask, count(*) AS total_transactions, sum(amount) AS total_amount
+SELECT reader_group, account_id, may_unmask, count(*) AS total_transactions,
+    sum(amount) AS total_amount
 FROM rights JOIN seen USING (may_unmask)
 GROUP BY ALL

@@ -40,7 +40,8 @@ def hourly_signals(bronze: DataFrame) -> DataFrame:
         F.count("*").alias("landed_rows"),
         *(F.count_if(test).alias(name) for name, test in tests.items()),
     )
-    new_ids = rows.groupBy("transaction_id").agg(F.min("hour").alias("hour")).groupBy("hour").count()
+    first_landings = rows.groupBy("transaction_id").agg(F.min("hour").alias("hour"))
+    new_ids = first_landings.groupBy("hour").count()
     duplicates = F.col("landed_rows") - F.coalesce("count", F.lit(0))
     return counts.join(new_ids, "hour", "left").select(
         *counts.columns, duplicates.alias("duplicate_share")
@@ -106,4 +107,5 @@ def _with_scores(expected: DataFrame) -> DataFrame:
     departures = expected.withColumn("departure", F.abs(residual))
     # At high volume ordinary hours vary by more than count noise, and the scale grows to match.
     spread = _MAD_TO_DEVIATION * F.median("departure").over(Window.partitionBy("signal"))
-    return departures.withColumn("anomaly_score", F.col("departure") / F.greatest(spread, F.lit(1.0)))
+    scale = F.greatest(spread, F.lit(1.0))
+    return departures.withColumn("anomaly_score", F.col("departure") / scale)

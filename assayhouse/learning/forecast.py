@@ -33,9 +33,8 @@ def forecast_week(hourly: DataFrame, start: date, history_weeks: int = 8) -> Dat
     """
     first = day_number(start) * 24
     hour = F.col("hour")
-    grid = hourly.sparkSession.range(first - history_weeks * _WEEK_HOURS, first + _WEEK_HOURS).select(
-        F.col("id").alias("hour"), F.explode(F.lit(list(KNOWN_TYPES))).alias("transaction_type")
-    )
+    hours = hourly.sparkSession.range(first - history_weeks * _WEEK_HOURS, first + _WEEK_HOURS)
+    grid = hours.toDF("hour").withColumn("transaction_type", F.explode(F.lit(list(KNOWN_TYPES))))
     counts = hourly.select(
         "transaction_type",
         period_number("hour_window", HOUR).alias("hour"),
@@ -54,7 +53,8 @@ def forecast_week(hourly: DataFrame, start: date, history_weeks: int = 8) -> Dat
             }
         )
     )
-    return _predict(_without_incidents(_without_idle_days(series))).where(hour >= first).select(
+    predicted = _predict(_without_incidents(_without_idle_days(series)))
+    return predicted.where(hour >= first).select(
         "transaction_type",
         F.timestamp_micros(hour * HOUR).alias("hour_window"),
         "actual_transactions",
@@ -97,7 +97,8 @@ def _predict(series: DataFrame) -> DataFrame:
         return F.avg("seen").over(_of_type(*columns))
 
     weekday_factor = F.coalesce(F.try_divide(mean("weekday"), mean()), F.lit(1.0))
-    shaped = series.withColumn("rhythm", F.coalesce(mean("hour_of_day") * weekday_factor, F.lit(0.0)))
+    rhythm = F.coalesce(mean("hour_of_day") * weekday_factor, F.lit(0.0))
+    shaped = series.withColumn("rhythm", rhythm)
 
     # Weighted least squares of seen / rhythm on the week, each hour weighted by its rhythm.
     weight = F.when(F.col("seen").isNotNull(), F.col("rhythm"))

@@ -12,7 +12,8 @@ _HOURS_PER_RUN = 10_000
 def fill_hours(hourly: DataFrame) -> DataFrame:
     """Add a row of zeros for each missing ``hour`` number between the first and the last."""
     ends = hourly.agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
-    runs = ends.select("last", F.explode(F.sequence("first", "last", F.lit(_HOURS_PER_RUN))).alias("start"))
+    run_starts = F.sequence("first", "last", F.lit(_HOURS_PER_RUN))
+    runs = ends.select("last", F.explode(run_starts).alias("start"))
     run_end = F.least(F.col("start") + _HOURS_PER_RUN - 1, "last")
     hours = runs.select(F.explode(F.sequence("start", run_end)).alias("hour"))
     return hours.join(hourly, "hour", "left").fillna(0)

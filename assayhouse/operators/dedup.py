@@ -22,7 +22,7 @@ def least_per_key(
 def greatest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column
 ) -> DataFrame:
-    """Per key, the ``order`` columns of the row that is greatest by them, and any ``aggregates``."""
+    """Like ``least_per_key``, for the row that is greatest."""
     return _one_per_key(F.max, rows, keys, order, aggregates)
 
 

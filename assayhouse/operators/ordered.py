@@ -89,11 +89,9 @@ class OrderedGroups:
             handed_over = self._split.groupBy(*self._keys, _BLOCK).agg(
                 F.struct(*(value.alias(name) for name, value in carried.items())).alias("_carried")
             )
-            blocks = (
-                blocks.join(F.broadcast(handed_over), [*self._keys, _BLOCK], "left")
-                .withColumns({name: combine(F.col(name), F.col("_carried")[name]) for name in inside})
-                .select(*blocks.columns)
-            )
+            joined = blocks.join(F.broadcast(handed_over), [*self._keys, _BLOCK], "left")
+            combined = {name: combine(F.col(name), F.col("_carried")[name]) for name in inside}
+            blocks = joined.withColumns(combined).select(*blocks.columns)
         return replace(self, _blocks=blocks)
 
     def _within_block(self) -> WindowSpec:

@@ -39,7 +39,9 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.expr(f"{key_hash} IN ({', '.join(hot)})") if hot else None
 
 
-def skew_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def skew_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join ``rows``, which may have hot keys, to a ``lookup`` that has few rows per key.
 
     The rows of a hot key are dealt out over many salts, and only that key's lookup rows are

@@ -1,7 +1,8 @@
 WITH faults AS (
     SELECT
         load_id,
-        5 - list_count([transaction_id, account_id, amount, transaction_type, timestamp]) AS missing,
+        5 - list_count([transaction_id, account_id, amount, transaction_type, timestamp])
+            AS missing,
         amount IS NOT NULL AND typed_amount IS NULL AS bad_amount,
         timestamp IS NOT NULL AND event_time IS NULL AS bad_time
     FROM ${typed_uploads}

@@ -2,7 +2,8 @@ WITH repaired AS (
     SELECT DISTINCT
         *,
         try_cast(amount_text AS DOUBLE) AS amount,
-        NOT amount_is_number AND regexp_full_match(amount_text, '[+-]?\d+(\.\d+)?') AS amount_repaired,
+        NOT amount_is_number
+            AND regexp_full_match(amount_text, '[+-]?\d+(\.\d+)?') AS amount_repaired,
         regexp_replace(time_text, '^(\d{4})/(\d\d)/(\d\d)', '\1-\2-\3') AS hyphenated,
         hyphenated != time_text AS timestamp_repaired,
         regexp_extract(

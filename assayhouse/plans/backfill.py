@@ -71,8 +71,8 @@ def daily_totals_with_requests(warehouse: Warehouse) -> DataFrame:
     )
     years = F.explode(F.sequence(F.year("start_date"), F.year("end_date"))).alias("year")
     done = warehouse.table(BACKFILL_LOG).read().where(F.col("status") == "done")
-    day = F.col("event_date")
-    covers = (F.year(day) == F.col("year")) & (day >= F.col("start_date")) & (day < F.col("end_date"))
+    day, start, end = F.col("event_date"), F.col("start_date"), F.col("end_date")
+    covers = (F.year(day) == F.col("year")) & (day >= start) & (day < end)
     covered = daily.join(done.select("start_date", "end_date", years), covers, "left")
     return covered.groupBy(*daily.columns).agg(F.count("year").alias("requests"))
 

@@ -60,7 +60,9 @@ def load_lines(warehouse: Warehouse, inspected: DataFrame) -> None:
     log.info("loaded %d lines and quarantined %d", loaded, quarantine_lines(warehouse, inspected))
 
 
-def refresh_from_both_routes(warehouse: Warehouse, bronze: DataFrame, lines: DataFrame) -> DataFrame:
+def refresh_from_both_routes(
+    warehouse: Warehouse, bronze: DataFrame, lines: DataFrame
+) -> DataFrame:
     """Rebuild Silver and Gold from Bronze and uploads together; neither route has precedence.
 
     Returns the totals per day and type, with the count split by the routes an id came by.

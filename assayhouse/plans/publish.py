@@ -59,7 +59,7 @@ def publish_transaction_feed(
 
 
 def export_messages(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
-    """Publish all of Bronze again, to seed another environment, and return what would land there."""
+    """Publish all of Bronze, to seed another environment, and return what would land there."""
     warehouse = Warehouse.open(spark, namespace)
     feed = default_feed(warehouse)
     publish(warehouse, read_bronze(spark, data_dir).select(*TRANSACTION_FIELDS), feed)

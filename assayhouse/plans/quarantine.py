@@ -43,12 +43,12 @@ def replay_quarantine(warehouse: Warehouse) -> DataFrame:
     A message lands once however often it was delivered, and with its original payload. Bronze is
     written first, so a stop in between loses nothing and the rerun only tidies the quarantine.
     """
-    quarantine = warehouse.table(MESSAGE_QUARANTINE)
+    bronze, quarantine = warehouse.table(BRONZE), warehouse.table(MESSAGE_QUARANTINE)
     with DayRewrite(quarantine) as rewrite:
         held = quarantine.read()
         messages = held.where(F.col("reason") != "malformed").select(*TOPIC_MESSAGES.names)
         recovered = materialize(accepted(inspect_repaired(messages.distinct())))
-        warehouse.table(BRONZE).append_new(recovered.withColumnRenamed("payload", "data"), "message_id")
+        bronze.append_new(recovered.withColumnRenamed("payload", "data"), "message_id")
 
         ids = recovered.select("message_id")
         leaving = skew_join(held.drop("payload"), ids, ["message_id"], "left_semi")
@@ -60,7 +60,9 @@ def replay_quarantine(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def validate_messages(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+def validate_messages(
+    spark: SparkSession, data_dir: str, namespace: str | None = None
+) -> DataFrame:
     """Hold every message on the topic to the message schema, and say why it is rejected."""
     return validate(Warehouse.open(spark, namespace), read_input(spark, data_dir, TOPIC_MESSAGES))
 

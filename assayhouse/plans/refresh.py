@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayhouse.operators.gold import hourly_totals, latest_rows, roll_up_to_types, totals_by_type
+from assayhouse.operators.gold import hourly_totals, latest_rows, totals_by_type
 from assayhouse.operators.schema_checks import check_rows
 from assayhouse.operators.silver import clean, normalize_timestamp, read_clean
 from assayhouse.plans.derived import create_gold, refresh_derived
@@ -56,7 +56,9 @@ def read_gold(warehouse: Warehouse) -> DataFrame:
     return warehouse.table(GOLD_HOURLY).read().join(type_totals, "transaction_type", "left")
 
 
-def medallion_refresh(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+def medallion_refresh(
+    spark: SparkSession, data_dir: str, namespace: str | None = None
+) -> DataFrame:
     """Refresh a namespace from the Bronze input, show both Gold tables, and return them joined."""
     warehouse = Warehouse.open(spark, namespace)
     refresh(warehouse, scan_bronze(spark, data_dir))

@@ -35,10 +35,10 @@ def volume_drops(bronze: DataFrame, baseline_days: int = 7, alert_share: float =
     """
     hour = period_number("landed_at", HOUR).alias("hour")
     hours = fill_hours(bronze.groupBy(hour).agg(F.count("*").alias("landed_rows")))
-    earlier = (
-        Window.partitionBy(F.pmod("hour", F.lit(24))).orderBy("hour").rowsBetween(-baseline_days, -1)
-    )
-    baseline = F.when(F.count("*").over(earlier) == baseline_days, F.avg("landed_rows").over(earlier))
+    same_hour = Window.partitionBy(F.pmod("hour", F.lit(24)))
+    earlier = same_hour.orderBy("hour").rowsBetween(-baseline_days, -1)
+    has_history = F.count("*").over(earlier) == baseline_days
+    baseline = F.when(has_history, F.avg("landed_rows").over(earlier))
     return hours.select(
         F.timestamp_micros(F.col("hour") * HOUR).alias("landed_hour"),
         "landed_rows",

@@ -20,7 +20,8 @@ def row_fates(bronze: DataFrame) -> DataFrame:
     """
 
     def tally(rows: DataFrame, copies: int, kept: int) -> DataFrame:
-        return rows.select(*TRANSACTION_FIELDS, F.lit(copies).alias("copies"), F.lit(kept).alias("kept"))
+        counts = {"copies": F.lit(copies), "kept": F.lit(kept)}
+        return rows.select(*TRANSACTION_FIELDS).withColumns(counts)
 
     versions = (
         tally(bronze, copies=1, kept=0)
@@ -72,9 +73,8 @@ def restatements(bronze: DataFrame) -> DataFrame:
         F.min(F.when(F.col("landed_day") <= F.col("day"), F.col("copy"))).alias("least_in_time"),
         F.min("landed_day").alias("landed_day"),
     )
-    earlier = (
-        Window.partitionBy("transaction_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    by_day = Window.partitionBy("transaction_id").orderBy("day")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
     outranked_since = F.min("landed_day").over(earlier)
     was_published = outranked_since.isNull() | (outranked_since > F.col("day"))
     entries = days.select(

@@ -90,7 +90,8 @@ def amount_drift(silver: DataFrame) -> DataFrame:
     Every band gets one extra row on both sides, so that an empty band cannot make it infinite.
     """
     bands = range(len(AMOUNT_CUTS) + 1)
-    banded = silver.withColumn("band", sum((F.col("amount") >= cut).cast("int") for cut in AMOUNT_CUTS))
+    cuts_reached = sum((F.col("amount") >= cut).cast("int") for cut in AMOUNT_CUTS)
+    banded = silver.withColumn("band", cuts_reached)
     daily = banded.groupBy("transaction_type", utc_date("timestamp").alias("event_date")).agg(
         F.count("*").alias("day_rows"),
         *(F.count_if(F.col("band") == band).alias(f"day_{band}") for band in bands),

@@ -27,7 +27,7 @@ def unlanded_messages(deliveries: DataFrame, bronze: DataFrame) -> DataFrame:
     """The accepted messages that no Bronze row equals in all five fields.
 
     ``status`` is ``id_missing`` if Bronze lacks the id altogether, else ``version_missing``. The
-    topic keeps only recent days, so Bronze's long history is narrowed to its ids before any shuffle.
+    topic keeps only recent days, so Bronze is narrowed to the topic's ids before any shuffle.
     """
     messages = materialize(accepted(inspect_messages(deliveries)).drop("payload").distinct())
     landed = narrow_to_keys(bronze.select(*TRANSACTION_FIELDS), messages, "transaction_id")

@@ -4,7 +4,8 @@ SELECT * FROM (
         CASE
             WHEN booked AND silver.amount IS NULL THEN 'missing'
             WHEN NOT booked AND silver.amount IS NOT NULL THEN 'stale'
-            WHEN booked IS NULL AND silver.timestamp >= (SELECT min(committed_at) FROM ${ledger_log})
+            WHEN booked IS NULL
+                AND silver.timestamp >= (SELECT min(committed_at) FROM ${ledger_log})
                 THEN 'unknown'
             WHEN booked AND (
                 ledger.account_id IS DISTINCT FROM silver.account_id

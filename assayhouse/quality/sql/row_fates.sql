@@ -1,6 +1,7 @@
 WITH ranked AS (
     SELECT *, amount > 0 AND isfinite(amount) AS is_valid, row_number() OVER (
-        PARTITION BY transaction_id, is_valid ORDER BY timestamp, amount, account_id, transaction_type
+        PARTITION BY transaction_id, is_valid
+        ORDER BY timestamp, amount, account_id, transaction_type
     ) AS place
     FROM ${bronze_rows}
 )

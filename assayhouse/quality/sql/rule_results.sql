@@ -2,7 +2,8 @@ WITH checked AS (
     SELECT 'bronze' AS source_name, transaction_id, account_id, amount, transaction_type
     FROM bronze_transactions
     UNION ALL
-    SELECT 'upload', transaction_id, account_id, typed_amount, transaction_type FROM ${typed_uploads}
+    SELECT 'upload', transaction_id, account_id, typed_amount, transaction_type
+    FROM ${typed_uploads}
 ),
 outcomes AS (
     SELECT source_name, MAP {

@@ -2,7 +2,8 @@ WITH landed AS (
     SELECT date_trunc('hour', landed_at) AS landed_hour, landed_at FROM ${bronze_rows}
 ),
 calendar AS (
-    SELECT unnest(generate_series(min(landed_hour), max(landed_hour), INTERVAL 1 HOUR)) AS landed_hour
+    SELECT unnest(generate_series(min(landed_hour), max(landed_hour), INTERVAL 1 HOUR))
+        AS landed_hour
     FROM landed
 ),
 hours AS (
@@ -11,7 +12,8 @@ hours AS (
     GROUP BY ALL
 ),
 compared AS (
-    SELECT *, CASE WHEN count(*) OVER earlier = 7 THEN avg(landed_rows) OVER earlier END AS baseline_rows
+    SELECT *, CASE WHEN count(*) OVER earlier = 7 THEN avg(landed_rows) OVER earlier END
+        AS baseline_rows
     FROM hours
     WINDOW earlier AS (
         PARTITION BY hour(landed_hour) ORDER BY landed_hour

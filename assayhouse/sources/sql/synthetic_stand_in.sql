@@ -9,7 +9,8 @@ WITH draws AS (
     FROM ${bronze_rows}
 )
 SELECT
-    concat_ws('-', id[1:8], id[9:12], '4' || id[14:16], '8' || id[18:20], id[21:]) AS transaction_id,
+    concat_ws('-', id[1:8], id[9:12], '4' || id[14:16], '8' || id[18:20], id[21:])
+        AS transaction_id,
     'ACC-' || (1000 + account % 9000) AS account_id,
     (1000 + cents % 499001) / 100 AS amount,
     ['DEPOSIT', 'WITHDRAWAL', 'PAYMENT', 'TRANSFER'][1 + kind % 4] AS transaction_type,

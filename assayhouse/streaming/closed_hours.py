@@ -57,7 +57,8 @@ def publish_closed_hours(
         published = batch.append_once(closed_hours, final, ["transaction_type", "hour_window"])
         log.info("batch %d: %d totals published, %d late messages", batch.number, published, late)
 
-    run_stream(warehouse, "closed_hours", inspect_messages(deliveries).drop("payload"), close, every)
+    inspected = inspect_messages(deliveries).drop("payload")
+    run_stream(warehouse, "closed_hours", inspected, close, every)
 
 
 def stream_gold_closed_hours(spark: SparkSession, data_dir: str, increments: int = 3) -> DataFrame:

@@ -74,7 +74,8 @@ def follow_loads(
         released.append(loads)
 
     is_release = (F.col("target_table") == BRONZE.name) & (F.col("load_state") == "DONE")
-    run_stream(warehouse, "follow_loads", events.where(is_release).select("load_id"), release, every)
+    finished = events.where(is_release).select("load_id")
+    run_stream(warehouse, "follow_loads", finished, release, every)
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str, increments: int = 3) -> DataFrame:

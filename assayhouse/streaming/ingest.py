@@ -25,7 +25,8 @@ def ingest(warehouse: Warehouse, deliveries: DataFrame, every: str | None = None
     bronze, quarantine = warehouse.table(BRONZE), warehouse.table(MESSAGE_QUARANTINE)
 
     def land(batch: MicroBatch) -> None:
-        landed = batch.append_once(bronze, accepted(batch.rows).withColumnRenamed("payload", "data"))
+        rows = accepted(batch.rows).withColumnRenamed("payload", "data")
+        landed = batch.append_once(bronze, rows)
         set_aside = batch.append_once(quarantine, rejected(batch.rows))
         log.info("batch %d: %d rows landed, %d rejected", batch.number, landed, set_aside)
 

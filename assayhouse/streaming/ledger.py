@@ -85,7 +85,9 @@ def ledger_cdc_merge(spark: SparkSession, data_dir: str, increments: int = 3) ->
     return live_transactions(warehouse)
 
 
-def stream_ledger_gold(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+def stream_ledger_gold(
+    spark: SparkSession, data_dir: str, namespace: str | None = None
+) -> DataFrame:
     """Drain the change log, and return the exact hourly totals of the booked transactions."""
     warehouse = Warehouse.open(spark, namespace)
     keep_ledger_totals_current(warehouse, stream_input(spark, data_dir, LEDGER_CHANGES))

@@ -71,7 +71,9 @@ def watch_reject_rate(
     run_stream(warehouse, "reject_rate", judged, count, every)
 
 
-def stream_reject_rate(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+def stream_reject_rate(
+    spark: SparkSession, data_dir: str, namespace: str | None = None
+) -> DataFrame:
     """Drain the topic, and return the verdict counts per hour."""
     warehouse = Warehouse.open(spark, namespace)
     watch_reject_rate(warehouse, stream_input(spark, data_dir, TOPIC_MESSAGES))

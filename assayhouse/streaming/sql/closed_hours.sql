@@ -3,7 +3,8 @@ WITH kept AS (
     FROM ${decoded_messages}
     WHERE amount > 0 AND publish_time < deadline
     QUALIFY row_number() OVER (
-        PARTITION BY deadline, transaction_id ORDER BY timestamp, amount, account_id, transaction_type
+        PARTITION BY deadline, transaction_id
+        ORDER BY timestamp, amount, account_id, transaction_type
     ) = 1
 )
 SELECT

@@ -17,9 +17,11 @@ from assayhouse.schemas import KNOWN_TYPES, TableSpec
 from assayhouse.sources import inputs
 from tests.rows import at, payload
 
-ACCOUNTS = ["ACC-1003"] * 6 + ["ACC-2003", "acc-1003", " ACC-1003", "", "A", "AB", "ABC", "口座😀12", "～12"]
+RARE_ACCOUNTS = ["ACC-2003", "acc-1003", " ACC-1003", "", "A", "AB", "ABC", "口座😀12", "～12"]
+ACCOUNTS = ["ACC-1003"] * 6 + RARE_ACCOUNTS
 TYPES = [*KNOWN_TYPES, *KNOWN_TYPES, "payment", "TRANSFER ", "", "振込"]
-GOOD_AMOUNTS = [10.0, 10.0, 10.005, 1.005, 49.99, 50.0, 250.0, 4999.990234375, 5000.0, 1e-9, 1e15, 1e300]
+PLAUSIBLE_AMOUNTS = [10.0, 10.0, 10.005, 1.005, 49.99, 50.0, 250.0, 4999.990234375, 5000.0]
+GOOD_AMOUNTS = [*PLAUSIBLE_AMOUNTS, 1e-9, 1e15, 1e300]
 BAD_AMOUNTS = [0.0, -0.0, -25.0, math.nan, math.inf, -math.inf]
 MOMENTS = [
     "2024-02-19 00:00",
@@ -35,7 +37,8 @@ ABSURD_MOMENTS = ["0001-01-09 00:00", "1582-10-10 12:00", "1970-01-01 00:00", "9
 STEPS = [timedelta(minutes=minutes) for minutes in (0, 0, 1, 10, 15, 30, 60, 120, 24 * 60)]
 TICKS = [timedelta(microseconds=micros) for micros in (-1, 0, 0, 1)]
 
-AMOUNT_TEXTS = ["+5", " 7.50 ", "-0", "007.5", "1e3", "1,250.00", ".5", "5.", "NaN", "", "5\n", "５", "9" * 400]
+UNREADABLE_AMOUNTS = ["1e3", "1,250.00", ".5", "5.", "NaN", "", "5\n", "５", "9" * 400]
+AMOUNT_TEXTS = ["+5", " 7.50 ", "-0", "007.5", *UNREADABLE_AMOUNTS]
 TIME_TEXTS = [
     "2024-03-18 02:00:00+02:00",
     " 2024-03-17T23:59:59.999999999Z ",
@@ -55,7 +58,8 @@ TIME_TEXTS = [
     "10:00:00",
     "",
 ]
-RAW_TEXTS = [None, None, "", "ACC-1 acc-22-3 xAcC-004x ACC- ACC-٣ ACC\\u002d5", "é" * 3000 + "ACC-9"]
+LONG_TEXT = "é" * 3000 + "ACC-9"
+RAW_TEXTS = [None, None, "", "ACC-1 acc-22-3 xAcC-004x ACC- ACC-٣ ACC\\u002d5", LONG_TEXT]
 
 
 @cache
@@ -80,7 +84,8 @@ def awkward_rows(spec: TableSpec) -> list[tuple]:
 
 class _Dice(Random):
     def transaction_id(self) -> str:
-        return self.choice(["hot", self.choice(["", "T1", "😀", "～"])] + [f"t{self.randrange(250)}"] * 4)
+        unusual = self.choice(["", "T1", "😀", "～"])
+        return self.choice(["hot", unusual] + [f"t{self.randrange(250)}"] * 4)
 
     def moment(self, anchors: list[str] = MOMENTS) -> datetime:
         return at(self.choice(anchors)) + self.choice(STEPS) + self.choice(TICKS)
@@ -130,7 +135,8 @@ def _bronze(dice: _Dice) -> list[tuple]:
 
 def _messages(dice: _Dice, bronze: list[tuple]) -> list[tuple]:
     rows = []
-    for message_id, (transaction_id, account, amount, kind, time, _, sent) in enumerate(bronze[:700]):
+    for message_id, row in enumerate(bronze[:700]):
+        transaction_id, account, amount, kind, time, _, sent = row
         fields = {
             "transaction_id": transaction_id,
             "account_id": account,

@@ -53,13 +53,13 @@ def _plain(result: DataFrame | pa.Table) -> pa.Table:
 
 def _sort_key(row: tuple) -> tuple:
     """Doubles come last, so that their last digits cannot change which rows are paired."""
-    exact = [(value is not None, _comparable(value)) for value in row if not isinstance(value, float)]
+    exact = [_comparable(value) for value in row if not isinstance(value, float)]
     numbers = [value for value in row if isinstance(value, float)]
     return exact, [(math.isnan(value), 0.0 if math.isnan(value) else value) for value in numbers]
 
 
 def _comparable(value: object) -> tuple:
-    return (value, "") if isinstance(value, int) else (0, str(value))
+    return (True, value, "") if isinstance(value, int) else (value is not None, 0, str(value))
 
 
 def _equal(one: object, other: object) -> bool:

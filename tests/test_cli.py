@@ -18,7 +18,7 @@ from tests.rows import at
 
 @pytest.fixture
 def run(spark, settings, tmp_path):
-    """Run commands in one folder under a new namespace each, as if the catalog were lost between."""
+    """Run commands in one folder, each under a new name, as if the catalog had been lost."""
     settings({"spark.sql.session.timeZone": "UTC"})
 
     def run_command(line: str) -> int:

@@ -41,8 +41,8 @@ def test_active_accounts(spark, data_dir, silver_by_type):
     for kind, rows in silver_by_type.items():
         for row in rows:
             day = row["timestamp"].date()
-            starts = {"day": day, "week": day - timedelta(day.weekday()), "month": day.replace(day=1)}
-            for grain, start in starts.items():
+            monday = day - timedelta(day.weekday())
+            for grain, start in {"day": day, "week": monday, "month": day.replace(day=1)}.items():
                 accounts[grain, start, kind].append(row["account_id"])
 
     estimates = rows_of(sketches.approx_active_accounts(spark, data_dir))

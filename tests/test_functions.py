@@ -94,7 +94,11 @@ def test_a_sunday_belongs_to_the_week_from_the_monday_before(spark):
 
 @pytest.mark.parametrize(
     "value",
-    ["'2024-03-10T02:30:00'", "TIMESTAMP_NTZ'2024-03-10 02:30:00'", "TIMESTAMP'2024-03-10 02:30:00Z'"],
+    [
+        "'2024-03-10T02:30:00'",
+        "TIMESTAMP_NTZ'2024-03-10 02:30:00'",
+        "TIMESTAMP'2024-03-10 02:30:00Z'",
+    ],
 )
 def test_text_zoneless_and_zoned_times_become_the_same_instant(spark, value):
     normalized = normalize_timestamp(spark.sql(f"SELECT {value} AS timestamp"))
@@ -104,20 +108,22 @@ def test_text_zoneless_and_zoned_times_become_the_same_instant(spark, value):
 
 def test_only_plain_decimals_are_read(spark):
     refused = ["", " 5", "5\n", ".5", "5.", "1e3", "40.00d", "1,250", "NaN", "0x10", "9" * 400]
-    cases = {"+5": 5.0, "-0.25": -0.25, "007": 7.0, "131072.01": 131072.01, **dict.fromkeys(refused)}
+    cases = {"+5": 5.0, "-0.25": -0.25, "007": 7.0, "131072.01": 131072.01}
+    cases.update(dict.fromkeys(refused))
     assert applied(spark, parse_plain_decimal, cases) == cases
 
 
 def test_masking_keeps_the_length_and_at_most_two_characters(spark):
-    cases = {"ACC-1234": "XXXXXX34", "ABC": "XBC", "AB": "XX", "A": "X", "": "", "😀 口座": "XX口座"}
+    cases = {"ACC-1234": "XXXXXX34", "ABC": "XBC", "AB": "XX", "A": "X", "": ""}
+    cases["😀 口座"] = "XX口座"
     assert applied(spark, lambda _: F.expr(mask_sql("value")), cases) == cases
 
 
 # The secrets are made up for the test.
 @pytest.mark.parametrize("secret", ["short", "längér than one block " * 4])
 def test_tokens_are_standard_hmacs(spark, secret):
-    ids = ["ACC-1000", "", "口座"]
-    expected = {id_: hmac.new(secret.encode(), id_.encode(), hashlib.sha256).hexdigest() for id_ in ids}
+    key, ids = secret.encode(), ["ACC-1000", "", "口座"]
+    expected = {id_: hmac.new(key, id_.encode(), hashlib.sha256).hexdigest() for id_ in ids}
     assert applied(spark, lambda text: keyed_token(spark, text, secret), ids) == expected
 
 

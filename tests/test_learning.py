@@ -97,7 +97,8 @@ def test_outages_and_floods_do_not_bend_the_forecast(spark):
     counts = {time: usual(time) for time in hours}
     counts.update(dict.fromkeys(hours[30:40] + hours[240:288], 0))
     counts.update({hours[100]: 10**6, at("1970-01-01"): 10**6})
-    hourly = frame(spark, GOLD_HOURLY, [("PAYMENT", n, 1.0, time) for time, n in counts.items() if n])
+    rows = [("PAYMENT", count, 1.0, time) for time, count in counts.items() if count]
+    hourly = frame(spark, GOLD_HOURLY, rows)
     for kind, hour, _, predicted in rows_of(forecast_week(hourly, FORECAST_FROM)):
         assert predicted == pytest.approx(usual(hour) if kind == "PAYMENT" else 0, rel=0.03)
 
@@ -109,7 +110,8 @@ def test_segments_are_tight_and_all_used(spark, data_dir):
     assert set(segments) == set(range(5))
     means = np.array([points[segments == number].mean(axis=0) for number in range(5)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
-    assert ((points - means[segments]) ** 2).sum() <= ((points - points.mean(axis=0)) ** 2).sum() / 2
+    overall = ((points - points.mean(axis=0)) ** 2).sum()
+    assert ((points - means[segments]) ** 2).sum() <= overall / 2
     assert (distances.argmin(axis=1) == segments).mean() >= 0.95
 
 
@@ -141,9 +143,9 @@ def test_fraud_scores_rank_held_out_fraud_first(spark, data_dir):
         """,
         data_dir,
     )
+    judged = [(scores[id_], label) for id_, label in rows_of(verdicts) if id_ in scores]
     guilty, innocent = (
-        np.array([scores[id_] for id_, label in rows_of(verdicts) if id_ in scores and label == side])
-        for side in (True, False)
+        np.array([score for score, label in judged if label == side]) for side in (True, False)
     )
     assert (guilty[:, None] > innocent).mean() >= 0.72
 

@@ -60,7 +60,7 @@ def assert_silver(warehouse: Warehouse, amounts: dict[str, float]) -> None:
 def test_an_upsert_reports_each_action_and_a_second_one_only_keeps(spark, stale):
     def report():
         rows = upsert_silver(stale, bronze_frame(spark, *LATER))
-        return rows_of(rows.select("transaction_id", "amount", "merge_action", "previous_timestamp"))
+        return rows_of(rows.drop("account_id", "transaction_type", "timestamp"))
 
     assert report() == [
         ("corrected", 5.0, "replace", at("2024-01-02 11:00")),
@@ -102,7 +102,8 @@ def test_a_day_that_only_gains_rows_keeps_its_files_and_gains_them_once(spark, s
     run_with_stops(lambda: merge_into_silver(stale, batch))
 
     assert before < files_by_day(stale.table(SILVER))["2024-01-01"]
-    assert rows_of(stale.table(GOLD_HOURLY).read(["2024-01-01"])) == [("PAYMENT", 2, 8.0, at("10:00"))]
+    gold = stale.table(GOLD_HOURLY).read(["2024-01-01"])
+    assert rows_of(gold) == [("PAYMENT", 2, 8.0, at("10:00"))]
 
 
 def test_every_job_keeps_every_derived_table_in_step(spark, stale):

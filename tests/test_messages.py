@@ -81,12 +81,13 @@ def topic(spark, *payloads):
 
 @pytest.mark.parametrize("verdict", VERDICTS)
 def test_verdicts(spark, verdict):
-    judged = rows_of(inspect_messages(topic(spark, *VERDICTS[verdict])).select("payload", "verdict"))
-    assert dict(judged) == dict.fromkeys(VERDICTS[verdict], verdict)
+    judged = inspect_messages(topic(spark, *VERDICTS[verdict])).select("payload", "verdict")
+    assert dict(rows_of(judged)) == dict.fromkeys(VERDICTS[verdict], verdict)
 
 
 def test_decoding_keeps_cents_microseconds_and_text(spark):
-    message = payload(amount=131072.01, account_id=' "口座"\n', timestamp="2024-01-01T10:00:00.1234569")
+    time = "2024-01-01T10:00:00.1234569"
+    message = payload(amount=131072.01, account_id=' "口座"\n', timestamp=time)
     decoded = accepted(inspect_messages(topic(spark, message))).select(*TRANSACTION_FIELDS)
     assert rows_of(decoded) == [("t1", ' "口座"\n', 131072.01, "PAYMENT", at("10:00:00.123456"))]
 
@@ -141,7 +142,7 @@ def test_the_feed_holds_each_complete_insert_unchanged(spark, awkward_dir):
 def test_publishing_appends_and_logs_what_it_skips(spark, warehouse):
     feed = default_feed(warehouse)
     publish(warehouse, bronze_frame(spark, landed("t1", -1.0, "10:00")), feed)
-    later = [landed("t2", 2.0, "10:00"), landed("t3", None, "10:00"), landed("t4", math.inf, "10:00")]
+    later = [landed(*row, "10:00") for row in (("t2", 2.0), ("t3", None), ("t4", math.inf))]
     publish(warehouse, bronze_frame(spark, *later), feed)
 
     arrived = accepted(inspect_messages(read_feed(spark, feed)))

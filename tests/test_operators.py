@@ -96,9 +96,10 @@ def test_trailing_totals_equal_brute_force(spark, rows_per_account):
         rows.append(landed(f"t{number}", amount, time.isoformat(), account=account))
 
     def figures(row):
+        account = [other for other in rows if other[1] == row[1]]
         for length in windows.values():
             start = row[4] - timedelta(microseconds=length)
-            amounts = [other[2] for other in rows if other[1] == row[1] and start < other[4] <= row[4]]
+            amounts = [other[2] for other in account if start < other[4] <= row[4]]
             yield from (len(amounts), math.fsum(amounts))
 
     source = bronze_frame(spark, *rows)

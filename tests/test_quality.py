@@ -75,11 +75,15 @@ def test_a_late_earlier_copy_restates_both_hours_and_a_redelivery_none(spark):
 
 
 def test_silver_is_compared_with_the_ledger_to_the_cent(spark):
-    amounts = {"half up": (1.005, "1.01"), "widened": (4999.990234375, "4999.99"), "off": (1.004, "1.01")}
-    silver = bronze_frame(spark, *(landed(id_, ours, "10:00") for id_, (ours, _) in amounts.items()))
+    amounts = [
+        ("half up", 1.005, "1.01"),
+        ("widened", 4999.990234375, "4999.99"),
+        ("off", 1.004, "1.01"),
+    ]
+    silver = bronze_frame(spark, *(landed(id_, ours, "10:00") for id_, ours, _ in amounts))
     changes = [
         (number, "I", at("10:00"), id_, "ACC-1000", Decimal(theirs), "PAYMENT", at("10:00"))
-        for number, (id_, (_, theirs)) in enumerate(amounts.items())
+        for number, (id_, _, theirs) in enumerate(amounts)
     ]
     differences = ledger_differences(frame(spark, LEDGER_CHANGES, changes), silver)
     assert rows_of(differences) == [("off", "different", Decimal("1.01"), 1.004)]

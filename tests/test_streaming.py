@@ -259,7 +259,8 @@ def test_a_dropped_repeat_renews_its_id_and_a_silent_id_is_forgotten(warehouse,
 def test_unpublished_inserts_alert_once(spark, warehouse, tmp_path, expected, ledger_runs):
     changes = [(LEDGER_CHANGES, part) for part in halves(LEDGER_CHANGES)]
     messages = [(TOPIC_MESSAGES, part) for part in halves(TOPIC_MESSAGES, IN_PUBLISHING_ORDER)]
-    streams = [stream_input(spark, str(tmp_path), spec) for spec in (LEDGER_CHANGES, TOPIC_MESSAGES)]
+    folder = str(tmp_path)
+    streams = [stream_input(spark, folder, spec) for spec in (LEDGER_CHANGES, TOPIC_MESSAGES)]
     for spec, part in changes + messages if ledger_runs == "ahead" else messages + changes:
         write_table(tmp_path, spec, part)
         run_with_stops(lambda: watch_publishes(warehouse, *streams))
@@ -284,7 +285,7 @@ def test_the_watermark_drops_late_and_future_rows_and_says_so(spark, warehouse,
 
 
 def test_the_watermark_report_covers_the_whole_topic(spark, small_dir):
-    batches = sorted(records_of(stream_watermark_drops(spark, small_dir)), key=itemgetter("batch_id"))
+    batches = records_of(stream_watermark_drops(spark, small_dir).orderBy("batch_id"))
     deliveries = run_sql("SELECT * FROM topic_messages", small_dir)
     assert sum(batch["input_rows"] for batch in batches) == deliveries.num_rows
     watermarks = [batch["watermark"] for batch in batches[1:]]
