@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Results are the same without these; they only make the jobs and their tables nicer to use.
 SETTINGS = {
     # Printed times read as they are stored.
@@ -23,7 +26,18 @@ SETTINGS = {
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The user's measure of how much the cluster handles at once. Jobs size their work by it."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def using_shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Change the number for the length of a block. None leaves it as it is."""
+    usual = shuffle_partitions(spark)
+    spark.conf.set(_SHUFFLE_PARTITIONS, partitions or usual)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
 
 def build_session(

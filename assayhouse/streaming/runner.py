@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from assayhouse.session import using_shuffle_partitions
 from assayhouse.sources.files import Note
 from assayhouse.sources.warehouse import Table, Warehouse
 
@@ -77,11 +78,13 @@ def run_stream(
     source: DataFrame,
     handle: Callable[[MicroBatch], None],
     every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Pass the new rows of ``source`` to ``handle``, going on where the last run of ``name`` ended.
 
     Returns once all that had arrived is handled. With an interval such as ``"1 minute"`` for
-    ``every``, it keeps running until the query is stopped.
+    ``every``, it keeps running until the query is stopped. If ``source`` has stateful operators,
+    their partitions are fixed at the first run: ``state_partitions``, or the session's number.
     """
     folder = f"{warehouse.location}/_streams/{name}"
     last_started = Note(warehouse.spark, f"{folder}/last_started.json")
@@ -97,7 +100,10 @@ def run_stream(
             rows.unpersist()
 
     writer = source.writeStream.foreachBatch(on_batch).queryName(f"{warehouse.namespace}.{name}")
-    query = _triggered(writer, every).option("checkpointLocation", f"{folder}/checkpoint").start()
+    writer = _triggered(writer, every).option("checkpointLocation", f"{folder}/checkpoint")
+    # A query copies the session's settings as it starts, so the change can be undone at once.
+    with using_shuffle_partitions(source.sparkSession, state_partitions):
+        query = writer.start()
     query.awaitTermination()
     return query
 

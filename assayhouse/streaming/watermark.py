@@ -33,7 +33,11 @@ _REPORT = (
 
 
 def total_under_watermark(
-    warehouse: Warehouse, deliveries: DataFrame, every: str | None = None, delay: int = HOUR
+    warehouse: Warehouse,
+    deliveries: DataFrame,
+    every: str | None = None,
+    delay: int = HOUR,
+    state_partitions: int | None = None,
 ) -> list[StreamingQueryProgress]:
     """Append each hour's totals once the newest event time is ``delay`` past the hour's end.
 
@@ -56,7 +60,8 @@ def total_under_watermark(
     def append(batch: MicroBatch) -> None:
         batch.append_once(table, batch.rows, ["transaction_type", "hour_window"])
 
-    return run_stream(warehouse, "watermarked_hours", hours, append, every).recentProgress
+    query = run_stream(warehouse, "watermarked_hours", hours, append, every, state_partitions)
+    return query.recentProgress
 
 
 def report_batches(spark: SparkSession, batches: Iterable[StreamingQueryProgress]) -> DataFrame:
@@ -91,5 +96,7 @@ def stream_watermark_drops(spark: SparkSession, data_dir: str, increments: int =
     topic = read_input(spark, data_dir, TOPIC_MESSAGES)
     batches = []
     for deliveries in replay(topic, "publish_time", increments):
-        batches += total_under_watermark(warehouse, deliveries)
+        # Every state partition commits files in every batch, so one per core is enough.
+        cores = spark.sparkContext.defaultParallelism
+        batches += total_under_watermark(warehouse, deliveries, state_partitions=cores)
     return report_batches(spark, batches)
