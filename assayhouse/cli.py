@@ -22,7 +22,7 @@ from assayhouse.plans.quarantine import MESSAGE_QUARANTINE, replay_quarantine
 from assayhouse.plans.workflow import run_workflow
 from assayhouse.quality.expectations import check_sources
 from assayhouse.quality.verification import VerificationFailure, verify
-from assayhouse.reports import REPORTS, run_report
+from assayhouse.reports import REPORTS, ReportUsageError, run_report
 from assayhouse.schemas import BRONZE, LAYERS, SILVER, TableSpec
 from assayhouse.session import build_session
 from assayhouse.sources import inputs
@@ -330,7 +330,8 @@ def build_parser() -> ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit code is 1 if the data fails a check."""
-    options = build_parser().parse_args(arguments)
+    parser = build_parser()
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("assayhouse").setLevel(logging.INFO)
     handler, _, _ = COMMANDS[options.command]
@@ -339,4 +340,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except (MissingTable, SchemaViolation, VerificationFailure, sql_models.ModelFailure) as failure:
         log.error("%s", failure)
         return 1
+    except ReportUsageError as mistake:
+        parser.error(str(mistake))
     return 0

@@ -76,7 +76,8 @@ def parse_iso_timestamp(text: Column | str) -> Column:
     alone is too forgiving: it takes ``2024`` for New Year's Day and ``10:00:00`` for today.
     """
     trimmed = F.trim(text)
-    zoned = F.when(trimmed.rlike(rf"{_OFFSET}\z"), trimmed).otherwise(F.concat(trimmed, F.lit("Z")))
+    has_offset = F.right(trimmed, F.lit(len("+00:00"))).rlike(_OFFSET)
+    zoned = F.when(has_offset, trimmed).otherwise(F.concat(trimmed, F.lit("Z")))
     return F.when(trimmed.rlike(_ISO_DATE_TIME), zoned.try_cast("timestamp"))
 
 

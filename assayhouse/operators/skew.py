@@ -1,7 +1,13 @@
-"""Finding keys that are too large for one task, and joining in spite of them."""
+"""Finding keys that are too large for one task, and joining in spite of them.
+
+A key is hot if it would fill over half a shuffle partition, so there are never more than two hot
+keys per partition. They are found from a sample, which may affect how work is spread but never a
+result.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,28 +21,14 @@ _MIN_HOT_ROWS = 20_000
 
 # The sample is sized to hold about this many rows of the smallest key that may be hot.
 _SAMPLED_PER_HOT_KEY = 50
-_SALTS_PER_PARTITION = 4
+# A hot key gets this many salts for each partition it would fill, so that they spread evenly.
+_SALTS_PER_PARTITION = 16
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test for the keys that would fill over half a shuffle partition; None if there are none.
-
-    This takes a pass over the key columns and fetches at most two hashes per shuffle partition.
-    It goes by a sample, which may only affect how work is spread and never a result.
-    """
-    min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
-    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / min_rows)
-    most = 2 * shuffle_partitions(rows.sparkSession)
-    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    # The rollup adds a row for the whole sample, which sorts first.
-    sizes = rows.sample(fraction, seed=0).selectExpr(f"{key_hash} AS hash").rollup("hash").count()
-    largest = (
-        sizes.where(F.col("count") >= min_rows * fraction)
-        .orderBy(F.desc("count"), F.asc_nulls_first("hash"))
-        .take(most + 1)
-    )
-    hot = [f"{row.hash}L" for row in largest[1:] if row["count"] * most > largest[0]["count"]]
-    return F.expr(f"{key_hash} IN ({', '.join(hot)})") if hot else None
+    """A test for whether a row has a hot key; None if there are no hot keys."""
+    hashes = ", ".join(f"{key_hash}L" for key_hash in _hot_key_sizes(rows, keys))
+    return F.expr(f"{_hash_sql(keys)} IN ({hashes})") if hashes else None
 
 
 def skew_join(
@@ -44,18 +36,51 @@ def skew_join(
 ) -> DataFrame:
     """Join ``rows``, which may have hot keys, to a ``lookup`` that has few rows per key.
 
-    The rows of a hot key are dealt out over many salts, and only that key's lookup rows are
-    repeated for each. ``how`` is inner, left, left_semi or left_anti. The key columns must have
-    the same types on both sides. ``rows`` is read twice, so it should be stored or cheap.
+    A lookup within the session's broadcast limit needs no help. Otherwise the rows of a hot key
+    are dealt out over salts in proportion to their number, and only that key's lookup rows are
+    repeated. ``how`` is inner, left, left_semi or left_anti. The key columns must have the same
+    types on both sides. ``rows`` may be read twice, so it should be stored or cheap to compute.
     """
-    is_hot = find_hot_keys(rows, on)
-    if is_hot is None:
+    sizes = {} if _fits_broadcast(lookup) else _hot_key_sizes(rows, on)
+    if not sizes:
         return rows.join(lookup, list(on), how)
-    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+
+    values = ", ".join(
+        f"({key_hash}L, {math.ceil(partitions * _SALTS_PER_PARTITION)})"
+        for key_hash, partitions in sizes.items()
+    )
+    hot = F.broadcast(rows.sparkSession.sql(f"VALUES {values} AS hot (_hash, _salts)"))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        sized = side.join(hot, F.expr(f"{_hash_sql(on)} = _hash"), "left")
+        return sized.select(*side.columns, salt.alias("_salt"))
+
     # Unlike a random salt, this is the same when a task is retried. The partition number keeps
     # wholly equal rows as spread out as they were read.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-    repeated = lookup.withColumn("_salt", F.explode(every_salt))
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+    dealt = salted(rows, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
+
+
+def _hot_key_sizes(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """The hash of each hot key, and how many shuffle partitions its rows would fill."""
+    spark = rows.sparkSession
+    min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
+    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / min_rows)
+    counts = rows.sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    sizes = counts.where(F.col("count") >= min_rows * fraction).select(
+        "hash", (share * shuffle_partitions(spark)).alias("partitions")
+    )
+    return dict(sizes.where(F.col("partitions") > 0.5).collect())
+
+
+def _hash_sql(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark, going by its own size estimate and limit, will broadcast ``rows``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from assayhouse.plans.merge import KEY, merge
 from assayhouse.schemas import GOLD_HOURLY, SILVER, STRING, landing_table, required
 from assayhouse.sources.inputs import BACKFILL_REQUESTS
 from assayhouse.sources.scratch import materialize
-from assayhouse.sources.warehouse import Warehouse
+from assayhouse.sources.warehouse import Days, Warehouse, distinct_days
 
 BACKFILL_LOG = landing_table(
     "backfill_log", (*BACKFILL_REQUESTS.columns, required("status", STRING))
@@ -88,9 +87,18 @@ def _reprocess(warehouse: Warehouse, bronze: DataFrame, ranges: Sequence[DayRang
     chosen = survivors(copies, F.bool_or(in_range).alias("affected"))
     affected = materialize(chosen.where("affected").drop("affected"))
     check_rows(affected, SILVER)
-    differs = F.struct(*affected.drop(KEY).columns) != F.col("stored")
+
     create_gold(warehouse)
-    merge(warehouse.table(SILVER), affected, differs, partial(refresh_derived, warehouse))
+    silver = warehouse.table(SILVER)
+    reprocessed = distinct_days(affected, silver.day_of_row())
+
+    def follow_up(changed: Days) -> None:
+        refresh_derived(warehouse, reprocessed.union(changed))
+
+    # Gold may be what needs the repair, so its days are recomputed even if Silver was right.
+    differs = F.struct(*affected.drop(KEY).columns) != F.col("stored")
+    if not merge(silver, affected, differs, follow_up):
+        follow_up(())
 
 
 def _is_within(ranges: Sequence[DayRange]) -> Column:

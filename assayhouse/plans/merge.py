@@ -28,17 +28,17 @@ MERGE_REPORT = TableSpec(
 )
 
 
-def merge(table: Table, candidates: DataFrame, replaces: Column, follow_up: FollowUp) -> None:
+def merge(table: Table, candidates: DataFrame, replaces: Column, follow_up: FollowUp) -> bool:
     """Insert the candidates with a new id, and let the others replace the stored row or not.
 
     ``candidates`` has one row per id. ``replaces`` compares a candidate's columns with the struct
-    ``stored``. Merging the same rows again changes nothing.
+    ``stored``. Returns whether the table changed; merging the same rows again changes nothing.
     """
     with DayRewrite(table, follow_up) as rewrite:
         if table.days():
-            _apply(rewrite, table, _compare(table, candidates, replaces))
-        else:
-            rewrite.fill(candidates)
+            return _apply(rewrite, table, _compare(table, candidates, replaces))
+        rewrite.fill(candidates)
+        return bool(table.days())
 
 
 def merge_into_silver(warehouse: Warehouse, batch: DataFrame) -> None:
@@ -85,7 +85,7 @@ def _compare(table: Table, candidates: DataFrame, replaces: Column) -> DataFrame
     return paired.withColumn("merge_action", action)
 
 
-def _apply(rewrite: DayRewrite, table: Table, compared: DataFrame) -> None:
+def _apply(rewrite: DayRewrite, table: Table, compared: DataFrame) -> bool:
     changes = rewrite.stage(compared.where(F.col("merge_action") != "keep"))
     days = (F.collect_set(table.day_of_row(row)).cast("array<string>") for row in ("", "stored."))
     gaining, losing = map(set, changes.agg(*days).first())
@@ -94,3 +94,4 @@ def _apply(rewrite: DayRewrite, table: Table, compared: DataFrame) -> None:
         rewrite.stage(table.read(losing).join(replaced, KEY, "left_anti"))
     if gaining:
         rewrite.publish(replace=losing, extend=gaining - losing)
+    return bool(gaining)

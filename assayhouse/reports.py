@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from inspect import signature
+
 from pyspark.sql import DataFrame
 
 from assayhouse.analytics import accounts, calendar_views, duplicates, sampling, sketches
@@ -55,17 +57,25 @@ REPORTS = {
 }
 
 
+class ReportUsageError(ValueError):
+    """A report was asked for without an input or a parameter that it needs."""
+
+
 def run_report(
     warehouse: Warehouse, name: str, data_dir: str | None = None, **parameters: object
 ) -> DataFrame:
     """Run a report on the stored layers and, if it needs them, the raw inputs in ``data_dir``."""
     report, tables = REPORTS[name]
+    try:
+        signature(report).bind(*tables, **parameters)
+    except TypeError as mismatch:
+        raise ReportUsageError(f"{name}: {mismatch}") from None
 
     def read(spec: TableSpec) -> DataFrame:
         if spec in LAYERS:
             return warehouse.existing(spec).read()
         if not data_dir:
-            raise ValueError(f"{name} reads {spec.name}, so it needs a data folder")
+            raise ReportUsageError(f"{name} reads {spec.name}, so it needs a data folder")
         return read_input(warehouse.spark, data_dir, spec)
 
     return report(*map(read, tables), **parameters)

@@ -36,6 +36,8 @@ def read_feed(spark: SparkSession, feed: str) -> DataFrame:
 
 
 def stream_feed(spark: SparkSession, feed: str) -> DataFrame:
+    """A feed's lines as a stream of deliveries. The reader may start before the first writer."""
+    files.make_folder(spark, feed)
     return _as_deliveries(stream_reader(spark).text(feed))
 
 
@@ -61,7 +63,8 @@ def replay(rows: DataFrame, arrival: str, increments: int = 3) -> Iterator[DataF
     time = F.unix_micros(arrival)
     shares = [(number + 1) / increments for number in range(increments)]
     ends = rows.agg(F.percentile_approx(time, shares, 30 * increments)).first()[0] or []
-    increment = sum(((time > end).cast("int") for end in ends[:-1]), F.lit(0))
+    cuts = F.lit(ends[:-1]).cast("array<bigint>")
+    increment = F.size(F.filter(cuts, lambda cut: time > cut))
 
     folder = files.OwnFolder(spark, scratch_root(spark), "replay-")
     (

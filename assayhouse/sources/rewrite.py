@@ -99,7 +99,8 @@ class DayRewrite:
 
     def _staged(self, intent: _Intent, days: Days) -> DataFrame:
         table = self._table
-        rows = table.spark.read.schema(table.spec.schema).parquet(f"{intent.folder}/part-*")
+        reader = table.spark.read.schema(table.spec.schema)
+        rows = reader.parquet(intent.folder, recursiveFileLookup=True)
         return rows.where(is_among(table.day_of_row(), days))
 
     def _finish(self, intent: _Intent) -> None:

@@ -111,6 +111,8 @@ class Table:
 
     def create(self) -> None:
         """Enter the table in the catalog, along with any days that its folder already holds."""
+        had_folder = files.exists(self.spark, self.path)
+        files.make_folder(self.spark, self.path)
         day = self.spec.day_column
         columns = [f"`{field.name}` {field.dataType.simpleString()}" for field in self.spec.schema]
         if self.spec.day_of:
@@ -124,9 +126,7 @@ class Table:
             """,
             {"path": self.path},
         )
-        if not files.exists(self.spark, self.path):
-            files.make_folder(self.spark, self.path)
-        elif day:
+        if day and had_folder:
             self.spark.catalog.recoverPartitions(self.name)
 
     def recreate(self) -> None:

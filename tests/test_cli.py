@@ -35,7 +35,7 @@ def stored_rows(spark, tmp_path):
 
 def test_from_generated_transactions_to_a_verified_gold(run, capsys):
     assert run("verify") == 1
-    for line in ("set-up", "generate --count 50 --start 2024-01-01", "run", "run", "verify"):
+    for line in ("set-up", "run", "generate --count 50 --start 2024-01-01", "run", "run", "verify"):
         assert run(line) == 0
     assert "SUCCEEDED" in capsys.readouterr().out
 
@@ -46,6 +46,13 @@ def test_from_generated_transactions_to_a_verified_gold(run, capsys):
     assert "|80   |" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(("report", "lack"), [("hourly-trend", "start"), ("null-spikes", "folder")])
+def test_a_report_says_what_it_lacks(run, capsys, report, lack):
+    with pytest.raises(SystemExit):
+        run(f"report --name {report}")
+    assert lack in capsys.readouterr().err
+
+
 def test_batch_commands(spark, run, stored_rows, awkward_dir, tmp_path):
     # The secret is made up for the test.
     (tmp_path / "secret").write_text("made up\n")

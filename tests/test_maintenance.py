@@ -152,6 +152,13 @@ def test_a_backfill_replaces_a_stored_row_that_bronze_no_longer_has(spark, stale
     assert_silver(stale, {**UNMERGED, "stays": 9.0})
 
 
+def test_a_backfill_repairs_gold_even_if_silver_is_right(spark, stale):
+    wrong = frame(spark, GOLD_HOURLY, [("PAYMENT", 9, 9.0, at("10:00"))])
+    stale.table(GOLD_HOURLY).replace_days(wrong, ["2024-01-01"])
+    backfill(stale, bronze_frame(spark, *STORED), date(2024, 1, 1), date(2024, 1, 2))
+    verify(stale)
+
+
 def test_a_backfill_refuses_an_empty_range(spark, warehouse):
     with pytest.raises(ValueError, match="no day"):
         backfill(warehouse, bronze_frame(spark), date(2024, 1, 2), date(2024, 1, 2))

@@ -60,6 +60,18 @@ def test_a_skew_join_spreads_the_hot_key(lopsided):
     assert largest_task(skew_join(lopsided, lookup, ["key"])) < ROWS / 4
 
 
+def test_a_skew_join_spreads_wholly_equal_rows(spark):
+    copies = spark.range(ROWS, numPartitions=64).select((F.col("id") * 0).alias("key"))
+    assert largest_task(skew_join(copies, spark.range(9).toDF("key"), ["key"])) < ROWS / 3
+
+
+def test_a_lookup_that_spark_broadcasts_is_not_salted(lopsided, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1MB"})
+    skew_join(lopsided, lopsided.groupBy("key").count(), ["key"]).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "_salt" not in plan
+
+
 def test_split_groups_equal_plain_windows_and_are_spread(lopsided):
     groups = (
         ordered_groups(lopsided, ["key"], ["value", "id"])
