@@ -14,11 +14,14 @@ from assayhouse.governance.masking import publish_masked_view
 from assayhouse.governance.pseudonyms import export_with_tokens
 from assayhouse.learning import fraud
 from assayhouse.operators.schema_checks import SchemaViolation
+from assayhouse.operators.silver import normalize_timestamp
 from assayhouse.operators.uploads import inspect_uploads
 from assayhouse.plans import backfill, provision, publish, refresh, sql_models
 from assayhouse.plans.compaction import compact
 from assayhouse.plans.file_loads import load_lines
+from assayhouse.plans.merge import upsert_silver
 from assayhouse.plans.quarantine import MESSAGE_QUARANTINE, replay_quarantine
+from assayhouse.plans.redelivery import land_missing
 from assayhouse.plans.workflow import run_workflow
 from assayhouse.quality.expectations import check_sources
 from assayhouse.quality.verification import VerificationFailure, verify
@@ -44,6 +47,9 @@ APPENDED_TO = {spec.name: spec for spec in (BRONZE, SILVER, MESSAGE_QUARANTINE,
 OPTIONS = {
     "data-dir": {"help": "folder of the raw inputs"},
     "feed": {"help": "folder of JSON lines (default: the namespace's own feed)"},
+    "source": {"help": "Bronze rows kept elsewhere: a catalog table, or a path with --format"},
+    "format": {"help": "the Spark data source that reads --source, such as orc or csv"},
+    "option": {"action": "append", "metavar": "KEY=VALUE", "help": "an option of that source"},
     "every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "start": {"type": date.fromisoformat, "help": "first UTC day, YYYY-MM-DD"},
     "end": {"type": date.fromisoformat, "help": "first UTC day that is left out"},
@@ -74,7 +80,13 @@ class Run:
         return inputs.stream_input(self.spark, self.options.data_dir, spec)
 
     def bronze(self) -> DataFrame:
-        """The Bronze input if a data folder is given, else the namespace's own Bronze."""
+        """The source or the data folder's Bronze if one is given, else the namespace's own."""
+        if self.options.source:
+            settings = dict(option.split("=", 1) for option in self.options.option or ())
+            rows = inputs.scan_external_bronze(
+                self.spark, self.options.source, self.options.format, **settings
+            )
+            return normalize_timestamp(rows)
         if self.options.data_dir:
             return inputs.scan_bronze(self.spark, self.options.data_dir)
         return self.warehouse.existing(BRONZE).read()
@@ -118,9 +130,9 @@ def _set_up(run: Run) -> None:
     provision.set_up(run.warehouse)
 
 
-@command("import-bronze", needs="data-dir")
+@command("import-bronze", needs="source", takes="format option")
 def _import_bronze(run: Run) -> None:
-    """Append the Bronze input to the namespace's Bronze."""
+    """Append rows that landed elsewhere to the namespace's Bronze."""
     log.info("imported %d rows", provision.import_bronze(run.warehouse, run.bronze()))
 
 
@@ -146,20 +158,26 @@ def _run(run: Run) -> None:
     print(outcome.run_id, outcome.status)
 
 
-@command("refresh", takes="data-dir")
+@command("refresh", takes="data-dir source format option")
 def _refresh(run: Run) -> None:
     """Rebuild Silver and both Gold tables from all of Bronze."""
     refresh.refresh(run.warehouse, run.bronze())
     refresh.show_gold(run.warehouse)
 
 
+@command("upsert", needs="source", takes="format option output")
+def _upsert(run: Run) -> None:
+    """Merge a batch of new Bronze rows into Silver, and report what happened to each id."""
+    run.emit(upsert_silver(run.warehouse, run.bronze()))
+
+
 @command("build-models", takes="models")
 def _build_models(run: Run) -> None:
     """Build, test and publish Gold from SQL models."""
     sql_models.build_models(run.warehouse, run.options.models)
 
 
-@command("backfill", needs="start end", takes="data-dir")
+@command("backfill", needs="start end", takes="data-dir source format option")
 def _backfill(run: Run) -> None:
     """Reprocess a range of days."""
     backfill.backfill(run.warehouse, run.bronze(), run.options.start, run.options.end)
@@ -184,6 +202,12 @@ def _replay_rejects(run: Run) -> None:
     run.emit(replay_quarantine(run.warehouse))
 
 
+@command("land-missing", needs="data-dir", takes="output")
+def _land_missing(run: Run) -> None:
+    """Land the valid messages on the topic that never reached Bronze."""
+    run.emit(land_missing(run.warehouse, run.read(inputs.TOPIC_MESSAGES)))
+
+
 @command("compact", takes="table end")
 def _compact(run: Run) -> None:
     """Merge the small files of a table's past days."""
@@ -318,6 +342,7 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="assayhouse", description=__doc__)
     parser.add_argument("--namespace", default=DEFAULT_NAMESPACE, help="default: %(default)s")
     parser.add_argument("--location", help="the namespace's folder (default: in Spark's warehouse)")
+    parser.set_defaults(source=None)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (handler, needs, takes) in COMMANDS.items():
         options = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)

@@ -11,6 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A broadcast filter lets through about 1 in 200 other keys. It never has more than 4.2 million
+# rows of two bigints; beyond that it lets through more, and past _MOST_KEYS it is not worth having.
+_KEYS_PER_WORD = 4
+_FEWEST_WORDS = 2**17
+_MOST_WORDS = 2**22
+_MOST_KEYS = 100_000_000
+
 
 @dataclass(frozen=True)
 class BloomLayout:
@@ -38,27 +45,22 @@ class BloomLayout:
         return F.expr(" | ".join(bits))
 
 
-# At most 4.2 million rows of two bigints, whatever the data, and so always fit to broadcast.
-# It lets through about 3% of other keys when it holds 30 million, and fewer below that.
-_BROADCAST_LAYOUT = BloomLayout(words=2**22, bits_per_key=4)
-
-
 def narrow_to_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Drop most rows whose key is not in ``wanted``, without shuffling ``rows``.
 
-    Every wanted row stays, and so do a few others: an exact join or aggregation has to follow.
-    That step then moves about as many rows as ``wanted`` has, instead of a whole history.
+    Every wanted row stays, and so do some others: an exact join or aggregation has to follow. That
+    step then moves about as many rows as ``wanted`` has, instead of a whole history. If ``wanted``
+    is too large for a filter that can be broadcast, all rows stay.
     """
-    return _probe(rows, wanted, key, "left_semi")
+    return split_by_keys(rows, wanted, key)[0]
 
 
 def split_by_keys(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The rows that ``narrow_to_keys`` keeps, and the rest. The rows of a key stay together."""
-    return _probe(rows, wanted, key, "left_semi"), _probe(rows, wanted, key, "left_anti")
-
-
-def _probe(rows: DataFrame, wanted: DataFrame, key: str, how: str) -> DataFrame:
-    layout = _BROADCAST_LAYOUT
+    keys = wanted.count()
+    if keys > _MOST_KEYS:
+        return rows, rows.limit(0)
+    layout = BloomLayout(min(max(keys // _KEYS_PER_WORD, _FEWEST_WORDS), _MOST_WORDS), 4)
     words = F.broadcast(layout.build(wanted, key).toDF("_word", "_bits"))
     is_hit = (layout.word(key) == F.col("_word")) & layout.may_hold(F.col("_bits"), key)
-    return rows.join(words, is_hit, how)
+    return rows.join(words, is_hit, "left_semi"), rows.join(words, is_hit, "left_anti")

@@ -1,12 +1,14 @@
 """Merging rows into a table that has one row per transaction and is partitioned by day.
 
-A stored copy of an id may be on any day, so the whole table is scanned for matches, through a
-Bloom filter and without a shuffle. A day is rewritten only if it loses a row; a day that only
+A stored copy of an id may be on any day, so the table's id column is searched first, and only the
+days that hold a copy are read whole. A day is rewritten only if it loses a row; a day that only
 gains rows gets new files beside its old ones.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +20,8 @@ from assayhouse.operators.silver import SURVIVOR_ORDER, clean
 from assayhouse.plans.derived import refresh_derived
 from assayhouse.schemas import SILVER, STRING, TIMESTAMP, TRANSACTION, TableSpec, optional, required
 from assayhouse.sources.rewrite import DayRewrite, FollowUp
-from assayhouse.sources.warehouse import Table, Warehouse
+from assayhouse.sources.scratch import cached
+from assayhouse.sources.warehouse import Table, Warehouse, distinct_days
 
 KEY = "transaction_id"
 
@@ -28,23 +31,33 @@ MERGE_REPORT = TableSpec(
 )
 
 
-def merge(table: Table, candidates: DataFrame, replaces: Column, follow_up: FollowUp) -> bool:
-    """Insert the candidates with a new id, and let the others replace the stored row or not.
+def merge(
+    table: Table,
+    batch: DataFrame,
+    replaces: Column,
+    follow_up: FollowUp,
+    choose: Callable[[DataFrame], DataFrame] | None = None,
+) -> bool:
+    """Insert the rows with a new id, and let the others replace the stored row or not.
 
-    ``candidates`` has one row per id. ``replaces`` compares a candidate's columns with the struct
-    ``stored``. Returns whether the table changed; merging the same rows again changes nothing.
+    ``choose`` reduces the batch to one row per id, unless it is so already. ``replaces`` compares
+    that row's columns with the struct ``stored``. Returns whether the table changed; merging the
+    same rows again changes nothing.
     """
+    candidates = choose(batch) if choose else batch
     with DayRewrite(table, follow_up) as rewrite:
-        if table.days():
-            return _apply(rewrite, table, _compare(table, candidates, replaces))
-        rewrite.fill(candidates)
-        return bool(table.days())
+        if not table.days():
+            rewrite.fill(candidates)
+            return bool(table.days())
+        with _stored_copies(table, batch) as copies:
+            changes = _stage_changes(rewrite, _compare(candidates, copies, replaces))
+        return _publish(rewrite, table, changes)
 
 
 def merge_into_silver(warehouse: Warehouse, batch: DataFrame) -> None:
     """Bring Silver and its derived tables to what a full refresh gives, from new rows alone."""
     follow_up = partial(refresh_derived, warehouse)
-    merge(warehouse.table(SILVER), clean(batch), _outranks_stored(), follow_up)
+    merge(warehouse.table(SILVER), batch, _outranks_stored(), follow_up, choose=clean)
 
 
 def upsert_silver(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
@@ -60,13 +73,13 @@ def upsert_silver(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
         name: F.when(is_kept, F.col("stored")[name]).otherwise(F.col(name))
         for name in SURVIVOR_ORDER
     }
+    outcome["previous_timestamp"] = F.col("stored.timestamp")
     with DayRewrite(silver, partial(refresh_derived, warehouse)) as rewrite:
-        compared = _compare(silver, clean(batch), _outranks_stored()).withColumns(outcome)
-        report = warehouse.store(
-            MERGE_REPORT, compared.withColumn("previous_timestamp", F.col("stored.timestamp"))
-        )
+        with _stored_copies(silver, batch) as copies:
+            compared = _compare(clean(batch), copies, _outranks_stored())
+            report = warehouse.store(MERGE_REPORT, compared.withColumns(outcome))
         stored = F.struct(F.col("previous_timestamp").alias("timestamp"))
-        _apply(rewrite, silver, report.withColumn("stored", stored))
+        _publish(rewrite, silver, _stage_changes(rewrite, report.withColumn("stored", stored)))
     return report
 
 
@@ -76,17 +89,35 @@ def _outranks_stored() -> Column:
     return F.struct(*SURVIVOR_ORDER) < stored
 
 
-def _compare(table: Table, candidates: DataFrame, replaces: Column) -> DataFrame:
+@contextmanager
+def _stored_copies(table: Table, batch: DataFrame) -> Iterator[DataFrame]:
+    """The stored rows that have an id of the batch, and possibly some more.
+
+    A Bloom filter keeps history out of the shuffle. If the batch is too large for the filter to
+    help, history still moves only as a hash and a date per row.
+    """
+    id_hash, day = F.xxhash64(KEY).alias("id_hash"), F.col(table.spec.day_column)
+    wanted = batch.select(id_hash)
+    likely = narrow_to_keys(table.scan().select(id_hash, day), wanted, "id_hash")
+    with cached(likely.join(wanted.distinct(), "id_hash", "left_semi")) as found:
+        rows = table.read(distinct_days(found, day)).select("*", id_hash)
+        yield narrow_to_keys(rows, found, "id_hash").drop("id_hash")
+
+
+def _compare(candidates: DataFrame, copies: DataFrame, replaces: Column) -> DataFrame:
     """Add each candidate's ``stored`` row, if there is one, and its ``merge_action``."""
-    matches = narrow_to_keys(table.read(), candidates, KEY)
     action = F.when(F.col("stored").isNull(), "insert").when(replaces, "replace").otherwise("keep")
-    values = F.struct(*(name for name in matches.columns if name != KEY))
-    paired = candidates.join(matches.select(KEY, values.alias("stored")), KEY, "left")
+    values = F.struct(*(name for name in copies.columns if name != KEY))
+    paired = candidates.join(copies.select(KEY, values.alias("stored")), KEY, "left")
     return paired.withColumn("merge_action", action)
 
 
-def _apply(rewrite: DayRewrite, table: Table, compared: DataFrame) -> bool:
-    changes = rewrite.stage(compared.where(F.col("merge_action") != "keep"))
+def _stage_changes(rewrite: DayRewrite, compared: DataFrame) -> DataFrame:
+    return rewrite.stage(compared.where(F.col("merge_action") != "keep"))
+
+
+def _publish(rewrite: DayRewrite, table: Table, changes: DataFrame) -> bool:
+    """Stage the other rows of each day that loses one, and publish. False if nothing changes."""
     days = (F.collect_set(table.day_of_row(row)).cast("array<string>") for row in ("", "stored."))
     gaining, losing = map(set, changes.agg(*days).first())
     if losing:

@@ -33,7 +33,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def using_shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
     """Change the number for the length of a block. None leaves it as it is."""
     usual = shuffle_partitions(spark)
-    spark.conf.set(_SHUFFLE_PARTITIONS, partitions or usual)
+    if partitions in (None, usual):
+        yield
+        return
+    spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
     try:
         yield
     finally:

@@ -23,7 +23,11 @@ _REPLAY_ROW_GROUP = 20_000
 
 def stream_reader(spark: SparkSession) -> DataStreamReader:
     """A reader of files that works off a backlog in batches of a size the cluster can hold."""
-    return spark.readStream.option("maxBytesPerTrigger", _BATCH_BYTES * shuffle_partitions(spark))
+    return spark.readStream.options(
+        maxBytesPerTrigger=_BATCH_BYTES * shuffle_partitions(spark),
+        # By default a file that is moved in with a date a week behind the newest is skipped.
+        maxFileAge="36500d",
+    )
 
 
 def append_to_feed(messages: DataFrame, feed: str) -> None:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.types import StructType, TimestampNTZType
 
 from assayhouse.operators.schema_checks import check_columns
 from assayhouse.schemas import (
@@ -123,3 +123,17 @@ def scan_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     check_columns(zoned, BRONZE_TRANSACTIONS)
     return read_bronze(spark, data_dir)
+
+
+def scan_external_bronze(
+    spark: SparkSession, source: str, source_format: str | None = None, **options: str
+) -> DataFrame:
+    """Bronze rows kept elsewhere: a catalog table, or a path or name that a connector can load.
+
+    Text formats have no schema of their own and get Bronze's, with times read as UTC.
+    """
+    reader = spark.read
+    if source_format in ("csv", "json"):
+        reader = reader.schema(StructType(list(BRONZE.columns))).option("timeZone", "UTC")
+    reader = reader.options(**options)
+    return reader.format(source_format).load(source) if source_format else reader.table(source)

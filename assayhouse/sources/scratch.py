@@ -56,3 +56,13 @@ def temporary_copy(rows: DataFrame) -> Iterator[DataFrame]:
         yield materialize(rows, f"{folder.path}/rows")
     finally:
         folder.remove()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` for a block. Their lineage stays, so a lost partition is computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -64,7 +64,7 @@ def apply_changes(warehouse: Warehouse, changes: DataFrame, every: str | None =
 
     def apply(batch: MicroBatch) -> None:
         is_newer = F.col("change_id") > F.col("stored.change_id")
-        merge(state, latest_changes(batch.rows), is_newer, partial(_refresh_totals, warehouse))
+        merge(state, batch.rows, is_newer, partial(_refresh_totals, warehouse), latest_changes)
 
     run_stream(warehouse, "ledger", changes, apply, every)
 

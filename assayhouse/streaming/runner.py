@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from assayhouse.session import using_shuffle_partitions
 from assayhouse.sources.files import Note
+from assayhouse.sources.scratch import cached
 from assayhouse.sources.warehouse import Table, Warehouse
 
 # The clock of a stream that has seen no time yet, in microseconds since the epoch.
@@ -93,11 +94,8 @@ def run_stream(
         is_retry = last_started.read() == number
         if not is_retry:
             last_started.write(number)
-        rows.persist()
-        try:
+        with cached(rows):
             handle(MicroBatch(rows, name, number, is_retry, folder))
-        finally:
-            rows.unpersist()
 
     writer = source.writeStream.foreachBatch(on_batch).queryName(f"{warehouse.namespace}.{name}")
     writer = _triggered(writer, every).option("checkpointLocation", f"{folder}/checkpoint")

@@ -73,7 +73,8 @@ def watch_publishes(
         reach = (F.timestamp_micros(committed + side * tolerance) for side in (-1, 0, 1))
         if days := distinct_days(due, *map(utc_date, reach)):
             nearby = narrow_to_keys(sightings.read(days), due, "transaction_id")
-            alerts.append_new(_unmatched(due, nearby, tolerance).distinct(), "change_id", days)
+            unmatched = _unmatched(due, nearby, tolerance).distinct()
+            alerts.append(unmatched.join(alerts.read(days), "change_id", "left_anti"))
 
     messages = inspect_messages(deliveries).select("transaction_id", "publish_time", "verdict")
     commits = inserts(changes).select(*UNPUBLISHED.names)

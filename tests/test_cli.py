@@ -13,7 +13,8 @@ from assayhouse.plans.refresh import refresh
 from assayhouse.reports import REPORTS, run_report
 from assayhouse.sources.inputs import read_bronze
 from assayhouse.sources.warehouse import Warehouse
-from tests.rows import at
+from tests.compare import assert_same
+from tests.rows import at, bronze_frame, landed
 
 
 @pytest.fixture
@@ -53,18 +54,36 @@ def test_a_report_says_what_it_lacks(run, capsys, report, lack):
     assert lack in capsys.readouterr().err
 
 
+@pytest.mark.parametrize("kind", ["table", "orc", "json", "csv"])
+def test_a_refresh_can_read_bronze_from_any_source(spark, run, tmp_path, kind):
+    rows = bronze_frame(spark, landed("t1", 5.25, "10:00:00.250000")).drop("landed_at")
+    if kind == "table":
+        rows.createOrReplaceTempView("elsewhere")
+        source = "elsewhere"
+    else:
+        rows.write.save(f"{tmp_path}/rows", kind, header=True)
+        source = f"{tmp_path}/rows --format {kind} --option header=true"
+    assert run(f"refresh --source {source}") == 0
+    silver = spark.read.parquet(str(tmp_path / "the bank" / "silver"))
+    assert_same(silver.drop("event_date"), rows.drop("data"))
+
+
 def test_batch_commands(spark, run, stored_rows, awkward_dir, tmp_path):
     # The secret is made up for the test.
     (tmp_path / "secret").write_text("made up\n")
     data = f"--data-dir {awkward_dir}"
+    source = f"--source {awkward_dir}/bronze_transactions.parquet --format parquet"
     for line in (
-        f"import-bronze {data}",
+        f"import-bronze {source}",
         f"load-uploads {data}",
         f"publish {data}",
+        f"land-missing {data}",
         f"ingest {data}",
         "replay-rejects",
         "compact",
         "refresh",
+        f"upsert {source}",
+        "compact --table silver",
         "backfill --start 2024-03-12 --end 2024-03-14",
         f"backfill-queue {data}",
         "build-models",

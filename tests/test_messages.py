@@ -13,6 +13,7 @@ from assayhouse.crosscheck import crosscheck_sql
 from assayhouse.operators.messages import accepted, encode_messages, inspect_messages
 from assayhouse.plans.publish import PUBLISH_SKIPS, default_feed, publish, publish_transaction_feed
 from assayhouse.plans.quarantine import MESSAGE_QUARANTINE, replay_quarantine, validate
+from assayhouse.plans.redelivery import land_missing
 from assayhouse.schemas import BRONZE, KNOWN_TYPES, TRANSACTION_FIELDS
 from assayhouse.sources.feeds import read_feed
 from assayhouse.sources.inputs import LEDGER_CHANGES, TOPIC_MESSAGES
@@ -117,6 +118,15 @@ def test_a_replay_lands_repaired_messages_once_and_leaves_the_rest(spark, wareho
     assert_rows(left, [(text,) for text in beyond_repair])
 
 
+def test_a_missing_message_is_landed_once(spark, warehouse):
+    warehouse.table(BRONZE).append(bronze_frame(spark, landed("t1", 19.99, "10:00:00.123456")))
+    deliveries = topic(spark, VALID, payload(amount=5), "{")
+    added = land_missing(warehouse, deliveries.union(deliveries))
+    assert rows_of(added.select("message_id", "data")) == [(1, payload(amount=5))]
+    assert land_missing(warehouse, deliveries).isEmpty()
+    assert warehouse.table(BRONZE).read().count() == 2
+
+
 def test_encoded_silver_decodes_to_silver(spark, awkward_dir):
     decoded = accepted(inspect_messages(encode_messages(spark, awkward_dir).select("payload")))
     silver = run_sql(crosscheck_sql("silver"), awkward_dir)

@@ -167,6 +167,12 @@ def test_narrowing_keeps_every_wanted_key_and_few_others(spark):
     assert sum(part.count() for part in split_by_keys(rows, wanted, "id")) == 200_000
 
 
+def test_too_many_keys_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("assayhouse.operators.bloom._MOST_KEYS", 9)
+    rows = spark.range(100)
+    assert narrow_to_keys(rows, spark.range(10), "id") is rows
+
+
 def test_hours_are_filled_across_years(spark):
     filled = fill_hours(spark.sql("VALUES (-5L, 2L), (25000L, 3L) AS hourly (hour, rows)"))
     figures = filled.agg(F.count("*"), F.count_distinct("hour"), F.sum("rows"), F.min("rows"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
@@ -108,6 +109,14 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, warehouse, awkward_di
     assert rows_of(batches) == [("ingest-0",), ("ingest-1",)]
 
 
+def test_a_file_that_arrives_with_an_old_date_is_still_read(spark, warehouse, tmp_path):
+    for name, modified in (("new", time.time()), ("old", 1_000_000_000)):
+        (tmp_path / name).write_text(payload(transaction_id=name))
+        os.utime(tmp_path / name, (modified, modified))
+        ingest(warehouse, feeds.stream_feed(spark, str(tmp_path)))
+    assert rows_of(warehouse.table(BRONZE).read().select("transaction_id")) == [("new",), ("old",)]
+
+
 def test_a_replay_lets_all_rows_arrive_in_order(spark, warehouse, small_dir, monkeypatch):
     monkeypatch.setattr(feeds, "_BATCH_ROWS", 15)
     topic = read_input(spark, small_dir, TOPIC_MESSAGES).select("publish_time", "message_id")
