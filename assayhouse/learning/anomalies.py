@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from assayhouse.functions.amounts import is_valid_amount
 from assayhouse.functions.times import HOUR, MINUTE, floor_div, micros_between, period_number
-from assayhouse.operators.calendar import fill_hours
+from assayhouse.operators.calendar import fill_periods
 from assayhouse.schemas import KNOWN_TYPES
 from assayhouse.sources.inputs import read_bronze
 from assayhouse.sources.scratch import materialize
@@ -54,7 +54,8 @@ def unusual_hours(bronze: DataFrame, alert_score: float = 5.0) -> DataFrame:
     ``observed`` and ``expected`` are that signal's values: rows for volume, else a share of rows.
     All windows here run over hours, of which a year has fewer than 9,000.
     """
-    hours = fill_hours(materialize(hourly_signals(bronze))).withColumn(VOLUME, F.col("landed_rows"))
+    signals = materialize(hourly_signals(bronze))
+    hours = fill_periods(signals, "hour").withColumn(VOLUME, F.col("landed_rows"))
     long = hours.unpivot(["hour", "landed_rows"], None, "signal", "hits")
     worst = F.max(F.struct("anomaly_score", "signal", "observed", "expected")).alias("worst")
     ranking = Window.orderBy(F.desc("worst.anomaly_score"), "hour")

@@ -1,19 +1,19 @@
-"""Making the empty hours of an hourly series visible."""
+"""Making the empty periods of a series visible."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Hours are generated in runs of this many, so that one absurd date cannot make one huge array.
-_HOURS_PER_RUN = 10_000
+# Periods are generated in runs of this many, so that one absurd date cannot make one huge array.
+_PERIODS_PER_RUN = 10_000
 
 
-def fill_hours(hourly: DataFrame) -> DataFrame:
-    """Add a row of zeros for each missing ``hour`` number between the first and the last."""
-    ends = hourly.agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
-    run_starts = F.sequence("first", "last", F.lit(_HOURS_PER_RUN))
+def fill_periods(series: DataFrame, period: str) -> DataFrame:
+    """Add a row of zeros for each missing ``period`` number between the first and the last."""
+    ends = series.agg(F.min(period).alias("first"), F.max(period).alias("last"))
+    run_starts = F.sequence("first", "last", F.lit(_PERIODS_PER_RUN))
     runs = ends.select("last", F.explode(run_starts).alias("start"))
-    run_end = F.least(F.col("start") + _HOURS_PER_RUN - 1, "last")
-    hours = runs.select(F.explode(F.sequence("start", run_end)).alias("hour"))
-    return hours.join(hourly, "hour", "left").fillna(0)
+    run_end = F.least(F.col("start") + _PERIODS_PER_RUN - 1, "last")
+    periods = runs.select(F.explode(F.sequence("start", run_end)).alias(period))
+    return periods.join(series, period, "left").fillna(0)

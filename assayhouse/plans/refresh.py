@@ -82,6 +82,16 @@ def gold_by_type(spark: SparkSession, data_dir: str, namespace: str | None = Non
     return Warehouse.open(spark, namespace).store(GOLD_BY_TYPE, rows)
 
 
+def read_gold_by_type(
+    spark: SparkSession, data_dir: str, namespace: str | None = None
+) -> DataFrame:
+    """The stored totals per type, by SQL. A namespace that has none yet is refreshed first."""
+    warehouse = Warehouse.open(spark, namespace)
+    if not warehouse.has(GOLD_BY_TYPE):
+        refresh(warehouse, scan_bronze(spark, data_dir))
+    return spark.sql(f"SELECT * FROM {warehouse.table(GOLD_BY_TYPE).name}")
+
+
 def gold_hourly(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Publish the count and total amount per type and hour, and return the stored table."""
     rows = hourly_totals(read_clean(spark, data_dir))

@@ -18,7 +18,7 @@ from assayhouse.functions.times import (
     period_number,
     utc_date,
 )
-from assayhouse.operators.calendar import fill_hours
+from assayhouse.operators.calendar import fill_periods
 from assayhouse.operators.percentiles import exact_percentiles
 from assayhouse.operators.skew import skew_join
 from assayhouse.sources.inputs import read_bronze
@@ -34,7 +34,7 @@ def volume_drops(bronze: DataFrame, baseline_days: int = 7, alert_share: float =
     have no baseline and never alert.
     """
     hour = period_number("landed_at", HOUR).alias("hour")
-    hours = fill_hours(bronze.groupBy(hour).agg(F.count("*").alias("landed_rows")))
+    hours = fill_periods(bronze.groupBy(hour).agg(F.count("*").alias("landed_rows")), "hour")
     same_hour = Window.partitionBy(F.pmod("hour", F.lit(24)))
     earlier = same_hour.orderBy("hour").rowsBetween(-baseline_days, -1)
     has_history = F.count("*").over(earlier) == baseline_days

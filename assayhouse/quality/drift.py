@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from assayhouse.functions.strict_json import json_type, with_parsed_object
-from assayhouse.functions.times import utc_date
+from assayhouse.functions.times import DAY, period_number, utc_date
+from assayhouse.operators.calendar import fill_periods
 from assayhouse.operators.messages import MESSAGE_FIELDS
 from assayhouse.operators.silver import read_clean
 from assayhouse.schemas import TRANSACTION_FIELDS
@@ -45,6 +49,36 @@ def null_spikes(uploads: DataFrame, min_rate: float = 0.05, factor: float = 2.0)
     )
 
 
+def period_health(
+    rows: DataFrame, arrival: str, period: int = DAY, lookback: int = 7, factor: float = 2.0
+) -> DataFrame:
+    """One health line per period of any table of transactions, periods without rows included.
+
+    Volume, and the share of rows that lack a field, are compared with the ``lookback`` periods
+    before. Either alerts if it is worse by more than ``factor``.
+    """
+    is_incomplete = reduce(or_, map(F.isnull, TRANSACTION_FIELDS))
+    counts = rows.groupBy(period_number(arrival, period).alias("period")).agg(
+        F.count("*").alias("total_rows"), F.count_if(is_incomplete).alias("incomplete_rows")
+    )
+    # This window is over one row per period, however many rows there are.
+    earlier = Window.orderBy("period").rowsBetween(-lookback, -1)
+    usual_rows = F.avg("total_rows").over(earlier)
+    usual_share = F.try_divide(
+        F.sum("incomplete_rows").over(earlier), F.sum("total_rows").over(earlier)
+    )
+    share = F.try_divide("incomplete_rows", "total_rows")
+    return fill_periods(counts, "period").select(
+        F.timestamp_micros(F.col("period") * period).alias("period_start"),
+        "total_rows",
+        "incomplete_rows",
+        usual_rows.alias("baseline_rows"),
+        usual_share.alias("baseline_incomplete_share"),
+        (F.col("total_rows") * factor < usual_rows).eqNullSafe(True).alias("volume_alert"),
+        (share > factor * usual_share).eqNullSafe(True).alias("null_alert"),
+    )
+
+
 def fields_in_use(deliveries: DataFrame) -> DataFrame:
     """Per day, the top-level fields and JSON types of the well-formed messages, each counted once.
 
@@ -122,6 +156,11 @@ def null_spike_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return null_spikes(read_input(spark, data_dir, UPLOAD_ROWS))
 
 
+def volume_null_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the days on which uploads stay away, or far more of their lines lack a field."""
+    return period_health(read_input(spark, data_dir, UPLOAD_ROWS), "loaded_at")
+
+
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show day by day which fields and JSON types senders really use."""
     return fields_in_use(read_input(spark, data_dir, TOPIC_MESSAGES))

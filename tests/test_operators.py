@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from assayhouse.functions.times import DAY, HOUR, MINUTE
 from assayhouse.operators.bloom import narrow_to_keys, split_by_keys
-from assayhouse.operators.calendar import fill_hours
+from assayhouse.operators.calendar import fill_periods
 from assayhouse.operators.components import component_roots
 from assayhouse.operators.ordered import ordered_groups
 from assayhouse.operators.percentiles import exact_percentiles
@@ -174,6 +174,7 @@ def test_too_many_keys_are_not_broadcast(spark, monkeypatch):
 
 
 def test_hours_are_filled_across_years(spark):
-    filled = fill_hours(spark.sql("VALUES (-5L, 2L), (25000L, 3L) AS hourly (hour, rows)"))
+    hourly = spark.sql("VALUES (-5L, 2L), (25000L, 3L) AS hourly (hour, rows)")
+    filled = fill_periods(hourly, "hour")
     figures = filled.agg(F.count("*"), F.count_distinct("hour"), F.sum("rows"), F.min("rows"))
     assert rows_of(figures) == [(25_006, 25_006, 5, 0)]
