@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayhouse.session import shuffle_partitions
+from assayhouse.session import fits_broadcast, shuffle_partitions
 
 # A session setting: keys with fewer rows than this are never worth splitting.
 MIN_HOT_ROWS_SETTING = "spark.assayhouse.skew.minRows"
@@ -41,7 +41,7 @@ def skew_join(
     repeated. ``how`` is inner, left, left_semi or left_anti. The key columns must have the same
     types on both sides. ``rows`` may be read twice, so it should be stored or cheap to compute.
     """
-    sizes = {} if _fits_broadcast(lookup) else _hot_key_sizes(rows, on)
+    sizes = {} if fits_broadcast(lookup) else _hot_key_sizes(rows, on)
     if not sizes:
         return rows.join(lookup, list(on), how)
 
@@ -78,9 +78,3 @@ def _hot_key_sizes(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
 
 def _hash_sql(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-
-
-def _fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark, going by its own size estimate and limit, will broadcast ``rows``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

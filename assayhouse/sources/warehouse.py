@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from assayhouse.functions.times import utc_date
-from assayhouse.operators.bloom import narrow_to_keys
 from assayhouse.operators.schema_checks import check_columns
 from assayhouse.schemas import TableSpec
+from assayhouse.session import fits_one_partition
 from assayhouse.sources import files
 from assayhouse.sources.feeds import stream_reader
 from assayhouse.sources.scratch import scratch_root
@@ -218,12 +218,14 @@ class Table:
     def append_new(self, rows: DataFrame, key: str, days: Days | None = None) -> int:
         """Append the rows whose unique ``key`` is not stored yet, so that a rerun adds nothing.
 
-        ``days`` limits the search if the caller knows where a stored copy would be.
+        Only the range of the new keys is searched, so ids that grow with time skip all old files.
+        ``days`` limits the search further if the caller knows where a stored copy would be.
         """
         if self.days():
             self.refresh()
-            stored = self.read(days).select(key).where(F.col(key).isNotNull())
-            rows = rows.join(narrow_to_keys(stored, rows, key), key, "left_anti")
+            least, greatest = rows.agg(F.min(key), F.max(key)).first()
+            stored = self.read(days).select(key).where(F.col(key).between(least, greatest))
+            rows = rows.join(stored.distinct(), key, "left_anti")
         return self.append(rows)
 
     def _as_stored(self, rows: DataFrame, arrange: bool = True) -> DataFrame:
@@ -237,7 +239,7 @@ class Table:
             stored = stored.withColumn(spec.day_column, self.day_of_row())
         if not (spec.day_column and arrange):
             return stored
-        if spec.is_summary:
+        if spec.is_summary or fits_one_partition(rows):
             # Creating the files is all the work here, and a rebalance would leave it to one task.
             return stored.repartition(self.spark.sparkContext.defaultParallelism, spec.day_column)
         # A quiet day becomes one file, and a busy day is split over as many tasks as it needs.

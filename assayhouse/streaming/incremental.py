@@ -64,10 +64,13 @@ def follow_loads(
 
     def release(batch: MicroBatch) -> None:
         loads = batch.rows.distinct().join(released.read(), "load_id", "left_anti")
-        if loads.isEmpty():
+        least, greatest = loads.agg(F.min("load_id"), F.max("load_id")).first()
+        if least is None:
             return
+        # The range reaches the scan, which then skips the files of long finished loads.
         uploads = read_input(warehouse.spark, data_dir, UPLOAD_ROWS)
-        lines = skew_join(uploads, loads, ["load_id"], "left_semi")
+        recent = uploads.where(F.col("load_id").between(least, greatest))
+        lines = skew_join(recent, loads, ["load_id"], "left_semi")
         with temporary_copy(inspect_uploads(lines)) as inspected:
             load_lines(warehouse, inspected)
             merge_into_silver(warehouse, conforming(inspected))
