@@ -33,7 +33,7 @@ def clip_amounts(silver: DataFrame, sigmas: float = 3.0) -> DataFrame:
     )
     while True:
         state = materialize(_clip_once(amounts, state, sigmas))
-        if state.where("drops_more").isEmpty():
+        if state.where("unsettled").isEmpty():
             break
 
     def limit(deviations: float) -> Column:
@@ -72,6 +72,7 @@ def _clip_once(amounts: DataFrame, state: DataFrame, sigmas: float) -> DataFrame
         .agg(
             F.sum("count").alias("kept"),
             (F.max("mean") + shift).alias("mean"),
+            F.abs(shift).alias("mean_moved"),
             F.sqrt(variance).alias("deviation"),
             F.min("amount").alias("least"),
             F.max("amount").alias("greatest"),
@@ -79,13 +80,16 @@ def _clip_once(amounts: DataFrame, state: DataFrame, sigmas: float) -> DataFrame
     )
     reach = sigmas * F.col("deviation") + _SLACK
     low, high = F.col("mean") - reach, F.col("mean") + reach
-    drops_more = (F.log("least") < low) | (F.log("greatest") > high)
+    # If the mean has moved far compared with the deviation, the deviation is mostly rounding
+    # error. Nothing is dropped then, and the next pass measures again about the new mean.
+    is_precise = F.col("mean_moved") <= 1000 * F.col("deviation") + _SLACK
+    drops = is_precise & ((F.log("least") < low) | (F.log("greatest") > high))
     return measured.withColumns(
         {
-            "drops_more": drops_more,
-            "rounds": F.col("rounds") + drops_more.cast("int"),
-            "low": F.greatest("low", low),
-            "high": F.least("high", high),
+            "unsettled": drops | ~is_precise,
+            "rounds": F.col("rounds") + drops.cast("int"),
+            "low": F.greatest("low", F.when(drops, low)),
+            "high": F.least("high", F.when(drops, high)),
             "only_amount": F.when(F.col("least") == F.col("greatest"), F.col("least")),
         }
     )

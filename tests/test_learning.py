@@ -63,6 +63,18 @@ def test_a_single_remaining_amount_is_its_own_limits(spark):
     assert rows_of(limits) == [("PAYMENT", 31, 1, 1, 19.99, 19.99, 19.99)]
 
 
+def test_nearly_equal_amounts_all_stay_after_a_huge_outlier_goes(spark):
+    # The second amount is the first after a trip through a 32-bit float.
+    amounts = [4999.99, 4999.990234375] * 6
+    rows = [
+        landed("t1", amount, "10:00", kind=str(exponent))
+        for exponent in range(200, 300, 10)
+        for amount in [*amounts, 10.0**exponent]
+    ]
+    limits = clip_amounts(bronze_frame(spark, *rows))
+    assert rows_of(limits.select("outliers", "rounds")) == [(1, 1)] * 10
+
+
 @on_tables("small", "medium", "large")
 def test_the_forecast_beats_repeating_last_week(spark, data_dir):
     hourly = rows_of(run_sql(crosscheck_sql("hourly_totals"), data_dir))

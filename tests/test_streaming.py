@@ -7,6 +7,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 from operator import itemgetter
+from unittest.mock import patch
 
 import pytest
 
@@ -28,7 +29,7 @@ from assayhouse.sources.inputs import (
     read_input,
     stream_input,
 )
-from assayhouse.sources.warehouse import Warehouse
+from assayhouse.sources.warehouse import Table, Warehouse
 from assayhouse.streaming import incremental, ledger, live_tables
 from assayhouse.streaming.closed_hours import CLOSED_HOURS, LATE_MESSAGES, publish_closed_hours
 from assayhouse.streaming.dedup_horizon import FORWARDED, forward_without_repeats
@@ -45,7 +46,7 @@ from assayhouse.streaming.watermark import (
 from tests.awkward import awkward_rows
 from tests.compare import assert_rows, assert_same, records_of, rows_of, run_sql
 from tests.rows import at, bronze_frame, landed, payload, write_table
-from tests.stops import files_by_day, run_with_stops
+from tests.stops import STOP, files_by_day, run_with_stops
 
 IN_PUBLISHING_ORDER = itemgetter(1, 0)
 
@@ -293,6 +294,26 @@ def test_the_watermark_drops_late_and_future_rows_and_says_so(spark, warehouse,
     )
 
 
+def test_an_hour_under_the_watermark_is_published_once_despite_stops(spark, warehouse, tmp_path):
+    deliveries = stream_input(spark, str(tmp_path), TOPIC_MESSAGES)
+    rows = [sent(1, "10:05", "a", "10:05"), sent(2, "13:30", "b", "13:30")]
+    write_table(tmp_path, TOPIC_MESSAGES, rows)
+    append = Table.append
+
+    def append_then_stop(table, added):
+        if append(table, added):
+            raise RuntimeError(STOP)
+
+    with patch.object(Table, "append", append_then_stop), pytest.raises(Exception, match=STOP):
+        total_under_watermark(warehouse, deliveries)
+    total_under_watermark(warehouse, deliveries)
+    assert rows_of(declared(warehouse, WATERMARKED_HOURS)) == [("PAYMENT", 1, 1.0, at("10:00"))]
+
+
+def test_an_empty_topic_has_no_batches_to_report(spark, empty_dir):
+    assert stream_watermark_drops(spark, empty_dir).isEmpty()
+
+
 def test_the_watermark_report_covers_the_whole_topic(spark, small_dir):
     batches = records_of(stream_watermark_drops(spark, small_dir).orderBy("batch_id"))
     deliveries = run_sql("SELECT * FROM topic_messages", small_dir)
