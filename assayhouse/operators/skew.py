@@ -1,4 +1,4 @@
-"""Finding keys that are too large for one task, and joining in spite of them.
+"""Finding keys that are too large for one task, and grouping and joining in spite of them.
 
 A key is hot if it would fill over half a shuffle partition, so there are never more than two hot
 keys per partition. They are found from a sample, which may affect how work is spread but never a
@@ -8,7 +8,7 @@ result.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +31,20 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.expr(f"{_hash_sql(keys)} IN ({hashes})") if hashes else None
 
 
+def reduce_per_key(
+    rows: DataFrame, key: str, steps: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply ``steps``, a chain of aggregations that all group by ``key`` and possibly more.
+
+    Left alone, each step shuffles, which spreads a hot key but moves all other rows again and
+    again. So only hot keys go that way; the rest are shuffled once, by ``key``, for all steps.
+    """
+    is_hot = find_hot_keys(rows, [key])
+    if is_hot is None:
+        return steps(rows.repartition(key))
+    return steps(rows.where(~is_hot).repartition(key)).unionByName(steps(rows.where(is_hot)))
+
+
 def skew_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

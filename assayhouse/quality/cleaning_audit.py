@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from assayhouse.functions.amounts import amount_where, is_valid_amount
 from assayhouse.functions.times import DAY, HOUR, period_number, period_start, utc_date
 from assayhouse.operators.silver import SURVIVOR_ORDER, clean, keep_valid_amounts
+from assayhouse.operators.skew import reduce_per_key
 from assayhouse.schemas import TRANSACTION_FIELDS
 from assayhouse.sources.inputs import read_bronze
 
@@ -43,17 +44,8 @@ def row_fates(bronze: DataFrame) -> DataFrame:
 
 def conflicts(bronze: DataFrame) -> DataFrame:
     """The ids whose valid copies disagree, with the fields they differ in and the amount kept."""
-    versions = keep_valid_amounts(bronze).groupBy(*TRANSACTION_FIELDS).count()
-    differing = (F.when(F.min(name) != F.max(name), name) for name in sorted(SURVIVOR_ORDER))
-    ids = versions.groupBy("transaction_id").agg(
-        F.sum("count").alias("copies"),
-        F.count("*").alias("versions"),
-        F.min("amount").alias("min_amount"),
-        F.max("amount").alias("max_amount"),
-        F.min(F.struct(*SURVIVOR_ORDER))["amount"].alias("kept_amount"),
-        F.concat_ws(",", *differing).alias("differing_fields"),
-    )
-    return ids.where(F.col("versions") > 1)
+    copies = keep_valid_amounts(bronze).select(*TRANSACTION_FIELDS)
+    return reduce_per_key(copies, "transaction_id", _compare_versions).where(F.col("versions") > 1)
 
 
 def restatements(bronze: DataFrame) -> DataFrame:
@@ -68,19 +60,7 @@ def restatements(bronze: DataFrame) -> DataFrame:
         period_number("timestamp", DAY).alias("day"),
         period_number("landed_at", DAY).alias("landed_day"),
     )
-    days = copies.groupBy("transaction_id", "day").agg(
-        F.min("copy").alias("least"),
-        F.min(F.when(F.col("landed_day") <= F.col("day"), F.col("copy"))).alias("least_in_time"),
-        F.min("landed_day").alias("landed_day"),
-    )
-    by_day = Window.partitionBy("transaction_id").orderBy("day")
-    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    outranked_since = F.min("landed_day").over(earlier)
-    was_published = outranked_since.isNull() | (outranked_since > F.col("day"))
-    entries = days.select(
-        F.when(was_published, _gold_entry(F.col("least_in_time"))).alias("first"),
-        F.when(outranked_since.isNull(), _gold_entry(F.col("least"))).alias("final"),
-    )
+    entries = reduce_per_key(copies, "transaction_id", _first_and_final_entries)
     sides = ("first", "final")
     hours = (
         entries.withColumn("moved", ~F.col("first").eqNullSafe(F.col("final")))
@@ -108,6 +88,36 @@ def gold_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatements(read_bronze(spark, data_dir))
 
 
+def _compare_versions(copies: DataFrame) -> DataFrame:
+    versions = copies.groupBy(*TRANSACTION_FIELDS).count()
+    differing = (F.when(F.min(name) != F.max(name), name) for name in sorted(SURVIVOR_ORDER))
+    return versions.groupBy("transaction_id").agg(
+        F.sum("count").alias("copies"),
+        F.count("*").alias("versions"),
+        F.min("amount").alias("min_amount"),
+        F.max("amount").alias("max_amount"),
+        F.min(F.struct(*SURVIVOR_ORDER))["amount"].alias("kept_amount"),
+        F.concat_ws(",", *differing).alias("differing_fields"),
+    )
+
+
+def _first_and_final_entries(copies: DataFrame) -> DataFrame:
+    """Per id and day, what the id gave that day's Gold as ``first`` published and as ``final``."""
+    days = copies.groupBy("transaction_id", "day").agg(
+        F.min("copy").alias("least"),
+        F.min(F.when(F.col("landed_day") <= F.col("day"), F.col("copy"))).alias("least_in_time"),
+        F.min("landed_day").alias("landed_day"),
+    )
+    by_day = Window.partitionBy("transaction_id").orderBy("day")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    outranked_since = F.min("landed_day").over(earlier)
+    was_published = outranked_since.isNull() | (outranked_since > F.col("day"))
+    return days.select(
+        F.when(was_published, _gold_entry(F.col("least_in_time"))).alias("first"),
+        F.when(outranked_since.isNull(), _gold_entry(F.col("least"))).alias("final"),
+    )
+
+
 def _gold_entry(copy: Column) -> Column:
     """All that Gold sees of a copy; null if there is no copy."""
     entry = F.struct(

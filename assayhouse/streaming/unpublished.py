@@ -101,8 +101,10 @@ def _summarize(messages: DataFrame, period: int) -> DataFrame:
 
 
 def _unmatched(commits: DataFrame, sightings: DataFrame, tolerance: int) -> DataFrame:
-    """Periods are as long as the tolerance. A sighting therefore covers all of its own period,
-    the start of the next and the end of the one before.
+    """The commits that no sighting covers.
+
+    Periods are as long as the tolerance. A sighting therefore covers all of its own period, the
+    start of the next and the end of the one before.
     """
 
     def period(time: str) -> Column:

@@ -15,6 +15,7 @@ from assayhouse.operators.gold import hourly_totals, latest_rows
 from assayhouse.operators.messages import decode_messages
 from assayhouse.operators.silver import keep_valid_amounts, read_clean
 from assayhouse.plans.refresh import refresh_silver
+from assayhouse.quality.cleaning_audit import conflicts, restatements
 from assayhouse.schemas import SILVER
 from assayhouse.sources.inputs import read_bronze
 from assayhouse.sources.scratch import materialize, scratch_root
@@ -47,6 +48,13 @@ def test_gold_reads_three_columns_of_the_days_it_is_given(spark, small_dir, ware
     assert "struct<amount:double,transaction_type:string,timestamp:timestamp>" in text
 
 
+@pytest.mark.parametrize(("report", "shuffles"), [(conflicts, 1), (restatements, 2)])
+def test_audits_shuffle_bronze_once_if_no_id_is_hot(spark, small_dir, plan, report, shuffles):
+    text = plan(report(read_bronze(spark, small_dir)))
+    assert text.count("Exchange") == shuffles
+    assert text.count("Exchange hashpartitioning(transaction_id") == 1
+
+
 def test_top_lists_do_not_sort_everything(spark, small_dir, plan):
     silver = read_clean(spark, small_dir)
     assert "TakeOrderedAndProject" in plan(latest_rows(hourly_totals(silver)))
