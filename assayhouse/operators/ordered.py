@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from assayhouse.operators.skew import find_hot_keys
+from assayhouse.operators.skew import find_hot_keys, pieces
 from assayhouse.sources.scratch import materialize
 
 _BLOCK = "_block"
@@ -25,13 +25,13 @@ def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     ``rows`` is read several times, so it should be stored or cheap to compute.
     """
     whole = rows.withColumn(_BLOCK, F.lit(0))
-    is_hot = find_hot_keys(rows, keys)
-    if is_hot is None:
+    hot = find_hot_keys(rows, keys)
+    if not hot:
         return OrderedGroups(whole, None, keys, order)
     # Range bounds come from a sample. Writing the blocks out fixes them for every later read.
-    ranges = rows.where(is_hot).repartitionByRange(*keys, *order)
+    ranges = rows.where(hot.test).repartitionByRange(pieces(sum(hot.sizes.values())), *keys, *order)
     split = materialize(ranges.withColumn(_BLOCK, F.spark_partition_id()))
-    return OrderedGroups(whole.where(~is_hot).unionByName(split), split, keys, order)
+    return OrderedGroups(whole.where(~hot.test).unionByName(split), split, keys, order)
 
 
 @dataclass(frozen=True)
@@ -85,7 +85,7 @@ class OrderedGroups:
         blocks = self._blocks.withColumns(dict(inside))
         if self._split is not None:
             # Hot keys and blocks are both limited by the number of shuffle partitions, and blocks
-            # are consecutive, so there are at most three of these rows per shuffle partition.
+            # are consecutive, so there are fewer than twenty of these rows per shuffle partition.
             handed_over = self._split.groupBy(*self._keys, _BLOCK).agg(
                 F.struct(*(value.alias(name) for name, value in carried.items())).alias("_carried")
             )

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,14 +22,42 @@ _MIN_HOT_ROWS = 20_000
 
 # The sample is sized to hold about this many rows of the smallest key that may be hot.
 _SAMPLED_PER_HOT_KEY = 50
-# A hot key gets this many salts for each partition it would fill, so that they spread evenly.
-_SALTS_PER_PARTITION = 16
+# Pieces are hashed to partitions, and it takes several per partition to fill them evenly.
+_PIECES_PER_PARTITION = 16
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test for whether a row has a hot key; None if there are no hot keys."""
-    hashes = ", ".join(f"{key_hash}L" for key_hash in _hot_key_sizes(rows, keys))
-    return F.expr(f"{_hash_sql(keys)} IN ({hashes})") if hashes else None
+@dataclass(frozen=True)
+class HotKeys:
+    """``sizes`` has each hot key's hash, and how many shuffle partitions its rows would fill."""
+
+    columns: Sequence[str]
+    sizes: dict[int, float]
+
+    @property
+    def test(self) -> Column:
+        """Whether a row has one of the keys."""
+        columns = ", ".join(f"`{name}`" for name in self.columns)
+        hashes = ", ".join(f"{key_hash}L" for key_hash in self.sizes)
+        return F.expr(f"xxhash64({columns}) IN ({hashes})")
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """The hot keys, from one pass over the key columns; None if there are none."""
+    spark = rows.sparkSession
+    min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
+    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / min_rows)
+    counts = rows.sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    sizes = counts.where(F.col("count") >= min_rows * fraction).select(
+        "hash", (share * shuffle_partitions(spark)).alias("partitions")
+    )
+    hot = sizes.where(F.col("partitions") > 0.5).collect()
+    return HotKeys(keys, dict(hot)) if hot else None
+
+
+def pieces(partitions: float) -> int:
+    """Into how many pieces to cut hot rows that would fill so many shuffle partitions."""
+    return math.ceil(partitions * _PIECES_PER_PARTITION)
 
 
 def reduce_per_key(
@@ -39,10 +68,10 @@ def reduce_per_key(
     Left alone, each step shuffles, which spreads a hot key but moves all other rows again and
     again. So only hot keys go that way; the rest are shuffled once, by ``key``, for all steps.
     """
-    is_hot = find_hot_keys(rows, [key])
-    if is_hot is None:
+    hot = find_hot_keys(rows, [key])
+    if not hot:
         return steps(rows.repartition(key))
-    return steps(rows.where(~is_hot).repartition(key)).unionByName(steps(rows.where(is_hot)))
+    return steps(rows.where(~hot.test).repartition(key)).unionByName(steps(rows.where(hot.test)))
 
 
 def skew_join(
@@ -55,19 +84,16 @@ def skew_join(
     repeated. ``how`` is inner, left, left_semi or left_anti. The key columns must have the same
     types on both sides. ``rows`` may be read twice, so it should be stored or cheap to compute.
     """
-    sizes = {} if fits_broadcast(lookup) else _hot_key_sizes(rows, on)
-    if not sizes:
+    hot = None if fits_broadcast(lookup) else find_hot_keys(rows, on)
+    if not hot:
         return rows.join(lookup, list(on), how)
 
-    values = ", ".join(
-        f"({key_hash}L, {math.ceil(partitions * _SALTS_PER_PARTITION)})"
-        for key_hash, partitions in sizes.items()
-    )
-    hot = F.broadcast(rows.sparkSession.sql(f"VALUES {values} AS hot (_hash, _salts)"))
+    values = ", ".join(f"({key_hash}L, {pieces(size)})" for key_hash, size in hot.sizes.items())
+    salts_per_key = F.broadcast(rows.sparkSession.sql(f"VALUES {values} AS hot (_hash, _salts)"))
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        sized = side.join(hot, F.expr(f"{_hash_sql(on)} = _hash"), "left")
+        sized = side.join(salts_per_key, F.xxhash64(*on) == F.col("_hash"), "left")
         return sized.select(*side.columns, salt.alias("_salt"))
 
     # Unlike a random salt, this is the same when a task is retried. The partition number keeps
@@ -75,20 +101,3 @@ def skew_join(
     dealt = salted(rows, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
-
-
-def _hot_key_sizes(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
-    """The hash of each hot key, and how many shuffle partitions its rows would fill."""
-    spark = rows.sparkSession
-    min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
-    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / min_rows)
-    counts = rows.sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    sizes = counts.where(F.col("count") >= min_rows * fraction).select(
-        "hash", (share * shuffle_partitions(spark)).alias("partitions")
-    )
-    return dict(sizes.where(F.col("partitions") > 0.5).collect())
-
-
-def _hash_sql(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(f'`{key}`' for key in keys)})"

@@ -42,7 +42,7 @@ def largest_task(rows) -> int:
 
 
 def test_only_the_large_key_is_hot(lopsided):
-    hot = lopsided.where(find_hot_keys(lopsided, ["key"]))
+    hot = lopsided.where(find_hot_keys(lopsided, ["key"]).test)
     assert rows_of(hot.select("key").distinct()) == [("hot",)]
     assert find_hot_keys(hot, ["key"]) is not None
     assert find_hot_keys(lopsided, ["id"]) is None
@@ -91,7 +91,7 @@ def test_split_groups_equal_plain_windows_and_are_spread(lopsided):
         F.sum("value").over(backwards).alias("to_come"),
     )
     assert sorted(groups.rows.collect()) == sorted(plain.collect())
-    assert largest_task(groups.rows) < ROWS / 3
+    assert largest_task(groups.rows) < ROWS / 4
 
 
 @pytest.mark.parametrize("rows_per_account", [30, 1500], ids=["quiet", "busy"])
