@@ -6,6 +6,7 @@ the transaction itself and what its account did before it.
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -21,6 +22,8 @@ from assayhouse.schemas import KNOWN_TYPES
 from assayhouse.sources.inputs import FRAUD_REVIEWS, read_input
 from assayhouse.sources.scratch import materialize, scratch_path
 
+log = logging.getLogger(__name__)
+
 # The ridge penalty counts as much as this many examples, so it fades as labels accumulate.
 _PRIOR_EXAMPLES = 10
 # An amount counts as at most e**3, about twenty, times its account's usual one, or a twentieth.
@@ -62,6 +65,7 @@ def train(features: DataFrame, reviews: DataFrame, before: date, model_path: str
         weightCol="weight", regParam=_PRIOR_EXAMPLES / examples.count(), maxIter=50, tol=1e-4
     )
     learner.fit(_as_vectors(examples)).save(model_path)
+    log.info("saved the fraud model at %s", model_path)
 
 
 def score(features: DataFrame, since: date, model_path: str) -> DataFrame:

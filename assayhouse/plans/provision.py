@@ -31,7 +31,7 @@ def set_up(warehouse: Warehouse) -> None:
 
 
 def import_bronze(warehouse: Warehouse, history: DataFrame) -> int:
-    """Append rows that landed elsewhere to Bronze, keeping their ``landed_at``."""
+    """Append rows that landed elsewhere to Bronze, keeping ``landed_at`` if they have it."""
     check_rows(history, BRONZE)
     return warehouse.table(BRONZE).append(history)
 
