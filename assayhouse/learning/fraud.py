@@ -28,13 +28,15 @@ log = logging.getLogger(__name__)
 _PRIOR_EXAMPLES = 10
 # An amount counts as at most e**3, about twenty, times its account's usual one, or a twentieth.
 _MAX_SURPRISE = 3.0
+# Log amounts are summed in whole steps, so that the sum is exact however an account is split.
+_STEPS_PER_LOG = 10_000
 
 
 def transaction_features(silver: DataFrame) -> DataFrame:
     """Each transaction's id, account and time, with its ``features`` as an array."""
     histories = (
         ordered_groups(silver, ["account_id"], ["timestamp", "transaction_id"])
-        .with_running_sums(line=F.lit(1), log_total=F.log("amount"))
+        .with_running_sums(line=F.lit(1), log_total=_log_steps())
         .with_previous("previous", "timestamp")
     )
     values = [value.cast("double") for value in _features().values()]
@@ -96,15 +98,19 @@ def _as_vectors(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.col("features")))
 
 
+def _log_steps() -> Column:
+    return F.floor(F.log("amount") * _STEPS_PER_LOG)
+
+
 def _features() -> dict[str, Column]:
     """The features in the order of the model's weights. Those that need history start as null."""
-    log_amount, earlier = F.log("amount"), F.col("line") - 1
-    surprise = log_amount - F.try_divide(F.col("log_total") - log_amount, earlier)
+    own, earlier = _log_steps(), F.col("line") - 1
+    surprise = (own - F.try_divide(F.col("log_total") - own, earlier)) / _STEPS_PER_LOG
     limited = F.greatest(F.lit(-_MAX_SURPRISE), F.least(F.lit(_MAX_SURPRISE), surprise))
     pause = micros_between("previous.timestamp", "timestamp")
     quarter_of_day = F.pmod(period_number("timestamp", DAY // 4), F.lit(4))
     return {
-        "log_amount": log_amount,
+        "log_amount": F.log("amount"),
         "above_usual_amount": limited * earlier / (earlier + 1),
         "log_account_history": F.log("line"),
         "follows_within_minutes": pause <= 10 * MINUTE,
