@@ -42,8 +42,8 @@ class LanguageProfiles:
 
     @property
     def chance_score(self) -> float:
-        """Two standard deviations of the cosine between unrelated profiles."""
-        return 2 / float(np.sqrt(self.prototypes.shape[1]))
+        """Three standard deviations of the cosine between unrelated profiles."""
+        return 3 / float(np.sqrt(self.prototypes.shape[1]))
 
 
 def fit_profiles(docs: DataFrame, dimensions: int = 2048) -> LanguageProfiles:

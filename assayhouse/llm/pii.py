@@ -136,7 +136,7 @@ def _encode_phone(text: Column) -> Column:
     """Only the last ten numerals change, so a number links with and without its country code."""
     numerals = _numerals(text)
     changed = F.least(F.size(numerals), F.lit(10))
-    return F.when(F.size(numerals).between(8, 15), _decimal(F.slice(numerals, -changed, changed)))
+    return _decimal(F.slice(numerals, -changed, changed))
 
 
 def _octet_range(octet: Column) -> tuple[Column, Column]:
@@ -217,7 +217,7 @@ _VALUE_START = r"(?<![\p{L}\p{N}])"
 
 
 def _number(pattern: str) -> str:
-    return rf"(?=[0-9+(])(?<![0-9][.-])(?:{pattern})(?![\p{{L}}\p{{N}}]|[.-][0-9])"
+    return rf"(?=[0-9+(])(?<![0-9][.-])(?:{pattern})(?![\p{{L}}\p{{N}}]|[.-][0-9]|/[0-9]+/)"
 
 
 KINDS = (
@@ -235,7 +235,8 @@ KINDS = (
     ),
     Kind(
         "iban",
-        "[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2}(?: ?[0-9A-Z]{0,3}[0-9]){1,6}(?![0-9A-Za-z])",
+        "[A-Z]{2}[0-9]{2}(?:[0-9A-Z]{11,30}"
+        "| [0-9A-Z]{4}(?: (?![A-Z]{4})[0-9A-Z]{4}){1,6}(?: [0-9A-Z]{0,2}[0-9])?)(?![0-9A-Za-z])",
         _encode_iban,
         _decode_iban,
     ),
@@ -254,7 +255,7 @@ KINDS = (
         "phone",
         _number(
             r"(?:\+[0-9]{1,3}[ .-]?|1-)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[.-][0-9]{4}"
-            r"|\+[0-9]{8,15}|\+[0-9]{1,3}(?:[ -][0-9]{1,8}){2,5}"
+            r"|\+[0-9](?:(?:[ -]| ?\(|\) ?)?[0-9]){7,14}"
         ),
         _encode_phone,
         _with_numerals,
