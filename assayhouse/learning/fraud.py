@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from uuid import uuid4
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -20,7 +21,7 @@ from assayhouse.operators.ordered import ordered_groups
 from assayhouse.operators.silver import read_clean
 from assayhouse.schemas import KNOWN_TYPES
 from assayhouse.sources.inputs import FRAUD_REVIEWS, read_input
-from assayhouse.sources.scratch import materialize, scratch_path
+from assayhouse.sources.scratch import materialize, workspace
 
 log = logging.getLogger(__name__)
 
@@ -86,12 +87,15 @@ def fraud_risk_scores(
 ) -> DataFrame:
     """Train on what was known before ``score_from``, and score every transaction from then on.
 
-    The model is saved at ``model_path``, which must not exist yet, or else in scratch space.
+    The model is saved at ``model_path``, which must not exist yet, or else in a new folder of
+    Spark's warehouse, where it outlasts the application.
     """
-    model_path = model_path or scratch_path(spark, "fraud-model")
-    features = materialize(transaction_features(materialize(read_clean(spark, data_dir))))
-    train(features, read_input(spark, data_dir, FRAUD_REVIEWS), score_from, model_path)
-    return score(features, score_from, model_path)
+    warehouse_folder = spark.conf.get("spark.sql.warehouse.dir")
+    model_path = model_path or f"{warehouse_folder}/_models/fraud-{uuid4().hex}"
+    with workspace(spark) as keep:
+        features = materialize(transaction_features(materialize(read_clean(spark, data_dir))))
+        train(features, read_input(spark, data_dir, FRAUD_REVIEWS), score_from, model_path)
+        return keep(score(features, score_from, model_path))
 
 
 def _as_vectors(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayhouse.operators.silver import read_clean
-from assayhouse.sources.scratch import materialize
+from assayhouse.operators.skew import skew_join
+from assayhouse.sources.scratch import materialize, workspace
 
 # Keeps floating-point noise from dropping a value that lies exactly on a limit.
 _SLACK = 1e-9
@@ -21,20 +22,22 @@ def clip_amounts(silver: DataFrame, sigmas: float = 3.0) -> DataFrame:
     always all that lies outside an interval, so a pass needs only one row of state per type.
     ``rounds`` counts the passes that dropped something.
     """
-    amounts = materialize(silver.groupBy("transaction_type", "amount").count())
-    state = materialize(
-        amounts.groupBy("transaction_type").agg(
-            F.sum("count").alias("total_transactions"),
-            F.lit(0).alias("rounds"),
-            _weighted_mean(F.log("amount")).alias("mean"),
-            F.lit(-math.inf).alias("low"),
-            F.lit(math.inf).alias("high"),
+    with workspace(silver.sparkSession) as keep:
+        amounts = materialize(silver.groupBy("transaction_type", "amount").count())
+        state = materialize(
+            amounts.groupBy("transaction_type").agg(
+                F.sum("count").alias("total_transactions"),
+                F.lit(0).alias("rounds"),
+                _weighted_mean(F.log("amount")).alias("mean"),
+                F.lit(-math.inf).alias("low"),
+                F.lit(math.inf).alias("high"),
+            )
         )
-    )
-    while True:
-        state = materialize(_clip_once(amounts, state, sigmas))
-        if state.where("unsettled").isEmpty():
-            break
+        while True:
+            state = materialize(_clip_once(amounts, state, sigmas))
+            if state.where("unsettled").isEmpty():
+                break
+        state = keep(state)
 
     def limit(deviations: float) -> Column:
         return F.coalesce("only_amount", F.exp(F.col("mean") + deviations * F.col("deviation")))
@@ -66,7 +69,7 @@ def _clip_once(amounts: DataFrame, state: DataFrame, sigmas: float) -> DataFrame
     shift = _weighted_mean(offset)
     variance = F.greatest(_weighted_mean(offset * offset) - shift * shift, F.lit(0.0))
     measured = (
-        amounts.join(state, "transaction_type")
+        skew_join(amounts, state, ["transaction_type"])
         .where(F.log("amount").between(F.col("low"), F.col("high")))
         .groupBy("transaction_type", "total_transactions", "rounds", "low", "high")
         .agg(

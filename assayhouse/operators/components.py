@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayhouse.operators.skew import skew_join
-from assayhouse.sources.scratch import materialize
+from assayhouse.sources.scratch import materialize, workspace
 
 
 def component_roots(pairs: DataFrame) -> DataFrame:
@@ -23,10 +23,11 @@ def component_roots(pairs: DataFrame) -> DataFrame:
     ends = pairs.columns
     edges = pairs.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     steps = cycle([_large_star, _small_star])
-    edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
-    while not _only_stars(edges):
-        edges = materialize(next(steps)(edges).distinct())
-    return edges.toDF("node", "root")
+    with workspace(pairs.sparkSession) as keep:
+        edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
+        while not _only_stars(edges):
+            edges = materialize(next(steps)(edges).distinct())
+        return keep(edges.toDF("node", "root"))
 
 
 def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:

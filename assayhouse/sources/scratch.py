@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assayhouse.sources.files import OwnFolder
 
+_workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
+
 
 def scratch_root(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``. It is removed when Spark exits."""
@@ -33,7 +36,7 @@ def _application_folder(application_id: str, shared: str) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in scratch space that nothing uses yet."""
-    return f"{scratch_root(spark)}/{label}-{uuid4().hex}"
+    return f"{_workspace.get() or scratch_root(spark)}/{label}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -48,6 +51,22 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free everything that is materialized within a block when the block ends.
+
+    Yields ``keep``, which materializes a result so that it outlasts the block.
+    """
+    outside = _workspace.get() or scratch_root(spark)
+    folder = OwnFolder(spark, outside, "work-")
+    token = _workspace.set(folder.path)
+    try:
+        yield lambda rows: materialize(rows, f"{outside}/result-{uuid4().hex}")
+    finally:
+        _workspace.reset(token)
+        folder.remove()
+
+
 @contextmanager
 def temporary_copy(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but the files go when the block ends, as an always-on job needs."""
