@@ -4,7 +4,8 @@ Each hour is described by signals: its volume, and the shares of its rows that a
 duplicates, invalid or of each type. Volume is expected to follow the hour of the day and the day
 of the week, and shares to be steady. A departure is measured in deviations of count noise, on a
 square-root scale where that noise is even, so a quiet hour is not flagged merely for being small.
-Medians keep past incidents from becoming part of what is normal.
+Medians keep past incidents from becoming part of what is normal, and only active days are learned
+from, so neither an outage nor a stray landing long before the feed began can shift it.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from assayhouse.functions.amounts import is_valid_amount
 from assayhouse.functions.times import HOUR, MINUTE, floor_div, micros_between, period_number
-from assayhouse.operators.calendar import fill_periods
+from assayhouse.operators.calendar import active_days, fill_periods
 from assayhouse.schemas import KNOWN_TYPES
 from assayhouse.sources.inputs import read_bronze
 from assayhouse.sources.scratch import materialize
@@ -52,11 +53,20 @@ def unusual_hours(bronze: DataFrame, alert_score: float = 5.0) -> DataFrame:
     """Every hour, empty ones too, ranked by the signal that departs most from normal.
 
     ``observed`` and ``expected`` are that signal's values: rows for volume, else a share of rows.
-    All windows here run over hours, of which a year has fewer than 9,000.
+    Hours before the first or after the last active day score 0. All windows here run over hours,
+    of which a year has fewer than 9,000.
     """
     signals = materialize(hourly_signals(bronze))
     hours = fill_periods(signals, "hour").withColumn(VOLUME, F.col("landed_rows"))
-    long = hours.unpivot(["hour", "landed_rows"], None, "signal", "hits")
+    day = floor_div(F.col("hour"), 24)
+    daily = signals.groupBy(day.alias("active_day")).agg(F.sum("landed_rows").alias("rows"))
+    active = materialize(active_days(daily, "rows").drop("rows"))
+    first, last = (active.agg(end("active_day")).scalar() for end in (F.min, F.max))
+    long = (
+        hours.unpivot(["hour", "landed_rows"], None, "signal", "hits")
+        .join(active, day == F.col("active_day"), "left")
+        .withColumn("is_judged", day.between(first, last))
+    )
     worst = F.max(F.struct("anomaly_score", "signal", "observed", "expected")).alias("worst")
     ranking = Window.orderBy(F.desc("worst.anomaly_score"), "hour")
     return (
@@ -78,18 +88,24 @@ def learned_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return unusual_hours(read_bronze(spark, data_dir))
 
 
+def _if_active(value: Column) -> Column:
+    return F.when(F.col("active_day").isNotNull(), value)
+
+
 def _with_expectations(long: DataFrame) -> DataFrame:
     hits, rows, day = F.col("hits"), F.col("landed_rows"), floor_div(F.col("hour"), 24)
+    active_hits, active_rows = F.sum(_if_active(hits)), F.sum(_if_active(rows))
 
     def over(aggregate: Column, *groups: Column) -> Column:
         return aggregate.over(Window.partitionBy("signal", *groups))
 
     days = long.withColumns(
-        {"day_hits": over(F.sum(hits), day), "day_rows": over(F.sum(rows), day)}
+        {"day_hits": over(active_hits, day), "day_rows": over(active_rows, day)}
     )
     # The hours of the day are pooled over all days, since a quiet hour's median is often zero.
-    hour_share = over(F.sum(rows), F.pmod("hour", F.lit(24))) / over(F.sum(rows))
-    usual_rows = over(F.median("day_rows"), F.pmod(day, F.lit(7))) * hour_share
+    hour_share = over(active_rows, F.pmod("hour", F.lit(24))) / over(active_rows)
+    usual_day = F.median("day_rows")
+    usual_rows = F.coalesce(over(usual_day, F.pmod(day, F.lit(7))), over(usual_day)) * hour_share
     usual_share = over(F.median(F.try_divide("day_hits", "day_rows")))
     is_volume = F.col("signal") == VOLUME
     return days.withColumns(
@@ -107,6 +123,6 @@ def _with_scores(expected: DataFrame) -> DataFrame:
     )
     departures = expected.withColumn("departure", F.abs(residual))
     # At high volume ordinary hours vary by more than count noise, and the scale grows to match.
-    spread = _MAD_TO_DEVIATION * F.median("departure").over(Window.partitionBy("signal"))
-    scale = F.greatest(spread, F.lit(1.0))
-    return departures.withColumn("anomaly_score", F.col("departure") / scale)
+    usual = F.median(_if_active(F.col("departure"))).over(Window.partitionBy("signal"))
+    score = F.col("departure") / F.greatest(_MAD_TO_DEVIATION * usual, F.lit(1.0))
+    return departures.withColumn("anomaly_score", score * F.col("is_judged").cast("int"))

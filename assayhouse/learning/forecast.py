@@ -1,8 +1,9 @@
 """A week of hourly transaction counts, forecast from the daily and weekly rhythm.
 
 The model is a product of three factors per type: the hour of the day, the day of the week and a
-linear trend. It is fitted to Gold hourly over a fixed number of weeks, which also keeps absurd
-dates out, so each type's series has a fixed length whatever the number of transactions.
+linear trend. It is fitted to Gold hourly over all active days of the past, so a series grows with
+the calendar and not with the number of transactions. Older days weigh less, and absurd dates
+therefore next to nothing.
 """
 
 from __future__ import annotations
@@ -13,12 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from assayhouse.functions.times import HOUR, day_number, floor_div, period_number
+from assayhouse.operators.calendar import active_days
 from assayhouse.operators.gold import unpublished_hourly_totals
 from assayhouse.schemas import KNOWN_TYPES
+from assayhouse.sources.scratch import materialize
 
 _WEEK_HOURS = 7 * 24
-# A day with less than this share of a busy day's rows is an outage, or precedes the feed.
-_ACTIVE_DAY_SHARE = 0.15
 # An hour this many Poisson deviations, plus this share, from its usual count is an incident.
 _INCIDENT_DEVIATIONS = 3.0
 _INCIDENT_SHARE = 0.2
@@ -26,19 +27,27 @@ _INCIDENT_SHARE = 0.2
 _MAX_TREND = 0.25
 
 
-def forecast_week(hourly: DataFrame, start: date, history_weeks: int = 8) -> DataFrame:
+def forecast_week(hourly: DataFrame, start: date, half_life_weeks: float = 8.0) -> DataFrame:
     """Predict each known type's count for the 168 hours from ``start``, beside the actual count.
 
-    Only the hours before ``start`` affect the prediction.
+    Only the hours before ``start`` affect the prediction. A day's weight halves with every
+    ``half_life_weeks`` by which it precedes the newest day of that history.
     """
     first = day_number(start) * 24
     hour = F.col("hour")
-    hours = hourly.sparkSession.range(first - history_weeks * _WEEK_HOURS, first + _WEEK_HOURS)
-    grid = hours.toDF("hour").withColumn("transaction_type", F.explode(F.lit(list(KNOWN_TYPES))))
-    counts = hourly.select(
-        "transaction_type",
-        period_number("hour_window", HOUR).alias("hour"),
-        F.col("total_transactions").alias("actual_transactions"),
+    counts = materialize(
+        hourly.where(F.col("transaction_type").isin(*KNOWN_TYPES)).select(
+            "transaction_type",
+            period_number("hour_window", HOUR).alias("hour"),
+            F.col("total_transactions").alias("actual_transactions"),
+        )
+    )
+    week = hourly.sparkSession.range(first // 24, first // 24 + 7).select("id", F.lit(0.0))
+    grid = (
+        _weighted_days(counts.where(hour < first), half_life_weeks)
+        .union(week)
+        .withColumn("hour", F.explode(F.sequence(F.col("day") * 24, F.col("day") * 24 + 23)))
+        .withColumn("transaction_type", F.explode(F.lit(list(KNOWN_TYPES))))
     )
     series = (
         grid.join(counts, ["transaction_type", "hour"], "left")
@@ -46,14 +55,13 @@ def forecast_week(hourly: DataFrame, start: date, history_weeks: int = 8) -> Dat
         .withColumns(
             {
                 "seen": F.when(hour < first, F.col("actual_transactions")),
-                "day": floor_div(hour, 24),
                 "week": floor_div(hour - first, _WEEK_HOURS),
                 "hour_of_day": F.pmod(hour, F.lit(24)),
                 "weekday": F.pmod(floor_div(hour, 24), F.lit(7)),
             }
         )
     )
-    predicted = _predict(_without_incidents(_without_idle_days(series)))
+    predicted = _predict(_without_incidents(series))
     return predicted.where(hour >= first).select(
         "transaction_type",
         F.timestamp_micros(hour * HOUR).alias("hour_window"),
@@ -73,14 +81,14 @@ def _of_type(*columns: str) -> WindowSpec:
     return Window.partitionBy("transaction_type", *columns)
 
 
-def _seen_only_if(series: DataFrame, is_normal: Column) -> DataFrame:
-    return series.withColumn("seen", F.when(is_normal, F.col("seen")))
-
-
-def _without_idle_days(series: DataFrame) -> DataFrame:
-    days = series.withColumn("day_rows", F.sum("seen").over(Window.partitionBy("day")))
-    busy = F.percentile(F.nullif("day_rows", F.lit(0)), 0.9).over(_of_type())
-    return _seen_only_if(days, F.col("day_rows") >= _ACTIVE_DAY_SHARE * busy)
+def _weighted_days(history: DataFrame, half_life_weeks: float) -> DataFrame:
+    """Every active ``day`` with its ``recency``, the weight that it has in the fit."""
+    days = history.groupBy(floor_div(F.col("hour"), 24).alias("day")).agg(
+        F.sum("actual_transactions").alias("rows")
+    )
+    age = days.agg(F.max("day")).scalar() - F.col("day")
+    weighted = days.withColumn("recency", F.pow(0.5, age / (7 * half_life_weeks)))
+    return active_days(weighted, "rows", F.col("recency")).select("day", "recency")
 
 
 def _without_incidents(series: DataFrame) -> DataFrame:
@@ -93,23 +101,24 @@ def _without_incidents(series: DataFrame) -> DataFrame:
 
 
 def _predict(series: DataFrame) -> DataFrame:
+    seen, recency = F.col("seen"), F.col("recency")
+
+    def total(term: Column, *columns: str) -> Column:
+        return F.sum(recency * term).over(_of_type(*columns))
+
     def mean(*columns: str) -> Column:
-        return F.avg("seen").over(_of_type(*columns))
+        return F.try_divide(total(seen, *columns), total(F.lit(1), *columns))
 
     weekday_factor = F.coalesce(F.try_divide(mean("weekday"), mean()), F.lit(1.0))
     rhythm = F.coalesce(mean("hour_of_day") * weekday_factor, F.lit(0.0))
     shaped = series.withColumn("rhythm", rhythm)
 
     # Weighted least squares of seen / rhythm on the week, each hour weighted by its rhythm.
-    weight = F.when(F.col("seen").isNotNull(), F.col("rhythm"))
-
-    def total(term: Column) -> Column:
-        return F.sum(term).over(_of_type())
-
+    weight = F.col("rhythm")
     age = F.col("week") - F.try_divide(total(weight * F.col("week")), total(weight))
     centred = shaped.withColumn("age", age)
     # The extra one in the divisor holds the slope at zero while there is no evidence for it.
-    slope = total((F.col("seen") - weight) * F.col("age")) / (total(weight * F.col("age") ** 2) + 1)
+    slope = total((seen - weight) * F.col("age")) / (total(weight * F.col("age") ** 2) + 1)
     growth = F.coalesce(slope * F.col("age"), F.lit(0.0))
     limited = F.greatest(F.lit(-_MAX_TREND), F.least(F.lit(_MAX_TREND), growth))
     return centred.withColumn("predicted_transactions", F.col("rhythm") * (1 + limited))

@@ -1,13 +1,16 @@
-"""Making the empty periods of a series visible."""
+"""Making the empty periods of a series visible, and telling active days from idle ones."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Periods are generated in runs of this many, so that one absurd date cannot make one huge array.
 _PERIODS_PER_RUN = 10_000
 
+# A day with less than this share of a usual day's rows is an outage, or holds only stray rows.
+_ACTIVE_DAY_SHARE = 0.15
+
 
 def fill_periods(series: DataFrame, period: str) -> DataFrame:
     """Add a row of zeros for each missing ``period`` number between the first and the last."""
@@ -17,3 +20,14 @@ def fill_periods(series: DataFrame, period: str) -> DataFrame:
     run_end = F.least(F.col("start") + _PERIODS_PER_RUN - 1, "last")
     periods = runs.select(F.explode(F.sequence("start", run_end)).alias(period))
     return periods.join(series, period, "left").fillna(0)
+
+
+def active_days(days: DataFrame, rows: str, weight: Column | float = 1.0) -> DataFrame:
+    """The days, given one per row, whose number of ``rows`` is not far below that of a usual day.
+
+    The usual day is a median in which a day counts by its ``weight`` and the root of its rows. So
+    neither many stray dates nor a single flood can pass for usual.
+    """
+    votes = F.round(F.sqrt(rows) * weight * 100).cast("long")
+    usual = days.agg(F.percentile(rows, 0.5, votes)).scalar()
+    return days.where(F.col(rows) >= _ACTIVE_DAY_SHARE * usual)

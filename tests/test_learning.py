@@ -20,7 +20,7 @@ from assayhouse.learning.segments import account_segments, segment_accounts
 from assayhouse.operators.gold import unpublished_hourly_totals
 from assayhouse.operators.silver import read_clean
 from assayhouse.schemas import GOLD_HOURLY, KNOWN_TYPES
-from assayhouse.sources.inputs import FRAUD_REVIEWS
+from assayhouse.sources.inputs import FRAUD_REVIEWS, read_bronze
 from tests.compare import assert_rows, assert_same, records_of, rows_of, run_sql
 from tests.rows import at, bronze_frame, frame, landed
 
@@ -101,6 +101,13 @@ def test_the_forecast_week_does_not_affect_its_predictions(spark, medium_dir):
     assert_same(with_week.drop("actual_transactions"), without.drop("actual_transactions"))
 
 
+def test_history_of_any_age_shapes_the_forecast(spark):
+    hours = (at("2024-01-01") + timedelta(hours=hour) for hour in range(2 * 168))
+    hourly = frame(spark, GOLD_HOURLY, [("PAYMENT", 50 + time.hour, 1.0, time) for time in hours])
+    for kind, hour, _, predicted in rows_of(forecast_week(hourly, date(2025, 6, 2))):
+        assert predicted == pytest.approx(50 + hour.hour if kind == "PAYMENT" else 0)
+
+
 def test_outages_and_floods_do_not_bend_the_forecast(spark):
     def usual(time):
         return (100 + 10 * time.hour) * (2 if time.weekday() < 5 else 1)
@@ -227,3 +234,11 @@ def test_every_hour_is_ranked(spark, data_dir):
     assert_same(*(table.select(["landed_hour", "landed_rows"]) for table in (ranked, hours)))
     scores = ranked.sort_by("anomaly_rank")["anomaly_score"].to_pylist()
     assert all(map(math.isfinite, scores)) and scores == sorted(scores, reverse=True)
+
+
+def test_a_stray_landing_months_early_changes_no_alert(spark, medium_dir):
+    bronze = read_bronze(spark, medium_dir)
+    with_stray = bronze.union(bronze_frame(spark, landed("stray", 1.0, "2023-10-01 03:00")))
+    alerts = unusual_hours(bronze).where("alert").toArrow()
+    assert 0 < alerts.num_rows < 20
+    assert_same(unusual_hours(with_stray).where("alert"), alerts)
