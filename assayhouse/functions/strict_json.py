@@ -2,10 +2,18 @@
 
 ``from_json`` cannot validate: it turns a missing field into null and a number into a string
 without a trace. A variant keeps each value's own type.
+
+Spark's parser has limits that JSON has not: on digits, nesting and the length of keys and strings.
+It also turns half a surrogate pair into a question mark. The rare texts that may be affected, and
+only those, are read once more by Python's parser.
 """
 
 from __future__ import annotations
 
+import json
+import sys
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +26,11 @@ _JSON_TYPES = {
     "ARRAY": "array",
 }
 
+# No shorter text can reach a limit of Spark's parser.
+_WITHIN_ALL_LIMITS = 1000
+_HIGH, _LOW = r"\\u[dD][89abAB]..", r"\\u[dD][c-fC-F].."
+_HALF_PAIR = f"{_HIGH}(?!{_LOW})|(?<!{_HIGH}){_LOW}"
+
 
 def with_parsed_object(rows: DataFrame, name: str, text: str, as_type: str) -> DataFrame:
     """Add ``text`` as a struct or map of variants; null unless it is exactly one JSON object.
@@ -25,13 +38,34 @@ def with_parsed_object(rows: DataFrame, name: str, text: str, as_type: str) -> D
     Spark's parser refuses repeated keys but ignores whatever follows the first value. So the
     text is parsed as the first item of an array whose second item is the text's own hash, and
     that hash is found in its place only if the text ended where its value did.
+
+    In a text that is read a second time, nested objects and arrays are checked but come back
+    empty, and half a surrogate pair stays an escape, so that different strings stay different.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    source, second = F.col(text), f"_{name}_reread"
+    seal = F.xxhash64(source)
+    sealed = F.concat(F.lit("["), source, F.lit(","), seal.cast("string"), F.lit("]"))
     is_whole = F.try_variant_get(name, "$[1]", "bigint") == seal
-    # Two steps, because within one expression Spark would parse once for each use.
-    parsed = rows.withColumn(name, F.try_parse_json(sealed))
-    return parsed.withColumn(name, F.when(is_whole, F.try_variant_get(name, "$[0]", as_type)))
+    is_doubtful = (F.col(name).isNull() & (F.octet_length(source) > _WITHIN_ALL_LIMITS)) | (
+        source.contains("\\u") & source.rlike(_HALF_PAIR)
+    )
+
+    def entry(field: Column) -> Column:
+        value = F.when(field.is_string, field.text.cast("variant"))
+        return F.struct(field.key, value.otherwise(F.parse_json(field.text)))
+
+    reread = F.to_variant_object(F.map_from_entries(F.transform(second, entry)))
+    fields = F.coalesce(
+        F.when(F.col(second).isNotNull(), F.try_variant_get(reread, "$", as_type)),
+        F.when(is_whole, F.try_variant_get(name, "$[0]", as_type)),
+    )
+    # Separate steps, because within one expression Spark would parse once for each use.
+    return (
+        rows.withColumn(name, F.try_parse_json(sealed))
+        .withColumn(second, _read_without_limits(F.when(is_doubtful, source.cast("binary"))))
+        .withColumn(name, fields)
+        .drop(second)
+    )
 
 
 def json_type(value: Column) -> Column:
@@ -39,3 +73,46 @@ def json_type(value: Column) -> Column:
     sql_type = F.substring_index(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), "<", 1)
     json_types = F.create_map(*(F.lit(name) for pair in _JSON_TYPES.items() for name in pair))
     return F.coalesce(F.try_element_at(json_types, sql_type), F.lit("number"))
+
+
+def _read_without_limits(texts: Column) -> Column:
+    """The top-level fields of a strict JSON object: strings as they are, the rest as short JSON.
+
+    The functions are nested so that they travel with the task, and executors need only PyArrow.
+    """
+    field = pa.struct({"key": pa.string(), "is_string": pa.bool_(), "text": pa.string()})
+
+    def refuse(what):
+        raise ValueError(f"{what} is not strict JSON")
+
+    def unique(pairs):
+        return fields if len(fields := dict(pairs)) == len(pairs) else refuse("a repeated key")
+
+    def written(value):
+        if isinstance(value, str):
+            return value.encode(errors="backslashreplace").decode()
+        if isinstance(value, dict | list):
+            return json.dumps(type(value)())
+        return json.dumps(value).replace("Infinity", "1e999")
+
+    def read(text):
+        decoder = json.JSONDecoder(object_pairs_hook=unique, parse_int=float, parse_constant=refuse)
+        # Unlike the compiled scanner, this one can nest as deep as the recursion limit allows.
+        decoder.scan_once = json.scanner.py_make_scanner(decoder)
+        usual_limit = sys.getrecursionlimit()
+        sys.setrecursionlimit(usual_limit + min(len(text), 2**30))
+        try:
+            value = decoder.decode(text.decode())
+        except (ValueError, RecursionError):
+            value = None
+        finally:
+            sys.setrecursionlimit(usual_limit)
+        if not isinstance(value, dict):
+            return None
+        return [(written(key), isinstance(item, str), written(item)) for key, item in value.items()]
+
+    def read_batch(batch):
+        return pa.array([text and read(text) for text in batch.to_pylist()], pa.list_(field))
+
+    result = "array<struct<key: string, is_string: boolean, text: string>>"
+    return F.arrow_udf(read_batch, result)(texts)

@@ -37,6 +37,7 @@ VERDICTS = {
         payload(timestamp="2024-01-01 12:30:00+02:00"),
         payload(fee={"amount": "none"}, AMOUNT="ignored"),
         payload(memo="x" * 200_000),
+        payload(account_id="\ud83d\ude00"),
         VALID.replace('"amount"', '"\\u0061mount"'),
     ],
     "malformed": [
@@ -55,6 +56,10 @@ VERDICTS = {
         VALID[:-1] + ', "amount": 1}',
         VALID[:-1] + ', "fee": {"a": 1, "a": 1}}',
         payload(amount=math.nan),
+        payload(amount=math.nan, memo="x" * 2000),
+        payload(memo="x" * 2000)[:-1] + ', "fee": {"a": 1, "a": 1}}',
+        payload(memo="x" * 2000) + "}",
+        "[" * 100_000,
     ],
     "missing_field": [
         "{}",
@@ -71,6 +76,8 @@ VERDICTS = {
         payload(transaction_id={"id": "t1"}),
         payload(amount="5", timestamp="nope"),
         VALID.replace("19.99", "1e999"),
+        payload(amount=10**1100),
+        payload(account_id=[], **{"k" * 60_000: True}),
     ],
     "bad_timestamp": [payload(timestamp=text) for text in ("nope", "2024", "10:00:00", "")],
 }
@@ -174,3 +181,20 @@ def test_generated_transactions_are_repeatable_and_within_their_ranges(spark):
     assert (min(times), max(times)) == (at("00:00"), at("00:16:39.500000"))
     assert_same(generate(1), generate(1))
     assert generate(2).join(generate(1), "transaction_id").isEmpty()
+
+
+def test_valid_json_beyond_the_limits_of_sparks_parser_is_decoded(spark):
+    texts = [
+        VALID.replace("19.99", "19.99" + "0" * 1100),
+        VALID[:-1] + ', "deep": ' + '{"a": [' * 20_000 + "]}" * 20_000 + "}",
+        payload(**{"k" * 60_000: None}),
+        payload(memo="x" * 21_000_000),
+        payload(transaction_id="\ud800"),
+        payload(transaction_id="\ud801"),
+    ]
+    deliveries = frame(spark, TOPIC_MESSAGES, [(0, at("10:00"), text) for text in texts])
+    rest = ("ACC-1000", 19.99, "PAYMENT", at("10:00:00.123456"))
+    assert_rows(
+        accepted(inspect_messages(deliveries)).select(*TRANSACTION_FIELDS),
+        [(transaction_id, *rest) for transaction_id in [*["t1"] * 4, "\\ud800", "\\ud801"]],
+    )
