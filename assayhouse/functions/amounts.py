@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _PLAIN_DECIMAL = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
+_WRITTEN_DOUBLE = r"\A(NaN|[+-]?(Inf|Infinity|[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?))\z"
 
 
 def is_finite(number: Column) -> Column:
@@ -29,6 +30,11 @@ def parse_plain_decimal(text: Column) -> Column:
     return F.when(text.rlike(_PLAIN_DECIMAL) & is_finite(number), number)
 
 
+def parse_written_double(text: Column) -> Column:
+    """A double as programs write them, exponents, NaN and infinities included; else null."""
+    return F.when(F.trim(text).rlike(_WRITTEN_DOUBLE), text.try_cast("double"))
+
+
 def amount_where(condition: Column) -> Column:
     """The row's amount if the condition holds, else zero."""
     return F.when(condition, F.col("amount")).otherwise(0.0)

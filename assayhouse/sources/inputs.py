@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
+from assayhouse.functions.amounts import parse_written_double
+from assayhouse.functions.times import parse_iso_timestamp
 from assayhouse.operators.schema_checks import check_columns
 from assayhouse.schemas import (
     BIGINT,
@@ -130,10 +133,16 @@ def scan_external_bronze(
 ) -> DataFrame:
     """Bronze rows kept elsewhere: a catalog table, or a path or name that a connector can load.
 
-    Text formats have no schema of their own and get Bronze's, with times read as UTC.
+    CSV and JSON are read as text and typed strictly, because Spark's readers would take
+    ``10:00:00`` for today and ``40.00d`` for 40. An unreadable value becomes null, which every
+    job that writes such rows refuses.
     """
-    reader = spark.read
-    if source_format in ("csv", "json"):
-        reader = reader.schema(StructType(list(BRONZE.columns))).option("timeZone", "UTC")
-    reader = reader.options(**options)
-    return reader.format(source_format).load(source) if source_format else reader.table(source)
+    reader = spark.read.options(**options)
+    if source_format not in ("csv", "json"):
+        return reader.format(source_format).load(source) if source_format else reader.table(source)
+    as_text = StructType([optional(name, STRING) for name in BRONZE.names])
+    typed = {
+        "amount": parse_written_double(F.col("amount")),
+        "timestamp": parse_iso_timestamp("timestamp"),
+    }
+    return reader.load(source, source_format, as_text).withColumns(typed)
