@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from assayhouse.functions.amounts import amount_where, is_valid_amount
 from assayhouse.functions.times import DAY, HOUR, period_number, period_start, utc_date
 from assayhouse.operators.silver import SURVIVOR_ORDER, clean, keep_valid_amounts
-from assayhouse.operators.skew import reduce_per_key
+from assayhouse.operators.skew import find_hot_keys, reduce_per_key
 from assayhouse.schemas import TRANSACTION_FIELDS
 from assayhouse.sources.inputs import read_bronze
 
@@ -16,20 +16,14 @@ from assayhouse.sources.inputs import read_bronze
 def row_fates(bronze: DataFrame) -> DataFrame:
     """Account for every Bronze row, under its own day and type, as invalid, duplicate or kept.
 
-    Survivors are matched to whole versions and not to ids, so no id can overload a task, and the
-    duplicates' amount is a true sum and not the difference of two large ones.
+    Rows are shuffled once, by id, and the duplicates' amount is a true sum and not the difference
+    of two large ones. Only hot ids take a longer way, on which they cannot overload a task.
     """
-
-    def tally(rows: DataFrame, copies: int, kept: int) -> DataFrame:
-        counts = {"copies": F.lit(copies), "kept": F.lit(kept)}
-        return rows.select(*TRANSACTION_FIELDS).withColumns(counts)
-
-    versions = (
-        tally(bronze, copies=1, kept=0)
-        .unionByName(tally(clean(bronze), copies=0, kept=1))
-        .groupBy(*TRANSACTION_FIELDS)
-        .agg(F.sum("copies").alias("copies"), F.sum("kept").alias("kept"))
-    )
+    rows = bronze.select(*TRANSACTION_FIELDS)
+    if hot := find_hot_keys(rows, ["transaction_id"]):
+        versions = _ranked(rows.where(~hot.test)).unionByName(_tallied(rows.where(hot.test)))
+    else:
+        versions = _ranked(rows)
     copies, kept, is_valid = F.col("copies"), F.col("kept"), is_valid_amount(F.col("amount"))
     duplicates = F.when(is_valid, copies - kept).otherwise(0)
     return versions.groupBy(utc_date("timestamp").alias("event_date"), "transaction_type").agg(
@@ -88,6 +82,22 @@ def gold_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatements(read_bronze(spark, data_dir))
 
 
+def _ranked(rows: DataFrame) -> DataFrame:
+    """Each row as one of ``copies``, with ``kept``: 1 if it is its id's survivor, and else 0."""
+    is_valid = is_valid_amount(F.col("amount"))
+    best_first = Window.partitionBy("transaction_id").orderBy(is_valid.desc(), *SURVIVOR_ORDER)
+    is_kept = is_valid & (F.row_number().over(best_first) == 1)
+    return rows.withColumns({"copies": F.lit(1), "kept": is_kept.cast("int")})
+
+
+def _tallied(rows: DataFrame) -> DataFrame:
+    """The same for each distinct row. Survivors are matched to whole rows, and not to ids."""
+    copies = rows.withColumns({"copies": F.lit(1), "kept": F.lit(0)})
+    kept = clean(rows).withColumns({"copies": F.lit(0), "kept": F.lit(1)})
+    sums = (F.sum(name).alias(name) for name in ("copies", "kept"))
+    return copies.unionByName(kept).groupBy(*TRANSACTION_FIELDS).agg(*sums)
+
+
 def _compare_versions(copies: DataFrame) -> DataFrame:
     versions = copies.groupBy(*TRANSACTION_FIELDS).count()
     differing = (F.when(F.min(name) != F.max(name), name) for name in sorted(SURVIVOR_ORDER))
