@@ -6,6 +6,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -18,18 +19,21 @@ from assayhouse.operators.silver import normalize_timestamp
 from assayhouse.operators.uploads import inspect_uploads
 from assayhouse.plans import backfill, provision, publish, refresh, sql_models
 from assayhouse.plans.compaction import compact
+from assayhouse.plans.evolution import adopt_field
 from assayhouse.plans.file_loads import load_lines
 from assayhouse.plans.merge import upsert_silver
 from assayhouse.plans.quarantine import MESSAGE_QUARANTINE, replay_quarantine
 from assayhouse.plans.redelivery import land_missing
 from assayhouse.plans.workflow import run_workflow
 from assayhouse.quality.expectations import check_sources
+from assayhouse.quality.gate import GateBlocked, Limits, gated_refresh
 from assayhouse.quality.verification import VerificationFailure, verify
 from assayhouse.reports import REPORTS, ReportUsageError, run_report
 from assayhouse.schemas import BRONZE, LAYERS, SILVER, TableSpec
 from assayhouse.session import build_session
 from assayhouse.sources import inputs
 from assayhouse.sources.feeds import stream_feed
+from assayhouse.sources.sinks import Sink
 from assayhouse.sources.synthetic import generate_transactions
 from assayhouse.sources.warehouse import DEFAULT_NAMESPACE, MissingTable, Warehouse
 from assayhouse.streaming import incremental, ledger, live_tables
@@ -44,12 +48,27 @@ log = logging.getLogger(__name__)
 
 APPENDED_TO = {spec.name: spec for spec in (BRONZE, SILVER, MESSAGE_QUARANTINE, FORWARDED)}
 
+FAILED_CHECKS = (
+    GateBlocked,
+    MissingTable,
+    SchemaViolation,
+    VerificationFailure,
+    sql_models.ModelFailure,
+)
+
 OPTIONS = {
     "data-dir": {"help": "folder of the raw inputs"},
     "feed": {"help": "folder of JSON lines (default: the namespace's own feed)"},
     "source": {"help": "Bronze rows kept elsewhere: a catalog table, or a path with --format"},
     "format": {"help": "the Spark data source that reads --source, such as orc or csv"},
     "option": {"action": "append", "metavar": "KEY=VALUE", "help": "an option of that source"},
+    "sink-format": {"help": "the Spark data source to write with, such as orc or jdbc"},
+    "sink-option": {"action": "append", "metavar": "KEY=VALUE", "help": "an option of that sink"},
+    "to": {"action": "append", "metavar": "TABLE=DESTINATION", "help": "once for each table"},
+    "to-option": {"default": "path", "help": "the sink's option for a destination (default: path)"},
+    "block": {"action": "append", "metavar": "RULE=SHARE", "help": "stop if more rows fail a rule"},
+    "ledger-dir": {"help": "first publish the new inserts of the ledger in this folder"},
+    "field": {"help": "name of a top-level field of the messages"},
     "every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "start": {"type": date.fromisoformat, "help": "first UTC day, YYYY-MM-DD"},
     "end": {"type": date.fromisoformat, "help": "first UTC day that is left out"},
@@ -65,6 +84,16 @@ OPTIONS = {
 }
 
 
+class UsageError(ValueError):
+    """The options do not go together."""
+
+
+def _pairs(options: Sequence[str] | None) -> dict[str, str]:
+    if wrong := [option for option in options or () if "=" not in option]:
+        raise UsageError(f"{wrong[0]} should have the form NAME=VALUE")
+    return dict(option.split("=", 1) for option in options or ())
+
+
 class Run:
     """What a command works with: its options, its namespace, and the inputs that they name."""
 
@@ -82,9 +111,8 @@ class Run:
     def bronze(self) -> DataFrame:
         """The source or the data folder's Bronze if one is given, else the namespace's own."""
         if self.options.source:
-            settings = dict(option.split("=", 1) for option in self.options.option or ())
             rows = inputs.scan_external_bronze(
-                self.spark, self.options.source, self.options.format, **settings
+                self.spark, self.options.source, self.options.format, **_pairs(self.options.option)
             )
             return normalize_timestamp(rows)
         if self.options.data_dir:
@@ -103,6 +131,13 @@ class Run:
             return self.stream(inputs.TOPIC_MESSAGES)
         return stream_feed(self.spark, self.feed())
 
+    def limits(self) -> Limits | None:
+        return {rule: float(share) for rule, share in _pairs(self.options.block).items()} or None
+
+    def generated(self) -> DataFrame:
+        options = self.options
+        return generate_transactions(self.spark, options.count, options.start, seed=options.seed)
+
     def emit(self, result: DataFrame) -> None:
         if self.options.output:
             result.write.parquet(self.options.output)
@@ -139,32 +174,58 @@ def _import_bronze(run: Run) -> None:
 @command("generate", needs="count start", takes="seed feed")
 def _generate(run: Run) -> None:
     """Publish generated transactions to a feed."""
-    options = run.options
-    rows = generate_transactions(run.spark, options.count, options.start, seed=options.seed)
-    publish.publish(run.warehouse, rows, run.feed())
+    publish.publish(run.warehouse, run.generated(), run.feed())
 
 
 @command("publish", needs="data-dir", takes="feed")
 def _publish(run: Run) -> None:
-    """Publish the ledger's inserts to a feed."""
+    """Publish those of the ledger's inserts that the feed has not had."""
     rows = publish.new_ledger_transactions(run.spark, run.options.data_dir)
-    publish.publish(run.warehouse, rows, run.feed())
+    publish.publish_once(run.warehouse, rows, "change_id", run.feed())
 
 
-@command("run", takes="data-dir feed")
+@command("run", takes="data-dir feed ledger-dir count seed block start end")
 def _run(run: Run) -> None:
-    """Drain the messages into Bronze, then refresh."""
-    outcome = run_workflow(run.warehouse, run.deliveries())
+    """Publish if asked, drain the messages into Bronze, check rules if asked, and refresh."""
+    options, produce = run.options, None
+    if (options.count or options.end) and not options.start:
+        raise UsageError("--count and --end need --start")
+    if sum(map(bool, (options.data_dir, options.ledger_dir, options.count))) > 1:
+        raise UsageError("give only one of --data-dir, --ledger-dir and --count")
+    send = partial(publish.publish_once, run.warehouse, feed=run.feed())
+    if options.ledger_dir:
+        inserts = publish.new_ledger_transactions(run.spark, options.ledger_dir)
+        produce = partial(send, inserts, "change_id")
+    elif options.count:
+        produce = partial(send, run.generated(), "transaction_id")
+    days = (options.start, options.end) if options.end else None
+    outcome = run_workflow(run.warehouse, run.deliveries(), produce, run.limits(), days)
     print(outcome.run_id, outcome.status)
 
 
-@command("refresh", takes="data-dir source format option")
+@command("refresh", takes="data-dir source format option block")
 def _refresh(run: Run) -> None:
     """Rebuild Silver and both Gold tables from all of Bronze."""
-    refresh.refresh(run.warehouse, run.bronze())
+    if limits := run.limits():
+        gated_refresh(run.warehouse, run.bronze(), limits)
+    else:
+        refresh.refresh(run.warehouse, run.bronze())
     refresh.show_gold(run.warehouse)
 
 
+@command(
+    "refresh-to",
+    needs="sink-format to",
+    takes="sink-option to-option data-dir source format option",
+)
+def _refresh_to(run: Run) -> None:
+    """Rebuild silver, gold_by_type and gold_hourly at an outside target."""
+    options = run.options
+    settings = _pairs(options.sink_option)
+    sink = Sink(options.sink_format, _pairs(options.to), settings, options.to_option)
+    refresh.refresh_into(sink, run.bronze())
+
+
 @command("upsert", needs="source", takes="format option output")
 def _upsert(run: Run) -> None:
     """Merge a batch of new Bronze rows into Silver, and report what happened to each id."""
@@ -208,6 +269,12 @@ def _land_missing(run: Run) -> None:
     run.emit(land_missing(run.warehouse, run.read(inputs.TOPIC_MESSAGES)))
 
 
+@command("adopt-field", needs="field")
+def _adopt_field(run: Run) -> None:
+    """Give Bronze a column for a new field of the messages, and fill it for past rows."""
+    adopt_field(run.warehouse, run.options.field)
+
+
 @command("compact", takes="table end")
 def _compact(run: Run) -> None:
     """Merge the small files of a table's past days."""
@@ -300,6 +367,12 @@ def _live_gold(run: Run) -> None:
     live_tables.keep_gold_current(run.warehouse, run.deliveries(), run.options.every)
 
 
+@command("cut-over", takes="data-dir feed source format option every")
+def _cut_over(run: Run) -> None:
+    """Stream: seed Silver and Gold from Bronze once, then go on as live-gold does."""
+    live_tables.cut_over(run.warehouse, run.bronze, run.deliveries(), run.options.every)
+
+
 @command("live-sliding", takes="data-dir feed every")
 def _live_sliding(run: Run) -> None:
     """Stream: keep Silver and the last-hour totals current straight from the messages."""
@@ -315,8 +388,8 @@ def _close_hours(run: Run) -> None:
 @command("watermark-hours", takes="data-dir feed every output")
 def _watermark_hours(run: Run) -> None:
     """Stream: publish hourly totals under an event-time watermark, and report its drops."""
-    batches = total_under_watermark(run.warehouse, run.deliveries(), run.options.every)
-    run.emit(report_batches(run.spark, batches))
+    total_under_watermark(run.warehouse, run.deliveries(), run.options.every)
+    run.emit(report_batches(run.warehouse).orderBy("batch_start", ascending=False))
 
 
 @command("forward", takes="data-dir feed every")
@@ -362,9 +435,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     handler, _, _ = COMMANDS[options.command]
     try:
         handler(Run(options))
-    except (MissingTable, SchemaViolation, VerificationFailure, sql_models.ModelFailure) as failure:
+    except FAILED_CHECKS as failure:
         log.error("%s", failure)
         return 1
-    except ReportUsageError as mistake:
+    except (ReportUsageError, UsageError) as mistake:
         parser.error(str(mistake))
     return 0

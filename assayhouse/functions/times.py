@@ -6,7 +6,11 @@ epoch, so every session gets the same days and hours. Lengths of time are micros
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +22,8 @@ DAY = 24 * HOUR
 
 EPOCH = date(1970, 1, 1)
 
+_MOST_RANGES = 16
+
 _OFFSET = r"(Z|[+-][0-9]{2}:[0-5][0-9])"
 _ISO_DATE_TIME = (
     r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -55,6 +61,21 @@ def midnight(day: date) -> Column:
     return F.timestamp_micros(F.lit(day_number(day) * DAY))
 
 
+def around_hours(time: str, hours: Collection[int]) -> Column:
+    """True in the hours with these numbers, as a few ranges that Spark can push into a scan.
+
+    If the hours are too scattered for that, the narrowest gaps between them are included.
+    """
+    ordered = sorted(hours)
+    gaps = [(last + 1, first) for last, first in pairwise(ordered) if first > last + 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MOST_RANGES - 1]
+    edges = sorted([*ordered[:1], *sum(widest, ()), *(hour + 1 for hour in ordered[-1:])])
+    instants = [F.timestamp_micros(F.lit(edge * HOUR)) for edge in edges]
+    ranges = zip(instants[::2], instants[1::2])
+    tests = ((F.col(time) >= start) & (F.col(time) < end) for start, end in ranges)
+    return reduce(or_, tests, F.lit(False))
+
+
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 

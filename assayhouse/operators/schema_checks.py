@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 from operator import or_
 
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructField
 
 from assayhouse.schemas import TableSpec
 
+_REFUSED = "a required value is null"
+
 
 class SchemaViolation(ValueError):
     """Rows do not fit the table they were meant for."""
@@ -45,3 +48,24 @@ def check_rows(rows: DataFrame, spec: TableSpec) -> None:
     faults = [f"{name} is null in {count} rows" for name, count in nulls.asDict().items() if count]
     if faults:
         raise SchemaViolation(f"{spec.name}: {'; '.join(faults)}")
+
+
+@contextmanager
+def refusing_nulls(rows: DataFrame, spec: TableSpec) -> Iterator[DataFrame]:
+    """Yield ``rows`` such that a job over them fails if a required value is null.
+
+    The test runs inside the job, so sound rows cost no second pass. Only after a failure are the
+    nulls counted, for the ``SchemaViolation`` that takes its place.
+    """
+    if not spec.required_names:
+        yield rows
+        return
+    carrier = spec.required_names[0]
+    has_null = reduce(or_, (F.col(name).isNull() for name in spec.required_names))
+    tested = F.when(has_null, F.raise_error(_REFUSED)).otherwise(F.col(carrier))
+    try:
+        yield rows.withColumn(carrier, tested)
+    except Exception as failure:
+        if _REFUSED in str(failure):
+            check_rows(rows, spec)
+        raise

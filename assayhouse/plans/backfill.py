@@ -17,8 +17,9 @@ from assayhouse.plans.derived import create_gold, refresh_derived
 from assayhouse.plans.merge import KEY, merge
 from assayhouse.schemas import GOLD_HOURLY, SILVER, STRING, landing_table, required
 from assayhouse.sources.inputs import BACKFILL_REQUESTS
+from assayhouse.sources.rewrite import Changes
 from assayhouse.sources.scratch import materialize
-from assayhouse.sources.warehouse import Days, Warehouse, distinct_days
+from assayhouse.sources.warehouse import Warehouse, distinct_days
 
 BACKFILL_LOG = landing_table(
     "backfill_log", (*BACKFILL_REQUESTS.columns, required("status", STRING))
@@ -92,13 +93,13 @@ def _reprocess(warehouse: Warehouse, bronze: DataFrame, ranges: Sequence[DayRang
     silver = warehouse.table(SILVER)
     reprocessed = distinct_days(affected, silver.day_of_row())
 
-    def follow_up(changed: Days) -> None:
-        refresh_derived(warehouse, reprocessed.union(changed))
+    def follow_up(changes: Changes) -> None:
+        refresh_derived(warehouse, Changes(reprocessed.union(changes.days)))
 
     # Gold may be what needs the repair, so its days are recomputed even if Silver was right.
     differs = F.struct(*affected.drop(KEY).columns) != F.col("stored")
     if not merge(silver, affected, differs, follow_up):
-        follow_up(())
+        follow_up(Changes())
 
 
 def _is_within(ranges: Sequence[DayRange]) -> Column:

@@ -33,9 +33,10 @@ def compact(
     before = before or datetime.now(timezone.utc).date()
     with DayRewrite(table) as rewrite:
         layout = materialize(files_per_day(table))
+        is_fragmented = F.col("files") >= 2 * table.buckets * F.col("needed")
         plan = (
-            layout.withColumn("needed", F.ceil(F.col("bytes") / file_bytes))
-            .where((F.col("files") >= 2 * F.col("needed")) & (F.col("day") < before.isoformat()))
+            layout.withColumn("needed", F.ceil(F.col("bytes") / (file_bytes * table.buckets)))
+            .where(is_fragmented & (F.col("day") < before.isoformat()))
             .select(F.col("day").alias(table.spec.day_column), "needed")
         )
         needed = dict(plan.select(F.col(table.spec.day_column).cast("string"), "needed").collect())

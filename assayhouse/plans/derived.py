@@ -1,14 +1,18 @@
 """The tables that are derived from stored Silver, and keeping them in step with it.
 
-A changed day is recomputed. Unlike adding and taking back amounts, that can be repeated after a
+A changed hour is recomputed. Unlike adding and taking back amounts, that can be repeated after a
 stop and never drifts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayhouse.functions.amounts import combined_totals
+from assayhouse.functions.times import around_hours
 from assayhouse.operators.gold import hourly_totals, roll_up_to_types
 from assayhouse.schemas import (
     BIGINT,
@@ -21,7 +25,8 @@ from assayhouse.schemas import (
     required,
     summary_table,
 )
-from assayhouse.sources.warehouse import Days, Table, Warehouse, distinct_days, is_among
+from assayhouse.sources.rewrite import Changes
+from assayhouse.sources.warehouse import Table, Warehouse, distinct_days
 
 WINDOW = "1 hour"
 SLIDE = "15 minutes"
@@ -41,41 +46,71 @@ def create_gold(warehouse: Warehouse) -> None:
     warehouse.table(GOLD_HOURLY)
 
 
-def refresh_derived(warehouse: Warehouse, days: Days | None = None) -> None:
-    """Update each derived table that the namespace has, for the changed ``days`` or for all.
+def refresh_derived(warehouse: Warehouse, changes: Changes | None = None) -> None:
+    """Update each derived table that the namespace has, for some ``changes`` or for all days.
 
     Every job that merges into Silver ends with this, so none leaves another job's table behind.
     """
     silver = warehouse.table(SILVER)
-    days = silver.days() if days is None else days
+    changes = changes or Changes(silver.days())
     if warehouse.has(GOLD_HOURLY):
-        _refresh_gold(warehouse, silver, days)
+        hourly = warehouse.table(GOLD_HOURLY)
+        recompute(hourly, silver, hourly_totals, changes)
+        warehouse.table(GOLD_BY_TYPE).overwrite(roll_up_to_types(hourly.read()))
     if warehouse.has(SLIDING_TOTALS):
-        _refresh_sliding_totals(warehouse, silver, days)
+        _refresh_sliding_totals(warehouse, silver, changes)
+
+
+def catch_up(warehouse: Warehouse) -> None:
+    """Fill the derived tables that are new or lack days, as a stream must when it starts."""
+    days = warehouse.table(SILVER).days()
+    if days and any(_is_behind(warehouse, days)):
+        refresh_derived(warehouse, Changes())
+
 
+def recompute(
+    derived: Table, source: Table, totals: Callable[[DataFrame], DataFrame], changes: Changes
+) -> set[str]:
+    """Update a table of ``totals``, none of which spans two hours. Returns the days written.
 
-def days_behind(derived: Table, source: Table, changed: Days) -> set[str]:
-    """The changed days, and any that only one table has, as when the derived table is new."""
-    return set(changed) | (source.days() ^ derived.days())
+    Of a changed day, only the changed hours are read from ``source``, and the other totals stay. A
+    day that only one of the tables has, as when the derived one is new, is computed whole.
+    """
+    whole = source.days() ^ derived.days()
+    if changes.hours is None:
+        whole |= set(changes.days)
+    if partly := set(changes.days) - whole:
+        source_time, derived_time = source.spec.day_of[0], derived.spec.day_of[0]
+        changed = source.read(partly).where(around_hours(source_time, changes.hours))
+        unchanged = derived.read(partly).where(~around_hours(derived_time, changes.hours))
+        rows = totals(source.read(whole).union(changed)).unionByName(unchanged)
+        derived.replace_days(rows, whole | partly)
+    elif whole:
+        derived.replace_days(totals(source.read(whole)), whole)
+    return whole | partly
+
+
+def _is_behind(warehouse: Warehouse, silver_days: set[str]) -> Iterator[bool]:
+    if warehouse.has(GOLD_HOURLY):
+        yield warehouse.table(GOLD_HOURLY).days() != silver_days
+        yield warehouse.table(GOLD_BY_TYPE).read().isEmpty()
+    if warehouse.has(SLIDING_TOTALS):
+        yield warehouse.table(QUARTER_TOTALS).days() != silver_days
+        yield not warehouse.table(SLIDING_TOTALS).days() >= silver_days
 
 
-def _refresh_gold(warehouse: Warehouse, silver: Table, changed: Days) -> None:
-    hourly = warehouse.table(GOLD_HOURLY)
-    days = days_behind(hourly, silver, changed)
-    hourly.replace_days(hourly_totals(silver.read(days)), days)
-    warehouse.table(GOLD_BY_TYPE).overwrite(roll_up_to_types(hourly.read()))
+def _quarter_totals(silver: DataFrame) -> DataFrame:
+    return hourly_totals(silver, SLIDE).withColumnRenamed("hour_window", "window_start")
 
 
-def _refresh_sliding_totals(warehouse: Warehouse, silver: Table, changed: Days) -> None:
+def _refresh_sliding_totals(warehouse: Warehouse, silver: Table, changes: Changes) -> None:
     """Recompute the windows that touch the days, some of which start the evening before.
 
     Windows are summed from stored quarter hours. That way a Silver row is counted once and not
     four times, and Silver's neighbouring days are not read at all.
     """
     quarters, windows = warehouse.table(QUARTER_TOTALS), warehouse.table(SLIDING_TOTALS)
-    days = days_behind(quarters, silver, days_behind(windows, silver, changed))
-    totals = hourly_totals(silver.read(days), SLIDE)
-    quarters.replace_days(totals.withColumnRenamed("hour_window", "window_start"), days)
+    days = recompute(quarters, silver, _quarter_totals, changes) | (silver.days() ^ windows.days())
 
     day = F.col("day")
     dates = F.lit(sorted(days)).cast("array<date>")
@@ -87,4 +122,4 @@ def _refresh_sliding_totals(warehouse: Warehouse, silver: Table, changed: Days)
         .agg(*combined_totals())
         .withColumn("window_start", F.col("window.start"))
     )
-    windows.replace_days(sums.where(is_among(windows.day_of_row(), start_days)), start_days)
+    windows.replace_days(sums.where(windows.row_is_in(start_days)), start_days)

@@ -1,8 +1,8 @@
 """Merging rows into a table that has one row per transaction and is partitioned by day.
 
-A stored copy of an id may be on any day, so the table's id column is searched first, and only the
-days that hold a copy are read whole. A day is rewritten only if it loses a row; a day that only
-gains rows gets new files beside its old ones.
+A stored copy of an id may be on any day, but only in that id's bucket. The id column of the batch's
+buckets is searched first, and only the partitions that hold a copy are read whole. A partition is
+rewritten only if it loses a row; one that only gains rows gets new files beside its old ones.
 """
 
 from __future__ import annotations
@@ -14,14 +14,16 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assayhouse.functions.times import HOUR, period_number
 from assayhouse.operators.bloom import narrow_to_keys
 from assayhouse.operators.schema_checks import check_rows
 from assayhouse.operators.silver import SURVIVOR_ORDER, clean
 from assayhouse.plans.derived import refresh_derived
 from assayhouse.schemas import SILVER, STRING, TIMESTAMP, TRANSACTION, TableSpec, optional, required
+from assayhouse.session import fits_broadcast
 from assayhouse.sources.rewrite import DayRewrite, FollowUp
 from assayhouse.sources.scratch import cached
-from assayhouse.sources.warehouse import Table, Warehouse, distinct_days
+from assayhouse.sources.warehouse import Table, Warehouse
 
 KEY = "transaction_id"
 
@@ -94,13 +96,22 @@ def _stored_copies(table: Table, batch: DataFrame) -> Iterator[DataFrame]:
     """The stored rows that have an id of the batch, and possibly some more.
 
     A Bloom filter keeps history out of the shuffle. If the batch is too large for the filter to
-    help, history still moves only as a hash and a date per row.
+    help, history still moves only as a hash and a place per row. A small history needs no search.
     """
-    id_hash, day = F.xxhash64(KEY).alias("id_hash"), F.col(table.spec.day_column)
+    searched = table.partitions()
+    if table.buckets > 1:
+        touched = {str(row[0]) for row in batch.select(table.bucket_of_row()).distinct().collect()}
+        searched = {name for name in searched if name.partition("/")[2] in touched}
+    if fits_broadcast(table.read(searched)):
+        yield table.read(searched)
+        return
+    id_hash = F.xxhash64(KEY).alias("id_hash")
     wanted = batch.select(id_hash)
-    likely = narrow_to_keys(table.scan().select(id_hash, day), wanted, "id_hash")
+    places = table.scan(searched).select(id_hash, table.scanned_partition().alias("partition"))
+    likely = narrow_to_keys(places, wanted, "id_hash")
     with cached(likely.join(wanted.distinct(), "id_hash", "left_semi")) as found:
-        rows = table.read(distinct_days(found, day)).select("*", id_hash)
+        holding = [row.partition for row in found.select("partition").distinct().collect()]
+        rows = table.read(holding).select("*", id_hash)
         yield narrow_to_keys(rows, found, "id_hash").drop("id_hash")
 
 
@@ -117,12 +128,17 @@ def _stage_changes(rewrite: DayRewrite, compared: DataFrame) -> DataFrame:
 
 
 def _publish(rewrite: DayRewrite, table: Table, changes: DataFrame) -> bool:
-    """Stage the other rows of each day that loses one, and publish. False if nothing changes."""
-    days = (F.collect_set(table.day_of_row(row)).cast("array<string>") for row in ("", "stored."))
-    gaining, losing = map(set, changes.agg(*days).first())
+    """Stage the rest of each partition that loses a row, and publish. False if nothing changes."""
+    replaces = F.col("merge_action") == "replace"
+    hours = (F.collect_set(period_number(table.time_of_row(row), HOUR)) for row in ("", "stored."))
+    summary = changes.agg(
+        F.collect_set(table.partition_of_row()),
+        F.collect_set(F.when(replaces, table.partition_of_row("stored."))),
+        F.array_union(*hours),
+    )
+    gaining, losing, changed_hours = map(set, summary.first())
     if losing:
-        replaced = changes.where(F.col("merge_action") == "replace")
-        rewrite.stage(table.read(losing).join(replaced, KEY, "left_anti"))
+        rewrite.stage(table.read(losing).join(changes.where(replaces), KEY, "left_anti"))
     if gaining:
-        rewrite.publish(replace=losing, extend=gaining - losing)
+        rewrite.publish(replace=losing, extend=gaining - losing, hours=changed_hours)
     return bool(gaining)

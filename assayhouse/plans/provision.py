@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayhouse.operators.schema_checks import check_rows
+from assayhouse.operators.schema_checks import check_columns
+from assayhouse.plans.evolution import with_adopted_fields
 from assayhouse.plans.refresh import refresh
 from assayhouse.schemas import BRONZE, GOLD_BY_TYPE, LAYERS
 from assayhouse.sources.inputs import scan_bronze
@@ -21,19 +22,28 @@ def create_tables(warehouse: Warehouse) -> None:
 
 
 def set_up(warehouse: Warehouse) -> None:
-    """Create the tables, and start Gold by type afresh.
+    """Create the tables and their views, and start Gold by type afresh.
 
     That table is rebuilt whole by every refresh, so recreating it is a free way to roll out a
     change to its declaration.
     """
     create_tables(warehouse)
     warehouse.table(GOLD_BY_TYPE).recreate()
+    publish_declared_views(warehouse)
+
+
+def publish_declared_views(warehouse: Warehouse) -> None:
+    """Give each table a view, ``<table>_declared``, without partition or load columns."""
+    for spec in LAYERS:
+        query = f"SELECT {', '.join(spec.names)} FROM {warehouse.table(spec).name}"
+        warehouse.publish_view(f"{spec.name}_declared", query)
 
 
 def import_bronze(warehouse: Warehouse, history: DataFrame) -> int:
     """Append rows that landed elsewhere to Bronze, keeping ``landed_at`` if they have it."""
-    check_rows(history, BRONZE)
-    return warehouse.table(BRONZE).append(history)
+    check_columns(history.schema, BRONZE)
+    bronze = warehouse.table(BRONZE)
+    return bronze.append(with_adopted_fields(history, bronze))
 
 
 def describe_tables(warehouse: Warehouse) -> DataFrame:

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import logging
+import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from assayhouse.operators.ledger import inserts
 from assayhouse.operators.messages import accepted, encode, inspect_messages
 from assayhouse.schemas import STRING, TRANSACTION_FIELDS, landing_table, optional, required
 from assayhouse.sources.feeds import append_to_feed, read_feed
+from assayhouse.sources.files import Note, absolute, make_folder
 from assayhouse.sources.inputs import LEDGER_CHANGES, read_bronze, read_input
+from assayhouse.sources.scratch import temporary_copy
 from assayhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -20,6 +23,12 @@ PUBLISH_SKIPS = landing_table(
     "publish_skips",
     (optional("transaction_id", STRING), required("row", STRING), required("reason", STRING)),
 )
+PUBLISHED_KEYS = landing_table(
+    "published_keys", (required("feed", STRING), required("source_key", STRING))
+)
+
+# How far the clock that dates the feed's files may be behind this job's.
+_CLOCK_SKEW_SECONDS = 3600
 
 _MESSAGE_AS_SENT = (
     "transaction_id string, account_id string, amount double, transaction_type string, "
@@ -31,17 +40,51 @@ def default_feed(warehouse: Warehouse) -> str:
     return f"{warehouse.location}/feed"
 
 
-def publish(warehouse: Warehouse, transactions: DataFrame, feed: str) -> None:
-    """Append one message per row to ``feed``. A row that cannot be sent is logged and skipped."""
-    encoded = encode(transactions)
+def publish(
+    warehouse: Warehouse, transactions: DataFrame, feed: str, sent: DataFrame | None = None
+) -> None:
+    """Append one message per row to ``feed``. A row that cannot be sent is logged and skipped.
+
+    Each ``payload`` in ``sent`` is on the feed already, and stands for one of the rows.
+    """
+    encoded, seen = encode(transactions), Observation()
     is_skipped = F.col("reason").isNotNull()
-    append_to_feed(encoded.where(~is_skipped), feed)
-    whole_row = F.to_json(F.struct(*transactions.columns), {"timeZone": "UTC"})
+    counted = encoded.observe(seen, F.count_if(is_skipped).alias("skips"))
+    if sent is None:
+        append_to_feed(counted.where(~is_skipped), feed)
+    else:
+        append_to_feed(encoded.where(~is_skipped).select("payload").exceptAll(sent), feed)
     skips = warehouse.table(PUBLISH_SKIPS)
+    if sent is None and not seen.get["skips"]:
+        return
+    whole_row = F.to_json(F.struct(*transactions.columns), {"timeZone": "UTC"})
     if skipped := skips.append(encoded.where(is_skipped).select("*", whole_row.alias("row"))):
         log.warning("skipped %d rows; %s has their reasons", skipped, skips.name)
 
 
+def publish_once(warehouse: Warehouse, transactions: DataFrame, key: str, feed: str) -> None:
+    """Publish the rows whose unique ``key`` this feed has not had, so that a rerun adds nothing.
+
+    Keys are recorded after their messages are out. If a run stopped in between, the next one looks
+    at what the feed has gained since then, and sends only the rest.
+    """
+    spark, published = warehouse.spark, warehouse.table(PUBLISHED_KEYS)
+    make_folder(spark, feed)
+    entry = {"feed": F.lit(absolute(spark, feed)), "source_key": F.col(key).cast("string")}
+    unsent = transactions.withColumns(entry).join(published.read(), list(entry), "left_anti")
+
+    unfinished, sent = Note(spark, f"{published.staging_path}/publishing.json"), None
+    if since := unfinished.read():
+        recent = read_feed(spark, feed).where(F.unix_seconds("publish_time") >= since)
+        sent = recent.select("payload")
+    else:
+        unfinished.write(time.time() - _CLOCK_SKEW_SECONDS)
+    with temporary_copy(unsent) as rows:
+        publish(warehouse, rows.drop(*entry), feed, sent)
+        published.append(rows.select(*entry))
+    unfinished.clear()
+
+
 def new_ledger_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each insert of the ledger once. Updates and deletes are not published."""
     return inserts(read_input(spark, data_dir, LEDGER_CHANGES)).distinct()

@@ -13,6 +13,7 @@ from assayhouse.operators.messages import (
     rejected,
 )
 from assayhouse.operators.skew import skew_join
+from assayhouse.plans.evolution import with_adopted_fields
 from assayhouse.schemas import BRONZE, STRING, TRANSACTION_FIELDS, landing_table, required
 from assayhouse.sources.inputs import TOPIC_MESSAGES, read_input
 from assayhouse.sources.rewrite import DayRewrite
@@ -48,7 +49,8 @@ def replay_quarantine(warehouse: Warehouse) -> DataFrame:
         held = quarantine.read()
         messages = held.where(F.col("reason") != "malformed").select(*TOPIC_MESSAGES.names)
         recovered = materialize(accepted(inspect_repaired(messages.distinct())))
-        bronze.append_new(recovered.withColumnRenamed("payload", "data"), "message_id")
+        landing = with_adopted_fields(recovered.withColumnRenamed("payload", "data"), bronze)
+        bronze.append_new(landing, "message_id")
 
         ids = recovered.select("message_id")
         leaving = skew_join(held.drop("payload"), ids, ["message_id"], "left_semi")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from assayhouse.operators.skew import skew_join
+from assayhouse.plans.evolution import with_adopted_fields
 from assayhouse.plans.provision import import_bronze
 from assayhouse.quality.reconciliation import unlanded_messages
 from assayhouse.schemas import BRONZE
@@ -23,7 +24,7 @@ def land_missing(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     payloads = deliveries.select("message_id", deliveries.payload.alias("data"))
     rows = skew_join(payloads, missing, ["message_id"]).select("message_id", *BRONZE.names)
     landed = materialize(rows.distinct())
-    bronze.append(landed)
+    bronze.append(with_adopted_fields(landed, bronze))
     return landed
 
 

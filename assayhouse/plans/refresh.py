@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayhouse.operators.gold import hourly_totals, latest_rows, totals_by_type
+from assayhouse.operators.gold import hourly_totals, latest_rows, roll_up_to_types, totals_by_type
 from assayhouse.operators.schema_checks import check_rows
 from assayhouse.operators.silver import clean, normalize_timestamp, read_clean
 from assayhouse.plans.derived import create_gold, refresh_derived
 from assayhouse.schemas import GOLD_BY_TYPE, GOLD_HOURLY, SILVER
 from assayhouse.sources.inputs import scan_bronze
+from assayhouse.sources.scratch import temporary_copy
+from assayhouse.sources.sinks import Sink
 from assayhouse.sources.warehouse import Warehouse
 
 PREVIEW_ROWS = 20
@@ -43,6 +45,15 @@ def refresh_gold(warehouse: Warehouse) -> None:
     refresh_derived(warehouse)
 
 
+def refresh_into(sink: Sink, bronze: DataFrame) -> None:
+    """Rebuild all three tables at an outside target, which is never read and needs no namespace."""
+    bronze = normalize_timestamp(bronze)
+    check_rows(bronze, SILVER)
+    with temporary_copy(clean(bronze)) as silver, temporary_copy(hourly_totals(silver)) as hourly:
+        by_type = roll_up_to_types(hourly)
+        sink.overwrite({SILVER: silver, GOLD_HOURLY: hourly, GOLD_BY_TYPE: by_type})
+
+
 def show_gold(warehouse: Warehouse) -> None:
     """Print the first rows of both Gold tables to the job's output."""
     for spec in (GOLD_BY_TYPE, GOLD_HOURLY):

@@ -1,18 +1,23 @@
-"""The whole workflow as one Spark application: from the message feed to both Gold tables."""
+"""The whole workflow as one Spark application: from the producer to both Gold tables."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayhouse.functions.times import HOUR, period_start
+from assayhouse.functions.times import HOUR, midnight, period_start
+from assayhouse.plans.backfill import backfill
 from assayhouse.plans.provision import create_tables
-from assayhouse.plans.publish import default_feed, new_ledger_transactions, publish
+from assayhouse.plans.publish import default_feed, new_ledger_transactions, publish_once
 from assayhouse.plans.refresh import read_gold, refresh
+from assayhouse.quality.gate import Limits, check_gate
 from assayhouse.schemas import BRONZE
 from assayhouse.sources.feeds import stream_feed
 from assayhouse.sources.files import Note
@@ -30,19 +35,45 @@ class RunStatus:
     status: str
 
 
-def run_workflow(warehouse: Warehouse, deliveries: DataFrame) -> RunStatus:
+def run_workflow(
+    warehouse: Warehouse,
+    deliveries: DataFrame,
+    produce: Callable[[], None] | None = None,
+    limits: Limits | None = None,
+    days: tuple[date, date] | None = None,
+) -> RunStatus:
     """Create missing tables, drain the stream of deliveries into Bronze, and then refresh.
 
+    Args:
+        produce: Puts new messages on the feed before it is drained, as ``publish_once`` does.
+        limits: Makes Bronze pass the quality gate first, with these rules blocking.
+        days: Reprocess only the UTC days from the first up to but excluding the second.
+
     Every stage can be repeated, so after a stop the workflow is simply run again. Its status
     (RUNNING, FAILED or SUCCEEDED) is logged and kept in the namespace's ``_runs`` folder.
     """
-    stages = {
-        "create_tables": lambda: create_tables(warehouse),
-        "ingest": lambda: ingest(warehouse, deliveries),
-        "refresh": lambda: refresh(warehouse, warehouse.table(BRONZE).read()),
-    }
     run_id = uuid4().hex
 
+    def bronze() -> DataFrame:
+        return warehouse.table(BRONZE).read()
+
+    def check_rules() -> None:
+        rows, time = bronze(), F.col("timestamp")
+        if days:
+            rows = rows.where((time >= midnight(days[0])) & (time < midnight(days[1])))
+        check_gate(warehouse, rows, limits, run_id)
+
+    stages = {"create_tables": lambda: create_tables(warehouse)}
+    if produce:
+        stages["publish"] = produce
+    stages["ingest"] = lambda: ingest(warehouse, deliveries)
+    if limits is not None:
+        stages["check_rules"] = check_rules
+    if days:
+        stages["backfill"] = lambda: backfill(warehouse, bronze(), *days)
+    else:
+        stages["refresh"] = lambda: refresh(warehouse, bronze())
+
     def report(stage: str, status: str) -> RunStatus:
         current = RunStatus(run_id, stage, status)
         log.info("%s", current)
@@ -75,9 +106,10 @@ def messages_to_gold(spark: SparkSession, data_dir: str, namespace: str | None =
 
 
 def ledger_to_gold(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
-    """Publish the ledger's inserts to a feed, run the workflow on that feed, and return Gold."""
+    """Run the workflow with the ledger's new inserts as its producer, and return Gold."""
     warehouse = Warehouse.open(spark, namespace)
     feed = default_feed(warehouse)
-    publish(warehouse, new_ledger_transactions(spark, data_dir), feed)
-    run_workflow(warehouse, stream_feed(spark, feed))
+    inserts = new_ledger_transactions(spark, data_dir)
+    produce = partial(publish_once, warehouse, inserts, "change_id", feed)
+    run_workflow(warehouse, stream_feed(spark, feed), produce)
     return read_gold(warehouse)

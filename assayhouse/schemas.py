@@ -40,6 +40,7 @@ class TableSpec:
         day_of: Time columns; the UTC day of the first that is not null fills ``day_column``.
             Empty if ``day_column`` is one of ``columns``.
         is_summary: Whether a day has only a few rows, however many transactions there are.
+        bucket_by: The key of a table that is merged into. Its hash can split each day further.
     """
 
     name: str
@@ -48,6 +49,7 @@ class TableSpec:
     day_column: str | None = None
     day_of: tuple[str, ...] = ()
     is_summary: bool = False
+    bucket_by: str | None = None
 
     @property
     def names(self) -> list[str]:
@@ -107,7 +109,13 @@ BRONZE = landing_table(
         optional("row_id", BIGINT),
     ),
 )
-SILVER = TableSpec("silver", TRANSACTION, day_column="event_date", day_of=("timestamp",))
+SILVER = TableSpec(
+    "silver",
+    TRANSACTION,
+    day_column="event_date",
+    day_of=("timestamp",),
+    bucket_by="transaction_id",
+)
 GOLD_BY_TYPE = TableSpec("gold_by_type", TYPE_TOTALS)
 GOLD_HOURLY = summary_table(
     "gold_hourly", (*TYPE_TOTALS, optional("hour_window", TIMESTAMP)), "hour_window"

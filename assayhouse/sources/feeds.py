@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from assayhouse.functions.times import floor_div
 from assayhouse.session import shuffle_partitions
 from assayhouse.sources import files
 from assayhouse.sources.scratch import scratch_root
 
 # The most that one micro-batch takes from a backlog, per shuffle partition.
 _BATCH_BYTES = 256 * 2**20
-_BATCH_ROWS = 4_000_000
 
 # An increment may sit in a few files. Small row groups let all tasks share them nevertheless.
 _REPLAY_ROW_GROUP = 20_000
@@ -57,18 +56,16 @@ def _as_deliveries(lines: DataFrame) -> DataFrame:
 def replay(rows: DataFrame, arrival: str, increments: int = 3) -> Iterator[DataFrame]:
     """Play stored rows back as a stream, in the order of the time column ``arrival``.
 
-    The files of a table are in no particular order, so the rows are first cut into increments of
-    about equal size, and into more than asked for if these would be too large for a batch. Each
-    step of the iterator lets one more arrive and yields the stream, which the caller drains.
+    The files of a table are in no particular order, so the rows are first cut into increments that
+    span equal times. Each step of the iterator lets one more arrive and yields the stream, which
+    the caller drains.
     """
     spark = rows.sparkSession
-    batch_rows = _BATCH_ROWS * shuffle_partitions(spark)
-    increments = max(increments, math.ceil(rows.count() / batch_rows))
     time = F.unix_micros(arrival)
-    shares = [(number + 1) / increments for number in range(increments)]
-    ends = rows.agg(F.percentile_approx(time, shares, 30 * increments)).first()[0] or []
-    cuts = F.lit(ends[:-1]).cast("array<bigint>")
-    increment = F.size(F.filter(cuts, lambda cut: time > cut))
+    first, last = rows.agg(F.min(time), F.max(time)).first()
+    if first is None:
+        return
+    increment = floor_div(time - first, (last - first) // increments + 1)
 
     folder = files.OwnFolder(spark, scratch_root(spark), "replay-")
     (
@@ -78,11 +75,8 @@ def replay(rows: DataFrame, arrival: str, increments: int = 3) -> Iterator[DataF
         .parquet(f"{folder.path}/waiting")
     )
     files.make_folder(spark, f"{folder.path}/arrived")
-    stream = (
-        spark.readStream.schema(rows.schema)
-        .option("recursiveFileLookup", "true")
-        .parquet(f"{folder.path}/arrived")
-    )
+    reader = stream_reader(spark).schema(rows.schema).option("recursiveFileLookup", "true")
+    stream = reader.parquet(f"{folder.path}/arrived")
     for number in range(increments):
         waiting = f"waiting/increment={number}"
         if files.exists(spark, f"{folder.path}/{waiting}"):

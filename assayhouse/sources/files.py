@@ -87,3 +87,20 @@ class Note:
     def clear(self) -> None:
         if exists(self.spark, self.path):
             self.write(None)
+
+
+class DurableNote:
+    """A note whose last value survives a write that is cut short. Two files take turns."""
+
+    def __init__(self, spark: SparkSession, stem: str) -> None:
+        self._copies = [Note(spark, f"{stem}.{turn}.json") for turn in range(2)]
+
+    def read(self) -> Any:
+        return self._latest()[1]
+
+    def write(self, value: Any) -> None:
+        version = self._latest()[0] + 1
+        self._copies[version % 2].write([version, value])
+
+    def _latest(self) -> list:
+        return max((copy.read() or [0, None] for copy in self._copies), key=lambda entry: entry[0])

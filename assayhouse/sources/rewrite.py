@@ -8,7 +8,7 @@ and a note says where they are until the table and all that is derived from it a
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass
 from itertools import count
 
@@ -16,12 +16,21 @@ from pyspark.sql import DataFrame
 
 from assayhouse.sources.files import OwnFolder
 from assayhouse.sources.scratch import materialize
-from assayhouse.sources.warehouse import Days, Table, is_among
+from assayhouse.sources.warehouse import Days, Partitions, Table, days_of
 
 log = logging.getLogger(__name__)
 
-# Brings derived tables in line with the days that changed. It may be called again for them.
-FollowUp = Callable[[Days], None]
+
+@dataclass(frozen=True)
+class Changes:
+    """The days of a table that changed and, if they are known, the numbers of the hours."""
+
+    days: Days = ()
+    hours: Collection[int] | None = None
+
+
+# Brings derived tables in line with a change. After a stop it is called again, for whole days.
+FollowUp = Callable[[Changes], None]
 
 
 @dataclass(frozen=True)
@@ -64,10 +73,17 @@ class DayRewrite:
         """Add rows to those that will be published, and return the staged copy."""
         return materialize(rows, f"{self._folder.path}/part-{next(self._parts)}")
 
-    def publish(self, replace: Days, extend: Days = (), arranged: DataFrame | None = None) -> None:
-        """Make the staged rows the whole of the days to ``replace``, and add them to the others.
+    def publish(
+        self,
+        replace: Partitions,
+        extend: Partitions = (),
+        arranged: DataFrame | None = None,
+        hours: Collection[int] | None = None,
+    ) -> None:
+        """Make the staged rows the whole of the parts to ``replace``, and add them to the others.
 
         ``arranged`` may give the replacing rows already partitioned into the files they will form.
+        ``hours`` may tell the follow-up that no others differ.
         """
         self._needed_by_next_run = True
         intent = self._announce(self._folder.path, replace, extend)
@@ -77,7 +93,7 @@ class DayRewrite:
             self._table.replace_days(self._staged(intent, replace), replace)
         if extend:
             self._table.append(self._staged(intent, extend))
-        self._finish(intent)
+        self._finish(intent, hours)
         self._needed_by_next_run = False
 
     def _resume(self, intent: _Intent) -> None:
@@ -92,19 +108,19 @@ class DayRewrite:
         if intent.folder:
             log.warning("finished a stopped rewrite; %s is no longer needed", intent.folder)
 
-    def _announce(self, folder: str | None, replace: Days, extend: Days) -> _Intent:
+    def _announce(self, folder: str | None, replace: Partitions, extend: Partitions) -> _Intent:
         intent = _Intent(folder, sorted(replace), sorted(extend), self._follow_up is not None)
         self._table.unfinished_rewrite.write(asdict(intent))
         return intent
 
-    def _staged(self, intent: _Intent, days: Days) -> DataFrame:
+    def _staged(self, intent: _Intent, partitions: Partitions) -> DataFrame:
         table = self._table
         reader = table.spark.read.schema(table.spec.schema)
         rows = reader.parquet(intent.folder, recursiveFileLookup=True)
-        return rows.where(is_among(table.day_of_row(), days))
+        return rows.where(table.row_is_in(partitions))
 
-    def _finish(self, intent: _Intent) -> None:
-        days = intent.replace + intent.extend if intent.folder else self._table.days()
+    def _finish(self, intent: _Intent, hours: Collection[int] | None = None) -> None:
+        days = days_of(intent.replace + intent.extend) if intent.folder else self._table.days()
         if self._follow_up and days:
-            self._follow_up(days)
+            self._follow_up(Changes(days, hours))
         self._table.unfinished_rewrite.clear()

@@ -3,12 +3,17 @@
 Tables are external and sit in one folder each, so a session without a lasting metastore finds
 them again just by opening the namespace. Several jobs may append to a table side by side; any
 other write needs the days it touches to itself.
+
+On a large cluster, a table that is merged into has each day split into buckets of ids. A merge then
+reads and rewrites only the buckets of the ids that it brings.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from dataclasses import replace
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -17,12 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from assayhouse.functions.times import utc_date
-from assayhouse.operators.schema_checks import check_columns
-from assayhouse.schemas import TableSpec
-from assayhouse.session import fits_one_partition
+from assayhouse.operators.schema_checks import check_columns, refusing_nulls
+from assayhouse.schemas import STRING, TableSpec, optional
+from assayhouse.session import fits_one_partition, shuffle_partitions
 from assayhouse.sources import files
 from assayhouse.sources.feeds import stream_reader
-from assayhouse.sources.scratch import scratch_root
+from assayhouse.sources.scratch import scratch_root, temporary_copy
 
 DEFAULT_NAMESPACE = "banking"
 
@@ -31,6 +36,16 @@ REQUIRED_PROPERTY = "required_columns"
 
 # UTC days as YYYY-MM-DD. Text, because dirty rows can have years that Python's dates cannot hold.
 Days = Collection[str]
+# Either whole days, or else single buckets of days, each as YYYY-MM-DD/bucket.
+Partitions = Collection[str]
+
+# Spark's name for the partition of the rows whose day is null.
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
+# A session setting: the id buckets per day of a new table. Its default follows the cluster's size.
+BUCKETS_SETTING = "spark.assayhouse.merge.buckets"
+_SHUFFLE_PARTITIONS_PER_BUCKET = 200
+_BUCKET = "id_bucket"
 
 
 class MissingTable(LookupError):
@@ -99,34 +114,48 @@ class Warehouse:
 
 
 class Table:
-    """One stored table. Every write is held to its declared columns and types."""
+    """One stored table.
+
+    Every write is held to the declared columns, types and required values. One that breaks them
+    raises ``SchemaViolation`` and leaves the table as it was.
+    """
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec) -> None:
         self.spark = warehouse.spark
-        self.spec = spec
+        self.spec = self._declared = spec
         self.name = warehouse.qualified(spec.name)
         self.path = f"{warehouse.location}/{spec.name}"
         self.staging_path = f"{warehouse.location}/_staging/{spec.name}"
         self.unfinished_rewrite = files.Note(self.spark, f"{self.staging_path}/unfinished.json")
+        self._layout = files.DurableNote(self.spark, f"{warehouse.location}/_layout/{spec.name}")
+        self.buckets = 1
+        self.added_columns: list[str] = []
 
     def create(self) -> None:
         """Enter the table in the catalog, along with any days that its folder already holds."""
         had_folder = files.exists(self.spark, self.path)
+        if layout := self._layout.read():
+            self._adopt(**layout)
+        elif self.spec.bucket_by and not had_folder:
+            usual = shuffle_partitions(self.spark) // _SHUFFLE_PARTITIONS_PER_BUCKET
+            self._change_layout(max(int(self.spark.conf.get(BUCKETS_SETTING, str(usual))), 1), [])
         files.make_folder(self.spark, self.path)
-        day = self.spec.day_column
-        columns = [f"`{field.name}` {field.dataType.simpleString()}" for field in self.spec.schema]
-        if self.spec.day_of:
-            columns.append(f"{day} date")
+        types = {field.name: field.dataType.simpleString() for field in self.spec.schema}
+        partitioning = self._partition_types()
+        columns = ", ".join(f"`{name}` {kind}" for name, kind in (types | partitioning).items())
         self.spark.sql(
             f"""
-            CREATE TABLE IF NOT EXISTS {self.name} ({", ".join(columns)}) USING parquet
-            {f"PARTITIONED BY ({day})" if day else ""}
+            CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet
+            {f"PARTITIONED BY ({', '.join(partitioning)})" if partitioning else ""}
             LOCATION :path
             TBLPROPERTIES ('{REQUIRED_PROPERTY}' = '{",".join(self.spec.required_names)}')
             """,
             {"path": self.path},
         )
-        if day and had_folder:
+        for name in self.added_columns:
+            if name not in self.spark.table(self.name).columns:
+                self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMN `{name}` string")
+        if partitioning and had_folder:
             self.spark.catalog.recoverPartitions(self.name)
 
     def recreate(self) -> None:
@@ -134,31 +163,72 @@ class Table:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
         self.create()
         # Dropping an external table leaves its files, so the new one is emptied as well.
-        target = f"OVERWRITE {self.name} WITH (partitionOverwriteMode = 'static')"
-        self._insert(target, self._as_stored(self._no_rows()))
+        with self._as_stored(self._no_rows()) as nothing:
+            self._insert(f"OVERWRITE {self.name} WITH (partitionOverwriteMode = 'static')", nothing)
         self.unfinished_rewrite.clear()
 
+    def add_column(self, name: str) -> None:
+        """Add an optional string column for good, unless it was added before."""
+        if name in self.added_columns:
+            return
+        taken = {column.lower() for column in self.scan().columns}
+        if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII) or name.lower() in taken:
+            raise ValueError(f"{name!r} cannot be a new column of {self.name}")
+        self._change_layout(self.buckets, [*self.added_columns, name])
+        self.create()
+
+    def partitions(self) -> set[str]:
+        """The days that a partitioned table holds, or the buckets of days if it has buckets."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return {re.sub(r"\w+=", "", row.partition) for row in listed}
+
     def days(self) -> set[str]:
-        """The days that a partitioned table holds."""
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {row.partition.partition("=")[2] for row in partitions}
+        return days_of(self.partitions())
 
     def day_of_row(self, prefix: str = "") -> Column:
         """The day under which a row is stored. ``prefix`` leads to a row nested in a struct."""
-        return utc_date(F.coalesce(*(prefix + name for name in self.spec.day_of)))
+        if not self.spec.day_of:
+            return F.col(prefix + self.spec.day_column)
+        return utc_date(self.time_of_row(prefix))
+
+    def time_of_row(self, prefix: str = "") -> Column:
+        return F.coalesce(*(prefix + name for name in self.spec.day_of))
+
+    def bucket_of_row(self) -> Column:
+        return F.pmod(F.xxhash64(F.lit(_BUCKET), self.spec.bucket_by), self.buckets).cast("int")
+
+    def partition_of_row(self, prefix: str = "") -> Column:
+        """Where a row is stored, as ``partitions`` writes it."""
+        day = F.coalesce(self.day_of_row(prefix).cast("string"), F.lit(_NO_DAY))
+        return F.concat_ws("/", day, self.bucket_of_row()) if self.buckets > 1 else day
+
+    def scanned_partition(self) -> Column:
+        """The same for a row of ``scan``, without reading any column of its file."""
+        return F.concat_ws("/", *self._partition_types())
+
+    def row_is_in(self, partitions: Partitions) -> Column:
+        """Whether a row, stored or not, belongs to one of these days or buckets."""
+        if days_of(partitions) == set(partitions):
+            return _is_among(self.day_of_row(), partitions)
+        return self.partition_of_row().isin(sorted(partitions))
 
     def refresh(self) -> None:
         """Forget the session's cached list of files, which another session may have outdated."""
         self.spark.catalog.refreshTable(self.name)
 
-    def scan(self, days: Days | None = None) -> DataFrame:
-        """The table as SQL sees it, partition column included; all of it or only some days."""
+    def scan(self, partitions: Partitions | None = None) -> DataFrame:
+        """The table as SQL sees it, partition columns included; all of it or only some parts."""
         rows = self.spark.table(self.name)
-        return rows if days is None else rows.where(is_among(F.col(self.spec.day_column), days))
+        if partitions is None:
+            return rows
+        rows = rows.where(_is_among(F.col(self.spec.day_column), days_of(partitions)))
+        if days_of(partitions) == set(partitions):
+            return rows
+        return rows.where(self.scanned_partition().isin(sorted(partitions)))
 
-    def read(self, days: Days | None = None) -> DataFrame:
-        """The stored rows with their declared and load columns."""
-        return self.scan(days).select(*self.spec.schema.names)
+    def read(self, partitions: Partitions | None = None) -> DataFrame:
+        """The stored rows with their declared, load and added columns."""
+        return self.scan(partitions).select(*self.spec.schema.names)
 
     def stream(self) -> DataFrame:
         """The table's files as a stream. Rows that a compaction moves to a new file come again."""
@@ -166,34 +236,52 @@ class Table:
         return reader.options(recursiveFileLookup=True, ignoreMissingFiles=True).parquet(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows. A partitioned table keeps the old ones until the new are written."""
+        """Replace all rows. The old ones stay until all the new ones are computed and checked."""
         if self.spec.day_column:
             self.replace_days(rows, self.days())
             self.unfinished_rewrite.clear()
-        else:
-            self._insert(f"OVERWRITE {self.name}", self._as_stored(rows))
+            return
+        # Spark empties a table without partitions before it computes the rows.
+        with self._as_stored(rows) as stored, temporary_copy(stored) as checked:
+            self._insert(f"OVERWRITE {self.name}", checked)
 
-    def replace_days(self, rows: DataFrame, days: Days, arrange: bool = True) -> None:
+    def replace_days(self, rows: DataFrame, days: Partitions, arrange: bool = True) -> None:
         """Make ``rows``, which all belong to ``days`` or to new days, the whole of those days.
 
-        Spark's dynamic overwrite skips a day that receives no rows, so those are cleared after it.
-        ``rows`` must not read this table; see ``DayRewrite`` for that. Without ``arrange`` they
-        are written as they are partitioned.
+        Single buckets of days can be replaced in the same way. Spark's dynamic overwrite skips a
+        partition that receives no rows, so those are cleared after it. A stop can lose the old
+        rows; if the new ones cannot be computed without them, use ``DayRewrite``. Without
+        ``arrange`` the rows are written as they are partitioned.
         """
-        stored = self._as_stored(rows, arrange)
         target = f"OVERWRITE {self.name} WITH (partitionOverwriteMode = 'dynamic')"
-        held = self.days() & set(days) if days else set()
-        if not held:
-            self._insert(target, stored)
-            return
+        replaced = set(days)
+        listed = self.partitions() if replaced else ()
+        held = {name for name in listed if replaced & {name, *days_of([name])}}
         written = Observation()
-        filled = F.collect_set(self.spec.day_column).cast("array<string>").alias("days")
-        self._insert(target, stored.observe(written, filled))
-        for day in held - set(written.get["days"]):
-            partition = f"PARTITION ({self.spec.day_column} = '{day}')"
+        filled = F.collect_set(self.partition_of_row()).alias("partitions")
+        with self._as_stored(rows, arrange) as stored:
+            self._insert(target, stored.observe(written, filled) if held else stored)
+        if held:
+            self.drop_partitions(held - set(written.get["partitions"]))
+
+    def drop_partitions(self, partitions: Collection[str]) -> None:
+        """Empty some of ``partitions()``, and take them out of the catalog together."""
+        clauses = []
+        for partition in partitions:
+            values = ("NULL" if text == _NO_DAY else f"'{text}'" for text in partition.split("/"))
+            pairs = ", ".join(map("{} = {}".format, self._partition_types(), values))
+            clauses.append(f"PARTITION ({pairs})")
             nothing = self._no_rows().drop(self.spec.day_column)
-            self._insert(f"OVERWRITE {self.name} {partition}", nothing)
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
+            self._insert(f"OVERWRITE {self.name} {clauses[-1]}", nothing)
+        if clauses:
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(clauses)}")
+
+    def drop_days_before(self, day_number: int) -> None:
+        """Drop all that is stored under earlier days, which are counted from the epoch."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}")
+        name = F.regexp_replace("partition", r"\w+=", "")
+        is_old = F.unix_date(F.substring_index(name, "/", 1).try_cast("date")) < day_number
+        self.drop_partitions([row[0] for row in listed.where(is_old).select(name).collect()])
 
     def append(self, rows: DataFrame) -> int:
         """Add rows and return their number. Rows without a landing time get the present one."""
@@ -201,16 +289,17 @@ class Table:
         if lands_now:
             rows = rows.withColumn("landed_at", F.current_timestamp())
         written = Observation()
-        stored = self._as_stored(rows, arrange=not lands_now)
         # By default all appends share one work folder: each would publish the leftovers of a
         # killed one, and delete the work of one that is still running.
         work = files.OwnFolder(self.spark, f"{self.path}/_temporary")
         target = (
             f"INTO {self.name} WITH ('mapreduce.job.application.attempt.id' = '{work.number}', "
+            "'mapreduce.fileoutputcommitter.algorithm.version' = '1', "
             "'mapreduce.fileoutputcommitter.cleanup.skipped' = 'true')"
         )
         try:
-            self._insert(target, stored.observe(written, F.count("*").alias("rows")))
+            with self._as_stored(rows, arrange=not lands_now) as stored:
+                self._insert(target, stored.observe(written, F.count("*").alias("rows")))
         finally:
             work.remove()
         return written.get["rows"]
@@ -228,22 +317,43 @@ class Table:
             rows = rows.join(stored.distinct(), key, "left_anti")
         return self.append(rows)
 
-    def _as_stored(self, rows: DataFrame, arrange: bool = True) -> DataFrame:
-        """The table's columns of ``rows``. Optional ones that are left out become null."""
+    def _adopt(self, buckets: int, added_columns: list[str]) -> None:
+        self.buckets, self.added_columns = buckets, added_columns
+        added = tuple(optional(name, STRING) for name in added_columns)
+        self.spec = replace(self._declared, load_columns=self._declared.load_columns + added)
+
+    def _change_layout(self, buckets: int, added_columns: list[str]) -> None:
+        self._layout.write({"buckets": buckets, "added_columns": added_columns})
+        self._adopt(buckets, added_columns)
+
+    def _partition_types(self) -> dict[str, str]:
+        days = {self.spec.day_column: "date"} if self.spec.day_column else {}
+        return days | {_BUCKET: "int"} if self.buckets > 1 else days
+
+    @contextmanager
+    def _as_stored(self, rows: DataFrame, arrange: bool = True) -> Iterator[DataFrame]:
+        """The table's columns of ``rows``, to be written within the block.
+
+        Optional columns that are left out become null.
+        """
         spec, given = self.spec, set(rows.columns)
         left_out = [field for field in spec.schema if field.nullable and field.name not in given]
         whole = rows.select("*", *map(_null, left_out))
         check_columns(whole.schema, spec)
-        stored = whole.select(*spec.schema.names)
-        if spec.day_of:
-            stored = stored.withColumn(spec.day_column, self.day_of_row())
-        if not (spec.day_column and arrange):
-            return stored
-        if spec.is_summary or fits_one_partition(rows):
-            # Creating the files is all the work here, and a rebalance would leave it to one task.
-            return stored.repartition(self.spark.sparkContext.defaultParallelism, spec.day_column)
-        # A quiet day becomes one file, and a busy day is split over as many tasks as it needs.
-        return stored.hint("rebalance", spec.day_column)
+        with refusing_nulls(whole.select(*spec.schema.names), spec) as stored:
+            if spec.day_of:
+                stored = stored.withColumn(spec.day_column, self.day_of_row())
+            if self.buckets > 1:
+                stored = stored.withColumn(_BUCKET, self.bucket_of_row())
+            partitioning = self._partition_types()
+            if not (partitioning and arrange):
+                yield stored
+            elif spec.is_summary or fits_one_partition(rows):
+                # Creating the files is all the work here. A rebalance would leave it to one task.
+                yield stored.repartition(self.spark.sparkContext.defaultParallelism, *partitioning)
+            else:
+                # A quiet day becomes one file, and a busy one is split over as many as it needs.
+                yield stored.hint("rebalance", *partitioning)
 
     def _no_rows(self) -> DataFrame:
         return self.spark.range(0).select(*map(_null, self.spec.schema))
@@ -255,8 +365,8 @@ class Table:
         self.refresh()
 
 
-def is_among(day: Column, days: Days) -> Column:
-    return day.isin([F.expr(f"DATE'{text}'") for text in sorted(days)])
+def days_of(partitions: Partitions) -> set[str]:
+    return {partition.partition("/")[0] for partition in partitions}
 
 
 def distinct_days(rows: DataFrame, *dates: Column) -> set[str]:
@@ -265,5 +375,10 @@ def distinct_days(rows: DataFrame, *dates: Column) -> set[str]:
     return {row.day for row in found.select(F.col("day").cast("string")).collect()}
 
 
+def _is_among(day: Column, days: Days) -> Column:
+    is_listed = day.isin([F.expr(f"DATE'{text}'") for text in sorted(days) if text != _NO_DAY])
+    return is_listed | day.isNull() if _NO_DAY in days else is_listed
+
+
 def _null(field: StructField) -> Column:
     return F.lit(None).cast(field.dataType).alias(field.name)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayhouse.functions.times import HOUR, period_start
@@ -17,10 +17,10 @@ from assayhouse.operators.gold import hourly_totals
 from assayhouse.operators.messages import accepted, inspect_messages
 from assayhouse.operators.silver import SURVIVOR_ORDER, keep_valid_amounts
 from assayhouse.schemas import DECODED_MESSAGE, GOLD_HOURLY, TRANSACTION_FIELDS, landing_table
-from assayhouse.sources.feeds import replay
-from assayhouse.sources.inputs import TOPIC_MESSAGES, read_input
-from assayhouse.sources.warehouse import Warehouse
-from assayhouse.streaming.runner import MicroBatch, run_stream
+from assayhouse.sources.inputs import TOPIC_MESSAGES, stream_input
+from assayhouse.sources.warehouse import Table, Warehouse
+from assayhouse.streaming.in_order import run_in_order
+from assayhouse.streaming.runner import MicroBatch
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +28,24 @@ CLOSED_HOURS = landing_table("gold_closed_hours", GOLD_HOURLY.columns)
 LATE_MESSAGES = landing_table("late_messages", DECODED_MESSAGE)
 
 
+def hour_end() -> Column:
+    """When the hour of a transaction ends, in microseconds."""
+    return F.unix_micros(period_start("timestamp", HOUR)) + HOUR
+
+
+def close_hours(batch: MicroBatch, totals: Table, counted: DataFrame, until: int) -> int:
+    """Add rows to the open hours, and publish those that end by ``until``. Returns their rows."""
+
+    def once_per_hour(rows: DataFrame) -> DataFrame:
+        hourly = rows.withColumn("hour", hour_end())
+        return least_per_key(hourly, ["hour", "transaction_id"], SURVIVOR_ORDER).drop("hour")
+
+    waiting = batch.with_carried(counted.select(*TRANSACTION_FIELDS))
+    batch.carry(once_per_hour(waiting.where(hour_end() > until)))
+    final = hourly_totals(once_per_hour(waiting.where(hour_end() <= until)))
+    return batch.append_once(totals, final, ["transaction_type", "hour_window"])
+
+
 def publish_closed_hours(
     warehouse: Warehouse, deliveries: DataFrame, every: str | None = None, grace: int = HOUR
 ) -> None:
@@ -40,31 +58,18 @@ def publish_closed_hours(
 
     def close(batch: MicroBatch) -> None:
         before, now = batch.advance_clock("publish_time")
-        hour = period_start("timestamp", HOUR)
-        deadline = F.unix_micros(hour) + HOUR + grace
-        is_late = deadline <= F.greatest(F.unix_micros("publish_time"), F.lit(before))
-
+        is_late = hour_end() + grace <= F.greatest(F.unix_micros("publish_time"), F.lit(before))
         usable = keep_valid_amounts(accepted(batch.rows))
         late = batch.append_once(late_messages, usable.where(is_late).distinct())
-        on_time = batch.with_carried(usable.where(~is_late).select(*TRANSACTION_FIELDS))
-
-        def kept(rows: DataFrame) -> DataFrame:
-            keys = ["hour", "transaction_id"]
-            return least_per_key(rows.withColumn("hour", hour), keys, SURVIVOR_ORDER).drop("hour")
-
-        batch.carry(kept(on_time.where(deadline > now)))
-        final = hourly_totals(kept(on_time.where(deadline <= now)))
-        published = batch.append_once(closed_hours, final, ["transaction_type", "hour_window"])
+        published = close_hours(batch, closed_hours, usable.where(~is_late), now - grace)
         log.info("batch %d: %d totals published, %d late messages", batch.number, published, late)
 
     inspected = inspect_messages(deliveries).drop("payload")
-    run_stream(warehouse, "closed_hours", inspected, close, every)
+    run_in_order(warehouse, "closed_hours", inspected, "publish_time", close, every)
 
 
-def stream_gold_closed_hours(spark: SparkSession, data_dir: str, increments: int = 3) -> DataFrame:
-    """Replay the topic in publishing order, and return the hours that closed."""
+def stream_gold_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drain the topic in publishing order, and return the hours that closed."""
     warehouse = Warehouse.open(spark)
-    topic = read_input(spark, data_dir, TOPIC_MESSAGES)
-    for deliveries in replay(topic, "publish_time", increments):
-        publish_closed_hours(warehouse, deliveries)
+    publish_closed_hours(warehouse, stream_input(spark, data_dir, TOPIC_MESSAGES))
     return warehouse.table(CLOSED_HOURS).read().select(*CLOSED_HOURS.names)

@@ -10,10 +10,10 @@ from assayhouse.operators.dedup import least_per_key
 from assayhouse.operators.messages import accepted, inspect_messages
 from assayhouse.operators.silver import SURVIVOR_ORDER, keep_valid_amounts
 from assayhouse.schemas import DECODED_MESSAGE, landing_table
-from assayhouse.sources.feeds import replay
-from assayhouse.sources.inputs import TOPIC_MESSAGES, read_input
+from assayhouse.sources.inputs import TOPIC_MESSAGES, stream_input
 from assayhouse.sources.warehouse import Warehouse
-from assayhouse.streaming.runner import MicroBatch, run_stream
+from assayhouse.streaming.in_order import run_in_order
+from assayhouse.streaming.runner import MicroBatch
 
 FORWARDED = landing_table("forwarded_transactions", DECODED_MESSAGE)
 
@@ -24,7 +24,7 @@ def forward_without_repeats(
     """Forward a message unless its id was published at most ``horizon`` before it.
 
     A dropped repeat also renews the id, which ``dropDuplicatesWithinWatermark`` would not do. Ids
-    that have been silent for longer are forgotten. Batches must come in publishing order.
+    that have been silent for longer are forgotten.
     """
     forwarded = warehouse.table(FORWARDED)
 
@@ -52,13 +52,11 @@ def forward_without_repeats(
         batch.carry(recent.groupBy("transaction_id").agg(F.max("last_seen").alias("last_seen")))
 
     usable = keep_valid_amounts(accepted(inspect_messages(deliveries))).drop("payload")
-    run_stream(warehouse, "dedup_horizon", usable, forward, every)
+    run_in_order(warehouse, "dedup_horizon", usable, "publish_time", forward, every)
 
 
-def stream_dedup_horizon(spark: SparkSession, data_dir: str, increments: int = 3) -> DataFrame:
-    """Replay the topic in publishing order, and return the messages that were forwarded."""
+def stream_dedup_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drain the topic in publishing order, and return the messages that were forwarded."""
     warehouse = Warehouse.open(spark)
-    topic = read_input(spark, data_dir, TOPIC_MESSAGES)
-    for deliveries in replay(topic, "publish_time", increments):
-        forward_without_repeats(warehouse, deliveries)
+    forward_without_repeats(warehouse, stream_input(spark, data_dir, TOPIC_MESSAGES))
     return warehouse.table(FORWARDED).read().select(*FORWARDED.names)

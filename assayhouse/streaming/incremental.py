@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from assayhouse.operators.schema_checks import check_rows
 from assayhouse.operators.skew import skew_join
 from assayhouse.operators.uploads import conforming, inspect_uploads
-from assayhouse.plans.derived import create_gold
+from assayhouse.plans.derived import catch_up, create_gold
 from assayhouse.plans.file_loads import load_lines
 from assayhouse.plans.merge import merge_into_silver
 from assayhouse.plans.provision import create_tables
@@ -43,6 +43,7 @@ def follow_bronze(warehouse: Warehouse, landings: DataFrame, every: str | None =
     The stream's checkpoint remembers which files are done. Without new ones nothing is written.
     """
     create_gold(warehouse)
+    catch_up(warehouse)
 
     def refresh(batch: MicroBatch) -> None:
         check_rows(batch.rows, SILVER)
@@ -60,6 +61,7 @@ def follow_loads(
     A load is recorded as released last of all; the steps before that can be repeated.
     """
     create_tables(warehouse)
+    catch_up(warehouse)
     released = warehouse.table(RELEASED_LOADS)
 
     def release(batch: MicroBatch) -> None:

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from assayhouse.operators.messages import accepted, inspect_messages, rejected
+from assayhouse.plans.evolution import with_adopted_fields
 from assayhouse.plans.quarantine import MESSAGE_QUARANTINE
 from assayhouse.schemas import BRONZE
 from assayhouse.sources.inputs import TOPIC_MESSAGES, stream_input
@@ -26,7 +27,7 @@ def ingest(warehouse: Warehouse, deliveries: DataFrame, every: str | None = None
 
     def land(batch: MicroBatch) -> None:
         rows = accepted(batch.rows).withColumnRenamed("payload", "data")
-        landed = batch.append_once(bronze, rows)
+        landed = batch.append_once(bronze, with_adopted_fields(rows, bronze))
         set_aside = batch.append_once(quarantine, rejected(batch.rows))
         log.info("batch %d: %d rows landed, %d rejected", batch.number, landed, set_aside)
 

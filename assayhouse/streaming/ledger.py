@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from assayhouse.operators.gold import hourly_totals
 from assayhouse.operators.ledger import DELETE, LEDGER_VALUES, is_booked, latest_changes
-from assayhouse.plans.derived import days_behind
+from assayhouse.plans.derived import recompute
 from assayhouse.plans.merge import merge
 from assayhouse.schemas import (
     BIGINT,
@@ -22,7 +22,8 @@ from assayhouse.schemas import (
 )
 from assayhouse.sources.feeds import replay
 from assayhouse.sources.inputs import LEDGER_CHANGES, read_input, stream_input
-from assayhouse.sources.warehouse import Days, Warehouse
+from assayhouse.sources.rewrite import Changes
+from assayhouse.sources.warehouse import Warehouse
 from assayhouse.streaming.runner import MicroBatch, run_stream
 
 # Each transaction's deciding change. A delete stays here as a tombstone, filed under the day of
@@ -32,6 +33,7 @@ LEDGER_STATE = TableSpec(
     LEDGER_CHANGES.columns,
     day_column="event_date",
     day_of=("timestamp", "committed_at"),
+    bucket_by="transaction_id",
 )
 LEDGER_HOURLY = summary_table(
     "ledger_hourly",
@@ -72,8 +74,12 @@ def apply_changes(warehouse: Warehouse, changes: DataFrame, every: str | None =
 def keep_ledger_totals_current(
     warehouse: Warehouse, changes: DataFrame, every: str | None = None
 ) -> None:
-    """Apply changes, and recompute the hourly totals of each day that a row joined or left."""
+    """Apply changes, and recompute the totals of each hour that a row joined or left.
+
+    Totals that are new to a loaded copy are filled first, whether or not a change follows.
+    """
     warehouse.table(LEDGER_HOURLY)
+    _refresh_totals(warehouse, Changes())
     apply_changes(warehouse, changes, every)
 
 
@@ -94,11 +100,12 @@ def stream_ledger_gold(
     return warehouse.table(LEDGER_HOURLY).read()
 
 
-def _refresh_totals(warehouse: Warehouse, days: Days) -> None:
-    if not warehouse.has(LEDGER_HOURLY):
-        return
-    state, hourly = warehouse.table(LEDGER_STATE), warehouse.table(LEDGER_HOURLY)
-    days = days_behind(hourly, state, days)
-    counting = state.read(days).where(is_booked()).dropna()
-    widened = counting.withColumn("amount", F.col("amount").cast(MONEY_TOTAL))
-    hourly.replace_days(hourly_totals(widened), days)
+def _refresh_totals(warehouse: Warehouse, changes: Changes) -> None:
+    if warehouse.has(LEDGER_HOURLY):
+        hourly, state = warehouse.table(LEDGER_HOURLY), warehouse.table(LEDGER_STATE)
+        recompute(hourly, state, _booked_totals, changes)
+
+
+def _booked_totals(state: DataFrame) -> DataFrame:
+    counting = state.where(is_booked()).dropna()
+    return hourly_totals(counting.withColumn("amount", F.col("amount").cast(MONEY_TOTAL)))

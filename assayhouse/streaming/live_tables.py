@@ -7,24 +7,37 @@ one stream with one checkpoint, which updates whichever totals the namespace has
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayhouse.operators.messages import ACCEPTED, accepted, inspect_messages, rejected
-from assayhouse.plans.derived import SLIDING_TOTALS, create_gold
+from assayhouse.plans.derived import SLIDING_TOTALS, catch_up, create_gold
 from assayhouse.plans.merge import merge_into_silver
 from assayhouse.plans.quarantine import MESSAGE_QUARANTINE
-from assayhouse.schemas import GOLD_HOURLY, SILVER
-from assayhouse.sources.inputs import TOPIC_MESSAGES, stream_input
+from assayhouse.plans.refresh import read_gold, refresh
+from assayhouse.schemas import GOLD_HOURLY, SILVER, TableSpec
+from assayhouse.sources.files import Note, exists
+from assayhouse.sources.inputs import TOPIC_MESSAGES, scan_bronze, stream_input
 from assayhouse.sources.warehouse import Warehouse
-from assayhouse.streaming.runner import MicroBatch, run_stream
+from assayhouse.streaming.runner import MicroBatch, run_stream, stream_folder
+
+_STREAM = "live_silver"
+
+# Gold hourly as it stood when the stream took over from the batch refresh.
+GOLD_AT_CUTOVER = TableSpec("gold_hourly_at_cutover", GOLD_HOURLY.columns)
 
 
 def keep_silver_current(
     warehouse: Warehouse, deliveries: DataFrame, every: str | None = None
 ) -> None:
-    """Merge each batch of accepted messages into Silver, and quarantine the rest."""
+    """Merge each batch of accepted messages into Silver, and quarantine the rest.
+
+    Totals that are new to a loaded namespace are filled first, whether or not a message follows.
+    """
     quarantine = warehouse.table(MESSAGE_QUARANTINE)
+    catch_up(warehouse)
 
     def upsert(batch: MicroBatch) -> None:
         batch.append_once(quarantine, rejected(batch.rows))
@@ -32,13 +45,13 @@ def keep_silver_current(
 
     rejected_payload = F.when(F.col("verdict") != ACCEPTED, F.col("payload"))
     inspected = inspect_messages(deliveries).withColumn("payload", rejected_payload)
-    run_stream(warehouse, "live_silver", inspected, upsert, every)
+    run_stream(warehouse, _STREAM, inspected, upsert, every)
 
 
 def keep_gold_current(
     warehouse: Warehouse, deliveries: DataFrame, every: str | None = None
 ) -> None:
-    """The always-on job: Silver, and both Gold tables for the days that each batch changed."""
+    """The always-on job: Silver, and both Gold tables for the hours that each batch changed."""
     create_gold(warehouse)
     keep_silver_current(warehouse, deliveries, every)
 
@@ -51,6 +64,27 @@ def keep_sliding_totals_current(
     keep_silver_current(warehouse, deliveries, every)
 
 
+def cut_over(
+    warehouse: Warehouse,
+    read_bronze: Callable[[], DataFrame],
+    deliveries: DataFrame,
+    every: str | None = None,
+) -> None:
+    """Move from batch refreshes to the always-on job, keeping history that the topic has lost.
+
+    Silver and Gold are seeded from Bronze once, and a later run does not open Bronze at all.
+    Messages that Bronze had too are recognised by their ids, so the overlap counts once.
+    """
+    seeded = Note(warehouse.spark, f"{stream_folder(warehouse, _STREAM)}/seeded.json")
+    if not seeded.read():
+        if exists(warehouse.spark, f"{stream_folder(warehouse, _STREAM)}/checkpoint"):
+            raise RuntimeError("the stream has run here already; seeding would erase what it added")
+        refresh(warehouse, read_bronze())
+        warehouse.store(GOLD_AT_CUTOVER, warehouse.table(GOLD_HOURLY).read())
+        seeded.write(True)
+    keep_gold_current(warehouse, deliveries, every)
+
+
 def stream_silver(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Drain the topic into Silver, and return it."""
     warehouse = Warehouse.open(spark, namespace)
@@ -74,3 +108,16 @@ def stream_sliding_totals(
     warehouse = Warehouse.open(spark, namespace)
     keep_sliding_totals_current(warehouse, stream_input(spark, data_dir, TOPIC_MESSAGES))
     return warehouse.table(SLIDING_TOTALS).read()
+
+
+def batch_to_stream_cutover(
+    spark: SparkSession, data_dir: str, namespace: str | None = None
+) -> DataFrame:
+    """Seed from the Bronze input, drain the topic, and return Gold beside its seeded counts."""
+    warehouse = Warehouse.open(spark, namespace)
+    deliveries = stream_input(spark, data_dir, TOPIC_MESSAGES)
+    cut_over(warehouse, lambda: scan_bronze(spark, data_dir), deliveries)
+    keys, gold = ["transaction_type", "hour_window"], read_gold(warehouse)
+    seeded = warehouse.table(GOLD_AT_CUTOVER).read().select(*keys, "total_transactions")
+    both = gold.join(seeded.toDF(*keys, "seeded"), keys, "left")
+    return both.select(*gold.columns, F.coalesce("seeded", F.lit(0)).alias("seeded_transactions"))

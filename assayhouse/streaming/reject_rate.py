@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayhouse.functions.times import HOUR, period_start
+from assayhouse.functions.times import HOUR, around_hours, period_number, period_start
 from assayhouse.operators.messages import ACCEPTED, FAULTS, inspect_messages
+from assayhouse.plans.derived import recompute
 from assayhouse.schemas import (
     BIGINT,
     BOOLEAN,
@@ -17,7 +20,8 @@ from assayhouse.schemas import (
     summary_table,
 )
 from assayhouse.sources.inputs import TOPIC_MESSAGES, stream_input
-from assayhouse.sources.warehouse import Warehouse, distinct_days
+from assayhouse.sources.rewrite import Changes
+from assayhouse.sources.warehouse import Warehouse
 from assayhouse.streaming.runner import MicroBatch, run_stream
 
 MESSAGE_VERDICTS = TableSpec(
@@ -57,15 +61,19 @@ def watch_reject_rate(
 ) -> None:
     """Count each message once, however late it is delivered again.
 
-    A redelivery has the original's ``publish_time``, so a batch needs only its own days of the
+    A redelivery has the original's ``publish_time``, so a batch needs only its own hours of the
     stored verdicts, both to recognise repeats and to count again.
     """
     verdicts, rates = warehouse.table(MESSAGE_VERDICTS), warehouse.table(REJECT_RATES)
+    totals = partial(hourly_verdicts, alert_share=alert_share)
 
     def count(batch: MicroBatch) -> None:
-        days = distinct_days(batch.rows, verdicts.day_of_row())
-        verdicts.append_new(batch.rows.distinct(), "message_id", days)
-        rates.replace_days(hourly_verdicts(verdicts.read(days), alert_share), days)
+        touched = (verdicts.partition_of_row(), period_number("publish_time", HOUR))
+        days, hours = batch.rows.agg(*map(F.collect_set, touched)).first()
+        known = verdicts.read(days).where(around_hours("publish_time", hours))
+        verdicts.append(batch.rows.distinct().join(known, "message_id", "left_anti"))
+        # A stopped attempt may have lost the other hours of its days, so a retry counts those too.
+        recompute(rates, verdicts, totals, Changes(days, None if batch.first_tried else hours))
 
     judged = inspect_messages(deliveries).select(*MESSAGE_VERDICTS.names)
     run_stream(warehouse, "reject_rate", judged, count, every)

@@ -9,38 +9,54 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime, timezone
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
-from assayhouse.session import using_shuffle_partitions
 from assayhouse.sources.files import Note
 from assayhouse.sources.scratch import cached
 from assayhouse.sources.warehouse import Table, Warehouse
 
 # The clock of a stream that has seen no time yet, in microseconds since the epoch.
-_NEVER = -(2**62)
+NEVER = -(2**62)
 
 
 @dataclass(frozen=True)
 class MicroBatch:
+    """``first_tried`` is the UTC day of an earlier attempt at this batch, if there was one."""
+
     rows: DataFrame
     stream: str
     number: int
-    is_retry: bool
+    first_tried: str | None
     folder: str
 
+    @classmethod
+    def start(cls, warehouse: Warehouse, stream: str, number: int, rows: DataFrame) -> MicroBatch:
+        folder = stream_folder(warehouse, stream)
+        note = Note(warehouse.spark, f"{folder}/last_started.json")
+        last_number, day = note.read() or (None, None)
+        if last_number == number:
+            return cls(rows, stream, number, day, folder)
+        note.write([number, datetime.now(timezone.utc).date().isoformat()])
+        return cls(rows, stream, number, None, folder)
+
     def append_once(self, table: Table, rows: DataFrame, key: Sequence[str] | None = None) -> int:
         """Append rows of this batch to a landing table, and return how many were added.
 
         A retry adds only what is missing, even if the first attempt stopped in mid-commit. Rows
         are compared whole and with their repeats, or by ``key`` if they hold floating-point sums.
+        They land now, so the retry reads only the days since the first attempt.
         """
         batch_key = f"{self.stream}-{self.number}"
-        rows = rows.select(*(name for name in table.spec.schema.names if name in rows.columns))
-        if self.is_retry:
-            written = table.read().where(F.col("batch_key") == batch_key).select(*rows.columns)
+        given = set(rows.columns) - {"landed_at"}
+        rows = rows.select(*(name for name in table.spec.schema.names if name in given))
+        if self.first_tried:
+            recent = table.scan().where(F.col(table.spec.day_column) >= self.first_tried)
+            written = recent.where(F.col("batch_key") == batch_key).select(*rows.columns)
             rows = rows.join(written, list(key), "left_anti") if key else rows.exceptAll(written)
         return table.append(rows.withColumn("batch_key", F.lit(batch_key)))
 
@@ -58,52 +74,53 @@ class MicroBatch:
         """Hand rows to the next batch. Whatever is not handed on is forgotten."""
         rows.write.mode("overwrite").parquet(f"{self._slot(self.number)}/rows")
 
+    def recall(self, name: str, initial: Any) -> Any:
+        """The small value that the batch before passed to ``remember``."""
+        return self._note(name, self.number - 1).read() if self.number else initial
+
+    def remember(self, name: str, value: Any) -> None:
+        self._note(name, self.number).write(value)
+
     def advance_clock(self, time: str) -> tuple[int, int]:
         """The greatest ``time`` in the stream before this batch and with it, in microseconds."""
-        before = self._clock(self.number - 1).read() if self.number else _NEVER
+        before = self.recall(time, NEVER)
         now = self.rows.agg(F.greatest(F.max(F.unix_micros(time)), F.lit(before))).first()[0]
-        self._clock(self.number).write(now)
+        self.remember(time, now)
         return before, now
 
-    def _clock(self, number: int) -> Note:
-        return Note(self.rows.sparkSession, f"{self._slot(number)}/clock.json")
+    def _note(self, name: str, number: int) -> Note:
+        return Note(self.rows.sparkSession, f"{self._slot(number)}/{name}.json")
 
     def _slot(self, number: int) -> str:
         # Two slots are enough: a batch starts only once the one before it is committed.
         return f"{self.folder}/carried/{number % 2}"
 
 
+def stream_folder(warehouse: Warehouse, name: str) -> str:
+    return f"{warehouse.location}/_streams/{name}"
+
+
 def run_stream(
     warehouse: Warehouse,
     name: str,
     source: DataFrame,
     handle: Callable[[MicroBatch], None],
     every: str | None = None,
-    state_partitions: int | None = None,
-) -> StreamingQuery:
+) -> None:
     """Pass the new rows of ``source`` to ``handle``, going on where the last run of ``name`` ended.
 
     Returns once all that had arrived is handled. With an interval such as ``"1 minute"`` for
-    ``every``, it keeps running until the query is stopped. If ``source`` has stateful operators,
-    their partitions are fixed at the first run: ``state_partitions``, or the session's number.
+    ``every``, it keeps running until the query is stopped. A backlog is cut into batches in no
+    particular order; see ``run_in_order`` for jobs that depend on one.
     """
-    folder = f"{warehouse.location}/_streams/{name}"
-    last_started = Note(warehouse.spark, f"{folder}/last_started.json")
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        is_retry = last_started.read() == number
-        if not is_retry:
-            last_started.write(number)
         with cached(rows):
-            handle(MicroBatch(rows, name, number, is_retry, folder))
+            handle(MicroBatch.start(warehouse, name, number, rows))
 
     writer = source.writeStream.foreachBatch(on_batch).queryName(f"{warehouse.namespace}.{name}")
-    writer = _triggered(writer, every).option("checkpointLocation", f"{folder}/checkpoint")
-    # A query copies the session's settings as it starts, so the change can be undone at once.
-    with using_shuffle_partitions(source.sparkSession, state_partitions):
-        query = writer.start()
-    query.awaitTermination()
-    return query
+    checkpoint = f"{stream_folder(warehouse, name)}/checkpoint"
+    _triggered(writer, every).option("checkpointLocation", checkpoint).start().awaitTermination()
 
 
 def _triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:

@@ -16,10 +16,10 @@ from assayhouse.operators.ledger import inserts
 from assayhouse.operators.messages import accepted, inspect_messages
 from assayhouse.operators.skew import skew_join
 from assayhouse.schemas import BIGINT, STRING, TIMESTAMP, TableSpec, required
-from assayhouse.sources.feeds import replay
-from assayhouse.sources.inputs import LEDGER_CHANGES, TOPIC_MESSAGES, read_input, stream_input
+from assayhouse.sources.inputs import LEDGER_CHANGES, TOPIC_MESSAGES, stream_input
 from assayhouse.sources.warehouse import Warehouse, distinct_days
-from assayhouse.streaming.runner import MicroBatch, run_stream
+from assayhouse.streaming.in_order import run_in_order
+from assayhouse.streaming.runner import MicroBatch
 
 SIGHTINGS = TableSpec(
     "message_sightings",
@@ -49,11 +49,13 @@ def watch_publishes(
     deliveries: DataFrame,
     every: str | None = None,
     tolerance: int = 10 * MINUTE,
+    ledger_disorder: int = 30 * DAY,
 ) -> None:
     """Raise one alert per insert without an accepted message within ``tolerance`` of its commit.
 
-    An insert is judged once any message is published more than ``tolerance`` after it. Batches of
-    messages must come in publishing order; the ledger may run ahead or lag by any amount.
+    An insert is judged once any message is published more than ``tolerance`` after it. The
+    ledger may run ahead of the messages or lag by any amount. Sightings are dropped once both have
+    passed them by ``ledger_disorder``, the most by which an insert may arrive after later commits.
     """
     if not 0 < tolerance <= DAY:
         raise ValueError("the tolerance must be above zero and at most a day")
@@ -72,25 +74,28 @@ def watch_publishes(
         due = undecided.where(committed + tolerance < now)
         reach = (F.timestamp_micros(committed + side * tolerance) for side in (-1, 0, 1))
         if days := distinct_days(due, *map(utc_date, reach)):
-            nearby = narrow_to_keys(sightings.read(days), due, "transaction_id")
+            bounds = due.agg(F.min(committed) - 2 * tolerance, F.max(committed) + tolerance).first()
+            in_reach = F.col("first_seen").between(*map(F.timestamp_micros, map(F.lit, bounds)))
+            nearby = narrow_to_keys(sightings.read(days).where(in_reach), due, "transaction_id")
             unmatched = _unmatched(due, nearby, tolerance).distinct()
             alerts.append(unmatched.join(alerts.read(days), "change_id", "left_anti"))
 
+        _, newest_commit = batch.advance_clock("committed_at")
+        oldest_insert = min(now - tolerance, newest_commit) - ledger_disorder
+        sightings.drop_days_before((oldest_insert - 2 * tolerance) // DAY)
+
     messages = inspect_messages(deliveries).select("transaction_id", "publish_time", "verdict")
     commits = inserts(changes).select(*UNPUBLISHED.names)
     both = commits.unionByName(messages, allowMissingColumns=True)
-    run_stream(warehouse, "unpublished", both, match, every)
+    time = F.coalesce("publish_time", "committed_at")
+    run_in_order(warehouse, "unpublished", both, time, match, every)
 
 
-def stream_unpublished_commits(
-    spark: SparkSession, data_dir: str, increments: int = 2
-) -> DataFrame:
-    """Replay the topic in order beside the change log, and return the inserts that alerted."""
+def stream_unpublished_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drain the change log and the topic side by side, and return the inserts that alerted."""
     warehouse = Warehouse.open(spark)
-    changes = stream_input(spark, data_dir, LEDGER_CHANGES)
-    topic = read_input(spark, data_dir, TOPIC_MESSAGES)
-    for deliveries in replay(topic, "publish_time", increments):
-        watch_publishes(warehouse, changes, deliveries)
+    streams = (stream_input(spark, data_dir, spec) for spec in (LEDGER_CHANGES, TOPIC_MESSAGES))
+    watch_publishes(warehouse, *streams)
     return warehouse.table(UNPUBLISHED).read()
 
 

@@ -1,34 +1,54 @@
-"""Hourly totals under Spark's event-time watermark, and an account of what the watermark costs.
+"""Hourly totals under an event-time watermark, and an account of what the watermark costs.
 
 This is the cheapest of the streaming totals: its state covers only the open hours and it reads no
-table. The price is that late transactions are lost, and the report says how many.
+table. The price is that late transactions are not counted, and the report says how many.
+
+The rule is that of ``withWatermark``, with two differences. A batch is a fixed span of publishing
+time and not whatever had arrived when the job ran, so the same messages always give the same
+totals. And the dropped rows are kept in a side table, where Spark would only count groups of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.listener import StreamingQueryProgress
-
-from assayhouse.functions.amounts import totals
-from assayhouse.functions.times import HOUR, SECOND, micros_between, parse_iso_timestamp
-from assayhouse.operators.dedup import least_per_key
-from assayhouse.operators.gold import flatten_window
-from assayhouse.operators.messages import accepted, inspect_messages
-from assayhouse.operators.silver import SURVIVOR_ORDER, keep_valid_amounts
-from assayhouse.schemas import GOLD_HOURLY, landing_table
-from assayhouse.sources.feeds import replay
-from assayhouse.sources.inputs import TOPIC_MESSAGES, read_input
+
+from assayhouse.functions.amounts import is_valid_amount
+from assayhouse.functions.times import HOUR, MINUTE, micros_between, period_start
+from assayhouse.operators.messages import ACCEPTED, inspect_messages
+from assayhouse.operators.skew import skew_join
+from assayhouse.schemas import (
+    BIGINT,
+    DECODED_MESSAGE,
+    GOLD_HOURLY,
+    STRING,
+    TIMESTAMP,
+    landing_table,
+    optional,
+    required,
+)
+from assayhouse.sources.inputs import TOPIC_MESSAGES, stream_input
+from assayhouse.sources.scratch import temporary_copy
 from assayhouse.sources.warehouse import Warehouse
-from assayhouse.streaming.runner import MicroBatch, run_stream
+from assayhouse.streaming.closed_hours import close_hours, hour_end
+from assayhouse.streaming.in_order import run_in_order
+from assayhouse.streaming.runner import NEVER, MicroBatch
 
-WATERMARKED_HOURS = landing_table("gold_watermarked_hours", GOLD_HOURLY.columns)
+log = logging.getLogger(__name__)
 
-_REPORT = (
-    "batch_id bigint, watermark string, input_rows bigint, usable_rows bigint, "
-    "future_rows_dropped bigint, late_rows_dropped bigint, state_rows bigint, closed_rows bigint"
+_COUNTS = ("input_rows", "usable_rows", "future_rows_dropped", "late_rows_dropped")
+
+WATERMARKED_HOURS = landing_table("gold_watermarked_hours", GOLD_HOURLY.columns)
+DROPPED_MESSAGES = landing_table("watermark_drops", (*DECODED_MESSAGE, required("reason", STRING)))
+WATERMARK_BATCHES = landing_table(
+    "watermark_batches",
+    (
+        required("batch_start", TIMESTAMP),
+        optional("watermark", TIMESTAMP),
+        *(required(name, BIGINT) for name in _COUNTS),
+    ),
 )
 
 
@@ -37,66 +57,77 @@ def total_under_watermark(
     deliveries: DataFrame,
     every: str | None = None,
     delay: int = HOUR,
-    state_partitions: int | None = None,
-) -> list[StreamingQueryProgress]:
-    """Append each hour's totals once the newest event time is ``delay`` past the hour's end.
+    batch_span: int = 10 * MINUTE,
+) -> None:
+    """Append each hour's totals once the watermark has reached the hour's end.
 
-    A message dated more than ``delay`` after its own publishing is left out: one such clock would
-    drag the watermark along and make every honest message late. Returns the recent batches.
+    A batch's watermark is ``delay`` behind the newest event time of all earlier batches, and a row
+    is late if that has reached the end of its hour. A message dated more than ``delay`` after its
+    own publishing is dropped too: one such clock would make every honest message late.
     """
-    table = warehouse.table(WATERMARKED_HOURS)
+    hours, drops = warehouse.table(WATERMARKED_HOURS), warehouse.table(DROPPED_MESSAGES)
+    report = warehouse.table(WATERMARK_BATCHES)
+    is_usable = (F.col("verdict") == ACCEPTED) & is_valid_amount(F.col("amount"))
     is_ahead = micros_between("publish_time", "timestamp") > delay
-    timely = (
-        keep_valid_amounts(accepted(inspect_messages(deliveries)))
-        .observe("usable", F.count("*").alias("rows"), F.count_if(is_ahead).alias("ahead"))
-        .where(~is_ahead)
-        .withWatermark("timestamp", f"{delay // SECOND} seconds")
-        .withColumn("window", F.window("timestamp", "1 hour"))
-    )
-    # An aggregate, unlike dropDuplicates, reduces the copies of a hot id before the shuffle.
-    transactions = least_per_key(timely, ["window", "transaction_id"], SURVIVOR_ORDER)
-    hours = flatten_window(transactions.groupBy("window", "transaction_type").agg(*totals()))
+    reason = F.when(is_ahead, "future").when(hour_end() <= F.col("watermark"), "late")
+
+    def total(batch: MicroBatch) -> None:
+        rows = batch.rows.withColumn("batch_start", period_start("publish_time", batch_span))
+        mark = F.when(is_usable & ~is_ahead, F.unix_micros("timestamp") - delay)
+        with temporary_copy(_watermarks(rows, mark, *batch.recall("marks", [NEVER] * 3))) as marks:
+            latest = marks.agg(*map(F.max, [F.unix_micros("batch_start"), "watermark", "next"]))
+            _, watermark, _ = state = latest.first()
+            batch.remember("marks", state)
 
-    def append(batch: MicroBatch) -> None:
-        batch.append_once(table, batch.rows, ["transaction_type", "hour_window"])
+            judged = skew_join(rows, marks, ["batch_start"])
+            judged = judged.withColumn("reason", F.when(is_usable, reason))
+            dropped = batch.append_once(drops, judged.where(F.col("reason").isNotNull()))
+            batch.append_once(report, _count_rows(judged, is_usable))
+            counted = judged.where(is_usable & F.col("reason").isNull())
+            closed = close_hours(batch, hours, counted, watermark)
+        log.info("%d totals published, %d rows dropped", closed, dropped)
 
-    query = run_stream(warehouse, "watermarked_hours", hours, append, every, state_partitions)
-    return query.recentProgress
+    inspected = inspect_messages(deliveries).drop("payload")
+    run_in_order(warehouse, "watermarked_hours", inspected, "publish_time", total, every)
 
 
-def report_batches(spark: SparkSession, batches: Iterable[StreamingQueryProgress]) -> DataFrame:
-    """One row per batch: its watermark, what it read, dropped and closed, and the state it kept.
+def report_batches(warehouse: Warehouse) -> DataFrame:
+    """One row per batch so far: its watermark, null until there is one, and its counts of rows."""
+    parts = warehouse.table(WATERMARK_BATCHES).read().groupBy("batch_start")
+    sums = (F.sum(name).alias(name) for name in _COUNTS)
+    return parts.agg(F.min("watermark").alias("watermark"), *sums)
 
-    ``late_rows_dropped`` counts a transaction once per batch and hour, whatever its copies. The
-    watermark is null until the stream has one.
+
+def stream_watermark_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drain the topic under a one-hour watermark, and report each ten-minute batch."""
+    warehouse = Warehouse.open(spark)
+    total_under_watermark(warehouse, stream_input(spark, data_dir, TOPIC_MESSAGES))
+    return report_batches(warehouse)
+
+
+def _watermarks(
+    rows: DataFrame, mark: Column, last_start: int, last_watermark: int, last_next: int
+) -> DataFrame:
+    """Per batch, the ``watermark`` that holds for it and the ``next`` one, in microseconds.
+
+    The other arguments describe the last batch seen before, of which more rows may still come.
     """
-    rows = []
-    for batch in batches:
-        hours, transactions = batch.stateOperators
-        usable = batch.observedMetrics.get("usable") or {"rows": 0, "ahead": 0}
-        rows.append(
-            (
-                batch.batchId,
-                batch.eventTime.get("watermark"),
-                batch.numInputRows,
-                usable["rows"],
-                usable["ahead"],
-                transactions.numRowsDroppedByWatermark,
-                transactions.numRowsTotal + hours.numRowsTotal,
-                hours.numRowsRemoved,
-            )
+    earlier = Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -1)
+    is_new = F.unix_micros("batch_start") > last_start
+    inherited = F.when(is_new, last_next).otherwise(last_watermark)
+    return (
+        rows.groupBy("batch_start")
+        .agg(F.max(mark).alias("mark"))
+        .select(
+            "batch_start",
+            F.greatest(F.max("mark").over(earlier), inherited).alias("watermark"),
+            F.greatest("mark", F.lit(last_next)).alias("next"),
         )
-    watermark = F.nullif(parse_iso_timestamp("watermark"), F.timestamp_micros(F.lit(0)))
-    return spark.createDataFrame(rows, _REPORT).withColumn("watermark", watermark)
+    )
 
 
-def stream_watermark_drops(spark: SparkSession, data_dir: str, increments: int = 3) -> DataFrame:
-    """Replay the topic in publishing order under a one-hour watermark, and report each batch."""
-    warehouse = Warehouse.open(spark)
-    topic = read_input(spark, data_dir, TOPIC_MESSAGES)
-    batches = []
-    for deliveries in replay(topic, "publish_time", increments):
-        # Every state partition commits files in every batch, so one per core is enough.
-        cores = spark.sparkContext.defaultParallelism
-        batches += total_under_watermark(warehouse, deliveries, state_partitions=cores)
-    return report_batches(spark, batches)
+def _count_rows(judged: DataFrame, is_usable: Column) -> DataFrame:
+    watermark = F.timestamp_micros(F.nullif("watermark", F.lit(NEVER))).alias("watermark")
+    tests = (F.lit(True), is_usable, F.col("reason") == "future", F.col("reason") == "late")
+    counts = (F.count_if(test).alias(name) for name, test in zip(_COUNTS, tests))
+    return judged.groupBy("batch_start", watermark).agg(*counts)

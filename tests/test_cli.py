@@ -47,6 +47,18 @@ def test_from_generated_transactions_to_a_verified_gold(run, capsys):
     assert "|80   |" in capsys.readouterr().out
 
 
+def test_one_run_from_the_producer_through_the_gate_to_an_outside_target(spark, run, tmp_path):
+    assert run("run --count 20 --start 2024-01-01 --block id_unique=0") == 0
+    assert run("generate --count 5 --start 2024-01-01") == 0
+    assert run("adopt-field --field channel") == 0
+    assert run("run --block id_unique=0") == 1
+
+    tables = ("silver", "gold_by_type", "gold_hourly")
+    targets = " ".join(f"--to {table}={tmp_path}/{table}" for table in tables)
+    assert run(f"refresh-to --sink-format orc {targets}") == 0
+    assert spark.read.orc(f"{tmp_path}/silver").count() == 20
+
+
 @pytest.mark.parametrize(("report", "lack"), [("hourly-trend", "start"), ("null-spikes", "folder")])
 def test_a_report_says_what_it_lacks(run, capsys, report, lack):
     with pytest.raises(SystemExit):

@@ -23,10 +23,10 @@ from assayhouse.plans.refresh import refresh
 from assayhouse.quality.verification import verify
 from assayhouse.schemas import BRONZE, GOLD_HOURLY, SILVER
 from assayhouse.sources.inputs import BACKFILL_REQUESTS, UPLOAD_ROWS, read_bronze
-from assayhouse.sources.warehouse import Warehouse
+from assayhouse.sources.warehouse import BUCKETS_SETTING, Warehouse
 from tests.compare import assert_rows, assert_same, records_of, rows_of
 from tests.rows import at, bronze_frame, frame, landed
-from tests.stops import files_by_day, folder_of, run_with_stops, stopped_in_mid_commit
+from tests.stops import files_by_day, folder_of, run_with_stops, stopped_in_mid_commit, unreadable
 
 STORED = [
     landed("untouched", 1.0, "2024-01-01 10:00"),
@@ -106,6 +106,28 @@ def test_a_day_that_only_gains_rows_keeps_its_files_and_gains_them_once(spark, s
     assert rows_of(gold) == [("PAYMENT", 2, 8.0, at("10:00"))]
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_with_buckets_a_replacement_opens_no_file_of_another_bucket(spark, warehouse, settings):
+    settings({BUCKETS_SETTING: "4"})
+    history = [landed(f"t{n}", 2.0, f"2024-01-0{1 + n % 2} 1{n % 3}:00") for n in range(60)]
+    refresh(warehouse, bronze_frame(spark, *history))
+    settings({BUCKETS_SETTING: "9"})
+    reopened = Warehouse(spark, f"{warehouse.namespace}_reopened", warehouse.location)
+    silver, batch = reopened.table(SILVER), bronze_frame(spark, landed("t1", 5.0, "09:00"))
+
+    own = f"id_bucket={batch.select(silver.bucket_of_row()).first()[0]}"
+    others = [file for file in folder_of(silver).glob("*/*/*.parquet") if file.parent.name != own]
+    assert len(others) == 6
+    with unreadable(others), stopped_in_mid_commit(silver, f"2024-01-02/{own}"):
+        merge_into_silver(reopened, batch)
+    run_with_stops(lambda: merge_into_silver(reopened, batch))
+    assert_silver(reopened, {row[0]: 2.0 for row in history} | {"t1": 5.0})
+    verify(reopened)
+
+    refresh(reopened, batch)
+    assert len(silver.partitions()) == silver.read().count() == 1
+
+
 def test_every_job_keeps_every_derived_table_in_step(spark, stale):
     def counted_in_windows() -> int:
         return sum(row[2] for row in rows_of(windows.read()))

@@ -3,22 +3,29 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from assayhouse.analytics.accounts import top_accounts
 from assayhouse.functions.privacy import keyed_token
+from assayhouse.learning.limits import amount_limits
 from assayhouse.operators.bloom import narrow_to_keys
 from assayhouse.operators.gold import hourly_totals, latest_rows
 from assayhouse.operators.messages import decode_messages
 from assayhouse.operators.silver import keep_valid_amounts, read_clean
-from assayhouse.plans.refresh import refresh_silver
-from assayhouse.quality.cleaning_audit import conflicts, restatements
+from assayhouse.plans.merge import merge_into_silver
+from assayhouse.plans.refresh import refresh, refresh_silver
+from assayhouse.quality.cleaning_audit import conflicts, restatements, row_fates
 from assayhouse.schemas import SILVER
 from assayhouse.sources.inputs import read_bronze
 from assayhouse.sources.scratch import materialize, scratch_root
+from assayhouse.sources.warehouse import Table
+from tests.rows import bronze_frame, landed
 
 
 @pytest.fixture
@@ -48,7 +55,9 @@ def test_gold_reads_three_columns_of_the_days_it_is_given(spark, small_dir, ware
     assert "struct<amount:double,transaction_type:string,timestamp:timestamp>" in text
 
 
-@pytest.mark.parametrize(("report", "shuffles"), [(conflicts, 1), (restatements, 2)])
+@pytest.mark.parametrize(
+    ("report", "shuffles"), [(conflicts, 1), (restatements, 2), (row_fates, 2)]
+)
 def test_audits_shuffle_bronze_once_if_no_id_is_hot(spark, small_dir, plan, report, shuffles):
     text = plan(report(read_bronze(spark, small_dir)))
     assert text.count("Exchange") == shuffles
@@ -61,10 +70,27 @@ def test_top_lists_do_not_sort_everything(spark, small_dir, plan):
     assert re.search(r"WindowGroupLimit.*Partial", plan(top_accounts(silver)))
 
 
-def test_a_payload_is_parsed_once_without_python_or_a_shuffle(spark, small_dir, plan):
+def test_a_payload_is_parsed_once_and_reaches_python_only_if_in_doubt(spark, small_dir, plan):
     text = plan(keep_valid_amounts(decode_messages(spark, small_dir)))
-    assert text.count("parseJson") == 1
-    assert "Exchange" not in text and "Python" not in text
+    assert text.count("parseJson(concat") == 1
+    assert "Exchange" not in text
+    assert text.count("Python") == text.count("ArrowEvalPython [read_batch(CASE WHEN") == 1
+
+
+def test_totals_read_only_the_hours_that_changed(spark, warehouse, plan):
+    refresh(warehouse, bronze_frame(spark, landed("t1", 1.0, "10:00")))
+    with patch.object(Table, "replace_days") as replace_days:
+        merge_into_silver(warehouse, bronze_frame(spark, landed("t2", 1.0, "15:30")))
+    text = plan(replace_days.call_args.args[0])
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(timestamp,.*LessThan\(timestamp,", text)
+
+
+def test_an_iterative_query_leaves_only_its_result_behind(spark, small_dir):
+    scratch = Path(urlparse(scratch_root(spark)).path)
+    before = set(scratch.iterdir())
+    limits = amount_limits(spark, small_dir)
+    (left,) = set(scratch.iterdir()) - before
+    assert all(left.name in path for path in limits.inputFiles())
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")

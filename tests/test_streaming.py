@@ -6,6 +6,7 @@ import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
+from functools import partial
 from operator import itemgetter
 from unittest.mock import patch
 
@@ -13,13 +14,15 @@ import pytest
 
 from assayhouse.crosscheck import crosscheck_sql
 from assayhouse.plans.compaction import compact
+from assayhouse.plans.evolution import adopt_field
 from assayhouse.plans.file_loads import UPLOAD_QUARANTINE
 from assayhouse.plans.quarantine import MESSAGE_QUARANTINE
-from assayhouse.plans.refresh import read_gold
+from assayhouse.plans.refresh import read_gold, refresh_silver
 from assayhouse.plans.workflow import run_workflow
 from assayhouse.quality.verification import verify
 from assayhouse.schemas import BRONZE, GOLD_HOURLY, SILVER
 from assayhouse.sources import feeds
+from assayhouse.sources.files import DurableNote
 from assayhouse.sources.inputs import (
     BRONZE_TRANSACTIONS,
     LEDGER_CHANGES,
@@ -29,24 +32,32 @@ from assayhouse.sources.inputs import (
     read_input,
     stream_input,
 )
-from assayhouse.sources.warehouse import Table, Warehouse
+from assayhouse.sources.warehouse import Warehouse
 from assayhouse.streaming import incremental, ledger, live_tables
 from assayhouse.streaming.closed_hours import CLOSED_HOURS, LATE_MESSAGES, publish_closed_hours
 from assayhouse.streaming.dedup_horizon import FORWARDED, forward_without_repeats
+from assayhouse.streaming.in_order import run_in_order
 from assayhouse.streaming.ingest import ingest
 from assayhouse.streaming.reject_rate import REJECT_RATES, watch_reject_rate
 from assayhouse.streaming.runner import MicroBatch, run_stream
-from assayhouse.streaming.unpublished import UNPUBLISHED, watch_publishes
+from assayhouse.streaming.unpublished import SIGHTINGS, UNPUBLISHED, watch_publishes
 from assayhouse.streaming.watermark import (
+    DROPPED_MESSAGES,
     WATERMARKED_HOURS,
     report_batches,
-    stream_watermark_drops,
     total_under_watermark,
 )
 from tests.awkward import awkward_rows
-from tests.compare import assert_rows, assert_same, records_of, rows_of, run_sql
+from tests.compare import assert_rows, assert_same, rows_of, run_sql
 from tests.rows import at, bronze_frame, landed, payload, write_table
-from tests.stops import STOP, files_by_day, run_with_stops
+from tests.stops import (
+    STOP,
+    files_by_day,
+    folder_of,
+    run_with_stops,
+    stopped_in_mid_commit,
+    unreadable,
+)
 
 IN_PUBLISHING_ORDER = itemgetter(1, 0)
 
@@ -118,22 +129,23 @@ def test_a_file_that_arrives_with_an_old_date_is_still_read(spark, warehouse, tm
     assert rows_of(warehouse.table(BRONZE).read().select("transaction_id")) == [("new",), ("old",)]
 
 
-def test_a_replay_lets_all_rows_arrive_in_order(spark, warehouse, small_dir, monkeypatch):
-    monkeypatch.setattr(feeds, "_BATCH_ROWS", 15)
+def test_a_replay_lets_all_rows_arrive_in_order(spark, warehouse, small_dir):
     topic = read_input(spark, small_dir, TOPIC_MESSAGES).select("publish_time", "message_id")
     batches = []
-    for stream in feeds.replay(topic.repartition(3), "publish_time", increments=2):
+    for stream in feeds.replay(topic.repartition(3), "publish_time", increments=3):
         run_stream(warehouse, "replay", stream, lambda batch: batches.append(rows_of(batch.rows)))
-    assert len(batches) > 2
+    assert len(batches) == 3
     assert [row for batch in batches for row in batch] == rows_of(topic)
 
 
-def test_a_retry_completes_an_append_that_stopped_in_mid_commit(spark, warehouse):
+def test_a_retry_completes_a_stopped_append_without_opening_older_days(spark, warehouse):
     bronze, row = warehouse.table(BRONZE), landed("t1", 1.0, "10:00")
-    for copies, is_retry in ((1, False), (3, True)):
-        rows = bronze_frame(spark, *[row] * copies)
-        MicroBatch(rows, "ingest", 0, is_retry, warehouse.location).append_once(bronze, rows)
-    assert bronze.read().count() == 3
+    bronze.append(bronze_frame(spark, row))
+    with unreadable(folder_of(bronze).glob("*/*.parquet")):
+        for copies in (1, 3):
+            rows = bronze_frame(spark, *[row] * copies)
+            MicroBatch.start(warehouse, "ingest", 0, rows).append_once(bronze, rows)
+    assert bronze.read().where("batch_key = 'ingest-0'").count() == 3
 
 
 def test_the_workflow_finishes_after_a_stop_in_any_stage(warehouse, feed, expected):
@@ -277,50 +289,144 @@ def test_unpublished_inserts_alert_once(spark, warehouse, tmp_path, expected, le
     assert_same(declared(warehouse, UNPUBLISHED), expected("unpublished_commits"))
 
 
-def test_the_watermark_drops_late_and_future_rows_and_says_so(spark, warehouse, feed):
+def test_the_watermark_drops_late_and_future_rows_and_says_so(warehouse, feed):
     parts = [
         [sent(1, "10:05", "a", "10:05"), sent(2, "10:50", "b", "10:50")],
         [sent(3, "11:00", "a", "10:05"), sent(4, "13:30", "c", "13:30")],
-        [sent(5, "14:00", "late", "10:20"), sent(6, "14:00", "ahead", "2030-01-01 00:00")],
+        [
+            sent(7, "13:39", "b", "10:50"),
+            *[sent(5, "14:00", "late", "10:20")] * 2,
+            sent(6, "14:00", "ahead", "2030-01-01 00:00"),
+        ],
     ]
-    batches = []
-    feed(lambda *job: batches.extend(total_under_watermark(*job)), TOPIC_MESSAGES, parts, False)
+    feed(total_under_watermark, TOPIC_MESSAGES, parts, with_stops=False)
 
     assert rows_of(declared(warehouse, WATERMARKED_HOURS)) == [("PAYMENT", 2, 2.0, at("10:00"))]
-    report = report_batches(spark, batches).where("input_rows > 0")
-    assert_rows(
-        report.select("watermark", "input_rows", "future_rows_dropped", "late_rows_dropped"),
-        [(None, 2, 0, 0), (at("09:50"), 2, 0, 0), (at("12:30"), 2, 1, 1)],
-    )
+    dropped = declared(warehouse, DROPPED_MESSAGES).select("message_id", "reason")
+    assert rows_of(dropped) == [(5, "late"), (5, "late"), (6, "future")]
+    assert rows_of(report_batches(warehouse)) == [
+        (at("10:00"), None, 1, 1, 0, 0),
+        (at("10:50"), at("09:05"), 1, 1, 0, 0),
+        (at("11:00"), at("09:50"), 1, 1, 0, 0),
+        (at("13:30"), at("09:50"), 2, 2, 0, 0),
+        (at("14:00"), at("12:30"), 3, 3, 1, 2),
+    ]
 
 
-def test_an_hour_under_the_watermark_is_published_once_despite_stops(spark, warehouse, tmp_path):
-    deliveries = stream_input(spark, str(tmp_path), TOPIC_MESSAGES)
-    rows = [sent(1, "10:05", "a", "10:05"), sent(2, "13:30", "b", "13:30")]
-    write_table(tmp_path, TOPIC_MESSAGES, rows)
-    append = Table.append
+def test_an_hour_under_the_watermark_is_published_once_despite_stops(warehouse, feed):
+    rows = [sent(1, "10:05", "a", "10:05"), sent(2, "13:30", "b", "13:30"), (3, at("13:40"), None)]
+    feed(total_under_watermark, TOPIC_MESSAGES, [rows])
+    assert rows_of(declared(warehouse, WATERMARKED_HOURS)) == [("PAYMENT", 1, 1.0, at("10:00"))]
+    assert rows_of(report_batches(warehouse).select("input_rows")) == [(1,)] * 3
+
+
+@pytest.mark.parametrize(
+    ("job", "result", "statement"),
+    [
+        (publish_closed_hours, partial(declared, spec=CLOSED_HOURS), "closed_hours"),
+        (forward_without_repeats, partial(declared, spec=FORWARDED), "forwarded_messages"),
+        (watch_publishes, partial(declared, spec=UNPUBLISHED), "unpublished_commits"),
+        (total_under_watermark, report_batches, "watermark_batches"),
+    ],
+    ids=lambda value: value if isinstance(value, str) else "",
+)
+def test_a_shuffled_backlog_in_tiny_pieces_changes_no_ordered_result(
+    spark, warehouse, small_dir, tmp_path, monkeypatch, job, result, statement
+):
+    monkeypatch.setattr(feeds, "_BATCH_BYTES", 1)
+    topic = read_input(spark, small_dir, TOPIC_MESSAGES).repartition(3)
+    topic.write.parquet(f"{tmp_path}/{TOPIC_MESSAGES.name}.parquet")
+    changes = [stream_input(spark, small_dir, LEDGER_CHANGES)] if job is watch_publishes else []
+    job(warehouse, *changes, stream_input(spark, str(tmp_path), TOPIC_MESSAGES))
+    assert_same(result(warehouse), run_sql(crosscheck_sql(statement), small_dir))
 
-    def append_then_stop(table, added):
-        if append(table, added):
-            raise RuntimeError(STOP)
 
-    with patch.object(Table, "append", append_then_stop), pytest.raises(Exception, match=STOP):
-        total_under_watermark(warehouse, deliveries)
-    total_under_watermark(warehouse, deliveries)
-    assert rows_of(declared(warehouse, WATERMARKED_HOURS)) == [("PAYMENT", 1, 1.0, at("10:00"))]
+def test_a_stop_while_spooling_releases_nothing_early(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(feeds, "_BATCH_BYTES", 1)
+    for number in (3, 2, 1):
+        write_table(tmp_path, TOPIC_MESSAGES, [(number, at(f"2024-0{number}-01"), None)])
+    deliveries, seen = stream_input(spark, str(tmp_path), TOPIC_MESSAGES), []
+    write = DurableNote.write
+
+    def write_then_stop(note, value):
+        write(note, value)
+        raise RuntimeError(STOP)
+
+    def handle(batch):
+        seen.append(rows_of(batch.rows.select("message_id")))
+
+    run = partial(run_in_order, warehouse, "ordered", deliveries, "publish_time", handle)
+    with patch.object(DurableNote, "write", write_then_stop), pytest.raises(Exception, match=STOP):
+        run()
+    with patch("time.sleep", side_effect=RuntimeError(STOP)), pytest.raises(Exception, match=STOP):
+        run(every="1 minute")
+    assert seen == [[(1,)], [(2,)], [(3,)]]
+
+
+def test_sightings_go_only_once_the_ledger_has_passed_them(spark, warehouse, tmp_path):
+    def insert(change_id: int, committed: str, transaction_id: str) -> tuple:
+        return change_id, "I", at(committed), transaction_id, None, None, None, None
+
+    streams = [stream_input(spark, str(tmp_path), one) for one in (LEDGER_CHANGES, TOPIC_MESSAGES)]
+    messages = [sent(1, "10:00", "a", "10:00"), sent(2, "2024-06-01 10:00", "b", "10:00")]
+    write_table(tmp_path, TOPIC_MESSAGES, messages)
+    watch_publishes(warehouse, *streams)
+    assert warehouse.table(SIGHTINGS).days() == {"2024-01-01", "2024-06-01"}
+
+    write_table(tmp_path, LEDGER_CHANGES, [insert(1, "10:05", "a"), insert(2, "2024-06-01", "c")])
+    watch_publishes(warehouse, *streams)
+    assert warehouse.table(SIGHTINGS).days() == {"2024-06-01"}
+    assert rows_of(declared(warehouse, UNPUBLISHED).select("change_id")) == [(2,)]
+
+
+def test_totals_that_join_a_drained_stream_catch_up(spark, warehouse, awkward_dir, expected):
+    drained = (spark, awkward_dir, warehouse.namespace)
+    live_tables.stream_silver(*drained)
+    assert_same(live_tables.stream_gold_hourly(*drained), expected("hourly_totals_from_messages"))
+    assert_same(live_tables.stream_sliding_totals(*drained), expected("sliding_totals"))
+    verify(warehouse)
 
+    ledger.apply_changes(warehouse, stream_input(spark, awkward_dir, LEDGER_CHANGES))
+    assert_same(ledger.stream_ledger_gold(*drained), expected("ledger_hourly_totals"))
 
-def test_an_empty_topic_has_no_batches_to_report(spark, empty_dir):
-    assert stream_watermark_drops(spark, empty_dir).isEmpty()
+
+def test_a_cutover_seeds_once_and_counts_the_overlap_once(spark, warehouse, feed):
+    history = bronze_frame(spark, landed("old", 5.0, "09:00"), landed("both", 1.0, "10:00"))
+    first, second = [sent(1, "12:00", "both", "10:00")], [sent(2, "12:00", "new", "10:30")]
+
+    def cut_over(read_bronze):
+        return lambda restarted, stream: live_tables.cut_over(restarted, read_bronze, stream)
+
+    feed(cut_over(lambda: history), TOPIC_MESSAGES, [first])
+    feed(cut_over(lambda: pytest.fail("seeded again")), TOPIC_MESSAGES, [second], False)
+    assert rows_of(declared(warehouse, GOLD_HOURLY)) == [
+        ("PAYMENT", 1, 5.0, at("09:00")),
+        ("PAYMENT", 2, 2.0, at("10:00")),
+    ]
 
 
-def test_the_watermark_report_covers_the_whole_topic(spark, small_dir):
-    batches = records_of(stream_watermark_drops(spark, small_dir).orderBy("batch_id"))
-    deliveries = run_sql("SELECT * FROM topic_messages", small_dir)
-    assert sum(batch["input_rows"] for batch in batches) == deliveries.num_rows
-    watermarks = [batch["watermark"] for batch in batches[1:]]
-    assert len(watermarks) > 1 and watermarks == sorted(watermarks)
-    assert sum(batch["closed_rows"] for batch in batches) > 0
+def test_an_adopted_field_is_filled_for_past_and_later_rows(spark, warehouse, feed):
+    values = ["web", "", 7, None, ...]
+    earlier = [(n, at("10:00"), payload(channel=value)) for n, value in enumerate(values)]
+    escaped = payload(channel="app", Channel="other").replace("channel", "\\u0063hannel")
+    feed(ingest, TOPIC_MESSAGES, [[*earlier, earlier[0], (5, at("10:00"), escaped)]], False)
+
+    (day,) = warehouse.table(BRONZE).days()
+    with stopped_in_mid_commit(warehouse.table(BRONZE), day):
+        adopt_field(warehouse, "channel")
+    adopt_field(Warehouse(spark, warehouse.namespace), "channel")
+    feed(ingest, TOPIC_MESSAGES, [[(6, at("11:00"), payload(channel="atm"))]], False)
+
+    reopened = Warehouse(spark, f"{warehouse.namespace}_reopened", warehouse.location)
+    bronze = reopened.table(BRONZE)
+    before = files_by_day(bronze)
+    adopt_field(reopened, "channel")
+    assert files_by_day(bronze) == before
+    filled = [(0, "web"), *enumerate(["web", "", None, None, None, "app", "atm"])]
+    assert_rows(bronze.read().select("message_id", "channel"), filled)
+    assert refresh_silver(reopened, bronze.read()).columns == SILVER.names
+    with pytest.raises(ValueError, match="cannot be a new column"):
+        adopt_field(reopened, "Amount")
 
 
 def test_a_job_with_an_interval_keeps_running_until_it_is_stopped(spark, warehouse, tmp_path):

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from assayhouse.operators.schema_checks import SchemaViolation
 from assayhouse.plans.merge import merge_into_silver
+from assayhouse.plans.provision import set_up
 from assayhouse.plans.refresh import refresh
 from assayhouse.quality.verification import verify
-from assayhouse.schemas import BRONZE, SILVER
+from assayhouse.schemas import BRONZE, GOLD_BY_TYPE, GOLD_HOURLY, LAYERS, SILVER
 from assayhouse.sources.warehouse import Warehouse
-from tests.rows import bronze_frame, landed
+from tests.compare import assert_rows
+from tests.rows import at, bronze_frame, frame, landed
 from tests.stops import folder_of
 
 ROW = landed("t1", 1.0, "10:00")
@@ -33,6 +35,32 @@ def test_a_write_is_held_to_the_declared_types(spark, warehouse):
         warehouse.table(BRONZE).append(bronze_frame(spark, ROW).withColumn("amount", F.lit(1)))
 
 
+@pytest.mark.parametrize("spec", [SILVER, GOLD_BY_TYPE], ids=lambda spec: spec.name)
+def test_a_write_with_a_null_in_a_required_column_is_refused_whole(spark, warehouse, spec):
+    sound = ROW if spec is SILVER else ("FEE", 1, 1.0)
+    table = warehouse.table(spec)
+    table.append(frame(spark, spec, [sound]))
+    offer = frame(spark, spec, [*[sound] * 20, (None, sound[1], None, *sound[3:])]).repartition(4)
+    complaint = f"{spec.name}: {spec.names[0]} is null in 1 rows; {spec.names[2]} is null in 1 rows"
+    for write in (table.append, table.overwrite):
+        with pytest.raises(SchemaViolation, match=complaint):
+            write(offer)
+        assert spark.read.parquet(table.path).count() == 1
+
+
+def test_rows_without_a_day_are_stored_and_cleared(spark, warehouse):
+    for hour in (None, None, at("10:00")):
+        rows = [("FEE", 1, 1.0, hour)]
+        assert_rows(warehouse.store(GOLD_HOURLY, frame(spark, GOLD_HOURLY, rows)), rows)
+    assert spark.read.parquet(warehouse.table(GOLD_HOURLY).path).count() == 1
+
+
+def test_views_have_exactly_the_declared_columns(spark, warehouse):
+    set_up(warehouse)
+    for spec in LAYERS:
+        assert spark.table(warehouse.qualified(f"{spec.name}_declared")).columns == spec.names
+
+
 def test_an_append_does_not_publish_what_a_killed_one_left(spark, warehouse):
     bronze = warehouse.table(BRONZE)
     bronze.append(bronze_frame(spark, ROW))
