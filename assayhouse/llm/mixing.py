@@ -82,7 +82,9 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
 
     Returns ``doc_id``, ``source``, ``size`` in words, the ``source_size`` and ``target`` of the
     source, ``copies`` and the words ``taken``. Sources share the words by weight. What a source
-    cannot supply within ``max_repeats`` is shared among the others, again by weight.
+    cannot supply within ``max_repeats`` is shared among the others, again by weight. Documents are
+    taken whole. A source usually ends within a few words of its target, but a document that
+    outweighs the rest of its block can make it miss by up to half that document.
 
     A null source is a source of its own. Repeated rows and rows without an id count like any
     other. A null or empty text has size 0 and is not taken.
