@@ -11,7 +11,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayhouse.session import fits_broadcast, shuffle_partitions
@@ -41,10 +41,12 @@ class HotKeys:
         return F.expr(f"xxhash64({columns}) IN ({hashes})")
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], min_rows: int = _MIN_HOT_ROWS
+) -> HotKeys | None:
     """The hot keys, from one pass over the key columns; None if there are none."""
     spark = rows.sparkSession
-    min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
+    min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(min_rows)))
     fraction = min(1.0, _SAMPLED_PER_HOT_KEY / min_rows)
     counts = rows.sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
@@ -74,6 +76,24 @@ def reduce_per_key(
     return steps(rows.where(~hot.test).repartition(key)).unionByName(steps(rows.where(hot.test)))
 
 
+def with_key_aggregate(
+    rows: DataFrame, key: str, name: str, aggregate: Column, min_rows: int = _MIN_HOT_ROWS
+) -> DataFrame:
+    """Add to each row an aggregate over all rows with its ``key``, which is never null.
+
+    A window does that in one shuffle, where grouping and joining back takes two. Hot keys would
+    overload it, but they are few, so their aggregates are broadcast and their rows do not move at
+    all. ``rows`` is read several times, so it should be stored.
+    """
+    in_window = {name: aggregate.over(Window.partitionBy(key))}
+    hot = find_hot_keys(rows, [key], min_rows)
+    if not hot:
+        return rows.withColumns(in_window)
+    crowded = rows.where(hot.test)
+    per_key = F.broadcast(crowded.groupBy(key).agg(aggregate.alias(name)))
+    return rows.where(~hot.test).withColumns(in_window).unionByName(crowded.join(per_key, key))
+
+
 def skew_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assayhouse.sources.files import OwnFolder
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
 
 
@@ -43,11 +45,17 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``rows`` once into Parquet files at a new path, and read them back.
 
     This cuts the lineage, lets later passes read single columns, and gives Spark the true size,
-    so that it broadcasts the result if it is small and shuffles it if it is not.
+    so that it broadcasts the result if it is small and shuffles it if it is not. Nothing needs the
+    shuffle files of that lineage afterwards, so they go at once and not at some garbage collection.
     """
     spark = rows.sparkSession
     path = path or scratch_path(spark, "step")
-    rows.write.parquet(path)
+    usual = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, usual)
     return spark.read.schema(rows.schema).parquet(path)
 
 
