@@ -24,8 +24,11 @@ from pyspark.sql import functions as F
 from assayhouse.llm.batches import Columns, annotate, extract, text_bytes
 from assayhouse.llm.tables import identity, sortable_id, unused_name
 from assayhouse.llm.words import Words, binary_array, covered, edges_of, flat_bytes, gram_hashes
-from assayhouse.operators.skew import skew_join
-from assayhouse.sources.scratch import materialize
+from assayhouse.operators.skew import with_key_aggregate
+from assayhouse.sources.scratch import materialize, workspace
+
+# Rows carry words here, so a key is worth splitting from fewer of them than usual.
+_MIN_HOT_ROWS = 1000
 
 
 @dataclass(frozen=True)
@@ -55,12 +58,10 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     id are ordered by their hash. Rows equal in id and text are one document, with one result.
     """
     key, spans = unused_name(), unused_name()
-    per_document = (
-        _repeated_spans(docs, repeats)
-        .groupBy(F.struct("id", "content").alias(key))
-        .agg(F.collect_set(F.struct("start", "end")).alias(spans))
-    )
-    joined = docs.join(materialize(per_document), identity() == F.col(key), "left")
+    with workspace(docs.sparkSession) as keep:
+        documents = _repeated_spans(docs, repeats).groupBy(F.struct("id", "content").alias(key))
+        per_document = keep(documents.agg(F.collect_set(F.struct("start", "end")).alias(spans)))
+    joined = docs.join(per_document, identity() == F.col(key), "left")
     schema = """
         n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>,
         kept_text string
@@ -92,9 +93,8 @@ def _repeated_spans(docs: DataFrame, repeats: Repeats) -> DataFrame:
 
 
 def _with_first(rows: DataFrame, key: str, value: Column) -> DataFrame:
-    """The rows whose key recurs, each with the least ``value`` of its key as ``first``."""
-    groups = rows.groupBy(key).agg(F.min(value).alias("first"), F.count("*").alias("rows"))
-    return skew_join(rows, materialize(groups.where(F.col("rows") > 1).drop("rows")), [key])
+    """Join each row with the least ``value`` that its key has, as ``first``."""
+    return with_key_aggregate(rows, key, "first", F.min(value), _MIN_HOT_ROWS)
 
 
 def _winnow(words: Words, repeats: Repeats) -> tuple[np.ndarray, ...]:
@@ -125,10 +125,11 @@ def _recurring_positions(docs: DataFrame, repeats: Repeats) -> DataFrame:
         return {"anchor": hashes, "id": ids, "position": words.positions(anchors)}
 
     texts = docs.select(sortable_id().alias("id"), text_bytes())
-    anchors = materialize(extract(texts, anchors_of, "anchor long, id long, position int"))
-    recurring = materialize(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))
-    shared = skew_join(anchors, recurring, ["anchor"], "left_semi")
-    return materialize(shared.groupBy("id").agg(F.collect_set("position").alias("positions")))
+    with workspace(docs.sparkSession) as keep:
+        anchors = materialize(extract(texts, anchors_of, "anchor long, id long, position int"))
+        counted = with_key_aggregate(anchors, "anchor", "uses", F.count("*"), _MIN_HOT_ROWS)
+        recurring = counted.where(F.col("uses") > 1)
+        return keep(recurring.groupBy("id").agg(F.collect_set("position").alias("positions")))
 
 
 def _seeds(docs: DataFrame, repeats: Repeats) -> DataFrame:
