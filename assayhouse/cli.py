@@ -11,6 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from assayhouse.functions.times import DAY
 from assayhouse.governance.masking import publish_masked_view
 from assayhouse.governance.pseudonyms import export_with_tokens
 from assayhouse.learning import fraud
@@ -68,6 +69,7 @@ OPTIONS = {
     "to-option": {"default": "path", "help": "the sink's option for a destination (default: path)"},
     "block": {"action": "append", "metavar": "RULE=SHARE", "help": "stop if more rows fail a rule"},
     "ledger-dir": {"help": "first publish the new inserts of the ledger in this folder"},
+    "ledger-disorder": {"type": int, "help": "most days by which a change arrives out of order"},
     "field": {"help": "name of a top-level field of the messages"},
     "every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "start": {"type": date.fromisoformat, "help": "first UTC day, YYYY-MM-DD"},
@@ -404,11 +406,13 @@ def _watch_rejects(run: Run) -> None:
     watch_reject_rate(run.warehouse, run.deliveries(), run.options.every)
 
 
-@command("watch-publishes", needs="data-dir", takes="every")
+@command("watch-publishes", needs="data-dir", takes="every ledger-disorder")
 def _watch_publishes(run: Run) -> None:
     """Stream: flag the ledger inserts that were not published in time."""
     changes = run.stream(inputs.LEDGER_CHANGES)
-    watch_publishes(run.warehouse, changes, run.deliveries(), run.options.every)
+    days = run.options.ledger_disorder
+    disorder = None if days is None else days * DAY
+    watch_publishes(run.warehouse, changes, run.deliveries(), run.options.every, disorder)
 
 
 def build_parser() -> ArgumentParser:

@@ -19,7 +19,7 @@ from assayhouse.schemas import BIGINT, STRING, TIMESTAMP, TableSpec, required
 from assayhouse.sources.inputs import LEDGER_CHANGES, TOPIC_MESSAGES, stream_input
 from assayhouse.sources.warehouse import Warehouse, distinct_days
 from assayhouse.streaming.in_order import run_in_order
-from assayhouse.streaming.runner import MicroBatch
+from assayhouse.streaming.runner import NEVER, MicroBatch
 
 SIGHTINGS = TableSpec(
     "message_sightings",
@@ -49,13 +49,16 @@ def watch_publishes(
     deliveries: DataFrame,
     every: str | None = None,
     tolerance: int = 10 * MINUTE,
-    ledger_disorder: int = 30 * DAY,
+    ledger_disorder: int | None = None,
 ) -> None:
     """Raise one alert per insert without an accepted message within ``tolerance`` of its commit.
 
     An insert is judged once any message is published more than ``tolerance`` after it. The
-    ledger may run ahead of the messages or lag by any amount. Sightings are dropped once both have
-    passed them by ``ledger_disorder``, the most by which an insert may arrive after later commits.
+    ledger may run ahead of the messages or lag by any amount.
+
+    If the ledger's stream promises that no insert arrives more than ``ledger_disorder`` behind its
+    newest commit, the sightings that no insert can need any more are dropped. Without that promise
+    any of them may be needed, so all stay; a batch reads only those near its inserts.
     """
     if not 0 < tolerance <= DAY:
         raise ValueError("the tolerance must be above zero and at most a day")
@@ -80,9 +83,10 @@ def watch_publishes(
             unmatched = _unmatched(due, nearby, tolerance).distinct()
             alerts.append(unmatched.join(alerts.read(days), "change_id", "left_anti"))
 
-        _, newest_commit = batch.advance_clock("committed_at")
-        oldest_insert = min(now - tolerance, newest_commit) - ledger_disorder
-        sightings.drop_days_before((oldest_insert - 2 * tolerance) // DAY)
+        if ledger_disorder is not None:
+            (newest_commit,) = arrived.agg(F.max(committed)).first()
+            oldest_insert = min(now - tolerance, (newest_commit or NEVER) - ledger_disorder)
+            sightings.drop_days_before((oldest_insert - 2 * tolerance) // DAY)
 
     messages = inspect_messages(deliveries).select("transaction_id", "publish_time", "verdict")
     commits = inserts(changes).select(*UNPUBLISHED.names)

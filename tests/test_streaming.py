@@ -13,6 +13,7 @@ from unittest.mock import patch
 import pytest
 
 from assayhouse.crosscheck import crosscheck_sql
+from assayhouse.functions.times import DAY
 from assayhouse.plans.compaction import compact
 from assayhouse.plans.evolution import adopt_field
 from assayhouse.plans.file_loads import UPLOAD_QUARANTINE
@@ -370,11 +371,11 @@ def test_sightings_go_only_once_the_ledger_has_passed_them(spark, warehouse, tmp
     streams = [stream_input(spark, str(tmp_path), one) for one in (LEDGER_CHANGES, TOPIC_MESSAGES)]
     messages = [sent(1, "10:00", "a", "10:00"), sent(2, "2024-06-01 10:00", "b", "10:00")]
     write_table(tmp_path, TOPIC_MESSAGES, messages)
-    watch_publishes(warehouse, *streams)
+    watch_publishes(warehouse, *streams, ledger_disorder=DAY)
     assert warehouse.table(SIGHTINGS).days() == {"2024-01-01", "2024-06-01"}
 
     write_table(tmp_path, LEDGER_CHANGES, [insert(1, "10:05", "a"), insert(2, "2024-06-01", "c")])
-    watch_publishes(warehouse, *streams)
+    watch_publishes(warehouse, *streams, ledger_disorder=DAY)
     assert warehouse.table(SIGHTINGS).days() == {"2024-06-01"}
     assert rows_of(declared(warehouse, UNPUBLISHED).select("change_id")) == [(2,)]
 
