@@ -53,19 +53,22 @@ def unusual_hours(bronze: DataFrame, alert_score: float = 5.0) -> DataFrame:
     """Every hour, empty ones too, ranked by the signal that departs most from normal.
 
     ``observed`` and ``expected`` are that signal's values: rows for volume, else a share of rows.
-    Hours before the first or after the last active day score 0. All windows here run over hours,
+    Hours outside the span in which the feed was active score 0. All windows here run over hours,
     of which a year has fewer than 9,000.
     """
     signals = materialize(hourly_signals(bronze))
     hours = fill_periods(signals, "hour").withColumn(VOLUME, F.col("landed_rows"))
     day = floor_div(F.col("hour"), 24)
-    daily = signals.groupBy(day.alias("active_day")).agg(F.sum("landed_rows").alias("rows"))
-    active = materialize(active_days(daily, "rows").drop("rows"))
-    first, last = (active.agg(end("active_day")).scalar() for end in (F.min, F.max))
+    daily = signals.groupBy(day.alias("day")).agg(
+        F.sum("landed_rows").alias("rows"), F.min("hour").alias("start"), F.max("hour").alias("end")
+    )
+    active = materialize(active_days(daily, "rows"))
+    first, last = active.agg(F.min("start"), F.max("end")).first()
+    is_judged = F.col("hour").between(first, last)
     long = (
         hours.unpivot(["hour", "landed_rows"], None, "signal", "hits")
-        .join(active, day == F.col("active_day"), "left")
-        .withColumn("is_judged", day.between(first, last))
+        .join(active.select("day"), day == F.col("day"), "left")
+        .withColumns({"is_judged": is_judged, "is_active": is_judged & F.isnotnull("day")})
     )
     worst = F.max(F.struct("anomaly_score", "signal", "observed", "expected")).alias("worst")
     ranking = Window.orderBy(F.desc("worst.anomaly_score"), "hour")
@@ -89,7 +92,7 @@ def learned_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _if_active(value: Column) -> Column:
-    return F.when(F.col("active_day").isNotNull(), value)
+    return F.when(F.col("is_active"), value)
 
 
 def _with_expectations(long: DataFrame) -> DataFrame:

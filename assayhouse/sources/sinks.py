@@ -32,6 +32,9 @@ class Sink:
 
     The destination is passed as the option ``destination_option``: ``path`` for files, ``dbtable``
     for JDBC, or whatever a connector calls it.
+
+    Values survive unchanged, but for one gap in Spark's ORC files: times on the ten days that the
+    calendar reform of October 1582 skipped come back on the 15th.
     """
 
     format: str
