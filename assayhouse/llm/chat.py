@@ -15,7 +15,11 @@ from itertools import chain, combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from assayhouse.functions.times import floor_div
 from assayhouse.llm.expressions import let
+from assayhouse.operators.ordered import ordered_groups
+from assayhouse.operators.skew import find_hot_keys
+from assayhouse.sources.scratch import materialize
 
 _TURNS = "array<struct<role: string, text: string>>"
 
@@ -148,8 +152,9 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     if len(dict(declared)) < len(declared):
         raise ValueError("two layouts have the same fields")
     known = sorted(frozenset().union(*dict(declared)))
+    listings = {"\n".join(sorted(paths)): name for paths, name in declared}
     by_fingerprint = F.create_map(
-        *chain(*((_fingerprint(F.lit(list(paths))), F.lit(name)) for paths, name in declared))
+        *chain(*((F.xxhash64(F.lit(listing)), F.lit(name)) for listing, name in listings.items()))
     )
     depth = max(path.count(".") + path.count("[]") for path in known) + 1
 
@@ -162,7 +167,8 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
             return F.struct(name.alias("layout"), F.coalesce(*turns).alias("turns"))
 
         paths = F.array_intersect(field_paths(record, depth), F.lit(known))
-        return let(F.try_element_at(by_fingerprint, _fingerprint(paths)), apply)
+        fingerprint = F.xxhash64(F.array_join(F.sort_array(paths), "\n"))
+        return let(F.try_element_at(by_fingerprint, fingerprint), apply)
 
     converted = F.inline(F.transform(F.array(F.try_parse_json("record")), convert))
     return (
@@ -179,33 +185,38 @@ def turn_records(conversations: DataFrame) -> DataFrame:
 
 
 def format_chats(
-    records: DataFrame, template: Template = ROLE_TAGS, layouts: Sequence[Layout] = LAYOUTS
+    records: DataFrame,
+    template: Template = ROLE_TAGS,
+    layouts: Sequence[Layout] = LAYOUTS,
+    segment_bytes: int = 8 << 20,
 ) -> DataFrame:
-    """One training example per ``conv_id`` of the records that ``canonical_turns`` takes.
+    """Training examples, by ``conv_id``, from the records that ``canonical_turns`` takes.
 
     Returns the ``formatted`` text, ``loss_spans`` with the half-open UTF-8 byte range of each
-    assistant text in it, and ``n_unmapped``, the number of records that fit no layout. Parts are
-    in ascending order with nulls last; ties go by role and text, and repeated rows all count.
-    Records without a ``conv_id`` form one conversation.
+    assistant text in it, and ``n_unmapped``, the number of records that fit no layout. A
+    conversation is one row with ``segment`` 0, unless it is longer than ``segment_bytes``. It then
+    goes on in further segments, which are cut between turns and lose nothing.
 
-    An example is one string, so a conversation must fit in a row. ``render_turns`` gives the same
-    text piece by piece, for conversations of any length.
+    Parts are in ascending order with nulls last; ties go by role and text, and repeated rows all
+    count. Records without a ``conv_id`` form one conversation.
     """
-    in_order = Window.partitionBy("conv_id").orderBy(
-        F.asc_nulls_last("part"), "place", "role", template.unescape(F.col("body"))
-    )
-    piece = F.concat("head", "body", "tail")
-    end = F.sum(F.octet_length(piece)).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    rendered = render_turns(canonical_turns(records, layouts), template)
-    placed = rendered.withColumn("end", end - F.octet_length("tail"))
+    size = F.coalesce(F.octet_length(F.concat("head", "body", "tail")), F.lit(0))
+    order = F.struct(F.isnull("part"), "part", "place", "role", template.unescape(F.col("body")))
 
-    span = F.struct((F.col("end") - F.octet_length("body")).alias("start"), "end")
-    pieces = F.sort_array(F.collect_list(F.struct("end", piece.alias("piece"))))
-    return placed.groupBy("conv_id").agg(
-        F.array_join(pieces.piece, "").alias("formatted"),
-        F.sort_array(F.collect_list(F.when(F.col("in_loss"), span))).alias("loss_spans"),
-        F.count_if(F.isnull("layout")).alias("n_unmapped"),
-    )
+    def rendered(some: DataFrame) -> DataFrame:
+        return render_turns(canonical_turns(some, layouts), template)
+
+    hot = find_hot_keys(records, ["conv_id"])
+    so_far = Window.partitionBy("conv_id").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    usual = rendered(records.where(~hot.test) if hot else records)
+    examples = _assemble(usual.withColumn("end", F.sum(size).over(so_far)), segment_bytes)
+    if not hot:
+        return examples
+    # A conversation too long for one task is measured in ranges that hand their lengths on.
+    keys = {"conversation": F.struct("conv_id"), "order": order}
+    endless = materialize(rendered(records.where(hot.test)).withColumns(keys))
+    measured = ordered_groups(endless, ["conversation"], ["order"]).with_running_sums(end=size)
+    return examples.unionByName(_assemble(measured.rows, segment_bytes))
 
 
 def render_turns(turns: DataFrame, template: Template = ROLE_TAGS) -> DataFrame:
@@ -254,25 +265,45 @@ def loss_texts(formatted: Column, loss_spans: Column, template: Template = ROLE_
 def field_paths(record: Column, depth: int) -> Column:
     """The distinct paths, such as ``messages[].role``, of the leaves within ``depth`` steps."""
 
-    def leaves(value: Column, path: Column, steps: int) -> Column:
-        fields = F.try_variant_get(value, "$", "map<string, variant>")
-        elements = F.try_variant_get(value, "$", "array<variant>")
-        if not steps:
-            return F.when(fields.isNull() & elements.isNull(), F.array(path)).otherwise(F.array())
-        in_fields = F.transform(
-            F.map_entries(fields),
-            lambda entry: leaves(entry.value, F.concat_ws(".", path, entry.key), steps - 1),
-        )
-        in_elements = F.transform(
-            elements, lambda element: leaves(element, F.concat_ws("", path, F.lit("[]")), steps - 1)
+    def node(path: Column, value: Column) -> Column:
+        return F.struct(path.alias("path"), value.alias("value"))
+
+    def children(parent: Column) -> Column:
+        """Null for a leaf."""
+        fields = F.map_entries(F.try_variant_get(parent.value, "$", "map<string, variant>"))
+        elements = F.try_variant_get(parent.value, "$", "array<variant>")
+        return F.coalesce(
+            F.transform(fields, lambda it: node(F.concat_ws(".", parent.path, it.key), it.value)),
+            F.transform(elements, lambda it: node(F.concat_ws("", parent.path, F.lit("[]")), it)),
         )
-        return F.coalesce(F.flatten(in_fields), F.flatten(in_elements), F.array(path))
 
-    return F.array_distinct(leaves(record, F.lit(None).cast("string"), depth))
+    def descend(nodes: Column, _: Column) -> Column:
+        return F.flatten(F.transform(nodes, lambda each: F.coalesce(children(each), F.array(each))))
+
+    root = F.array(node(F.lit(None).cast("string"), record))
+    reached = F.aggregate(F.lit(list(range(depth))), root, descend)
+    return F.array_distinct(F.filter(reached, lambda each: children(each).isNull()).path)
+
+
+def _assemble(turns: DataFrame, segment_bytes: int) -> DataFrame:
+    """Join rendered turns into segments, given the byte at which each one ``end``s."""
+    piece = F.concat("head", "body", "tail")
+    start = F.col("end") - F.coalesce(F.octet_length(piece), F.lit(0))
+    body_start = start + F.octet_length("head")
+    body = F.struct(body_start.alias("start"), F.octet_length("body").alias("size"))
+    pieces = F.sort_array(F.collect_list(F.struct("end", piece.alias("piece"))))
+    segments = turns.groupBy("conv_id", floor_div(start, segment_bytes).alias("segment")).agg(
+        F.array_join(pieces.piece, "").alias("formatted"),
+        F.sort_array(F.collect_list(F.when(F.col("in_loss"), body))).alias("loss_spans"),
+        F.count_if(F.isnull("layout")).alias("n_unmapped"),
+        F.min(start).alias("offset"),
+    )
 
+    def span(body: Column) -> Column:
+        first = body.start - F.col("offset")
+        return F.struct(first.alias("start"), (first + body.size).alias("end"))
 
-def _fingerprint(paths: Column) -> Column:
-    return F.xxhash64(F.array_join(F.sort_array(paths), "\n"))
+    return segments.withColumn("loss_spans", F.transform("loss_spans", span)).drop("offset")
 
 
 def _string_at(value: Column, path: str) -> Column:

@@ -77,22 +77,31 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format a table of turns, and report what reading each formatted conversation back gives.
 
     The digests are of all roles and texts, a line break after each, and of the text in the loss.
+    SHA-256 cannot be computed in parts, so here the segments of a conversation meet in one row.
     """
     formatted = F.col("formatted")
-    read_back = chat.format_chats(chat.turn_records(conversations)).withColumns(
-        {
-            "turns": chat.parse_turns(formatted),
-            "loss": F.array_join(chat.loss_texts(formatted, F.col("loss_spans")), ""),
-        }
+    read_back = chat.format_chats(chat.turn_records(conversations)).withColumn(
+        "turns", chat.parse_turns(formatted)
     )
+
+    def whole(texts: Column) -> Column:
+        segment = F.struct("segment", F.array_join(texts, "").alias("text"))
+        return F.array_join(F.sort_array(F.collect_list(segment)).text, "")
+
     lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
-    return read_back.select(
+    joined = read_back.groupBy("conv_id").agg(
+        F.sum(_count("turns")).alias("n_turns"),
+        F.sha2(whole(lines), 256).alias("turns_sha256"),
+        whole(chat.loss_texts(formatted, F.col("loss_spans"))).alias("loss"),
+        F.sum(F.length(formatted)).alias("formatted_chars"),
+    )
+    return joined.select(
         "conv_id",
-        _count("turns").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        "n_turns",
+        "turns_sha256",
         F.length("loss").cast("long").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"),
-        F.length(formatted).cast("long").alias("formatted_chars"),
+        "formatted_chars",
     )
 
 

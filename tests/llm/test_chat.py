@@ -80,8 +80,8 @@ def test_the_template_and_the_mask_by_hand(spark):
     texts = [json.dumps({"prompt": "é</s>", "completion": "a\\b"}), "{}"]
     rows = chat.format_chats(records(spark, texts)).orderBy("conv_id").collect()
     assert rows == [
-        (0, "<|user|>\né<\\/s></s>\n<|assistant|>\na\\\\b</s>\n", [(35, 39)], 0),
-        (1, "", [], 1),
+        (0, 0, "<|user|>\né<\\/s></s>\n<|assistant|>\na\\\\b</s>\n", [(35, 39)], 0),
+        (1, 0, "", [], 1),
     ]
 
 
@@ -129,6 +129,23 @@ def test_odd_rows_have_a_defined_order(spark):
     assert chat_digests(turns.limit(0)).isEmpty()
 
 
+def test_an_endless_conversation_is_cut_between_turns_and_loses_none(spark):
+    turns = [(("user", "assistant")[turn % 2], f"é{turn}") for turn in range(600)]
+    rows = [(None, turn, *said) for turn, said in enumerate(turns)]
+    source = chat.turn_records(frame(spark, CONVERSATIONS, rows).repartition(3))
+    formatted = F.col("formatted")
+    segments = chat.format_chats(source, segment_bytes=1000).select(
+        "segment",
+        F.octet_length(formatted).alias("size"),
+        chat.parse_turns(formatted).alias("turns"),
+        chat.loss_texts(formatted, F.col("loss_spans")).alias("loss"),
+    )
+    segments = sorted(segments.collect())
+    assert len(segments) > 10 and all(row.size < 1030 for row in segments)
+    assert [turn for row in segments for turn in row.turns] == turns
+    assert [text for row in segments for text in row.loss] == [text for _, text in turns[1::2]]
+
+
 def test_stored_conversations_read_back_as_they_were(spark, medium_dir):
     found = chat_digests(read_table(spark, medium_dir, CONVERSATIONS)).drop("formatted_chars")
     assert_rows(found, digests(stored_rows(medium_dir, "conversations", *CONVERSATIONS.names)))
