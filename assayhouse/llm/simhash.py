@@ -26,7 +26,7 @@ from assayhouse.llm.batches import Columns, annotate
 from assayhouse.llm.tables import identity, unused_name
 from assayhouse.operators.components import component_roots
 from assayhouse.operators.skew import skew_join
-from assayhouse.sources.scratch import materialize
+from assayhouse.sources.scratch import materialize, workspace
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
@@ -102,14 +102,15 @@ def _leaders(prints: DataFrame, settings: SimHash) -> DataFrame:
             F.min(F.struct("doc", "doc_id")).alias("first"), F.count("*").alias("copies")
         )
     )
-    links = _tile_pairs(distinct.select("fingerprint"), settings).mapInArrow(
-        partial(_compare_tiles, radius=settings.radius), "one long, other long"
-    )
-    roots = component_roots(links).toDF("fingerprint", "root")
-    members = roots.union(roots.select("root", "root").distinct())
-    components = distinct.join(members, "fingerprint").groupBy("root")
-    leaders = materialize(components.agg(F.min("first").alias("best")))
-    linked = materialize(skew_join(members, leaders, ["root"]))
+    with workspace(prints.sparkSession) as keep:
+        links = _tile_pairs(distinct.select("fingerprint"), settings).mapInArrow(
+            partial(_compare_tiles, radius=settings.radius), "one long, other long"
+        )
+        roots = component_roots(links).toDF("fingerprint", "root")
+        members = roots.union(roots.select("root", "root").distinct())
+        components = distinct.join(members, "fingerprint").groupBy("root")
+        leaders = materialize(components.agg(F.min("first").alias("best")))
+        linked = keep(skew_join(members, leaders, ["root"]))
     return distinct.join(linked, "fingerprint", "left").select(
         "fingerprint",
         "first",

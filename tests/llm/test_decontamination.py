@@ -6,10 +6,11 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from assayhouse.crosscheck import crosscheck_sql
 from assayhouse.llm import decontamination, queries
 from assayhouse.llm.decontamination import Overlap, drop_contaminated, find_contamination
 from assayhouse.llm.tables import BENCHMARK
-from tests.compare import assert_rows
+from tests.compare import assert_rows, assert_same, run_sql
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, corpus, prose, sha256, stored_rows
 from tests.rows import frame
 
@@ -37,7 +38,7 @@ def overlaps(rows: list[tuple], items: list[tuple]) -> list[tuple]:
     return results
 
 
-def test_the_query_equals_brute_force(spark, medium_dir):
+def test_the_query_equals_brute_force_and_its_sql(spark, medium_dir):
     found = overlaps(
         stored_rows(medium_dir, "documents", "doc_id", "text"),
         stored_rows(medium_dir, "benchmark", "item_id", "text"),
@@ -47,7 +48,9 @@ def test_the_query_equals_brute_force(spark, medium_dir):
         for doc_id, n_words, n_hit, ids in found
     ]
     assert any(row[-1] for row in expected)
-    assert_rows(queries.benchmark_overlap(spark, medium_dir), expected)
+    result = queries.benchmark_overlap(spark, medium_dir).toArrow()
+    assert_rows(result, expected)
+    assert_same(result, run_sql(crosscheck_sql("benchmark_overlap"), medium_dir))
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")

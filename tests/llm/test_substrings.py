@@ -4,9 +4,10 @@ import random
 
 import pytest
 
+from assayhouse.crosscheck import crosscheck_sql
 from assayhouse.llm import queries
 from assayhouse.llm.substrings import Repeats, remove_repeats
-from tests.compare import assert_rows, records_of
+from tests.compare import assert_rows, assert_same, records_of, run_sql
 from tests.llm.corpora import ODD_TEXTS, corpus, prose, sha256, stored_rows, words_of
 
 
@@ -23,13 +24,15 @@ def kept_words(rows: list[tuple], width: int) -> dict[tuple, list[str]]:
     return kept
 
 
-def test_the_query_equals_brute_force(spark, medium_dir):
+def test_the_query_equals_brute_force_and_its_sql(spark, medium_dir):
     kept = kept_words(stored_rows(medium_dir, "documents", "doc_id", "text"), 20)
     expected = [
         (doc_id, len(words_of(text)), len(words_of(text)) - len(words), sha256(" ".join(words)))
         for (doc_id, text), words in kept.items()
     ]
-    assert_rows(queries.deduplicated_passages(spark, medium_dir), expected)
+    result = queries.deduplicated_passages(spark, medium_dir).toArrow()
+    assert_rows(result, expected)
+    assert_same(result, run_sql(crosscheck_sql("deduplicated_passages"), medium_dir))
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
