@@ -103,7 +103,10 @@ def _with_expectations(long: DataFrame) -> DataFrame:
         return aggregate.over(Window.partitionBy("signal", *groups))
 
     days = long.withColumns(
-        {"day_hits": over(active_hits, day), "day_rows": over(active_rows, day)}
+        {
+            "day_hits": _if_active(over(active_hits, day)),
+            "day_rows": _if_active(over(active_rows, day)),
+        }
     )
     # The hours of the day are pooled over all days, since a quiet hour's median is often zero.
     hour_share = over(active_rows, F.pmod("hour", F.lit(24))) / over(active_rows)
