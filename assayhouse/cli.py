@@ -412,7 +412,9 @@ def _watch_publishes(run: Run) -> None:
     changes = run.stream(inputs.LEDGER_CHANGES)
     days = run.options.ledger_disorder
     disorder = None if days is None else days * DAY
-    watch_publishes(run.warehouse, changes, run.deliveries(), run.options.every, disorder)
+    watch_publishes(
+        run.warehouse, changes, run.deliveries(), run.options.every, ledger_disorder=disorder
+    )
 
 
 def build_parser() -> ArgumentParser:
