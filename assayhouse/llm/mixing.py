@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayhouse.llm.batches import annotate
-from assayhouse.llm.tables import identity, unused_name
+from assayhouse.llm.tables import identity, join_once, unused_name
 from assayhouse.llm.words import Words
 from assayhouse.operators.ordered import ordered_groups
 from assayhouse.operators.skew import skew_join
@@ -102,16 +102,11 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
 
 def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
     """The rows of ``docs``, each as often as ``plan_mix`` says, numbered from 1 by ``copy``."""
-    key, copies = unused_name(), unused_name()
-    taken = (
-        _decide(docs, mix)
-        .where(F.col("copies") > 0)
-        .groupBy(F.struct("id", "content").alias(key))
-        .agg(F.sum("copies").alias(copies))
-    )
-    distinct = docs.withColumn(key, identity("source")).dropDuplicates([key])
+    copies = unused_name()
+    taken = _decide(docs, mix).where(F.col("copies") > 0)
+    decisions = taken.groupBy("id", "content").agg(F.sum("copies").alias(copies))
     numbers = F.explode(F.sequence(F.lit(1), copies))
-    return distinct.join(taken, key).withColumn("copy", numbers).drop(key, copies)
+    return join_once(docs, decisions, "source").withColumn("copy", numbers).drop(copies)
 
 
 def _decide(docs: DataFrame, mix: Mix) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayhouse.llm.batches import Columns, annotate
-from assayhouse.llm.tables import identity, unused_name
+from assayhouse.llm.tables import identity, join_once
 from assayhouse.operators.components import component_roots
 from assayhouse.operators.skew import skew_join
 from assayhouse.sources.scratch import materialize, workspace
@@ -71,11 +71,8 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
 
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Keep exactly one row of each group, that with the least id, with all its columns."""
-    key = unused_name()
     groups = _leaders(_stored_fingerprints(docs, settings), settings)
-    kept = groups.where(F.col("first") == F.col("leader")).select(F.col("leader.doc").alias(key))
-    distinct = docs.withColumn(key, identity()).dropDuplicates([key])
-    return distinct.join(kept, key, "left_semi").drop(key)
+    return join_once(docs, groups.where(F.col("first") == F.col("leader")).select("first.doc.*"))
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:

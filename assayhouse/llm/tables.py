@@ -61,6 +61,18 @@ def unused_name() -> str:
     return f"_{uuid4().hex}"
 
 
+def join_once(docs: DataFrame, decisions: DataFrame, *more: str) -> DataFrame:
+    """One row of ``docs`` for each row of ``decisions``, followed by that row's other columns.
+
+    ``decisions`` has distinct ``id`` and ``content``, the fields of ``identity(*more)``. Dropping
+    repeated rows and joining go by the same two columns, so the texts are shuffled only once.
+    """
+    keys = {"id": unused_name(), "content": unused_name()}
+    keyed = docs.withColumns({name: identity(*more)[field] for field, name in keys.items()})
+    on = list(keys.values())
+    return keyed.dropDuplicates(on).join(decisions.withColumnsRenamed(keys), on).drop(*on)
+
+
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a struct as columns. It is computed once, whatever is filtered later."""
     name = unused_name()

@@ -12,7 +12,15 @@ import corpus_pipeline
 from assayhouse.llm import queries
 from assayhouse.llm.pii import pseudonymize
 from assayhouse.llm.repetition import check_repetition
-from assayhouse.llm.tables import BENCHMARK, CONVERSATIONS, DOCUMENTS, LABELS, read_table
+from assayhouse.llm.tables import (
+    BENCHMARK,
+    CONVERSATIONS,
+    DOCUMENTS,
+    LABELS,
+    identity,
+    join_once,
+    read_table,
+)
 from assayhouse.sources.scratch import materialize
 from tests.compare import assert_rows, assert_same, records_of
 from tests.llm.corpora import corpus, prose, sha256, stored_rows
@@ -45,6 +53,13 @@ def test_result_columns_replace_their_namesakes_and_others_stay(spark):
     assert_rows(judged.select("n_words", "kept", "`a.b``c`"), [(2, False, "stays")])
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_applying_decisions_shuffles_each_side_once(spark, small_dir, capsys):
+    docs = read_table(spark, small_dir, DOCUMENTS)
+    join_once(docs, materialize(docs.select(identity().alias("doc")).select("doc.*"))).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
 def test_pseudonyms_and_chat_formatting_need_no_python_and_show_no_key(spark, small_dir, capsys):
     # The secret is made up for the test.
     pseudonymize(read_table(spark, small_dir, DOCUMENTS), "open sesame").explain("extended")
