@@ -34,7 +34,7 @@ _LANDING_SIZE = 12
 _LONG_STEPS = 32
 _TOLERANCE = 1e-9
 
-# Takes one row per ``source``, and adds its ``weight``.
+# Takes one row per ``source``, and adds its ``weight``. A null or negative one counts as 0.
 Weigh = Callable[[DataFrame], DataFrame]
 
 
@@ -155,7 +155,8 @@ def _with_targets(sources: DataFrame, mix: Mix) -> DataFrame:
     Sources run dry in the order of supply over weight. Supposing that all before a given one have
     done so yields a level that is never too high, so the true level is the greatest of these.
     """
-    weight, supply = F.col("weight").cast("double"), mix.max_repeats * F.col("source_size")
+    weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
+    supply = mix.max_repeats * F.col("source_size")
     keyed = sources.where(weight > 0).withColumns({"corpus": F.lit(0), "dry_at": supply / weight})
     running = (
         ordered_groups(materialize(keyed), ["corpus"], ["dry_at", "source"])
