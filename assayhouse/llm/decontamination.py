@@ -25,7 +25,7 @@ from assayhouse.llm.batches import Columns, annotate, extract, lists, text_bytes
 from assayhouse.llm.tables import identity, unused_name
 from assayhouse.llm.words import Words, binary_array, flat_bytes, gram_hashes
 from assayhouse.operators.skew import skew_join
-from assayhouse.sources.scratch import materialize
+from assayhouse.sources.scratch import materialize, workspace
 
 _WORD_BYTES = np.array([byte > 127 or bytes([byte]).isalnum() for byte in range(256)])
 
@@ -64,22 +64,12 @@ def find_contamination(
     """
     windows = _windows(benchmark, overlap)
     scanned, matches = _match(docs, windows, overlap)
-    items = windows.select("window", "item_id").distinct()
-    found = (
-        matches.join(items, "window")
-        .groupBy("doc")
-        .agg(
-            _merged(F.collect_set(F.struct("start", "end"))).alias("spans"),
-            F.array_sort(F.collect_set("item_id")).alias("items"),
-        )
-    )
-    spans = F.coalesce("spans", F.array())
-    n_hit = F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
-    return scanned.join(found, "doc", "left").select(
+    found = _hits_per_document(matches, windows)
+    return skew_join(scanned, found, ["doc"], "left").select(
         "doc_id",
         "n_words",
-        spans.alias("hit_spans"),
-        n_hit.alias("n_hit"),
+        F.coalesce("spans", F.array()).alias("hit_spans"),
+        F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce("items", F.array()).alias("item_ids"),
         F.isnotnull("spans").alias("contaminated"),
     )
@@ -148,6 +138,32 @@ def _match(docs: DataFrame, windows: DataFrame, overlap: Overlap) -> tuple[DataF
     return scanned.drop("probes"), matches
 
 
+def _hits_per_document(matches: DataFrame, windows: DataFrame) -> DataFrame:
+    """For each ``doc`` with a match, its ``n_hit`` words, their ``spans`` and the ``items``.
+
+    A window may be in many documents, many times in each, and in many items. It meets its items
+    once per document, and the documents of a hot window are spread over tasks.
+    """
+    with workspace(matches.sparkSession) as keep:
+        covered = matches.withColumn("word", F.explode(F.sequence("start", F.col("end") - 1)))
+        per_window = materialize(
+            covered.groupBy("doc", "window").agg(F.collect_set("word").alias("words"))
+        )
+        owners = materialize(windows.select("window", "item_id").distinct())
+        items = skew_join(per_window.drop("words"), owners, ["window"]).drop("window")
+        found = (
+            per_window.select("doc", F.explode("words").alias("word"))
+            .unionByName(items, allowMissingColumns=True)
+            .groupBy("doc")
+            .agg(
+                F.sort_array(F.collect_set("word")).alias("words"),
+                F.sort_array(F.collect_set("item_id")).alias("items"),
+            )
+        )
+        n_hit = F.size("words").cast("long").alias("n_hit")
+        return keep(found.select("doc", n_hit, _runs(F.col("words")).alias("spans"), "items"))
+
+
 def _prefixes(
     docs: DataFrame, windows: DataFrame, lengths: list[int], overlap: Overlap
 ) -> DataFrame:
@@ -225,14 +241,11 @@ def _split(passage: str) -> Column:
     return F.split(F.col(passage).cast("string"), " ")
 
 
-def _merged(spans: Column) -> Column:
-    """The union of half-open spans, in order."""
-
-    def add(union: Column, span: Column) -> Column:
-        last = F.try_element_at(union, F.lit(-1))
-        joined = F.struct(last.start.alias("start"), F.greatest(last.end, span.end).alias("end"))
-        extended = F.array_append(F.slice(union, 1, F.size(union) - 1), joined)
-        return F.when(span.start <= last.end, extended).otherwise(F.array_append(union, span))
-
-    nothing = F.array().cast("array<struct<start: long, end: long>>")
-    return F.aggregate(F.sort_array(spans), nothing, add)
+def _runs(positions: Column) -> Column:
+    """The half-open spans of consecutive numbers among distinct, ascending ones, in linear time."""
+    following = F.transform(positions, lambda position: position + 1)
+    return F.zip_with(
+        F.array_except(positions, following),
+        F.array_except(following, positions),
+        lambda start, end: F.struct(start.alias("start"), end.alias("end")),
+    )

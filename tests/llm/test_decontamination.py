@@ -79,6 +79,24 @@ def test_odd_rows_equal_brute_force_even_if_the_bit_table_is_full(spark, monkeyp
     assert_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), overlaps(rows, items))
 
 
+def test_a_long_text_may_have_a_great_many_separate_hits(spark):
+    hits = 100_000
+    docs = corpus(spark, [(1, "yes no filler " * hits)])
+    found = find_contamination(docs, frame(spark, BENCHMARK, [(1, "yes"), (2, "no")])).first()
+    assert (found.n_hit, found.item_ids) == (2 * hits, [1, 2])
+    assert found.hit_spans == [(3 * hit, 3 * hit + 2) for hit in range(hits)]
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_window_that_many_documents_and_items_share_equals_brute_force(spark):
+    preamble = prose(1, 10)
+    items = [(number, f"{preamble} {prose(100 + number, 3)}") for number in range(30)]
+    rows = [(number, f"{prose(number, number % 7)} {preamble} " * 3) for number in range(200)]
+    rows += [(None, preamble)] * 150
+    found = find_contamination(corpus(spark, rows), frame(spark, BENCHMARK, items))
+    assert_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), overlaps(rows, items))
+
+
 def test_a_lower_containment_allows_for_changed_words(spark):
     benchmark = frame(spark, BENCHMARK, [(1, "a b c d e f g h i j")])
     rows = [(1, "so a b c d X f g h i j"), (2, "a b X d e f X h i j"), (3, "c d e f g h i j")]
