@@ -4,8 +4,9 @@ A tile holds distinct fingerprints with one population count. Two tiles are comp
 or and a bit count, only if their counts differ by no more than the radius.
 
 That alone would stay quadratic, so tiles are laid out in lanes. Fingerprints within the radius
-agree on one of ``radius + 1`` bands of bits, and each band's value picks a lane. No link is lost,
-and as the number of lanes grows with the corpus, the work per fingerprint stays the same.
+agree on k of any ``radius + k`` bands of bits, so each choice of k bands picks a lane, and no link
+is lost. The number of lanes grows with the corpus, and k grows once one band has too few values to
+fill them. So a lane keeps its size.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise, repeat
+from itertools import combinations, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -116,9 +117,17 @@ def _leaders(prints: DataFrame, settings: SimHash) -> DataFrame:
     )
 
 
-def _band_masks(radius: int) -> list[int]:
-    cuts = [64 * band // (radius + 1) for band in range(radius + 2)]
-    masks = [(1 << high) - (1 << low) for low, high in pairwise(cuts)]
+def _lane_masks(radius: int, lanes: int) -> list[int]:
+    """The cheapest set of masks such that fingerprints within the radius agree under one."""
+
+    def cost(agreeing: int) -> float:
+        values = 2 ** (64 * agreeing / (radius + agreeing))
+        return math.comb(radius + agreeing, agreeing) * max(1, lanes / values)
+
+    agreeing = min(range(1, radius + 2), key=cost)
+    cuts = [64 * band // (radius + agreeing) for band in range(radius + agreeing + 1)]
+    bands = [(1 << high) - (1 << low) for low, high in pairwise(cuts)]
+    masks = list(map(sum, combinations(bands, agreeing)))
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
@@ -126,14 +135,14 @@ def _tile_pairs(distinct: DataFrame, settings: SimHash) -> DataFrame:
     """The pairs of tiles of one lane whose population counts are within the radius."""
     fingerprint = F.col("fingerprint")
     lanes = max(1, math.ceil(distinct.count() / settings.lane_size))
-    lane_per_band = [
-        band * lanes + F.pmod(F.xxhash64(fingerprint.bitwiseAND(mask)), F.lit(lanes))
-        for band, mask in enumerate(_band_masks(settings.radius))
+    lane_per_mask = [
+        number * lanes + F.pmod(F.xxhash64(fingerprint.bitwiseAND(mask)), F.lit(lanes))
+        for number, mask in enumerate(_lane_masks(settings.radius, lanes))
     ]
     placed = distinct.select(
         fingerprint,
         F.bit_count(fingerprint).alias("ones"),
-        F.explode(F.array(*lane_per_band)).alias("lane"),
+        F.explode(F.array(*lane_per_mask)).alias("lane"),
     )
     # A family of similar texts crowds one lane. Its cells are cut into tiles of the usual size,
     # and those are dealt out one by one, so that neither a tile nor a task grows with the family.

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 from unittest.mock import patch
 
 import pytest
@@ -59,9 +60,20 @@ def test_odd_rows_equal_brute_force(spark):
     )
 
 
+@pytest.mark.parametrize("radius", [0, 1, 2, 3])
+@pytest.mark.parametrize("lanes", [1, 10**4, 10**8])
+def test_lane_masks_miss_no_close_pair_and_have_values_for_the_lanes(radius, lanes):
+    masks = [mask % 2**64 for mask in simhash._lane_masks(radius, lanes)]
+    assert all(8 * 2 ** mask.bit_count() >= lanes for mask in masks)
+    for bits in combinations([1 << bit for bit in range(64)], radius):
+        assert not all(mask & sum(bits) for mask in masks)
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
-@pytest.mark.parametrize("radius", [2, 3])
-def test_small_tiles_lose_no_link_in_chains_or_crowded_lanes(spark, radius):
+@pytest.mark.parametrize(("radius", "lanes"), [(2, 1), (3, 1), (2, 10**8)])
+def test_small_tiles_lose_no_link_in_chains_or_crowded_lanes(spark, monkeypatch, radius, lanes):
+    masks = simhash._lane_masks(radius, lanes)
+    monkeypatch.setattr(simhash, "_lane_masks", lambda *_: masks)
     draw = random.Random(radius)
 
     def flipped(value: int, bits: int) -> int:
