@@ -46,29 +46,41 @@ class Said:
 class Messages:
     """A turn per element of the array ``within``, or else one from the record itself.
 
-    ``roles`` translates the names that the layout has for the speakers.
+    ``roles`` translates the names that the layout has for the speakers. With a ``piece_field``, a
+    text may also be an array of pieces. Those that have this field are joined; others, such as
+    images, add no text.
     """
 
     role_field: str
     text_field: str
     within: str | None = None
     roles: Mapping[str, str] = field(default_factory=dict)
+    piece_field: str | None = None
 
     @property
     def paths(self) -> set[str]:
         prefix = f"{self.within}[]." if self.within else ""
-        return {prefix + self.role_field, prefix + self.text_field}
+        pieces = [f"{self.text_field}[].{self.piece_field}"] if self.piece_field else []
+        return {prefix + path for path in (self.role_field, self.text_field, *pieces)}
 
     def turns(self, record: Column) -> Column:
         def turn(message: Column) -> Column:
             role = _string_at(message, self.role_field)
             renamed = [F.when(role == theirs, ours) for theirs, ours in self.roles.items()]
-            return _turn(F.coalesce(*renamed, role), _string_at(message, self.text_field))
+            return _turn(F.coalesce(*renamed, role), self._text(message))
 
         if not self.within:
             return F.array(turn(record))
         return F.transform(F.try_variant_get(record, f"$.{self.within}", "array<variant>"), turn)
 
+    def _text(self, message: Column) -> Column:
+        plain = _string_at(message, self.text_field)
+        if not self.piece_field:
+            return plain
+        pieces = F.try_variant_get(message, f"$.{self.text_field}", "array<variant>")
+        texts = F.transform(pieces, lambda piece: _string_at(piece, self.piece_field))
+        return F.coalesce(F.array_join(texts, "\n\n"), plain)
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -89,8 +101,8 @@ def _exchange(name: str, asked: tuple[str, ...], answered: str) -> Layout:
     return Layout(name, parts, optional=("system", *asked[1:]))
 
 
-def _dialogue(name: str, messages: Messages) -> Layout:
-    return Layout(name, (Said("system", ("system",)), messages), optional=("system",))
+def _dialogue(name: str, messages: Messages, *optional: str) -> Layout:
+    return Layout(name, (Said("system", ("system",)), messages), optional=("system", *optional))
 
 
 # The field names and speaker names of widespread layouts of chat data.
@@ -102,6 +114,11 @@ LAYOUTS = (
     _exchange("instruction_output", ("instruction", "input"), "output"),
     _exchange("instruction_response", ("instruction", "context"), "response"),
     _dialogue("messages", Messages("role", "content", "messages", _SPEAKERS)),
+    _dialogue(
+        "message_pieces",
+        Messages("role", "content", "messages", _SPEAKERS, piece_field="text"),
+        "messages[].content",
+    ),
     _dialogue("authored_messages", Messages("author.role", "content.text", "messages", _SPEAKERS)),
     _dialogue("from_value", Messages("from", "value", "conversations", _SPEAKERS)),
     Layout("single_turn", (Messages("role", "text"),)),

@@ -42,6 +42,21 @@ RECORDS = [
         "from_value",
         EXCHANGE,
     ),
+    (
+        {"messages": [{"role": "user", "content": [{"text": "C"}, {"image": 1}, {"text": "Q"}]}]},
+        "message_pieces",
+        [("user", "C\n\nQ")],
+    ),
+    (
+        {
+            "messages": [
+                {"role": "user", "content": [{"type": "text", "text": "Q"}]},
+                {"role": "assistant", "content": "A"},
+            ]
+        },
+        "message_pieces",
+        EXCHANGE,
+    ),
     ({"prompt": "Q"}, None, [(None, None)]),
     ({"prompt": {"nested": "Q"}, "completion": "A"}, None, [(None, None)]),
     (["prompt", "completion"], None, [(None, None)]),
