@@ -35,6 +35,7 @@ _ALPHABETS = [
         for has_case in (str.islower, str.isupper)
     ),
 ]
+_HEX_ALPHABETS = [string.digits, "abcdef", "ABCDEF"]
 
 # The 73,049 days of the years 1900 to 2099, as two digits.
 _FIRST_DAY = date(1900, 1, 1)
@@ -183,14 +184,16 @@ def _date_kind(pattern: str, *layouts: str) -> Kind:
     return Kind("date", pattern, encode, decode)
 
 
-def _spelled_kind(name: str, before: str, private: str, after: str = "") -> Kind:
+def _spelled_kind(
+    name: str, before: str, private: str, after: str = "", alphabets: Sequence[str] = _ALPHABETS
+) -> Kind:
     """A kind without a check: the characters of ``private`` change, and what is around it stays."""
 
     def part(text: Column, number: int) -> Column:
         return F.regexp_extract(text, f"^({before})({private})({after})$", number)
 
     def alphabet(character: Column) -> Column:
-        own = F.filter(F.lit(_ALPHABETS), lambda letters: F.contains(letters, character))
+        own = F.filter(F.lit(list(alphabets)), lambda letters: F.contains(letters, character))
         return F.coalesce(F.get(own, 0), character)
 
     def digit(character: Column) -> Column:
@@ -214,10 +217,16 @@ def _spelled_kind(name: str, before: str, private: str, after: str = "") -> Kind
 
 # A value does not start inside a word, nor a number inside a longer number.
 _VALUE_START = r"(?<![\p{L}\p{N}])"
+_NUMBER_END = r"(?![\p{L}\p{N}]|[.-][0-9]|/[0-9]+/)"
+_ISO_DATE_END = f"{_NUMBER_END}|(?=T[0-9]{{2}}:)"
 
+_HEX_GROUP = "[0-9A-Fa-f]{1,4}+"
+_HEX_PAIR = "[0-9A-Fa-f]{2}"
+_HEX_END = r"(?![\p{L}\p{N}]|:[0-9A-Fa-f:])"
 
-def _number(pattern: str) -> str:
-    return rf"(?=[0-9+(])(?<![0-9][.-])(?:{pattern})(?![\p{{L}}\p{{N}}]|[.-][0-9]|/[0-9]+/)"
+
+def _number(pattern: str, end: str = _NUMBER_END) -> str:
+    return rf"(?=[0-9+(])(?<![0-9][.-])(?:{pattern})(?:{end})"
 
 
 KINDS = (
@@ -233,6 +242,21 @@ KINDS = (
         r"""(?i:api[_-]?key|passw(?:or)?d|secret|token)["']? ?[=:] ?["']?""",
         r"(?=[A-Za-z_/+-]{0,255}[0-9])[0-9A-Za-z_/+-]{8,256}+",
     ),
+    # The first group, which stays, marks a global, private or link-local address.
+    _spelled_kind(
+        "ipv6",
+        "(?i:[23][0-9a-f]{3}|f[cde][0-9a-f]{2}):",
+        f"(?:{_HEX_GROUP}(?::{_HEX_GROUP}){{6}}|(?:{_HEX_GROUP}:){{0,5}}(?::{_HEX_GROUP}){{1,6}})",
+        _HEX_END,
+        _HEX_ALPHABETS,
+    ),
+    _spelled_kind(
+        "mac",
+        rf"(?<!\b{_HEX_PAIR}:)",
+        f"{_HEX_PAIR}(?::{_HEX_PAIR}){{5}}",
+        _HEX_END,
+        _HEX_ALPHABETS,
+    ),
     Kind(
         "iban",
         "[A-Z]{2}[0-9]{2}(?:[0-9A-Z]{11,30}"
@@ -248,14 +272,15 @@ KINDS = (
     ),
     Kind("ssn", _number("[0-9]{3}-[0-9]{2}-[0-9]{4}"), _encode_ssn, _decode_ssn),
     Kind("ip", _number(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"), _encode_ip, _decode_ip),
-    _date_kind(_number("[0-9]{4}-[0-9]{2}-[0-9]{2}"), "yyyy-MM-dd"),
+    _date_kind(_number("[0-9]{4}-[0-9]{2}-[0-9]{2}", _ISO_DATE_END), "yyyy-MM-dd"),
     _date_kind(_number("[0-9]{2}/[0-9]{2}/[0-9]{4}"), "MM/dd/yyyy", "dd/MM/yyyy"),
     _date_kind(_number(r"[0-9]{2}\.[0-9]{2}\.[0-9]{4}"), "dd.MM.yyyy"),
     Kind(
         "phone",
         _number(
-            r"(?:\+[0-9]{1,3}[ .-]?|1-)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[.-][0-9]{4}"
-            r"|\+[0-9](?:(?:[ -]| ?\(|\) ?)?[0-9]){7,14}"
+            r"(?:\+[0-9]{1,3}[ .-]?|1-)?"
+            r"(?:\([0-9]{3}\) ?[0-9]{3}[ .-]|[0-9]{3}[ .-][0-9]{3}[.-])[0-9]{4}"
+            r"|\+[0-9](?:(?: (?![0-9]{1,2}:[0-9A-Fa-f])|-| ?\(|\) ?)?[0-9]){7,14}"
         ),
         _encode_phone,
         _with_numerals,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ipaddress
 import re
 from datetime import date
 
@@ -25,7 +26,13 @@ PRIVATE = {
     "+1 (212) 555-0147": "phone",
     "212-555-0147": "phone",
     "+44 20 7946 0958": "phone",
+    "(212) 555 0147": "phone",
     "192.0.2.17": "ip",
+    "2001:db8:85a3:0:0:8A2E:370:7334": "ipv6",
+    "2001:db8::8a2e:7334": "ipv6",
+    "fe80::1ff:fe23": "ipv6",
+    "00:00:5e:00:53:AF": "mac",
+    "2024-02-29T10:15:00Z": "date",
     "2024-02-29": "date",
     "02/29/2024": "date",
     "29.02.2024": "date",
@@ -38,6 +45,8 @@ HARMLESS = [
     "card 4111111111111112, id 00000000000000000 and 41111111111111110000000",
     "2023-02-29, 1850-01-01, 666-12-3456, 300.1.1.1, version 1.2.3.4.5 or 2.0.",
     "GB00 WEST 1234 5698 7654 32, @handle, the password: unknowable",
+    "std::vector, face::add, 2024:12:31, 10:15:00, 2024-02-29Tuesday, 100 200 3000",
+    "a longer digest 01:23:45:67:89:ab:cd:ef",
     "1" * 100_000 + " a.b" * 20_000 + " " + "x." * 20_000,
 ]
 
@@ -85,6 +94,10 @@ def test_pseudonyms_pass_the_checks_of_their_kind(pseudonyms):
         if PRIVATE[value] == "iban":
             rotated = (pseudonym[4:] + pseudonym[:4]).replace(" ", "")
             assert int("".join(str(int(sign, 36)) for sign in rotated)) % 97 == 1
+        if PRIVATE[value] == "ipv6":
+            assert ipaddress.IPv6Address(pseudonym) and pseudonym[:5] == value[:5]
+        if PRIVATE[value] == "mac":
+            assert len(bytes.fromhex(pseudonym.replace(":", ""))) == 6
     assert all(int(octet) < 256 for octet in pseudonyms["192.0.2.17"].split("."))
 
 
@@ -94,6 +107,7 @@ def test_equal_values_stay_linked_across_documents_and_layouts(results, pseudony
     assert pseudonyms["+1 (212) 555-0147"][-8:] == pseudonyms["212-555-0147"][-8:]
     day = date.fromisoformat(pseudonyms["2024-02-29"])
     assert pseudonyms["02/29/2024"] == f"{day:%m/%d/%Y}"
+    assert pseudonyms["2024-02-29T10:15:00Z"] == f"{day}T10:15:00Z"
     assert pseudonyms["29.02.2024"] == f"{day:%d.%m.%Y}"
 
 
