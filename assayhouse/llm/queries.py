@@ -18,7 +18,7 @@ SECRET_SETTING = "spark.assayhouse.pii.secret"
 _TRIAL_SECRET = "for trials only"
 
 STANDARD_MIX = mixing.Mix(mixing.cyclic_weights([1, 2, 3]))
-_DECISION_SCORE = 0.3
+DECISION_SCORE = 0.3
 
 _log = logging.getLogger(__name__)
 
@@ -144,5 +144,5 @@ def _labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
 
 
 def _decisions(scored: DataFrame, held_out: Column) -> DataFrame:
-    predicted = (F.col("score") >= _DECISION_SCORE).cast("int").alias("predicted")
+    predicted = (F.col("score") >= DECISION_SCORE).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
