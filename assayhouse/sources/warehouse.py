@@ -265,16 +265,22 @@ class Table:
             self.drop_partitions(held - set(written.get["partitions"]))
 
     def drop_partitions(self, partitions: Collection[str]) -> None:
-        """Empty some of ``partitions()``, and take them out of the catalog together."""
-        clauses = []
-        for partition in partitions:
-            values = ("NULL" if text == _NO_DAY else f"'{text}'" for text in partition.split("/"))
-            pairs = ", ".join(map("{} = {}".format, self._partition_types(), values))
-            clauses.append(f"PARTITION ({pairs})")
-            nothing = self._no_rows().drop(self.spec.day_column)
-            self._insert(f"OVERWRITE {self.name} {clauses[-1]}", nothing)
-        if clauses:
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(clauses)}")
+        """Empty some of ``partitions()``, and take them out of the catalog together.
+
+        A day that loses all its buckets is emptied by one write, however many it has.
+        """
+        if not partitions:
+            return
+        whole_days = days_of(partitions) - days_of(self.partitions() - set(partitions))
+        buckets = {name for name in partitions if not days_of([name]) <= whole_days}
+        types = self._partition_types()
+        nothing = self._no_rows().withColumns({key: F.lit(None).cast(types[key]) for key in types})
+        target = f"OVERWRITE {self.name} WITH (partitionOverwriteMode = 'static')"
+        for part in whole_days | buckets:
+            fixed = list(types)[: part.count("/") + 1]
+            self._insert(f"{target} {self._partition_clause(part)}", nothing.drop(*fixed))
+        clauses = ", ".join(map(self._partition_clause, partitions))
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clauses}")
 
     def drop_days_before(self, day_number: int) -> None:
         """Drop all that is stored under earlier days, which are counted from the epoch."""
@@ -330,6 +336,13 @@ class Table:
         days = {self.spec.day_column: "date"} if self.spec.day_column else {}
         return days | {_BUCKET: "int"} if self.buckets > 1 else days
 
+    def _partition_clause(self, partition: str) -> str:
+        """SQL for a day or a bucket. A whole day leaves the bucket column without a value."""
+        terms = list(self._partition_types())
+        for level, text in enumerate(partition.split("/")):
+            terms[level] += " = NULL" if text == _NO_DAY else f" = '{text}'"
+        return f"PARTITION ({', '.join(terms)})"
+
     @contextmanager
     def _as_stored(self, rows: DataFrame, arrange: bool = True) -> Iterator[DataFrame]:
         """The table's columns of ``rows``, to be written within the block.

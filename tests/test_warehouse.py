@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from assayhouse.plans.provision import set_up
 from assayhouse.plans.refresh import refresh
 from assayhouse.quality.verification import verify
 from assayhouse.schemas import BRONZE, GOLD_BY_TYPE, GOLD_HOURLY, LAYERS, SILVER
-from assayhouse.sources.warehouse import Warehouse
+from assayhouse.sources.warehouse import BUCKETS_SETTING, Warehouse
 from tests.compare import assert_rows
 from tests.rows import at, bronze_frame, frame, landed
 from tests.stops import folder_of
@@ -55,6 +56,25 @@ def test_rows_without_a_day_are_stored_and_cleared(spark, warehouse):
     assert spark.read.parquet(warehouse.table(GOLD_HOURLY).path).count() == 1
 
 
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_a_day_of_many_buckets_is_emptied_by_one_write(spark, warehouse, settings, mode):
+    settings({BUCKETS_SETTING: "4", "spark.sql.sources.partitionOverwriteMode": mode})
+    rows = bronze_frame(spark, *(landed(f"t{number}", 1.0, "10:00") for number in range(40)))
+    next_day = rows.withColumn("timestamp", F.expr("timestamp + INTERVAL 24 HOURS"))
+    silver = warehouse.table(SILVER)
+    silver.overwrite(rows.union(next_day))
+    held = sorted(silver.partitions())
+    assert len(held) == 8
+    staying = silver.read(held[5:]).count()
+
+    with patch.object(silver, "_insert", wraps=silver._insert) as writes:
+        silver.drop_partitions(held[:5])
+
+    assert writes.call_count == 2
+    assert silver.partitions() == set(held[5:])
+    assert spark.read.parquet(silver.path).count() == staying
+
+
 def test_views_have_exactly_the_declared_columns(spark, warehouse):
     set_up(warehouse)
     for spec in LAYERS:
