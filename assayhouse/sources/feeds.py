@@ -45,7 +45,11 @@ def stream_feed(spark: SparkSession, feed: str) -> DataFrame:
 
 
 def _as_deliveries(lines: DataFrame) -> DataFrame:
-    """Give lines the id and the time that a topic would have given them."""
+    """Give lines the id and the time that a topic would have given them.
+
+    A text file that is read in splits has no line numbers. Equal lines of one file therefore count
+    as redeliveries of one message: they share an id, and each of them still lands.
+    """
     return lines.select(
         F.xxhash64("_metadata.file_name", "value").alias("message_id"),
         F.col("_metadata.file_modification_time").alias("publish_time"),
