@@ -27,6 +27,7 @@ from assayhouse.schemas import STRING, TableSpec, optional
 from assayhouse.session import fits_one_partition, shuffle_partitions
 from assayhouse.sources import files
 from assayhouse.sources.feeds import stream_reader
+from assayhouse.sources.key_ranges import KeyRanges
 from assayhouse.sources.scratch import scratch_root, temporary_copy
 
 DEFAULT_NAMESPACE = "banking"
@@ -128,6 +129,8 @@ class Table:
         self.staging_path = f"{warehouse.location}/_staging/{spec.name}"
         self.unfinished_rewrite = files.Note(self.spark, f"{self.staging_path}/unfinished.json")
         self._layout = files.DurableNote(self.spark, f"{warehouse.location}/_layout/{spec.name}")
+        ranges = files.Note(self.spark, f"{warehouse.location}/_key_ranges/{spec.name}.json")
+        self._key_ranges = KeyRanges(ranges, self.scan, spec.day_column)
         self.buckets = 1
         self.added_columns: list[str] = []
 
@@ -161,6 +164,7 @@ class Table:
     def recreate(self) -> None:
         """Drop the table and create it again, empty and as declared."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        self._key_ranges.forget()
         self.create()
         # Dropping an external table leaves its files, so the new one is emptied as well.
         with self._as_stored(self._no_rows()) as nothing:
@@ -255,6 +259,7 @@ class Table:
         """
         target = f"OVERWRITE {self.name} WITH (partitionOverwriteMode = 'dynamic')"
         replaced = set(days)
+        self._key_ranges.forget(days_of(replaced))
         listed = self.partitions() if replaced else ()
         held = {name for name in listed if replaced & {name, *days_of([name])}}
         written = Observation()
@@ -271,6 +276,7 @@ class Table:
         """
         if not partitions:
             return
+        self._key_ranges.forget(days_of(partitions))
         whole_days = days_of(partitions) - days_of(self.partitions() - set(partitions))
         buckets = {name for name in partitions if not days_of([name]) <= whole_days}
         types = self._partition_types()
@@ -294,6 +300,8 @@ class Table:
         lands_now = "landed_at" in self.spec.day_of and "landed_at" not in rows.columns
         if lands_now:
             rows = rows.withColumn("landed_at", F.current_timestamp())
+        else:
+            self._key_ranges.forget()
         written = Observation()
         # By default all appends share one work folder: each would publish the leftovers of a
         # killed one, and delete the work of one that is still running.
@@ -308,17 +316,24 @@ class Table:
                 self._insert(target, stored.observe(written, F.count("*").alias("rows")))
         finally:
             work.remove()
+        if not lands_now:
+            # Another job may have measured a past day while these rows were on their way to it.
+            self._key_ranges.forget()
         return written.get["rows"]
 
     def append_new(self, rows: DataFrame, key: str, days: Days | None = None) -> int:
         """Append the rows whose unique ``key`` is not stored yet, so that a rerun adds nothing.
 
-        Only the range of the new keys is searched, so ids that grow with time skip all old files.
-        ``days`` limits the search further if the caller knows where a stored copy would be.
+        Only days whose keys reach into the range of the new ones are searched, so ids that grow
+        with time open no old file. A caller that knows where a stored copy would be gives ``days``.
         """
-        if self.days():
+        if held := self.days():
             self.refresh()
             least, greatest = rows.agg(F.min(key), F.max(key)).first()
+            if least is None:
+                days = ()
+            elif days is None:
+                days = self._key_ranges.overlapping(held, key, least, greatest)
             stored = self.read(days).select(key).where(F.col(key).between(least, greatest))
             rows = rows.join(stored.distinct(), key, "left_anti")
         return self.append(rows)

@@ -15,7 +15,7 @@ from assayhouse.schemas import BRONZE, GOLD_BY_TYPE, GOLD_HOURLY, LAYERS, SILVER
 from assayhouse.sources.warehouse import BUCKETS_SETTING, Warehouse
 from tests.compare import assert_rows
 from tests.rows import at, bronze_frame, frame, landed
-from tests.stops import folder_of
+from tests.stops import folder_of, unreadable
 
 ROW = landed("t1", 1.0, "10:00")
 
@@ -113,3 +113,34 @@ def test_days_beyond_four_digit_years_are_stored_and_cleared(spark, warehouse):
         assert stored.collect() == [(seconds,)]
         assert len(warehouse.table(SILVER).days()) == 1
         verify(Warehouse(spark, f"{warehouse.namespace}_{-seconds}", warehouse.location))
+
+
+def numbered(spark, *row_ids: int, landed_at: str | None = None):
+    """Copies of one row under these line numbers. Without ``landed_at`` they land now."""
+    row = bronze_frame(spark, landed("t1", 1.0, "10:00", landed_at=landed_at))
+    rows = row.withColumn("row_id", F.explode(F.lit(list(row_ids)).cast("array<long>")))
+    return rows if landed_at else rows.drop("landed_at")
+
+
+def test_a_search_for_stored_keys_opens_no_file_of_a_day_outside_their_range(spark, warehouse):
+    bronze = warehouse.table(BRONZE)
+    bronze.append(bronze_frame(spark, ROW))
+    bronze.append(numbered(spark, 1, 2, landed_at="2024-01-02 10:00"))
+    bronze.append(numbered(spark, 5, 7, landed_at="2024-01-03 10:00"))
+    assert bronze.append_new(numbered(spark, 2, 8), "row_id") == 1
+
+    reopened = Warehouse(spark, warehouse.namespace).table(BRONZE)
+    with unreadable(folder_of(bronze).glob("landed_date=2024-01-0[12]/*.parquet")):
+        assert reopened.append_new(numbered(spark, 6, 7, 8, 9), "row_id") == 2
+        assert reopened.append_new(numbered(spark, 9), "row_id") == 0
+
+
+def test_keys_that_reach_a_past_day_after_a_search_are_found_by_the_next(spark, warehouse):
+    bronze = warehouse.table(BRONZE)
+    bronze.append(numbered(spark, 1, landed_at="10:00"))
+    assert bronze.append_new(numbered(spark, 1), "row_id") == 0
+    bronze.append(numbered(spark, 2, landed_at="10:00"))
+    assert bronze.append_new(numbered(spark, 2), "row_id") == 0
+    bronze.replace_days(numbered(spark, 3, landed_at="10:00"), ["2024-01-01"])
+    assert bronze.append_new(numbered(spark, 3), "row_id") == 0
+    assert bronze.append_new(numbered(spark), "row_id") == 0
