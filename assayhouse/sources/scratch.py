@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -75,6 +75,26 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
         folder.remove()
 
 
+def stored_steps(
+    rows: DataFrame, steps: Sequence[Callable[[DataFrame], DataFrame]], target: str | None = None
+) -> Iterator[DataFrame]:
+    """Apply ``steps`` in turn, and yield each result as stored. The last goes to any ``target``.
+
+    A step's own files are freed when it ends, and its result once the next one is written. So a
+    chain of any length holds at most two results, and only the latest may be read.
+    """
+    spark, previous = rows.sparkSession, None
+    for number, step in enumerate(steps, 1):
+        folder = OwnFolder(spark, _workspace.get() or scratch_root(spark), "result-")
+        path = target if target and number == len(steps) else f"{folder.path}/rows"
+        with workspace(spark):
+            rows = materialize(step(rows), path)
+        if previous:
+            previous.remove()
+        previous = folder
+        yield rows
+
+
 @contextmanager
 def temporary_copy(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but the files go when the block ends, as an always-on job needs."""
