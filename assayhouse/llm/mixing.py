@@ -6,8 +6,8 @@ neither the source's expected words nor its expected documents, until nearly all
 *landing* rounds the last few in the way that comes closest to the target.
 
 Flights run in blocks of bounded size, and what several blocks leave open forms a block of the next
-pass. So a large source is never in one task. Blocks and random draws depend only on the documents
-and the seed, not on how the rows are partitioned.
+pass. So neither a large source nor a much repeated row is ever in one task. Blocks and random draws
+depend only on the documents and the seed, not on how the rows are partitioned.
 """
 
 from __future__ import annotations
@@ -109,15 +109,24 @@ def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
     return join_once(docs, decisions, "source").withColumn("copy", numbers).drop(copies)
 
 
-def _decide(docs: DataFrame, mix: Mix) -> DataFrame:
+def _sized_lots(docs: DataFrame, mix: Mix) -> DataFrame:
+    """Equal rows in lots of at most a block, each with its ``rows``, ``size`` and own ``draw``."""
     keyed = docs.select("doc_id", "source", identity("source").alias("doc"), "text")
-    sized = materialize(
-        annotate(keyed, lambda texts: {"size": Words.of(texts).counts()}, "size long").select(
-            "doc_id", "source", "doc.*", "size"
-        )
-    )
+    sized = annotate(keyed, lambda texts: {"size": Words.of(texts).counts()}, "size long")
+    counted = sized.groupBy("doc_id", "source", "doc.id", "doc.content", "size").count()
+    before = F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(mix.block_size)))
+    lot = {
+        "rows": F.least(F.col("count") - F.col("before"), F.lit(mix.block_size)),
+        "draw": F.xxhash64(F.lit(mix.seed), "id", "content", "before"),
+    }
+    return counted.withColumn("before", before).withColumns(lot).drop("count", "before")
+
+
+def _decide(docs: DataFrame, mix: Mix) -> DataFrame:
+    sized = materialize(_sized_lots(docs, mix))
     totals = sized.groupBy("source").agg(
-        F.sum("size").alias("source_size"), F.ceil(F.count("*") / mix.block_size).alias("blocks")
+        F.sum(F.col("size") * F.col("rows")).alias("source_size"),
+        F.ceil(F.sum("rows") / mix.block_size).alias("blocks"),
     )
     sources = materialize(_with_targets(mix.weigh(materialize(totals)), mix))
 
@@ -130,7 +139,6 @@ def _decide(docs: DataFrame, mix: Mix) -> DataFrame:
             "source": F.col("source.source"),
             "whole": F.floor(rate),
             "chance": rate - F.floor(rate),
-            "draw": F.xxhash64(F.lit(mix.seed), "id", F.when(F.isnull("doc_id"), F.col("content"))),
         }
     ).withColumn("block", F.pmod("draw", "blocks"))
 
@@ -143,7 +151,11 @@ def _decide(docs: DataFrame, mix: Mix) -> DataFrame:
         flown = materialize(blocks.applyInArrow(_balance, pending.schema))
         passes.append(flown.where(is_decided))
         pending = flown.where(~is_decided).withColumns(
-            {"block": F.floor(F.col("block") / merged), "blocks": F.ceil(F.col("blocks") / merged)}
+            {
+                "block": F.floor(F.col("block") / merged),
+                "blocks": F.ceil(F.col("blocks") / merged),
+                "rows": F.lit(1).cast("long"),
+            }
         )
     copies = F.col("whole") + F.col("chance").cast("long")
     return reduce(DataFrame.unionByName, passes).withColumn("copies", copies)
@@ -172,7 +184,8 @@ def _with_targets(sources: DataFrame, mix: Mix) -> DataFrame:
 
 
 def _balance(block: pa.Table) -> pa.Table:
-    """Fly one block, and land it if it is the last of its source."""
+    """Unpack a block's lots and fly it, and land it if it is the last of its source."""
+    block = block.take(np.repeat(np.arange(len(block)), block["rows"].to_numpy()))
     block = block.sort_by([(name, "ascending") for name in ("draw", "id", "content", "chance")])
     blocks_of_source = block["blocks"][0].as_py()
     random = np.random.default_rng([blocks_of_source, block["draw"][0].as_py() % 2**64])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from assayhouse.llm import mixing, queries
 from assayhouse.llm.mixing import Mix, cyclic_weights, mix_sources, named_weights, plan_mix
 from tests.compare import assert_rows, assert_same, records_of
-from tests.llm.corpora import ODD_TEXTS, corpus, stored_rows, words_of
+from tests.llm.corpora import ODD_TEXTS, corpus, prose, stored_rows, words_of
 
 
 def targets(sizes: dict) -> dict:
@@ -96,3 +96,15 @@ def test_the_mix_repeats_and_leaves_out_whole_rows(spark):
     docs = corpus(spark, rows).withColumns({"copy": F.lit("theirs"), "size": F.lit("large")})
     mixed = mix_sources(docs, Mix(named_weights({None: 1.0})))
     assert_rows(mixed.select("doc_id", "size", "copy"), [(1, "large", n) for n in range(1, 5)])
+
+
+@pytest.mark.parametrize("texts", [1, 600], ids=["equal rows", "one id"])
+def test_a_crowd_under_one_id_is_spread_over_blocks_and_counts_in_full(spark, texts):
+    rows = [(1, prose(number % texts, 5), None, "a") for number in range(600)]
+    docs, mix = corpus(spark, rows), Mix(named_weights({"a": 1}), share=0.4, block_size=24)
+    draws = mixing._sized_lots(docs, mix).groupBy("draw").sum("rows")
+    assert max(size for _, size in draws.collect()) <= mix.block_size
+
+    plan = records_of(plan_mix(docs, mix))
+    assert len(plan) == 600 and {row["source_size"] for row in plan} == {3000}
+    assert sum(row["taken"] for row in plan) == 1200
