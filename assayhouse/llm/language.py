@@ -10,6 +10,7 @@ profiles and prototypes do not depend on how rows are partitioned.
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -32,6 +33,8 @@ _GRAM_LETTERS = 3
 _SLICE_BYTES = 1 << 18
 _GRAMS_AT_ONCE = 1024
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LanguageProfiles:
@@ -105,7 +108,13 @@ def identify_language(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
 def keep_known_languages(
     docs: DataFrame, profiles: LanguageProfiles, min_score: float | None = None
 ) -> DataFrame:
-    """Keep, unchanged, the rows whose text is closer to a learned language than by chance."""
+    """Keep, unchanged, the rows whose text is closer to a learned language than by chance.
+
+    If no language was learned, nothing speaks against any text that has a letter, so those stay.
+    """
+    if not profiles.languages:
+        _log.warning("no language was learned, so only texts without a letter are dropped")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     row = unused_name()
     judged = identify_language(docs.select(F.struct("*").alias(row), "text"), profiles)
     least = profiles.chance_score if min_score is None else min_score

@@ -72,6 +72,11 @@ def test_without_training_rows_every_text_is_undetermined(spark):
     assert identify_language(docs, fit_profiles(docs)).first().lang_pred == "und"
 
 
+def test_without_training_rows_only_texts_without_a_letter_are_dropped(spark):
+    docs = corpus(spark, enumerate(["some text", "日本語", "12 + ½", "", None]))
+    assert_rows(keep_known_languages(docs, fit_profiles(docs)).select("doc_id"), [(0,), (1,)])
+
+
 def test_held_out_accuracy(spark, medium_dir):
     languages = dict(stored_rows(medium_dir, "documents", "doc_id", "lang"))
     rows = records_of(queries.language_predictions(spark, medium_dir).where("held_out"))
