@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections import Counter
-from collections.abc import Mapping
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -27,8 +27,10 @@ from assayhouse.llm.training import SampleBound, labelled_sample
 _LOOK_ALIKES = {
     **dict(zip("АВЕКМНОРСТУХІЈЅавекмнорстухіјѕԁ", "abekmhopctyxijsabekmhopctyxijsd")),
     **dict(zip("ΑΒΕΖΗΙΚΜΝΟΡΤΥΧαεικνορτυχ", "abezhikmnoptyxaeikvoptux")),
-    **dict(zip("0134578", "oieastb")),
+    **dict(zip("0345789", "oeastbg")),
 }
+# A 1 may be either of these letters, so it stays in a folded text until a term decides.
+_STROKE = re.compile("[il]")
 # These stand for a letter only if one follows at once.
 _SIGNS = {"@": "a", "$": "s"}
 _SIGN_AS_LETTER = re.compile(r"[@$](?=\w)")
@@ -84,6 +86,10 @@ def _pattern(term: str) -> str:
     return " " + " ".join(folded_words(term)) + ("" if term.endswith("*") else " ")
 
 
+def _merge_strokes(folded: str) -> str:
+    return folded.replace("1", "i").replace("l", "i")
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """A term is one or more whole words, and a final ``*`` lets the last of them go on.
@@ -97,21 +103,32 @@ class Lexicon:
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
+        """Does not tell i, l and 1 apart. A hit lists its possible readings, the weakest first."""
+        entries = [(_pattern(term), term) for term in sorted(self.weights, key=self.weights.get)]
+        entries += [(_pattern(phrase), None) for phrase in self.exceptions]
+        readings = defaultdict(list)
+        for pattern, term in entries:
+            spelling = re.compile(_STROKE.sub(r"[\g<0>1]", re.escape(pattern)))
+            readings[_merge_strokes(pattern)].append((spelling, term))
         automaton = ahocorasick.Automaton()
-        for term in sorted(self.weights, key=self.weights.get):
-            automaton.add_word(_pattern(term), (len(_pattern(term)), term))
-        for phrase in self.exceptions:
-            automaton.add_word(_pattern(phrase), (len(_pattern(phrase)), None))
+        for key, possible in readings.items():
+            automaton.add_word(key, (len(key), possible))
         automaton.make_automaton()
         return automaton
 
+    def _matches(self, line: str) -> Iterator[tuple[int, int, str | None]]:
+        """The first and last place of each match in a folded text, and its term, if it has one."""
+        for last, (size, readings) in self._automaton.iter(_merge_strokes(line)):
+            start = last + 1 - size
+            if fitting := [term for spelling, term in readings if spelling.match(line, start)]:
+                yield start, last, fitting[-1]
+
     def rates(self, text: bytes) -> dict[str, float]:
         """For each term that the text has outside the exceptions, its matches per hundred words."""
         if not self.weights:
             return {}
         words = folded_words(text.decode(errors="replace"))
-        line = f" {' '.join(words)} "
-        found = [(last + 1 - size, last, term) for last, (size, term) in self._automaton.iter(line)]
+        found = list(self._matches(f" {' '.join(words)} "))
         excused = {at for start, last, term in found if not term for at in range(start, last)}
         counts = Counter(
             term for start, last, term in found if term and not {start, last - 1} <= excused
@@ -191,7 +208,7 @@ def _count_terms(part: pa.RecordBatch) -> Columns:
     """In how many toxic and clean texts each word occurs. A stem has the sum over its words."""
     counts = {True: Counter(), False: Counter()}
     for label, text in zip(part["label"].to_pylist(), part["text"].to_pylist()):
-        counts[label].update(set(folded_words(text.decode(errors="replace"))))
+        counts[label].update(set(folded_words(text.decode(errors="replace").replace("1", "i"))))
     for counter in counts.values():
         for word, count in list(counter.items()):
             for length in range(_STEM_LENGTHS.start, min(_STEM_LENGTHS.stop, len(word) + 1)):

@@ -17,6 +17,8 @@ from tests.llm.corpora import ODD_TEXTS, corpus, label_frame, prose, stored_rows
         ("1d10t, $tup1d and p@thetic", {"idiot*", "stupid", "pathetic"}),
         ("m\u043er\u03bfn ｓｔｕｐｉｄ sc\u200bum trásh", {"moron*", "stupid", "scum", "trash"}),
         ("stupid$$$ kill\n  yourself", {"stupid", "kill yourself"}),
+        ("1oser, k111 yourse1f, dis9ustin9", {"loser*", "kill yourself", "disgusting"}),
+        ("an ioser, a stupld c1rcus c1own", set()),
         ("an oxymoron about a dumbbell", set()),
         ("an idiot-proof trash can, free of soap scum", set()),
         ("take out the trash, you trash", {"trash"}),
