@@ -5,7 +5,8 @@ permutes those. So a pseudonym is as long as its value and as valid: a card numb
 check, and a date exists. Equal values get equal pseudonyms in every document, without a lookup
 table or a shuffle, and whoever holds the secret can restore them.
 
-This is pseudonymisation, not certified encryption: lengths, separators and mail domains show.
+This is pseudonymisation, not certified encryption: lengths, separators and mail domains show, and
+so does whether a date is after the 12th of its month.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import hashlib
 import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,9 +38,10 @@ _ALPHABETS = [
 ]
 _HEX_ALPHABETS = [string.digits, "abcdef", "ABCDEF"]
 
-# The 73,049 days of the years 1900 to 2099, as two digits.
-_FIRST_DAY = date(1900, 1, 1)
-_DAY_RADICES = (17, 4297)
+# A date is a leap cycle and a day in it. From March 1900 to February 2096 all cycles are alike.
+_FIRST_DAY = date(1900, 3, 1)
+_CYCLES = 49
+_CYCLE_DAYS = 1461
 
 
 @dataclass(frozen=True)
@@ -162,22 +164,37 @@ def _decode_ip(text: Column, values: Column) -> Column:
     return F.array_join(F.zip_with(F.split(text, r"\."), values, octet), ".")
 
 
+def _days_like(day: Column) -> Column:
+    """The days of a cycle that are on the same side of the 12th of their month as this one.
+
+    Only up to the 12th can a day be taken for a month. A pseudonym stays on its side, so it is
+    read in the same layout as its value, and two dates never get the same text.
+    """
+    sides = ([], [])
+    for number in range(_CYCLE_DAYS):
+        sides[(_FIRST_DAY + timedelta(number)).day > 12].append(str(number))
+    early, late = (F.split(F.lit(" ".join(days)), " ").cast("array<int>") for days in sides)
+    return F.when(F.day(day) > 12, late).otherwise(early)
+
+
 def _date_kind(pattern: str, *layouts: str) -> Kind:
     """A date is read, and its pseudonym written, in the first of the layouts that fits."""
-    eras, days = _DAY_RADICES
+
+    def parsed(text: Column) -> Column:
+        return F.coalesce(*(F.try_to_date(text, layout) for layout in layouts))
+
+    def digits(day: Column) -> Column:
+        number, alike = F.datediff(day, F.lit(_FIRST_DAY)), _days_like(day)
+        cycle = _digit(F.floor(number / _CYCLE_DAYS), _CYCLES)
+        place = _digit(F.array_position(alike, number % _CYCLE_DAYS) - 1, F.size(alike))
+        return F.when(number.between(0, _CYCLES * _CYCLE_DAYS - 1), F.array(cycle, place))
 
     def encode(text: Column) -> Column:
-        parsed = F.coalesce(*(F.try_to_date(text, layout) for layout in layouts))
-        return let(
-            F.datediff(parsed, F.lit(_FIRST_DAY)),
-            lambda day: F.when(
-                day.between(0, eras * days - 1),
-                F.array(_digit(F.floor(day / days), eras), _digit(day % days, days)),
-            ),
-        )
+        return let(parsed(text), digits)
 
     def decode(text: Column, values: Column) -> Column:
-        day = F.date_add(F.lit(_FIRST_DAY), values[0] * days + values[1])
+        number = values[0] * _CYCLE_DAYS + _days_like(parsed(text))[values[1]]
+        day = F.date_add(F.lit(_FIRST_DAY), number)
         fits = {layout: F.try_to_date(text, layout).isNotNull() for layout in layouts}
         return F.coalesce(*(F.when(fits[layout], F.date_format(day, layout)) for layout in layouts))
 
@@ -301,10 +318,7 @@ def pseudonymize(
 
 
 def restore(docs: DataFrame, secret: str, kinds: Sequence[Kind] = KINDS) -> DataFrame:
-    """Undo ``pseudonymize``.
-
-    The one exception is a day-first date with slashes whose pseudonym also reads month-first.
-    """
+    """Undo ``pseudonymize``, given the same secret and kinds."""
     return _rewrite(docs, secret, kinds, None, direction=-1)
 
 

@@ -134,6 +134,16 @@ def test_a_whole_format_is_permuted(spark):
     assert sum(row.text == row.before for row in pairs) < 10
 
 
+def test_day_first_and_month_first_dates_never_share_a_pseudonym(spark):
+    day = F.date_add(F.lit(date(2024, 1, 1)), F.col("id").cast("int"))
+    both = F.array(*(F.date_format(day, layout) for layout in ("dd/MM/yyyy", "MM/dd/yyyy")))
+    dates = spark.range(366).select(F.explode(both).alias("text")).distinct()
+    pairs = materialize(pseudonymize(dates.withColumn("before", F.col("text")), SECRET))
+    assert pairs.select("text").distinct().count() == 2 * 366 - 12 * 12
+    assert pairs.where("text = before").count() < 3
+    assert restore(pairs, SECRET).where("text != before").isEmpty()
+
+
 def test_a_secret_is_required(spark):
     with pytest.raises(ValueError, match="secret"):
         pseudonymize(corpus(spark, []), "")
