@@ -6,6 +6,7 @@ import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,7 @@ from assayhouse.llm.substrings import remove_repeats
 from assayhouse.llm.tables import unused_name
 from assayhouse.session import build_session
 from assayhouse.sources import files
-from assayhouse.sources.scratch import materialize, workspace
+from assayhouse.sources.scratch import stored_steps
 
 log = logging.getLogger(__name__)
 
@@ -34,12 +35,12 @@ class Step:
     needs: str | None = None
 
 
-def _language(docs: DataFrame, _: Namespace) -> DataFrame:
+def _language(docs: DataFrame, options: Namespace) -> DataFrame:
     """Drop texts that resemble no language that the column lang names."""
     return language.keep_known_languages(docs, language.fit_profiles(docs))
 
 
-def _repetition(docs: DataFrame, _: Namespace) -> DataFrame:
+def _repetition(docs: DataFrame, options: Namespace) -> DataFrame:
     """Drop texts that are very short or repeat themselves."""
     return _keep(docs, check_repetition, F.col("kept"))
 
@@ -60,12 +61,12 @@ def _toxicity(docs: DataFrame, options: Namespace) -> DataFrame:
     return _keep(docs, lambda texts: toxicity.score_toxicity(texts, lexicon), is_clean)
 
 
-def _near_duplicates(docs: DataFrame, _: Namespace) -> DataFrame:
+def _near_duplicates(docs: DataFrame, options: Namespace) -> DataFrame:
     """Keep one document of each group of near duplicates."""
     return simhash.drop_near_duplicates(docs)
 
 
-def _passages(docs: DataFrame, _: Namespace) -> DataFrame:
+def _passages(docs: DataFrame, options: Namespace) -> DataFrame:
     """Cut out the passages that occurred earlier in the corpus. A null text stays null."""
     row = unused_name()
     cut = remove_repeats(docs.select(F.struct("*").alias(row), "doc_id", "text"))
@@ -140,12 +141,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if files.exists(spark, options.output):
         parser.error(f"{options.output} exists already")
 
-    docs = spark.read.parquet(options.input)
-    with workspace(spark):
-        for number, name in enumerate(options.steps, 1):
-            target = options.output if number == len(options.steps) else None
-            docs = materialize(STEPS[name].apply(docs, options), target)
-            log.info("%d documents after %s", docs.count(), name)
+    steps = [partial(STEPS[name].apply, options=options) for name in options.steps]
+    results = stored_steps(spark.read.parquet(options.input), steps, options.output)
+    for name, docs in zip(options.steps, results):
+        log.info("%d documents after %s", docs.count(), name)
 
 
 def _keep(docs: DataFrame, judge: Operator, verdict: Column) -> DataFrame:
