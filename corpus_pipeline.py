@@ -7,18 +7,21 @@ stays empty. Set ``spark.assayhouse.pii.secret`` before running this on real dat
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from assayhouse.llm import decontamination, language, mixing, pii, simhash
 from assayhouse.llm.queries import STANDARD_MIX, session_secret
 from assayhouse.llm.tables import BENCHMARK, DOCUMENTS, read_table
-from assayhouse.sources.scratch import materialize
+from assayhouse.sources.scratch import stored_steps
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or resemble no language that ``lang`` names.
 
-    A row whose own ``lang`` is null is judged like any other.
+    A row whose own ``lang`` is null is judged like any other. If ``lang`` is null throughout, there
+    is no language to compare with, and every text with a letter stays.
     """
     return language.keep_known_languages(docs, language.fit_profiles(docs))
 
@@ -53,8 +56,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and reread."""
-    docs = read_table(spark, sf_dir, DOCUMENTS)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the folder's documents.
+
+    Each result is written as Parquet and reread, and is freed once the next one is written.
+    """
+    steps = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    *_, mixed = stored_steps(read_table(spark, sf_dir, DOCUMENTS), steps)
+    return mixed
